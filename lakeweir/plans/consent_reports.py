@@ -110,7 +110,7 @@ def daily_audience(history: DataFrame) -> DataFrame:
     """Count per day the phones with each consent at midnight, and that day's promotional opt-ins and opt-outs."""
     versions = intervals.only_versions(history)
     timeline = intervals.version_timeline(versions, [PHONE])
-    promo, before = F.col("promo_consent_yn"), F.col("promo_before")
+    promo, before = F.col("promo_consent_yn"), F.col("preceding.promo_consent_yn")
     levels = {
         "n_phones": F.lit(True),
         "n_promo": promo == "Y",
@@ -118,7 +118,8 @@ def daily_audience(history: DataFrame) -> DataFrame:
         "n_dnc": F.col("national_dnc_yn") == "Y",
     }
     events = {"n_opt_ins": (before == "N") & (promo == "Y"), "n_opt_outs": (before == "Y") & (promo == "N")}
-    return intervals.daily_counts(timeline.annotate(versions, previous={"promo_before": promo}), timeline, levels, events)
+    compared = timeline.annotate(versions, previous={"preceding": F.struct(promo)})
+    return intervals.daily_counts(compared, timeline, levels, events)
 
 
 def shared_ids() -> Column:
