@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from lakeweir.errors import BatchFailed, BatchFinished
 from lakeweir.operators.catalog import catalog_columns
 from lakeweir.operators.shape import Run
+from lakeweir.operators.verdicts import HARD, SOFT
 from lakeweir.plans import gate, history_job, ingest, loads, tagging
 from lakeweir.plans.consent_reports import current_consent
 from lakeweir.session import build_session
@@ -42,7 +43,7 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _gate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check a dated landing folder against its feed's contract, and publish what passes."""
-    policy = gate.SOFT if args.report_only else gate.HARD
+    policy = SOFT if args.report_only else HARD
     gate.gate_folder(spark.read.parquet(args.schemas), args.folder, args.feed, args.schema_version, args.root, policy)
 
 

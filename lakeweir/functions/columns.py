@@ -19,12 +19,12 @@ def quoted(name: str) -> str:
 
 def column(value: ColumnOrName) -> Column:
     """Return a column unchanged, or the top-level column with exactly this name."""
-    return F.col(quoted(value)) if isinstance(value, str) else value
+    return F.expr(quoted(value)) if isinstance(value, str) else value
 
 
-def packed(values: Iterable[ColumnOrName]) -> Column:
+def packed(names: Iterable[str]) -> Column:
     """Pack columns in a struct. Structs compare field by field; null equals null and sorts first."""
-    return F.struct(*[quoted(value) if isinstance(value, str) else value for value in values])
+    return F.expr(f"struct({', '.join(map(quoted, names))})")
 
 
 def any_of(conditions: Iterable[Column]) -> Column:

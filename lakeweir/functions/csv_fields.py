@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 # The quantifiers are possessive, so that a very long field needs neither backtracking nor stack.
 _QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf'(?:{_QUOTED}|[^",]*+)'
-_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_WELL_QUOTED = rf'\A[^"]*+(?:(?<![^,]){_QUOTED}(?![^,])[^"]*+)*+\z'
 
+# What follows a comma: one quoted field, or all plain fields up to the next quoted one.
+_STRETCH = rf',({_QUOTED}|[^"]*(?=,"|\z))'
 
-def _unquoted(field: Column) -> Column:
-    content = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), content).otherwise(field)
+
+def _fields_of(stretch: Column) -> Column:
+    content = F.replace(F.substring(stretch, F.lit(2), F.length(stretch) - 2), F.lit('""'), F.lit('"'))
+    return F.when(stretch.startswith('"'), F.array(content)).otherwise(F.split(stretch, ","))
 
 
 def split_csv(line: Column) -> Column:
@@ -25,5 +27,6 @@ def split_csv(line: Column) -> Column:
 
     A field has no double quote or is wholly inside double quotes, with ``""`` for a quote.
     """
-    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), F.transform(fields, _unquoted))
+    stretches = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_STRETCH), 1)
+    with_quotes = F.when(line.rlike(_WELL_QUOTED), F.flatten(F.transform(stretches, _fields_of)))
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))

@@ -49,41 +49,49 @@ def _compact(value: object) -> str:
     return json.dumps(value, ensure_ascii=False)
 
 
-def _walk(members: dict, prefix: str, nodes: list[tuple]) -> None:
+def _walk(members: dict, prefix: str, with_objects: bool, nodes: list[str | None]) -> None:
+    """Append the path, the type and the text of each member."""
     for key, value in members.items():
         kind = _TYPE_NAMES[type(value)]
-        if kind == "object":
-            nodes.append((prefix + key, kind, None))
-            _walk(value, f"{prefix}{key}.", nodes)
-        else:
-            nodes.append((prefix + key, kind, value if kind in ("string", "null") else _compact(value)))
+        if kind != "object":
+            nodes += prefix + key, kind, _compact(value) if kind in ("boolean", "array") else value
+            continue
+        if with_objects:
+            nodes += prefix + key, kind, None
+        _walk(value, f"{prefix}{key}.", with_objects, nodes)
 
 
-def _walk_batch(texts: pa.Array) -> pa.Array:
+def _walk_batch(texts: pa.Array, with_objects: bool) -> pa.Array:
     decoder = json.JSONDecoder(
         object_pairs_hook=_without_repeats, parse_int=_Number, parse_float=_Number, parse_constant=_refuse
     )
 
-    def nodes_of(text: str | None) -> list[tuple] | None:
+    def nodes_of(text: str | None) -> list[str | None] | None:
         if text is None or not text.lstrip().startswith("{"):
             return None
         nodes = []
         try:
-            _walk(decoder.decode(text), "", nodes)
+            _walk(decoder.decode(text), "", with_objects, nodes)
         except (ValueError, RecursionError):
             return None
         if "\\ud" in text or "\\uD" in text:
-            return [tuple(part and _LONE_SURROGATE.sub("?", part) for part in node) for node in nodes]
+            return [part and _LONE_SURROGATE.sub("?", part) for part in nodes]
         return nodes
 
-    node_type = pa.struct([("path", pa.string()), ("json_type", pa.string()), ("text", pa.string())])
-    return pa.array(map(nodes_of, texts.to_pylist()), pa.list_(node_type), size=len(texts))
+    rows = [nodes_of(text) for text in texts.to_pylist()]
+    parts = [pa.array([nodes and nodes[first::3] for nodes in rows], pa.list_(pa.string())) for first in range(3)]
+    return pa.StructArray.from_arrays(parts, ["paths", "json_types", "texts"], mask=parts[0].is_null())
 
 
-def object_nodes(text: Column) -> Column:
+def object_nodes(text: Column, with_objects: bool = False) -> Column:
     """List the members of a JSON object at every depth of objects, in the order in which they are written.
 
-    Each is a struct of dotted ``path``, ``json_type`` and ``text``: a string's content, null for a null
-    or a nested object, else compact JSON. Arrays are not entered. Text that is no JSON object gives null.
+    The result is a struct of three arrays that line up: dotted ``paths``, ``json_types`` and ``texts``. A text
+    is a string's content, null for a null, else compact JSON. Arrays are not entered. Nested objects are
+    listed themselves, without a text, only on request. Text that is no JSON object gives null.
     """
-    return F.arrow_udf(_walk_batch, "array<struct<path:string,json_type:string,text:string>>")(text)
+
+    def walk(texts: pa.Array) -> pa.Array:
+        return _walk_batch(texts, with_objects)
+
+    return F.arrow_udf(walk, "struct<paths:array<string>,json_types:array<string>,texts:array<string>>")(text)

@@ -29,6 +29,11 @@ def normal_name(text: Column) -> Column:
     return F.upper(trimmed(text))
 
 
+def is_plain_ascii(text: Column) -> Column:
+    """Tell whether text has only printable ASCII, which is much faster than looking for invisible characters."""
+    return text.rlike(r"\A[ -~]*+\z")
+
+
 def cleaned(text: Column, policy: str = "non_printable") -> Column:
     """Remove outer spaces, then delete the characters that ``policy`` forbids.
 
@@ -37,7 +42,8 @@ def cleaned(text: Column, policy: str = "non_printable") -> Column:
     """
     if policy not in CLEANING_POLICIES:
         raise ValueError(f"Unknown cleaning policy {policy!r}; choose from {sorted(CLEANING_POLICIES)}")
-    return F.regexp_replace(F.trim(text), CLEANING_POLICIES[policy], "")
+    kept = F.regexp_replace(F.trim(text), CLEANING_POLICIES[policy], "")
+    return F.when(is_plain_ascii(text), F.trim(text)).otherwise(kept) if policy == "non_printable" else kept
 
 
 def rest_of_line(text: Column, label: str) -> Column:

@@ -33,6 +33,18 @@ TEXT_PATTERNS = {
 # Types for which text can match the pattern and still name no value, such as 30 February.
 _RANGE_CHECKED = ("bigint", "date", "timestamp")
 
+_SURE_DATE = (
+    r"[1-9]\d\d\d-(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
+)
+
+# Narrower patterns, which only text that fits can match. They leave out rare values such as leap days.
+_SURE_PATTERNS = {
+    **TEXT_PATTERNS,
+    "bigint": r"-?\d{1,18}+",
+    "date": _SURE_DATE,
+    "timestamp": _SURE_DATE + r"T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,9})?(?:Z|[+-]0\d:[0-5]\d)",
+}
+
 
 def _matches(text: Column, field_type: str) -> Column:
     return text.rlike(rf"\A(?:{TEXT_PATTERNS[field_type]})\z")
@@ -58,3 +70,18 @@ def fits_declared(text: Column, field_type: Column) -> Column:
     for name in TEXT_PATTERNS:
         verdict = verdict.when(field_type == name, fits(text, name))
     return verdict.otherwise(True)
+
+
+def row_pattern(field_types: Column) -> Column:
+    """Build from an array of field types the pattern that ``surely_fit`` takes."""
+    patterns = F.create_map(*[F.lit(part) for name, text in _SURE_PATTERNS.items() for part in (name, f"(?>{text}|)")])
+    fields = F.transform(field_types, lambda name: F.coalesce(F.try_element_at(patterns, name), F.lit(".*+")))
+    return F.concat(F.lit(r"(?d)\A"), F.array_join(fields, "\n"), F.lit(r"\z"))
+
+
+def surely_fit(texts: Column, pattern: Column) -> Column:
+    """Tell with a single match that all texts of an array fit their types, or are null.
+
+    This clears most rows at a fraction of the cost of a test per field. False only means "look closer".
+    """
+    return (F.regexp_instr(F.array_join(texts, "\n", ""), pattern) > 0) & (F.array_position(texts, "") == 0)

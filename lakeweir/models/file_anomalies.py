@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeweir.operators.records import file_records
 from lakeweir.operators.shape import number_rows
-from lakeweir.plans.gate import HARD, Judgement
+from lakeweir.operators.verdicts import HARD
+from lakeweir.plans.gate import Judgement
 from lakeweir.session import materialize
 from lakeweir.sources.sinks import write_table
 
@@ -35,7 +37,7 @@ def _value_bin(value: Column) -> Column:
 
 def measure_files(judgement: Judgement) -> DataFrame:
     """Measure each passing file. ``value_surprise`` is the mean negative log frequency of its values' bins."""
-    records = judgement.records_with("feed", "schema_version").where("verdict = 'pass'")
+    records = file_records(judgement.verdicts.where("verdict = 'pass'"), judgement.lines)
     histograms = materialize(
         records.select("file_id", "feed", "schema_version", F.posexplode("values").alias("place", "value"))
         .groupBy("file_id", "feed", "schema_version", "place", _value_bin(F.col("value")).alias("bin"))

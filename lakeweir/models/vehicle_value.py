@@ -23,6 +23,19 @@ from lakeweir.operators.validate import PLACEHOLDERS
 from lakeweir.session import materialize, run_together
 from lakeweir.sources.sinks import write_table
 
+# The columns of the loan tape that the model reads.
+COLUMNS = (
+    "LOAN_NUM",
+    "CONTRACT_DATE",
+    "NEW_USED",
+    "VEHICLE_MAKE",
+    "VEHICLE_MODEL",
+    "VEHICLE_TYPE",
+    "VEHICLE_YEAR",
+    "VEHICLE_MILEAGE",
+    "VEHICLE_VALUE_AT_ORIGINATION",
+)
+
 _N_FOLDS = 4
 _CATEGORIES = ["make", "model", "make_and_model", "body", "condition"]
 _NUMBERS = ["age", "age_unknown", "mileage", "mileage_unknown", "mileage_if_age_unknown", "age_if_mileage_unknown"]

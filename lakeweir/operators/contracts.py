@@ -1,7 +1,7 @@
 """Checks of landed files against their column contracts.
 
-A contract is an ordered array of ``field_name``, ``field_type`` and ``is_nullable``. The header checks
-take layouts, and the value checks take records; see ``operators.records``. All files are checked at once.
+A contract is an ordered array of ``field_name``, ``field_type`` and ``is_nullable``. The checks take
+layouts that have their ``contract``; see ``operators.records``. All files are checked at once.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from lakeweir.functions.columns import bind
 from lakeweir.functions.text import normal_name
 from lakeweir.functions.values import fits_declared
 from lakeweir.operators.dedupe import keep_last
-from lakeweir.operators.records import cells
+from lakeweir.operators.records import cells, file_records, only_columns, per_file_column
 from lakeweir.operators.shape import evaluate_once
 
 CONTRACT_KEY = ["feed", "schema_version"]
@@ -28,7 +28,8 @@ def feed_contracts(schemas: DataFrame) -> DataFrame:
 
 def newest_contracts(schemas: DataFrame) -> DataFrame:
     """Return the ``contract`` of each feed's highest schema version."""
-    return keep_last(schemas, ["feed"], ["schema_version", "registry_no"]).selectExpr("feed", "schema_fields AS contract")
+    newest = keep_last(schemas, ["feed"], ["schema_version", "registry_no"])
+    return newest.selectExpr("feed", "schema_fields AS contract")
 
 
 def with_contracts(layouts: DataFrame, schemas: DataFrame) -> DataFrame:
@@ -37,38 +38,50 @@ def with_contracts(layouts: DataFrame, schemas: DataFrame) -> DataFrame:
 
 
 def with_declared(layouts: DataFrame) -> DataFrame:
-    """Add ``declared_types`` and ``declared_nullable``, lined up with ``columns`` and null where undeclared."""
-    contract = F.col("contract")
-    declared = F.transform(
-        "columns", lambda name: F.get(contract, F.array_position(contract["field_name"], name).cast("int") - 1)
-    )
-    return layouts.withColumns({"declared_types": declared["field_type"], "declared_nullable": declared["is_nullable"]})
-
+    """Put the contract's columns first, in its order, and add ``declared_types`` and ``declared_nullable``.
 
-def missing_columns() -> Column:
-    """The contract's names that are not among a layout's columns."""
-    return F.array_except("contract.field_name", "columns")
+    Both line up with ``columns`` and are null for a column that the contract does not name.
+    """
+    names, columns = F.col("_declared_names"), F.col("columns")
+    ordered = F.when(columns != names, F.array_union(F.array_intersect(names, columns), columns))
+    found = F.transform(columns, lambda name: F.get("contract", F.array_position(names, name).cast("int") - 1))
+    return (
+        layouts.withColumn("_declared_names", F.col("contract.field_name"))
+        .withColumn("columns", F.coalesce(ordered, columns, names))
+        .withColumn("_declared", F.when(columns == names, F.col("contract")).otherwise(found))
+        .selectExpr(
+            "* EXCEPT (_declared, _declared_names)",
+            "_declared.field_type AS declared_types",
+            "_declared.is_nullable AS declared_nullable",
+        )
+    )
 
 
-def extra_columns() -> Column:
-    """A layout's columns that its contract does not name."""
-    return F.array_except("columns", "contract.field_name")
+def has_exact_header() -> Column:
+    """Tell whether a layout's header is letter for letter its contract's. Most are, and need no further look."""
+    return F.expr("coalesce(raw_names = contract.field_name, false)")
 
 
-def repeated_columns() -> Column:
-    """The contract's names that a layout's header has more than once."""
+def column_set_problems() -> dict[str, Column]:
+    """List the names that a layout lacks, adds, or has more than once although its contract names them."""
 
     def repeats(names: Column) -> Column:
         return F.filter(names, lambda name, index: F.array_position(names, name) <= index)
 
-    header = F.transform(F.coalesce("raw_names", F.array()), normal_name)
-    return F.array_intersect("contract.field_name", bind(header, repeats))
+    repeated = bind(F.transform("raw_names", normal_name), repeats)
+    return {
+        "missing": F.array_except("contract.field_name", "columns"),
+        "extra": F.array_except("columns", "contract.field_name"),
+        "repeated": F.array_intersect(
+            "contract.field_name", F.when(F.size("raw_names") > F.size("columns"), repeated).otherwise(F.array())
+        ),
+    }
 
 
 def misplaced_columns() -> Column:
     """The places, within the shorter list, where a header's raw name is not exactly the contract's."""
     compared = F.transform(
-        "raw_names",
+        F.when(~has_exact_header(), F.col("raw_names")),
         lambda name, index: F.struct(
             index.alias("column_position"),
             F.get("contract", index)["field_name"].alias("expected_name"),
@@ -78,9 +91,14 @@ def misplaced_columns() -> Column:
     return F.filter(compared, lambda place: place["expected_name"] != place["actual_name"])
 
 
+def is_empty_file() -> Column:
+    """Tell whether a layout is that of a supported file without records: zero bytes, blank lines or a header."""
+    return F.expr("file_format != 'unsupported' AND n_records = 0")
+
+
 def check_not_empty(layouts: DataFrame) -> DataFrame:
-    """Return the supported files that have no record: zero bytes, blank lines or a header alone."""
-    return layouts.where((F.col("file_format") != "unsupported") & (F.col("n_records") == 0))
+    """Return the supported files that have no record."""
+    return layouts.where(is_empty_file())
 
 
 def check_column_count(layouts: DataFrame) -> DataFrame:
@@ -99,9 +117,9 @@ def check_column_set(layouts: DataFrame) -> DataFrame:
     def findings(names: Column, problem: str) -> Column:
         return F.transform(names, lambda name: F.struct(name.alias("column_name"), F.lit(problem).alias("problem")))
 
-    problems = {"missing": missing_columns(), "extra": extra_columns(), "repeated": repeated_columns()}
-    checked = layouts.where(F.col("contract").isNotNull() & (F.col("raw_names").isNotNull() | (F.col("n_records") > 0)))
-    return checked.select("file_id", F.inline(F.concat(*[findings(names, name) for name, names in problems.items()])))
+    problems = F.concat(*[findings(names, problem) for problem, names in column_set_problems().items()])
+    checked = layouts.where("contract IS NOT NULL AND (raw_names IS NOT NULL OR n_records > 0)")
+    return checked.where(~has_exact_header()).select("file_id", F.inline(problems))
 
 
 def check_column_order(layouts: DataFrame) -> DataFrame:
@@ -114,8 +132,9 @@ def is_present(value: Column, placeholders: Sequence[str]) -> Column:
     return value.isNotNull() & ~value.isin(*placeholders)
 
 
-def check_types(records: DataFrame, placeholders: Sequence[str]) -> DataFrame:
+def check_types(layouts: DataFrame, lines: DataFrame, placeholders: Sequence[str]) -> DataFrame:
     """Report, per file and column, the values that do not fit the declared type. Missing ones are not checked."""
+    records = file_records(with_declared(layouts.where(F.isnotnull("contract"))).drop("contract"), lines)
     value, is_bad = F.col("value"), F.col("is_bad")
     checked = cells(records, "file_id", "line_no", expected_type="declared_types").where(
         (F.col("expected_type") != "string") & is_present(value, placeholders)
@@ -138,23 +157,26 @@ def check_types(records: DataFrame, placeholders: Sequence[str]) -> DataFrame:
     )
 
 
-def _null_counts(column_values: DataFrame) -> DataFrame:
-    is_null = F.col("value").isNull()
-    return column_values.groupBy("file_id", "column_name").agg(
-        F.count_if(is_null).alias("n_null"),
-        F.count("*").alias("n_records"),
-        F.min(F.when(is_null, F.col("line_no"))).alias("first_line_no"),
+def check_nullability(layouts: DataFrame, lines: DataFrame) -> DataFrame:
+    """Report, per file, the non-nullable columns that it has and that hold nulls. Placeholders are not null."""
+    required = F.filter("contract", lambda field: ~field["is_nullable"])["field_name"]
+    records = file_records(only_columns(layouts.where(F.isnotnull("contract")), required).drop("contract"), lines)
+    is_named = (F.col("file_format") == "csv") | F.isnotnull("json_type")
+    return (
+        cells(records, "file_id", "line_no", "file_format", json_type="json_types")
+        .groupBy("file_id", "column_name")
+        .agg(
+            F.count_if(F.isnull("value")).alias("n_null"),
+            F.count("*").alias("n_records"),
+            F.min(F.when(F.isnull("value"), F.col("line_no"))).alias("first_line_no"),
+            F.bool_or(is_named).alias("in_file"),
+        )
+        .where("in_file AND n_null > 0")
+        .drop("in_file")
     )
 
 
-def check_nullability(records: DataFrame) -> DataFrame:
-    """Report, per file, the non-nullable columns that really hold nulls. Placeholders are not null."""
-    required = cells(records, "file_id", "line_no", is_nullable="declared_nullable").where("NOT is_nullable")
-    return _null_counts(required).where(F.col("n_null") > 0)
-
-
 def find_empty_columns(records: DataFrame) -> DataFrame:
     """Report the columns that are null in every well-formed record of a file."""
-    empty = _null_counts(cells(records, "file_id", "line_no")).where(F.col("n_null") == F.col("n_records"))
-    n_empty = F.count("*").over(Window.partitionBy("file_id")).cast("int")
-    return empty.select("file_id", "column_name", F.col("n_records").alias("row_count"), n_empty.alias("n_empty_columns"))
+    empty = per_file_column(records, {"n_values": F.count("value")}).where("n_values = 0").drop("n_values")
+    return empty.withColumn("n_empty_columns", F.count("*").over(Window.partitionBy("file_id")).cast("int"))

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeweir.functions.columns import ColumnOrName, column, packed, quoted
+from lakeweir.functions.columns import column, packed, quoted
 from lakeweir.operators.skew import HotKeys, attach_group
 
 
-def keep_last(df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName], **totals: Column) -> DataFrame:
+def keep_last(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], **totals: Column) -> DataFrame:
     """Keep each key's last row by ``order_by``, in which null loses, and add any ``totals`` over the key.
 
     This is an aggregation rather than a window, so a hot key shrinks to one row per input partition
@@ -27,7 +27,7 @@ def keep_last(df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrNam
 
 
 def dedupe_latest(
-    df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName], row_id: str, output: str = "kept_id"
+    df: DataFrame, keys: Sequence[str], order_by: Sequence[str], row_id: str, output: str = "kept_id"
 ) -> DataFrame:
     """Name, on every row, the row that is kept for its key: the latest, with ties going to the largest id.
 

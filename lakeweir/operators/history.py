@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +18,9 @@ from lakeweir.functions.instants import cut_to
 from lakeweir.operators import versions
 from lakeweir.operators.dedupe import keep_last
 from lakeweir.operators.shape import truncate_timestamps, union_all
-from lakeweir.operators.skew import lookup
+from lakeweir.operators.skew import HotKeys, lookup
 from lakeweir.operators.timeline import Timeline
-from lakeweir.operators.versions import CURRENT, EFFECTIVE
+from lakeweir.operators.versions import CURRENT, EFFECTIVE, STATE
 
 RECORD_ID = "record_id"
 VERSION_ID = "version_id"
@@ -62,15 +63,19 @@ def _is_backdated(current_start: Column) -> Column:
     return cut_to(F.col(EFFECTIVE), "second") <= current_start
 
 
+def _marked_current(history: DataFrame) -> DataFrame:
+    return history.where((F.col(CURRENT) == "Y") & F.col(EFFECTIVE).isNotNull())
+
+
 def scan_current(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Return each key's current version: the last one marked current, should there be several."""
-    marked = history.where((F.col(CURRENT) == "Y") & F.col(EFFECTIVE).isNotNull())
-    return keep_last(marked, keys, [EFFECTIVE, VERSION_ID])
+    return keep_last(_marked_current(history), keys, [EFFECTIVE, VERSION_ID])
 
 
-def touched_current(current: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep the stored rows whose key occurs in the batch."""
-    return current.join(batch.select(*keys).distinct(), list(keys), "left_semi")
+def touched_current(stored: DataFrame, batch: DataFrame, keys: Sequence[str], hot: HotKeys | None = None) -> DataFrame:
+    """Keep the stored rows whose key occurs in the batch. Pass ``hot`` if a key may have very many of them."""
+    touched = batch.select(*keys).dropna().distinct()
+    return lookup(stored, touched, keys, [EFFECTIVE, VERSION_ID], "left_semi", hot or HotKeys(tuple(keys)))
 
 
 def _arrivals(batch: DataFrame, current: DataFrame, keys: Sequence[str], wanted: Column) -> DataFrame:
@@ -98,60 +103,80 @@ def union_versions(batch: DataFrame, stored: DataFrame) -> DataFrame:
     return union_all([batch.withColumn("is_record", F.lit(True)), stored.withColumn("is_record", F.lit(False))])
 
 
-def seed_with_current(batch: DataFrame, current: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Timeline]:
-    """Put each touched key's current version in front of its records, and plan their common timeline.
+def _with_touched(
+    batch: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> tuple[DataFrame, Timeline]:
+    """Stack a batch and the stored rows of its keys, and plan their common timeline."""
+    timeline = Timeline.plan(union_versions(batch, stored), keys, order)
+    return union_versions(batch, touched_current(stored, batch, keys, timeline.hot)), timeline
+
 
-    Records then see the current version as just another earlier row, with no join that a hot key could
-    skew. They get ``has_current``, ``current_version_id``, and ``backdated`` if they come too early.
+def seed_with_current(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Timeline]:
+    """Put the rows that are marked current in front of their key's records, reading no other stored rows.
+
+    Records then see the current version as just another earlier row, with no join that a hot key could skew.
     """
-    timeline = Timeline.plan(batch.withColumn("is_record", F.lit(True)), keys, ["is_record", EFFECTIVE, RECORD_ID])
-    rows = union_versions(batch, touched_current(current, batch, keys))
-    rows = timeline.annotate(rows, previous={"_seed": F.when(~F.col("is_record"), F.struct(VERSION_ID, EFFECTIVE))})
-    seed = F.col("_seed")
+    return _with_touched(batch, _marked_current(history), keys, ["is_record", EFFECTIVE, VERSION_ID, RECORD_ID])
+
+
+def compare_with_current(rows: DataFrame, timeline: Timeline) -> DataFrame:
+    """Relate the two kinds of rows of ``seed_with_current`` to each other.
+
+    Records get ``has_current``, ``current_version_id``, and ``backdated`` if they come too early. A stored
+    row ``is_carried`` if it is its key's current version and a usable record follows it.
+    """
+    is_record, seed = F.col("is_record"), F.col("_seed")
+    seen = timeline.annotate(
+        rows,
+        previous={"_seed": F.when(~is_record, F.struct(VERSION_ID, EFFECTIVE))},
+        following={"is_carried": F.when(F.col(EFFECTIVE).isNotNull(), is_record)},
+    )
     added = {
         "has_current": seed.isNotNull(),
         "current_version_id": seed[VERSION_ID],
-        "backdated": F.coalesce(_is_backdated(seed[EFFECTIVE]), F.lit(False)),
+        "backdated": is_record & _is_backdated(seed[EFFECTIVE]).eqNullSafe(True),
+        "is_carried": ~is_record & F.col("is_carried").eqNullSafe(True),
     }
-    return rows.withColumns(added).drop("_seed"), timeline
+    return seen.withColumns(added).drop("_seed")
 
 
-def _settle(rows: DataFrame, flag: str) -> DataFrame:
-    """Give the flag's name as outcome to the flagged records that have none yet."""
-    outcome = F.coalesce("outcome", F.when(F.col("is_record") & F.col(flag), flag))
-    return rows.withColumn("outcome", outcome).drop(flag)
+def _settle(rows: DataFrame, *flags: str) -> DataFrame:
+    """Give the records that have no outcome yet the name of the first flag that is set on them."""
+    outcome = F.when(F.col("is_record"), first_label((flag, F.col(flag)) for flag in flags))
+    return rows.withColumn("outcome", F.coalesce("outcome", outcome)).drop(*flags)
 
 
-def route_changes(batch: DataFrame, current: DataFrame, spec: HistorySpec) -> DataFrame:
-    """Decide what becomes of every record of a batch, and of the current versions that it touches.
-
-    A record's ``outcome`` is one of ``ACCEPTED``, one of ``REJECTED``, or ``unchanged``. A current
-    version's is ``carried`` if its key has a usable record, else ``untouched``. Accepted and carried
-    rows get the ``expiration_ts`` and ``current_yn`` that they have once the batch is applied.
-    """
-    rows, timeline = seed_with_current(batch, current, spec.keys)
+def _route(seeded: DataFrame, timeline: Timeline, spec: HistorySpec) -> DataFrame:
     is_record, undecided = F.col("is_record"), F.col("outcome").isNull()
     start = cut_to(F.col(EFFECTIVE), "second")
 
     unusable = first_label([("no_key", _lacks_key(spec.keys)), ("no_event_time", F.col(EFFECTIVE).isNull())])
-    rows = rows.withColumn("outcome", unusable)
-    rows = timeline.annotate(rows, following={"_has_usable": F.when(is_record & undecided, True)})
-
+    rows = compare_with_current(seeded, timeline).where("is_record OR is_carried").withColumn("outcome", unusable)
     if spec.regressions == "previous":
         rows = versions.flag_null_regressions(rows, timeline, spec.guarded, "previous", is_record & undecided)
-        rows = _settle(_settle(rows, "null_regression"), "backdated")
+        rows = _settle(rows, "null_regression", "backdated")
     else:
-        rows = _settle(rows, "backdated")
-        rows = versions.flag_null_regressions(rows, timeline, spec.guarded, spec.regressions, undecided)
-        rows = _settle(rows, "null_regression")
+        in_time = undecided & ~F.col("backdated")
+        rows = versions.flag_null_regressions(rows, timeline, spec.guarded, spec.regressions, in_time)
+        rows = _settle(rows, "backdated", "null_regression")
     rows = _settle(versions.flag_same_instant(rows, timeline, start, undecided), "same_instant")
-    by_state = versions.repeat_order(batch.withColumn("is_record", F.lit(True)), timeline, spec.tracked, spec.repeats)
-    rows = _settle(versions.flag_unchanged(rows, by_state, spec.tracked, undecided), "unchanged")
+    by_state = versions.repeat_order(seeded, timeline, [STATE], spec.repeats)
+    rows = _settle(versions.flag_unchanged(rows, by_state, [STATE], undecided), "unchanged")
 
     rows = versions.close_intervals(rows, timeline, start, among=undecided)
-    remaining = [("update", F.col("has_current")), ("new", is_record), ("carried", F.col("_has_usable"))]
-    outcome = F.coalesce("outcome", first_label(remaining, "untouched"))
-    return rows.withColumn("outcome", outcome).drop("_has_usable", "has_current")
+    accepted = first_label([("carried", ~is_record), ("update", F.col("has_current"))], "new")
+    return rows.withColumn("outcome", F.coalesce("outcome", accepted)).drop("is_carried", "has_current")
+
+
+def route_changes(batch: DataFrame, history: DataFrame, spec: HistorySpec) -> DataFrame:
+    """Decide what becomes of every record of a batch, and of the current versions that it touches.
+
+    A record's ``outcome`` is one of ``ACCEPTED``, one of ``REJECTED``, or ``unchanged``. The current version
+    of each key with a usable record comes along as ``carried``. Accepted and carried rows get the
+    ``expiration_ts`` and ``current_yn`` that they have once the batch is applied.
+    """
+    rows, timeline = seed_with_current(batch, history, spec.keys)
+    return versions.run_steps(rows, timeline, partial(_route, spec=spec), spec.tracked, uses=spec.guarded)
 
 
 def changed_rows(routed: DataFrame, cut_to_seconds: Sequence[str] = (EFFECTIVE,)) -> DataFrame:
@@ -172,13 +197,16 @@ def splice_records(batch: DataFrame, history: DataFrame, spec: HistorySpec) -> D
     All rows of those keys are returned, with ``is_kept`` telling whether they belong to the new history.
     Of rows with the same start a stored version wins. A record that changes nothing is not kept.
     """
-    records = batch.where(is_usable(spec.keys))
-    rows = union_versions(records, touched_current(history, records, spec.keys)).withColumn("_time", F.col(EFFECTIVE))
-    rows = truncate_timestamps(rows, [EFFECTIVE], "second", where=F.col("is_record"))
-    timeline = Timeline.plan(rows, spec.keys, [EFFECTIVE, ~F.col("is_record"), VERSION_ID, "_time", RECORD_ID])
-
-    rows = versions.flag_same_instant(rows, timeline, F.col(EFFECTIVE))
-    placed = F.col(EFFECTIVE).isNotNull() & ~F.col("same_instant")
-    rows = versions.flag_unchanged(rows, timeline, spec.tracked, placed)
-    rows = rows.withColumn("is_kept", placed & ~(F.col("is_record") & F.col("unchanged")))
-    return versions.close_intervals(rows, timeline, among=F.col("is_kept")).drop("_time", "same_instant", "unchanged")
+    records = batch.where(is_usable(spec.keys)).withColumn("_time", F.col(EFFECTIVE))
+    stored = history.withColumn("_wins_ties", F.lit(True))
+    order = [EFFECTIVE, "_wins_ties", VERSION_ID, "_time", RECORD_ID]
+
+    def splice(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        rows = versions.flag_same_instant(rows, timeline, F.col(EFFECTIVE))
+        placed = F.col(EFFECTIVE).isNotNull() & ~F.col("same_instant")
+        rows = versions.flag_unchanged(rows, timeline, [STATE], placed)
+        rows = rows.withColumn("is_kept", placed & ~(F.col("is_record") & F.col("unchanged")))
+        return versions.close_intervals(rows, timeline, among=F.col("is_kept")).drop("same_instant", "unchanged")
+
+    rows, timeline = _with_touched(truncate_timestamps(records, [EFFECTIVE], "second"), stored, spec.keys, order)
+    return versions.run_steps(rows, timeline, splice, spec.tracked, uses=["is_record"]).drop("_time", "_wins_ties")

@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeweir.functions.columns import first_label
-from lakeweir.functions.text import INVISIBLE, cleaned
+from lakeweir.functions.text import cleaned, is_plain_ascii
 from lakeweir.functions.values import fits
-from lakeweir.operators.records import cells, well_formed
+from lakeweir.operators.records import cells, per_file_column, well_formed
 from lakeweir.operators.shape import evaluate_once
-from lakeweir.operators.validate import PLACEHOLDERS, incomplete_class
+from lakeweir.operators.validate import PLACEHOLDERS, has_missing, incomplete_class
 
 # The types that a profile may suggest, narrowest first, and the percentage of values that must fit.
 _SUGGESTED_TYPES = ("boolean", "bigint", "decimal", "date", "timestamp")
@@ -21,8 +21,7 @@ _MIN_FIT_PERCENT = 99
 
 def infer_json_types(records: DataFrame) -> DataFrame:
     """Infer each JSON file's column types, and count values, explicit nulls and absences."""
-    kind = F.col("json_type")
-    n_values = F.count("value")
+    kind, n_values = F.col("json_type"), F.count("value")
     candidates = {
         "boolean": kind == "boolean",
         "bigint": (kind == "number") & fits(F.col("value"), "bigint"),
@@ -30,15 +29,11 @@ def infer_json_types(records: DataFrame) -> DataFrame:
         "array": kind == "array",
     }
     unanimous = [(name, (n_values > 0) & (F.count_if(holds) == n_values)) for name, holds in candidates.items()]
+    counts = {"inferred_type": first_label(unanimous, "string"), "n_values": n_values, "n_null": F.count_if(kind == "null")}
     return (
-        cells(records, "file_id", json_type="json_types")
-        .groupBy("file_id", "column_name")
-        .agg(
-            first_label(unanimous, "string").alias("inferred_type"),
-            n_values.alias("n_values"),
-            F.count_if(kind == "null").alias("n_null"),
-            F.count_if(kind.isNull()).alias("n_absent"),
-        )
+        per_file_column(records, counts, json_type="json_types")
+        .withColumn("n_absent", F.col("row_count") - F.col("n_values") - F.col("n_null"))
+        .drop("row_count")
     )
 
 
@@ -94,28 +89,33 @@ def find_incomplete(records: DataFrame) -> DataFrame:
 
 def clean_records(records: DataFrame) -> DataFrame:
     """Add ``clean_values`` to the well-formed records: trimmed, and without invisible characters."""
-    has_invisible = F.array_join("values", "").rlike(f"[{INVISIBLE}]")
-    clean = F.when(has_invisible, F.transform("values", lambda value: cleaned(value)))
-    return evaluate_once(well_formed(records), clean_values=clean.otherwise(F.transform("values", lambda value: F.trim(value))))
+    text = F.concat(F.lit(","), F.array_join("values", ","), F.lit(","))
+    is_clean = is_plain_ascii(text) & ~text.contains(", ") & ~text.contains(" ,")
+    clean = F.when(is_clean, F.col("values")).otherwise(F.transform("values", lambda value: cleaned(value)))
+    return evaluate_once(well_formed(records), clean_values=clean)
 
 
 def cleaning_changes(clean: DataFrame) -> DataFrame:
     """List the values that ``clean_records`` changed, beside what the word-only policy would make of them."""
-    changed = cells(clean.where(F.col("values") != F.col("clean_values")), "file_id", "line_no", clean_value="clean_values")
-    return (
-        changed.where(F.col("value") != F.col("clean_value"))
-        .withColumn("word_value", cleaned(F.col("value"), "word_only"))
-        .withColumnRenamed("value", "raw_value")
+    changed = cells(clean.where("values != clean_values"), "file_id", "line_no", clean_value="clean_values")
+    return changed.where("value != clean_value").select(
+        "file_id",
+        "line_no",
+        "column_name",
+        F.col("value").alias("raw_value"),
+        "clean_value",
+        cleaned(F.col("value"), "word_only").alias("word_value"),
     )
 
 
 def first_copies(records: DataFrame) -> DataFrame:
     """Return the first copy of each distinct record of a feed, with how many copies and files there are.
 
-    Records are equal if they have the same non-null values under the same names. They are compared by a
-    SHA-256 digest, so 32 bytes are shuffled instead of the record.
+    Records are equal if they have the same non-null values under the same names, and must have their columns
+    in name order. They are compared by a SHA-256 digest, so 32 bytes are shuffled instead of the record.
     """
-    content = F.struct(_columns_where(lambda value: value.isNotNull()), F.array_compact("values"))
+    without_nulls = F.array(_columns_where(lambda value: value.isNotNull()), F.array_compact("values"))
+    content = F.when(has_missing(F.col("values"), [""]), without_nulls).otherwise(F.array("columns", "values"))
     return (
         well_formed(records)
         .groupBy(F.unhex(F.sha2(F.to_json(content), 256)).alias("digest"), "feed")

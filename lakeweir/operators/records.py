@@ -2,15 +2,18 @@
 
 The input is a listing (``file_id``, ``file_path``, ...) and the files' lines (``file_id``, ``line_no``,
 ``line_text``). A first pass reduces the lines to a *layout* per file. A second joins each line to its
-layout and yields *records*, in which ``values`` lines up with the file's sorted ``columns``. CSV and
-JSON then look alike, and one plan serves any number of files with any headers.
+layout and yields *records*, in which ``values`` lines up with ``columns``. CSV and JSON then look alike,
+and one plan serves any number of files with any headers.
 
-Lines meet their layout in blocks of consecutive lines, so a huge file is spread over many tasks.
+A layout's ``columns`` say what is read and in which order, so a job may narrow or reorder them. Where
+they are null, as for JSON files that were not looked into, each record has the columns that it names.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeweir.functions.columns import first_label
@@ -18,28 +21,34 @@ from lakeweir.functions.csv_fields import split_csv
 from lakeweir.functions.json_walk import object_nodes
 from lakeweir.functions.text import normal_name
 from lakeweir.operators.shape import evaluate_once, union_all
-from lakeweir.operators.skew import hot_row_threshold
+from lakeweir.operators.skew import broadcast_if_small, hot_row_threshold
 from lakeweir.operators.validate import csv_problem
 
-
-def _block(df: DataFrame, line_no: str) -> Column:
-    return F.expr(f"{line_no} div {hot_row_threshold(df.sparkSession)}")
+FORMATS = ("csv", "json")
 
 
 def landed_files(listing: DataFrame) -> DataFrame:
     """Leave out folder markers and add ``file_format``: csv, json or unsupported, by the ending in any case."""
     path = F.col("file_path")
-    endings = [(name, path.rlike(rf"(?i)\.{name}\z")) for name in ("csv", "json")]
+    endings = [(name, path.rlike(rf"(?i)\.{name}\z")) for name in FORMATS]
     return listing.where(~path.endswith("/")).withColumn("file_format", first_label(endings, "unsupported"))
 
 
+def formats_of(files: DataFrame) -> Sequence[str]:
+    """Return the formats that some files need read. Most feeds have one, which halves every later plan."""
+    found = {row.file_format for row in files.select("file_format").distinct().collect()}
+    return [name for name in FORMATS if name in found] or FORMATS[:1]
+
+
 def describe_files(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add ``n_records``, the range of non-empty lines and, for a CSV file with a header, its ``raw_names``.
+    """Return each file's layout as far as its first line tells, with ``n_records`` and its range of lines.
 
-    Empty lines are no records, and an unsupported file has none. A header with bad quoting has no names.
+    A CSV file with a header gets its ``raw_names``, and as ``columns`` the distinct ones, trimmed and
+    upper-cased. A header with bad quoting has no names. Empty lines are no records, and an unsupported
+    file has none.
     """
     spans = (
-        lines.where(F.col("line_text") != "")
+        lines.where("line_text != ''")
         .groupBy("file_id")
         .agg(
             F.count("*").alias("_n_lines"),
@@ -48,119 +57,150 @@ def describe_files(files: DataFrame, lines: DataFrame) -> DataFrame:
             F.min_by("line_text", "line_no").alias("_first_line"),
         )
     )
-    file_format, n_lines = F.col("file_format"), F.col("_n_lines")
-    n_records = F.when(file_format == "csv", n_lines - 1).when(file_format == "json", n_lines)
-    raw_names = F.when((file_format == "csv") & (n_lines > 0), F.coalesce(split_csv(F.col("_first_line")), F.array()))
-    described = files.join(spans, "file_id", "left").withColumn("n_records", F.coalesce(n_records, F.lit(0)))
-    return evaluate_once(described, raw_names=raw_names).drop("_n_lines", "_first_line")
-
-
-def _json_fields() -> Column:
-    return F.filter(object_nodes(F.col("line_text")), lambda node: node["json_type"] != "object")
-
-
-def _with_columns(described: DataFrame, names: Column) -> DataFrame:
-    return described.withColumn("columns", F.sort_array(F.array_distinct(F.coalesce(names, F.array()))))
+    is_csv, is_json, n_lines = F.col("file_format") == "csv", F.col("file_format") == "json", F.col("_n_lines")
+    described = evaluate_once(
+        files.join(spans, "file_id", "left"),
+        n_records=F.coalesce(F.when(is_csv, n_lines - 1).when(is_json, n_lines), F.lit(0)),
+        raw_names=F.when(is_csv & (n_lines > 0), F.coalesce(split_csv(F.col("_first_line")), F.array())),
+    )
+    return described.withColumn("columns", F.array_distinct(_header_names())).drop("_n_lines", "_first_line")
 
 
 def _header_names() -> Column:
     return F.transform("raw_names", normal_name)
 
 
-def csv_layouts(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Like ``observe_columns`` for the CSV files alone, which spares the pass over the JSON records."""
-    return _with_columns(describe_files(files.where("file_format = 'csv'"), lines), _header_names())
-
-
 def observe_columns(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Return each file's layout: ``describe_files`` plus ``columns``, trimmed, upper-cased, distinct and sorted.
+    """Like ``describe_files``, but also read all JSON records to learn their files' ``columns``.
 
-    A JSON file's columns are the dotted paths of all values but objects in any well-formed record.
+    These are the dotted paths of all values but objects in any well-formed record, in name order.
     """
     json_names = (
         lines.where(F.col("line_text").rlike(r"\A[ \t\r\n]*\{"))
-        .select("file_id", F.explode(_json_fields()["path"]).alias("path"))
+        .select("file_id", F.explode(object_nodes(F.col("line_text"))["paths"]).alias("path"))
+        .distinct()
         .groupBy("file_id")
-        .agg(F.transform(F.collect_set("path"), normal_name).alias("_json_names"))
+        .agg(F.sort_array(F.collect_set(normal_name(F.col("path")))).alias("_json_names"))
     )
-    names = F.when(F.col("file_format") == "json", F.col("_json_names")).otherwise(_header_names())
-    return _with_columns(describe_files(files, lines).join(json_names, "file_id", "left"), names).drop("_json_names")
+    columns = F.coalesce("columns", F.when(F.col("file_format") == "json", F.col("_json_names")), F.array())
+    described = describe_files(files, lines).join(json_names, "file_id", "left")
+    return described.withColumn("columns", columns).drop("_json_names")
 
 
-def join_layouts(rows: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Join rows that have ``file_id`` and ``line_no`` to their file's layout, block by block."""
-    blocks = F.sequence(_block(layouts, "first_line_no"), _block(layouts, "last_line_no"))
-    per_block = layouts.withColumn("_block", F.explode(blocks))
-    return rows.withColumn("_block", _block(rows, "line_no")).join(per_block, ["file_id", "_block"]).drop("_block")
+def only_columns(layouts: DataFrame, names: Column | Sequence[str]) -> DataFrame:
+    """Narrow layouts to those of some columns that each file may have, in the order given."""
+    wanted = names if isinstance(names, Column) else F.lit(list(names)).cast("array<string>")
+    return layouts.withColumn("columns", F.coalesce(F.array_intersect(wanted, "columns"), wanted))
 
 
-def _record_lines(layouts: DataFrame, lines: DataFrame, file_format: str) -> DataFrame:
-    return join_layouts(lines.where(F.col("line_text") != ""), layouts.where(F.col("file_format") == file_format))
+def in_name_order(layouts: DataFrame) -> DataFrame:
+    """Sort each layout's columns by code point."""
+    return layouts.withColumn("columns", F.sort_array("columns"))
 
 
-def csv_records(layouts: DataFrame, lines: DataFrame) -> DataFrame:
-    """Return the records of the CSV files, with their layout, ``values``, ``problem`` and ``n_fields``.
+def join_layouts(rows: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Join rows that have ``file_id`` and ``line_no`` to their file's layout.
 
-    An empty field is null. Where the header has a name twice, the first counts.
+    Few layouts are broadcast, so the rows stay where they are. Otherwise rows meet their layout in blocks
+    of consecutive lines, which spreads a huge file over many tasks.
     """
-    named = evaluate_once(layouts, _names=_header_names())
-    places = F.transform("columns", lambda name: F.array_position("_names", name).cast("int") - 1)
-    placed = evaluate_once(named, _places=places, n_expected=F.array_size("raw_names")).drop("_names")
-    rows = _record_lines(placed, lines, "csv").where(F.col("line_no") > F.col("first_line_no"))
+    size = hot_row_threshold(rows.sparkSession)
+    blocks = F.explode(F.expr(f"sequence(first_line_no div {size}, last_line_no div {size})"))
+    per_block = broadcast_if_small(layouts.withColumn("_block", blocks))
+    in_blocks = rows.withColumn("_block", F.expr(f"line_no div {size}"))
+    return in_blocks.join(per_block, ["file_id", "_block"]).drop("_block")
+
+
+def _places(names: str) -> Column:
+    """Where each of the ``columns`` first occurs among some names, from 0; -1 if it does not."""
+    as_written = F.sequence(F.lit(0), F.size(names) - 1)
+    searched = F.transform("columns", lambda name: F.array_position(names, name).cast("int") - 1)
+    return F.when((F.col("columns") == F.col(names)) & (F.size(names) > 0), as_written).otherwise(searched)
 
+
+def _read_csv(lines: DataFrame) -> DataFrame:
+    """An empty field is null. Most lines have none and are wanted whole, and need no second look."""
     fields = F.col("_fields")
-    rows = evaluate_once(rows, _fields=split_csv(F.col("line_text")))
+    rows = evaluate_once(lines.where("line_no > first_line_no"), _fields=split_csv(F.col("line_text")))
     rows = rows.withColumns({"problem": csv_problem(fields, F.col("n_expected")), "n_fields": F.array_size(fields)})
-    values = F.transform("_places", lambda place: F.when(fields[place] != "", fields[place]))
-    return evaluate_once(rows, values=F.when(F.col("problem").isNull(), values)).drop("_fields", "_places")
+    picked = F.transform("_places", lambda place: F.when(fields[place] != "", fields[place]))
+    values = F.when(F.col("_is_whole") & ~F.array_contains(fields, ""), fields).otherwise(picked)
+    return evaluate_once(rows, values=F.when(F.isnull("problem"), values)).drop("_fields")
 
 
-def json_records(layouts: DataFrame, lines: DataFrame) -> DataFrame:
-    """Return the records of the JSON files, with their layout, ``values``, ``problem`` and ``json_types``.
+def _read_json(lines: DataFrame) -> DataFrame:
+    """A field that a record lacks has a null value and, unlike an explicit null, a null type too."""
+    nodes = F.col("_nodes")
+
+    def picked(part: str) -> Column:
+        return F.when(nodes.isNotNull(), F.transform("_places", lambda place: F.get(nodes[part], place)))
+
+    rows = (
+        evaluate_once(lines, _nodes=object_nodes(F.col("line_text")))
+        .withColumns({"_names": F.transform(nodes["paths"], normal_name), "problem": F.when(nodes.isNull(), "bad_json")})
+        .withColumn("columns", F.coalesce("columns", F.sort_array(F.array_distinct("_names"))))
+        .withColumn("_places", _places("_names"))
+    )
+    return evaluate_once(rows, values=picked("texts"), json_types=picked("json_types")).drop("_nodes", "_names")
 
-    A field that a record lacks has a null value and, unlike an explicit null, a null type too.
-    """
-    fields = F.col("_fields")
-    rows = evaluate_once(_record_lines(layouts, lines, "json"), _fields=_json_fields())
-    rows = evaluate_once(rows, _names=F.transform(fields["path"], normal_name))
-    aligned = F.transform("columns", lambda name: F.get(fields, F.array_position("_names", name).cast("int") - 1))
-    rows = evaluate_once(rows, _aligned=F.when(fields.isNotNull(), aligned))
-    added = {
-        "problem": F.when(fields.isNull(), "bad_json"),
-        "values": F.col("_aligned.text"),
-        "json_types": F.col("_aligned.json_type"),
-    }
-    return rows.withColumns(added).drop("_fields", "_names", "_aligned")
 
+def file_records(layouts: DataFrame, lines: DataFrame, formats: Sequence[str] = FORMATS) -> DataFrame:
+    """Return the records of the files of some formats, each with its layout and its ``values``.
 
-def file_records(layouts: DataFrame, lines: DataFrame) -> DataFrame:
-    """Return the records of all CSV and JSON files. A malformed one has a ``problem`` and no ``values``."""
-    return union_all([csv_records(layouts, lines), json_records(layouts, lines)])
+    A malformed record has a ``problem`` and no values. CSV records also have ``n_fields`` and
+    ``n_expected``, and JSON records ``json_types``. Where a line has a name twice, the first counts.
+    """
+    placing = {
+        "_places": _places("_names"),
+        "_is_whole": F.col("columns") == F.col("_names"),
+        "n_expected": F.array_size("raw_names"),
+    }
+    named = layouts.where(F.col("file_format").isin(*formats)).withColumn("_names", _header_names())
+    rows = join_layouts(lines.where("line_text != ''"), named.withColumns(placing).drop("_names", "raw_names"))
+    readers = {"csv": _read_csv, "json": _read_json}
+    records = union_all(readers[name](rows.where(F.col("file_format") == name)) for name in formats)
+    return records.drop("_places", "_is_whole")
 
 
 def well_formed(records: DataFrame) -> DataFrame:
     """Keep the records that could be read."""
-    return records.where(F.col("problem").isNull())
+    return records.where(F.isnull("problem"))
 
 
 def value_of(name: str) -> Column:
-    """Return a record's value in a column, or null if its file has no such column."""
+    """Return a record's value in a column, or null if it has no such column."""
     return F.get("values", F.array_position("columns", name).cast("int") - 1)
 
 
-def cells(records: DataFrame, *keep: str | Column, **aligned: str) -> DataFrame:
+def cells(records: DataFrame, *keep: str, **aligned: str) -> DataFrame:
     """Turn records into one row per ``column_name`` and ``value``. A malformed record gives none.
 
     ``keep`` are record columns to repeat. ``aligned`` names further arrays that line up with the columns.
     """
-    arrays = {"column_name": "columns", "value": "values", **aligned}
-    zipped = F.arrays_zip(*[F.col(array).alias(name) for name, array in arrays.items()])
-    return records.select(*keep, F.inline(zipped))
+    arrays = {"column_name": "columns", **aligned}
+    exploded = records.select(*keep, *arrays.values(), F.posexplode("values").alias("_place", "value"))
+    return exploded.selectExpr(*keep, *[f"{array}[_place] AS {name}" for name, array in arrays.items()], "value")
+
+
+def per_file_column(records: DataFrame, aggregates: Mapping[str, Column], **aligned: str) -> DataFrame:
+    """Aggregate the ``cells`` of each file and column, and add ``row_count``, the file's well-formed records.
+
+    Every record is also counted under no column name. That gives the file's size in the same pass, so the
+    records may each have their own columns.
+    """
+    padded = {name: F.expr(f"array_append({name}, string(NULL))") for name in ("columns", "values", *aligned.values())}
+    return (
+        cells(records.withColumns(padded), "file_id", **aligned)
+        .groupBy("file_id", "column_name")
+        .agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()], F.count("*").alias("row_count"))
+        .withColumn("row_count", F.max("row_count").over(Window.partitionBy("file_id")))
+        .where(F.isnotnull("column_name"))
+    )
 
 
 def fill_absent_fields(records: DataFrame, fill: str = "") -> DataFrame:
     """Give each JSON record a ``field_value`` for every column of its file. Explicit nulls stay null."""
-    absent = F.col("json_type").isNull()
+    absent = F.isnull("json_type")
     return cells(records, "file_id", "line_no", json_type="json_types").select(
         "file_id",
         "line_no",

@@ -42,8 +42,8 @@ def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
     Catalyst copies a column's expression into every later filter on it, which can mean parsing a
     line dozens of times. It does not look inside a generator, so the columns pass through one.
     """
-    values = F.struct(*[value.alias(name) for name, value in columns.items()])
-    return df.select("*", F.inline(F.array(values)))
+    names = ", ".join(map(quoted, columns))
+    return df.withColumns(columns).selectExpr(f"* EXCEPT ({names})", f"inline(array(struct({names})))")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -85,7 +85,8 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
         for field in schema.toNullable()
         if types.get(field.name.lower()) != field.dataType
     }
-    return df.withColumns(adapted).selectExpr(*map(quoted, schema.names))
+    typed = df.withColumns(adapted) if adapted else df
+    return typed if typed.columns == schema.names else typed.selectExpr(*map(quoted, schema.names))
 
 
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:

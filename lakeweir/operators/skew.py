@@ -14,11 +14,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeweir.functions.columns import ColumnOrName, packed
+from lakeweir.functions.columns import column, packed, quoted
+from lakeweir.session import materialize
 
 HOT_ROWS_SETTING = "spark.lakeweir.hotKeyRows"
 DEFAULT_HOT_ROWS = 100_000
 
+BROADCAST_BYTES_SETTING = "spark.lakeweir.maxBroadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32 * 2**20
+
 
 def hot_row_threshold(spark: SparkSession) -> int:
     """Return the number of rows above which one key is no longer left to one task."""
@@ -76,11 +80,22 @@ class HotKeys:
         return max(1, hot_row_threshold(spark) // 8, self.n_rows // piece_budget(spark))
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Checkpoint one side of a join and measure it; mark it for broadcast only if it is within the limit.
+
+    Adaptive execution would find out too, but only after it had begun to shuffle the other side.
+    """
+    stored = materialize(df)
+    limit = int(df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    n_bytes = stored.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").collect()[0][0]
+    return F.broadcast(stored) if n_bytes <= limit else stored.hint("merge")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
-    spread_by: Sequence[ColumnOrName],
+    spread_by: Sequence[str],
     how: str = "left",
     hot: HotKeys | None = None,
 ) -> DataFrame:
@@ -104,7 +119,7 @@ def attach_group(
     df: DataFrame,
     keys: Sequence[str],
     aggregates: Mapping[str, Column],
-    spread_by: Sequence[ColumnOrName],
+    spread_by: Sequence[str],
     hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add aggregates over each row's group to the row.
@@ -114,9 +129,9 @@ def attach_group(
     """
     hot = HotKeys.find(df, keys) if hot is None else hot
     if not hot:
-        group = Window.partitionBy(*keys)
+        group = Window.partitionBy(*map(quoted, keys))
         return df.withColumns({name: aggregate.over(group) for name, aggregate in aggregates.items()})
-    totals = df.groupBy(*keys).agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
+    totals = df.groupBy(*map(quoted, keys)).agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
     return lookup(df, totals, keys, spread_by, "inner", hot)
 
 
@@ -124,4 +139,4 @@ def attach_group_max(
     df: DataFrame, keys: Sequence[str], value: str, output: str, hot: HotKeys | None = None
 ) -> DataFrame:
     """Add each key's largest ``value`` to all of its rows."""
-    return attach_group(df, keys, {output: F.max(value)}, df.columns, hot)
+    return attach_group(df, keys, {output: F.max(column(value))}, df.columns, hot)

@@ -9,13 +9,14 @@ keys the plan is exactly the plain window.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lakeweir.functions.columns import ColumnOrName, column, packed
+from lakeweir.functions.columns import bind, column, packed, quoted
 from lakeweir.operators.skew import HotKeys
 from lakeweir.session import materialize
 
@@ -25,8 +26,8 @@ _MICROSECOND_FORMATS = {
 }
 
 
-def _nearest_before(value: Column, window: WindowSpec) -> Column:
-    return F.last(value, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
+def _nearest_before(name: str, window: WindowSpec) -> Column:
+    return F.last(name, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
 
 def _nearest_after(name: str, window: WindowSpec) -> Column:
@@ -34,44 +35,72 @@ def _nearest_after(name: str, window: WindowSpec) -> Column:
     return F.expr(f"lead({name}) ignore nulls").over(window)
 
 
+def _count_up_to(ascending: Column, length: int, value: Column) -> Column:
+    """Count the elements of a sorted array that are at most ``value``, by binary search."""
+    strides = F.lit([1 << bit for bit in reversed(range(length.bit_length()))])
+
+    def search(wanted: Column) -> Column:
+        def advance(passed: Column, stride: Column) -> Column:
+            return F.when(F.get(ascending, passed + stride - 1) <= wanted, passed + stride).otherwise(passed)
+
+        return F.aggregate(strides, F.lit(0), advance)
+
+    return bind(value, search)
+
+
 @dataclass(frozen=True, eq=False)
 class Timeline:
-    """The order of each key's rows, and the points at which hot keys are cut.
+    """The order of each key's rows, and the slice into which a row of a hot key falls.
 
-    ``order`` is ascending with nulls first, and should end in a tie-breaker. The cuts affect balance
-    only, never results, so a timeline that was planned on a job's input serves all its later steps.
+    ``order`` is ascending with nulls first, and should end in a tie-breaker. Slices affect balance only,
+    never results, so a timeline that was planned on a job's input serves all its later steps.
     """
 
     hot: HotKeys
-    order: tuple[ColumnOrName, ...]
-    cuts: Column | None = None
-    n_cuts: int = 0
+    order: tuple[str, ...]
+    slice_no: Column | None = None
 
     @classmethod
-    def plan(cls, df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> Timeline:
-        """Find the hot keys of ``df`` and choose their cuts."""
-        return cls(HotKeys.find(df, keys), ()).reordered(df, order)
-
-    def reordered(self, df: DataFrame, order: Sequence[ColumnOrName]) -> Timeline:
-        """Return a timeline of the same keys in another order.
+    def plan(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys | None = None) -> Timeline:
+        """Find the hot keys of ``df``, unless they are given, and choose where to cut them.
 
         One in every ``rows_per_piece`` hot rows, chosen by hash, becomes a cut. Slices therefore follow
         the rows wherever they cluster in time, and the number of cuts stays near the piece budget.
         """
-        uncut = Timeline(self.hot, tuple(order))
-        if not self.hot:
-            return uncut
-        points = df.where(self.hot.is_hot).select(uncut._point.alias("point"))
-        chosen = points.where(F.pmod(F.xxhash64("point"), F.lit(self.hot.rows_per_piece(df.sparkSession))) == 0)
+        hot = HotKeys.find(df, keys) if hot is None else hot
+        if not hot:
+            return cls(hot, tuple(order))
+        parts = [hot.key_hash, *map(column, order)]
+        point = F.struct(*[part.alias(f"part{index}") for index, part in enumerate(parts)])
+        points = df.where(hot.is_hot).select(point.alias("point"))
+        chosen = points.where(F.pmod(F.xxhash64("point"), F.lit(hot.rows_per_piece(df.sparkSession))) == 0)
         texts = [row[0] for row in chosen.select(F.to_json("point", _MICROSECOND_FORMATS)).distinct().collect()]
+        if not texts:
+            return cls(hot, tuple(order))
         array_type = points.select(F.array("point")).schema[0].dataType
         cuts = F.sort_array(F.from_json(F.lit("[" + ",".join(texts) + "]"), array_type, _MICROSECOND_FORMATS))
-        return Timeline(self.hot, uncut.order, cuts, len(texts))
+        return cls(hot, tuple(order), F.when(hot.is_hot, _count_up_to(cuts, len(texts), point)).otherwise(0))
 
     @property
     def keys(self) -> tuple[str, ...]:
         return self.hot.keys
 
+    def reordered(self, df: DataFrame, order: Sequence[str]) -> Timeline:
+        """Return a timeline of the same keys in another order."""
+        return self.plan(df, self.keys, order, self.hot)
+
+    def apply(self, df: DataFrame, steps: Callable[[DataFrame, Timeline], DataFrame]) -> DataFrame:
+        """Run a function that calls ``annotate`` several times, each call building on the one before.
+
+        Every such call looks at the hot rows once more. Those are therefore set aside in a checkpoint
+        and take the steps by themselves, while all other keys take them in one shuffle of plain windows.
+        """
+        if self.slice_no is None:
+            return steps(df, self)
+        ordinary = steps(df.where(~self.hot.is_hot), Timeline(HotKeys(self.keys), self.order))
+        hot_rows = materialize(df.where(self.hot.is_hot).withColumn("_slice_no", self.slice_no))
+        return ordinary.unionByName(steps(hot_rows, replace(self, slice_no=F.col("_slice_no"))).drop("_slice_no"))
+
     def annotate(
         self,
         df: DataFrame,
@@ -88,41 +117,25 @@ class Timeline:
             following: The same among later rows.
             position: Name of a new column that numbers each key's rows from 1.
         """
-        back = {f"_back_{name}": value for name, value in (previous or {}).items()}
-        ahead = {f"_ahead_{name}": value for name, value in (following or {}).items()}
-        outputs = dict(zip([*back, *ahead], [*(previous or ()), *(following or ())], strict=True))
-        rows = df.withColumns({**back, **ahead})
-        partition = list(self.keys)
-        if self.n_cuts:
-            rows = rows.withColumns({"_key": packed(self.keys), "_slice": self._slice})
-            rows = rows.join(F.broadcast(self._borders(rows, list(back), list(ahead))), ["_key", "_slice"], "left")
-            partition.append("_slice")
-
-        window = Window.partitionBy(*partition).orderBy(*self.order)
-        seen = {name: _nearest_before(F.col(name), window) for name in back}
-        seen |= {name: _nearest_after(name, window) for name in ahead}
-        number = F.row_number().over(window).cast("bigint")
-        if self.n_cuts:
-            seen = {name: F.coalesce(value, F.col(f"_border.{name}")) for name, value in seen.items()}
-            number += F.coalesce(F.col("_border.rows_before"), F.lit(0))
-        added = {outputs[name]: value for name, value in seen.items()} | ({position: number} if position else {})
-        return rows.withColumns(added).drop(*back, *ahead, "_key", "_slice", "_border")
-
-    @property
-    def _point(self) -> Column:
-        """A row's place in one order over all hot keys."""
-        parts = [self.hot.key_hash, *map(column, self.order)]
-        return F.struct(*[part.alias(f"part{index}") for index, part in enumerate(parts)])
-
-    @property
-    def _slice(self) -> Column:
-        """The number of cuts at or before a hot row, found by binary search."""
-        strides = F.lit([1 << bit for bit in reversed(range(self.n_cuts.bit_length()))])
-
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(self.cuts, passed + stride - 1) <= self._point, passed + stride).otherwise(passed)
-
-        return F.when(self.hot.is_hot, F.aggregate(strides, F.lit(0), advance)).otherwise(0)
+        previous, following = previous or {}, following or {}
+        rows, window = df.withColumns({**previous, **following}), self._window
+        seen = {name: _nearest_before(name, window) for name in previous}
+        seen |= {name: _nearest_after(name, window) for name in following}
+        numbered = {position: F.row_number().over(window).cast("bigint")} if position else {}
+        if self.slice_no is None:
+            return rows.withColumns(seen | numbered)
+
+        rows = rows.withColumns({"_key": packed(self.keys), "_slice": self.slice_no})
+        borders = self._borders(rows, list(previous), list(following))
+        seen = {name: F.coalesce(value, F.col("_border")[name]) for name, value in seen.items()}
+        numbered = {name: number + F.coalesce("_border.rows_before", F.lit(0)) for name, number in numbered.items()}
+        bordered = rows.join(F.broadcast(borders), ["_key", "_slice"], "left")
+        return bordered.withColumns(seen | numbered).drop("_key", "_slice", "_border")
+
+    @cached_property
+    def _window(self) -> WindowSpec:
+        slices = [] if self.slice_no is None else ["_slice"]
+        return Window.partitionBy(*map(quoted, self.keys), *slices).orderBy(*map(quoted, self.order))
 
     def _borders(self, rows: DataFrame, back: list[str], ahead: list[str]) -> DataFrame:
         """Work out what lies beyond the ends of each hot slice: at most one row per cut and per hot key."""
@@ -132,17 +145,17 @@ class Timeline:
 
         ends = (
             rows.where(self.hot.is_hot)
-            .groupBy("_slice", "_key")
+            .groupBy("_slice", *map(quoted, self.keys))
             .agg(
-                F.count("*").alias("n_rows"),
+                F.count("*").alias("_n_rows"),
                 *[F.max_by(name, place_if_set(name)).alias(name) for name in back],
                 *[F.min_by(name, place_if_set(name)).alias(name) for name in ahead],
             )
         )
-        slices = Window.partitionBy("_key").orderBy("_slice")
+        slices = Window.partitionBy(*map(quoted, self.keys)).orderBy("_slice")
         border = F.struct(
-            F.sum("n_rows").over(slices.rowsBetween(Window.unboundedPreceding, -1)).alias("rows_before"),
-            *[_nearest_before(F.col(name), slices).alias(name) for name in back],
+            F.sum("_n_rows").over(slices.rowsBetween(Window.unboundedPreceding, -1)).alias("rows_before"),
+            *[_nearest_before(name, slices).alias(name) for name in back],
             *[_nearest_after(name, slices).alias(name) for name in ahead],
         )
-        return materialize(ends.select("_key", "_slice", border.alias("_border")))
+        return materialize(ends.select(packed(self.keys).alias("_key"), "_slice", border.alias("_border")))

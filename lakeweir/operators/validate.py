@@ -58,18 +58,16 @@ def union_rejects(rejects_by_reason: Mapping[str, DataFrame]) -> DataFrame:
 
 def has_missing(values: Column, placeholders: Sequence[str] = ()) -> Column:
     """Tell whether an array of texts holds a null or one of the placeholders."""
-    return F.exists(values, lambda value: value.isNull() | value.isin(*placeholders))
+    if not placeholders:
+        return F.exists(values, lambda value: value.isNull())
+    # The overlap is null, not false, if no placeholder is found and the array holds a null.
+    return F.coalesce(F.arrays_overlap(values, F.lit(list(placeholders))), values.isNotNull())
 
 
 def incomplete_class(values: Column, placeholders: Sequence[str] = PLACEHOLDERS) -> Column:
     """Put an array of texts in the first class that applies: null, empty or placeholder; else in none."""
-    return first_label(
-        [
-            ("null", has_missing(values)),
-            ("empty", F.array_contains(values, "")),
-            ("placeholder", has_missing(values, placeholders)),
-        ]
-    )
+    classes = [("null", has_missing(values)), ("empty", F.array_contains(values, ""))]
+    return F.when(has_missing(values, ["", *placeholders]), first_label(classes, "placeholder"))
 
 
 def csv_problem(fields: Column, n_expected: Column) -> Column:

@@ -7,24 +7,47 @@ the DataFrame. That lets a job label every record in one pass instead of filteri
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeweir.functions.columns import ColumnOrName, any_of, column, packed
+from lakeweir.functions.columns import ColumnOrName, any_of, column, packed, quoted
 from lakeweir.functions.instants import cut_to
 from lakeweir.operators.timeline import Timeline
 
 EFFECTIVE = "effective_ts"
 EXPIRATION = "expiration_ts"
 CURRENT = "current_yn"
+STATE = "_state"
 
 # A version ends this long before the next one begins.
 VERSION_GAP = timedelta(milliseconds=1)
 
 
+def run_steps(
+    df: DataFrame,
+    timeline: Timeline,
+    steps: Callable[[DataFrame, Timeline], DataFrame],
+    tracked: Sequence[str],
+    uses: Sequence[str] = (),
+) -> DataFrame:
+    """Apply a series of steps to wide rows.
+
+    The steps see the keys, the order, the interval, the columns in ``uses``, and the tracked columns as the
+    struct ``STATE``. All else travels in a second struct. Spark copies a struct as one block of bytes, which
+    halves the cost of sorting and windowing a row of forty columns.
+    """
+    loose = [name for name in df.columns if name in (*timeline.keys, *timeline.order, *uses, EXPIRATION, CURRENT)]
+    homes = {name: STATE if name in tracked else "_rest" for name in df.columns if name not in loose}
+    rest = [name for name, home in homes.items() if home == "_rest"]
+    narrow = df.select(*map(quoted, loose), packed(tracked).alias(STATE), packed(rest).alias("_rest"))
+    result = timeline.apply(narrow, steps)
+    names = [name for name in dict.fromkeys([*df.columns, *result.columns]) if name not in (STATE, "_rest")]
+    return result.selectExpr(*[f"{homes[name]}.{quoted(name)}" if name in homes else quoted(name) for name in names])
+
+
 def _only(among: Column | None, value: Column) -> Column:
     return value if among is None else F.when(among, value)
 
@@ -140,11 +163,11 @@ def build_versions(
     ``version_no``, ``effective_ts``, ``expiration_ts`` and ``current_yn`` beside the events' columns.
     Set ``distinct`` if whole events may be repeated, since no order can spread identical rows over tasks.
     """
+    start = cut_to(column(order[0]), grain) if grain else column(order[0])
+
+    def steps(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        rows = drop_same_instant(rows, timeline, start) if grain else rows
+        return close_intervals(number_versions(drop_unchanged(rows, timeline, [STATE]), timeline), timeline, start, gap)
+
     timeline = Timeline.plan(events, keys, order)
-    events = events.distinct() if distinct else events
-    start = column(order[0])
-    if grain:
-        start = cut_to(start, grain)
-        events = drop_same_instant(events, timeline, start)
-    versions = number_versions(drop_unchanged(events, timeline, tracked), timeline)
-    return close_intervals(versions, timeline, start, gap).withColumn(EFFECTIVE, start)
+    return run_steps(events.distinct() if distinct else events, timeline, steps, tracked).withColumn(EFFECTIVE, start)

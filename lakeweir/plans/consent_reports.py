@@ -12,8 +12,16 @@ from lakeweir.functions.columns import first_label, packed
 from lakeweir.operators import intervals
 from lakeweir.operators.dedupe import find_duplicate_keys
 from lakeweir.operators.graph import group_by_shared_values
-from lakeweir.operators.history import VERSION_ID, is_usable, scan_current, seed_with_current
+from lakeweir.operators.history import (
+    RECORD_ID,
+    VERSION_ID,
+    compare_with_current,
+    is_usable,
+    scan_current,
+    seed_with_current,
+)
 from lakeweir.operators.skew import HotKeys, attach_group_max, lookup
+from lakeweir.operators.timeline import Timeline
 from lakeweir.operators.versions import CURRENT, EFFECTIVE, EXPIRATION, number_versions, stamp_update_time
 from lakeweir.plans.consent_model import CHANNELS, CONSENT_FLAGS, FLAGS, PHONE, PURPOSES, TRACKED
 from lakeweir.session import materialize
@@ -26,28 +34,38 @@ def current_consent(history: DataFrame, *more: str) -> DataFrame:
 
 def lost_flags(records: DataFrame, history: DataFrame) -> DataFrame:
     """List each consent flag that a new record leaves null although its value was known, and from where."""
-    rows, timeline = seed_with_current(records.where(is_usable([PHONE])), current_consent(history), [PHONE])
-    statements = {
-        f"_{flag}": F.when(F.isnotnull(flag), F.struct(F.col(flag).alias("value"), "record_id")) for flag in CONSENT_FLAGS
-    }
-    losses = [
-        F.struct(F.lit(flag).alias("flag_name"), F.when(F.isnull(flag), F.col(f"_{flag}")).alias("known"))
-        for flag in CONSENT_FLAGS
-    ]
+
+    def statement(flag: str) -> Column:
+        source = F.col(RECORD_ID).alias("known_from_record_id")
+        return F.when(F.isnotnull(flag), F.struct(F.col(flag).alias("last_known_yn"), source))
+
+    def loss(flag: str) -> Column:
+        return F.struct(F.lit(flag).alias("flag_name"), F.when(F.isnull(flag), F.col(f"_{flag}")).alias("known"))
+
+    def look_back(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        considered = compare_with_current(rows, timeline).where("is_carried OR (is_record AND NOT backdated)")
+        return timeline.annotate(considered, previous={f"_{flag}": statement(flag) for flag in CONSENT_FLAGS})
+
+    usable = records.where(is_usable([PHONE])).select(RECORD_ID, PHONE, EFFECTIVE, *CONSENT_FLAGS)
+    stored = history.select(VERSION_ID, PHONE, EFFECTIVE, CURRENT, *CONSENT_FLAGS)
+    rows, timeline = seed_with_current(usable, stored, [PHONE])
     return (
-        timeline.annotate(rows.where("NOT backdated"), previous=statements)
-        .select("record_id", PHONE, F.inline(F.array(*losses)))
+        timeline.apply(rows, look_back)
+        .select(RECORD_ID, PHONE, F.inline(F.array(*map(loss, CONSENT_FLAGS))))
         .where(F.col("known").isNotNull())
-        .selectExpr("record_id", "flag_name", PHONE, "known.value AS last_known_yn", "known.record_id AS known_from_record_id")
+        .select(RECORD_ID, "flag_name", PHONE, "known.*")
     )
 
 
 def version_numbers(history: DataFrame) -> DataFrame:
     """Number each phone's versions, and derive when each was superseded in the warehouse."""
+
+    def number(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        numbered = stamp_update_time(number_versions(rows, timeline), timeline, "record_created_ts", "last_touched_ts")
+        return attach_group_max(numbered, [PHONE], "version_no", "n_versions", timeline.hot)
+
     versions = intervals.only_versions(history).select(VERSION_ID, PHONE, EFFECTIVE, "record_created_ts")
-    timeline = intervals.version_timeline(versions, [PHONE])
-    numbered = stamp_update_time(number_versions(versions, timeline), timeline, "record_created_ts", "last_touched_ts")
-    counted = attach_group_max(numbered, [PHONE], "version_no", "n_versions", timeline.hot)
+    counted = intervals.version_timeline(versions, [PHONE]).apply(versions, number)
     is_latest = (F.col("version_no") == F.col("n_versions")).alias("is_latest")
     return counted.select(VERSION_ID, PHONE, "version_no", "n_versions", is_latest, "last_touched_ts")
 
@@ -108,18 +126,15 @@ def check_attempts(attempts: DataFrame, history: DataFrame) -> DataFrame:
 
 def daily_audience(history: DataFrame) -> DataFrame:
     """Count per day the phones with each consent at midnight, and that day's promotional opt-ins and opt-outs."""
-    versions = intervals.only_versions(history)
-    timeline = intervals.version_timeline(versions, [PHONE])
-    promo, before = F.col("promo_consent_yn"), F.col("preceding.promo_consent_yn")
+    promo = "promo_consent_yn"
     levels = {
         "n_phones": F.lit(True),
-        "n_promo": promo == "Y",
+        "n_promo": F.col(promo) == "Y",
         "n_servicing": F.col("servicing_consent_yn") == "Y",
         "n_dnc": F.col("national_dnc_yn") == "Y",
     }
-    events = {"n_opt_ins": (before == "N") & (promo == "Y"), "n_opt_outs": (before == "Y") & (promo == "N")}
-    compared = timeline.annotate(versions, previous={"preceding": F.struct(promo)})
-    return intervals.daily_counts(compared, timeline, levels, events)
+    transitions = {"n_opt_ins": (promo, "N", "Y"), "n_opt_outs": (promo, "Y", "N")}
+    return intervals.daily_counts(history, [PHONE], levels, transitions)
 
 
 def shared_ids() -> Column:

@@ -1,218 +1,87 @@
 """The quality gate: every landed file gets a verdict, and only clean records of passing files go on.
 
 Under its root the gate keeps ``findings``, ``rejects`` and ``published``, each with one folder per feed
-and batch. All files are judged in one plan, and no file affects another's verdict.
+and batch. Between judging and publishing only the faulty records are stored, because splitting a clean
+line a second time costs less than keeping it.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lakeweir.errors import BatchFailed
 from lakeweir.functions.columns import quoted
-from lakeweir.functions.values import SPARK_TYPES, fits_declared
-from lakeweir.operators import contracts
-from lakeweir.operators.metrics import MAX_REJECT_SHARE, exceeds_share
-from lakeweir.operators.records import (
-    csv_layouts,
-    csv_records,
-    file_records,
-    join_layouts,
-    landed_files,
-    observe_columns,
+from lakeweir.functions.values import SPARK_TYPES
+from lakeweir.operators import contracts, records
+from lakeweir.operators.shape import number_rows
+from lakeweir.operators.verdicts import (
+    COUNTED_VERDICTS,
+    HARD,
+    SOFT,
+    GatePolicy,
+    file_verdicts,
+    find_faulty_records,
+    reject_reason,
 )
-from lakeweir.operators.shape import evaluate_once, number_rows
-from lakeweir.operators.validate import has_missing
 from lakeweir.session import materialize, run_together
 from lakeweir.sources import filesystem
 from lakeweir.sources.files import list_files, scan_batches, scan_lines
 from lakeweir.sources.sinks import write_batches, write_findings, write_soft_rejects
 
-# Failed checks that concern a file's shape. The others concern its content, and are hard rejects.
-_SCHEMA_CHECKS = ("no_contract", "column_set", "type", "nullability", "column_order")
-
 _FILE_COLUMNS = "file_id bigint, file_path string, feed string"
 _MAX_NAMED_FILES = 100
 
 
-@dataclass(frozen=True)
-class GatePolicy:
-    """What a gate checks.
-
-    Attributes:
-        checks: The checks in order; the first that fails is the verdict.
-        placeholders: Values that count as missing, like null. A record with one is rejected.
-        publishes: Whether clean records are written.
-        max_reject_share: The share of rejected records above which a file fails.
-    """
-
-    checks: Sequence[str]
-    placeholders: Sequence[str]
-    publishes: bool
-    max_reject_share: float = MAX_REJECT_SHARE
-
-
-HARD = GatePolicy(("unsupported", "empty", *_SCHEMA_CHECKS, "reject_rate"), (" ", "None"), publishes=True)
-SOFT = GatePolicy(("unsupported", "empty", "no_contract", "column_order", "reject_rate"), ("", "None"), publishes=False)
-
-
-def _finding(check: str, failed: Column, *details: Column | str) -> Column:
-    severity = "schema_reject" if check in _SCHEMA_CHECKS else "hard_reject"
-    detail = F.concat_ws(" ", *[F.lit(part).cast("string") for part in details])
-    return F.when(failed, F.struct(F.lit(check).alias("check"), F.lit(severity).alias("severity"), detail.alias("detail")))
-
-
-def _value_finding(check: str, what: str) -> Column:
-    n_records, first = F.col(f"n_{check}"), F.col(f"first_{check}")
-    name = F.get("columns", first.bitwiseAND(0xFFFFFFFF).cast("int") - 1)
-    return _finding(check, n_records > 0, n_records, what, "from line", F.shiftright(first, 32), "in", name)
-
-
-def _findings(policy: GatePolicy) -> Column:
-    """List a file's failed checks in the policy's order, from its layout and its record counts."""
-    n_records, n_rejected = F.col("n_records"), F.col("n_rejected")
-    missing, extra, repeated = contracts.missing_columns(), contracts.extra_columns(), contracts.repeated_columns()
-    misplaced, is_supported = contracts.misplaced_columns(), F.col("file_format") != "unsupported"
-    wrong_set = (n_records > 0) & (F.size(F.concat(missing, extra, repeated)) > 0)
-    possible = {
-        "unsupported": _finding("unsupported", ~is_supported, "neither .csv nor .json"),
-        "empty": _finding("empty", is_supported & (n_records == 0), "no records"),
-        "no_contract": _finding("no_contract", F.isnull("contract"), "unknown schema version", F.col("schema_version")),
-        "column_set": _finding("column_set", wrong_set, "missing", missing, "extra", extra, "repeated", repeated),
-        "type": _value_finding("type", "records with a value of a wrong type,"),
-        "nullability": _value_finding("nullability", "records with a forbidden null,"),
-        "column_order": _finding("column_order", F.size(misplaced) > 0, "position, expected, actual:", misplaced),
-        "reject_rate": _finding(
-            "reject_rate", exceeds_share(n_rejected, n_records, policy.max_reject_share), n_rejected, "of", n_records
-        ),
-    }
-    return F.array_compact(F.array(*[possible[check] for check in policy.checks]))
-
-
-def judge_records(records: DataFrame, policy: GatePolicy) -> DataFrame:
-    """Give each record its ``reject_reason``, which is null if it is clean. Only rejects keep their text.
-
-    ``type`` and ``nullability`` are the place, from 1, of the first column that fails that check, or 0.
-    """
-    values, problem = F.col("values"), F.col("problem")
-
-    def misfit(value: Column, field_type: Column) -> Column:
-        return ~fits_declared(value, field_type) & contracts.is_present(value, policy.placeholders)
-
-    failures = {
-        "type": F.zip_with(values, "declared_types", misfit),
-        "nullability": F.zip_with(values, "declared_nullable", lambda value, nullable: ~nullable & value.isNull()),
-    }
-    places = {
-        check: F.array_position(failed, True) if check in policy.checks else F.lit(0) for check, failed in failures.items()
-    }
-    reason = F.coalesce(problem, F.when(has_missing(values, policy.placeholders), "incomplete"))
-    judged = evaluate_once(records, reject_reason=reason, **places)
-    rejected_text = F.when(F.isnotnull("reject_reason"), F.col("line_text")).alias("line_text")
-    return judged.select("file_id", "line_no", "values", "reject_reason", rejected_text, *places)
-
-
-def file_verdicts(layouts: DataFrame, records: DataFrame, policy: GatePolicy) -> DataFrame:
-    """Add to each layout its record counts, its ``findings``, its ``verdict`` and ``n_published``."""
-    counts = {
-        "n_rejected": F.count("reject_reason"),
-        "n_incomplete": F.count_if(F.col("reject_reason") == "incomplete"),
-    }
-    for check in ("type", "nullability"):
-        line_and_place = F.shiftleft(F.col("line_no").cast("bigint"), 32) + F.col(check)
-        counts[f"n_{check}"] = F.count_if(F.col(check) > 0)
-        counts[f"first_{check}"] = F.min(F.when(F.col(check) > 0, line_and_place))
-    per_file = records.groupBy("file_id").agg(*[count.alias(name) for name, count in counts.items()])
-
-    judged = evaluate_once(layouts.join(per_file, "file_id", "left"), findings=_findings(policy))
-    judged = judged.withColumn("verdict", F.coalesce(F.get("findings", 0)["check"], F.lit("pass")))
-    verdict, n_rejected = F.col("verdict"), F.col("n_rejected")
-    was_counted = verdict.isin("reject_rate", "pass")
-    is_published = (verdict == "pass") & F.lit(policy.publishes)
-    return judged.select(
-        *layouts.drop("contract", "raw_names", "declared_types", "declared_nullable").columns,
-        "findings",
-        "verdict",
-        F.when(was_counted, n_rejected).alias("n_rejected"),
-        F.when(was_counted, n_rejected - F.col("n_incomplete")).alias("n_malformed"),
-        F.when(was_counted, F.col("n_incomplete")).alias("n_incomplete"),
-        F.when(is_published, F.col("n_records") - n_rejected).otherwise(0).alias("n_published"),
-    )
-
-
 @dataclass(frozen=True)
 class Judgement:
-    """What a gate found: ``verdicts`` has one row per landed file, and ``records`` one per judged record."""
+    """What a gate found in some ``lines``: a layout and verdict per landed file, and the faulty records."""
 
     verdicts: DataFrame
-    records: DataFrame
-
-    def records_with(self, *file_columns: str) -> DataFrame:
-        """Return the records with their file's ``verdict`` and further columns of it."""
-        files = self.verdicts.select("file_id", "first_line_no", "last_line_no", "verdict", *file_columns)
-        return join_layouts(self.records, files)
-
-    def published(self, *file_columns: str) -> DataFrame:
-        """Return the unrejected records of the files that pass."""
-        return self.records_with(*file_columns).where("verdict = 'pass' AND reject_reason IS NULL")
-
-
-def _with_expectations(layouts: DataFrame, schemas: DataFrame) -> DataFrame:
-    return materialize(contracts.with_declared(contracts.with_contracts(layouts, schemas)))
-
+    faulty: DataFrame
+    lines: DataFrame
+    policy: GatePolicy
 
-def _read_files(listing: DataFrame, lines: DataFrame, schemas: DataFrame, policy: GatePolicy) -> tuple[DataFrame, DataFrame]:
-    """Return the layouts of all files, and the judged records of those that have a contract."""
-    layouts = _with_expectations(observe_columns(landed_files(listing), lines), schemas)
-    return layouts, judge_records(file_records(layouts.where(F.isnotnull("contract")), lines), policy)
+    def rejected(self, *file_columns: str) -> DataFrame:
+        """Return the rejected records of the files whose shape is right, with some columns of their files."""
+        files = self.verdicts.where(F.col("verdict").isin(*COUNTED_VERDICTS)).select("file_id", *file_columns)
+        rejects = self.faulty.where(F.isnotnull("reject_reason"))
+        return rejects.select("file_id", "line_no", "reject_reason", "line_text").join(files, "file_id")
 
-
-def judge_files(listing: DataFrame, lines: DataFrame, schemas: DataFrame, policy: GatePolicy = HARD) -> DataFrame:
-    """Return the verdicts alone, without storing the records."""
-    return file_verdicts(*_read_files(listing, lines, schemas, policy), policy)
+    def published(self, feed: str | None = None) -> DataFrame:
+        """Return the unrejected records of the files that pass, of all feeds or of one."""
+        passing = self.verdicts.where("verdict = 'pass'")
+        passing = passing if feed is None else passing.where(F.col("feed") == feed)
+        read = records.file_records(passing, self.lines, records.formats_of(passing))
+        return read.where(reject_reason(self.policy).isNull())
 
 
 def judge(listing: DataFrame, lines: DataFrame, schemas: DataFrame, policy: GatePolicy = HARD) -> Judgement:
-    """Judge all files, and keep the parsed records so that no later step parses a line again."""
-    layouts, records = _read_files(listing, lines, schemas, policy)
-    records = materialize(records if policy.publishes else records.drop("values"))
-    return Judgement(materialize(file_verdicts(layouts, records, policy)), records)
-
-
-def csv_outcomes(listing: DataFrame, lines: DataFrame, schemas: DataFrame, policy: GatePolicy = HARD) -> DataFrame:
-    """Return every well-formed CSV record, with or without a contract, with its file's verdict."""
-    layouts = _with_expectations(csv_layouts(landed_files(listing), lines), schemas)
-    records = materialize(judge_records(csv_records(layouts, lines), policy))
-    judgement = Judgement(file_verdicts(layouts, records, policy), records.where(F.isnotnull("values")))
-    return judgement.records_with("columns")
-
-
-def empty_column_findings(empty_columns: DataFrame) -> DataFrame:
-    """Turn the result of ``find_empty_columns`` into one finding per affected file."""
-    per_file = empty_columns.groupBy("file_id", "row_count").agg(F.sort_array(F.collect_list("column_name")).alias("names"))
-    finding = _finding("empty_column", F.lit(True), F.col("names"), "null in all", F.col("row_count"), "records")
-    return per_file.select("file_id", finding.alias("finding")).select("file_id", "finding.*")
+    """Judge all listed files against their contracts, and write nothing."""
+    files = records.landed_files(listing)
+    formats = records.formats_of(files)
+    observe = records.observe_columns if "json" in formats else records.describe_files
+    layouts = materialize(contracts.with_declared(contracts.with_contracts(observe(files, lines), schemas)))
+    faulty = materialize(find_faulty_records(layouts, lines, policy, formats))
+    return Judgement(materialize(file_verdicts(layouts, faulty, policy)), faulty, lines, policy)
 
 
 def _typed_columns(versions: Sequence[Row]) -> list[str]:
     """Select a feed's columns from the ``values`` of published records, whichever version each file follows.
 
-    A passing file has exactly its contract's columns, so their sorted places are known. A column whose
-    type differs between the feed's versions stays text.
+    A passing file is read in its contract's order. A column whose type differs between versions stays text.
     """
-    choices: dict[str, list[str]] = {}
-    types: dict[str, set[str]] = {}
+    choices, types = defaultdict(list), defaultdict(set)
     for version in versions:
-        names = sorted(field.field_name for field in version.contract)
-        for name, field_type, _ in version.contract:
-            choices.setdefault(name, []).append(f"WHEN {version.schema_version} THEN values[{names.index(name)}]")
-            types.setdefault(name, set()).add(SPARK_TYPES[field_type])
+        for place, (name, field_type, _) in enumerate(version.contract):
+            choices[name].append(f"WHEN {version.schema_version} THEN values[{place}]")
+            types[name].add(SPARK_TYPES[field_type])
     agreed = {name: found.pop() if len(found) == 1 else "string" for name, found in types.items()}
     return [
         f"CAST(CASE schema_version {' '.join(cases)} END AS {agreed[name]}) AS {quoted(name)}"
@@ -221,11 +90,10 @@ def _typed_columns(versions: Sequence[Row]) -> list[str]:
 
 
 def _publish_feed(judgement: Judgement, root: str, unit: str, feed: str, versions: Sequence[Row]) -> None:
-    is_feed = F.col("feed") == feed
-    rows = judgement.published("feed", "schema_version", unit).where(is_feed)
+    origin = ["file_id AS _file_id", "line_no AS _line_no"]
+    typed = judgement.published(feed).selectExpr(*origin, *_typed_columns(versions), unit)
     folder = filesystem.partition_folder(f"{root}/published", {"feed": feed})
-    typed = rows.selectExpr("file_id AS _file_id", "line_no AS _line_no", *_typed_columns(versions), unit)
-    write_batches(typed, folder, judgement.verdicts.where(is_feed).select(unit))
+    write_batches(typed, folder, judgement.verdicts.where(F.col("feed") == feed).select(unit))
 
 
 def save_findings(judgement: Judgement, root: str, unit: str = "batch_id") -> None:
@@ -241,10 +109,8 @@ def read_findings(spark: SparkSession, root: str, unit: str = "batch_id") -> Dat
 
 
 def save_rejects(judgement: Judgement, root: str, unit: str = "batch_id") -> None:
-    """Quarantine the rejected records of the files whose shape is right, with their original text."""
-    records = judgement.records_with("feed", unit, "file_path")
-    rejects = records.where(F.col("verdict").isin("reject_rate", "pass") & F.isnotnull("reject_reason"))
-    rejects = rejects.select("feed", unit, "file_id", "file_path", "line_no", "reject_reason", "line_text")
+    """Quarantine the rejected records with their original text."""
+    rejects = judgement.rejected("file_path", "feed", unit)
     write_soft_rejects(rejects, f"{root}/rejects", judgement.verdicts.select("feed", unit))
 
 
@@ -254,18 +120,18 @@ def read_rejects(spark: SparkSession, root: str, unit: str = "batch_id") -> Data
     return scan_batches(spark, f"{root}/rejects", schema)
 
 
-def store(judgement: Judgement, schemas: DataFrame, root: str, policy: GatePolicy, unit: str = "batch_id") -> None:
+def store(judgement: Judgement, schemas: DataFrame, root: str, unit: str = "batch_id") -> None:
     """Write findings, rejected records and, if the policy publishes, clean typed records.
 
     ``unit`` is the listing's column that names the folders below a feed. A rerun replaces those of its own.
     """
-    verdicts = judgement.verdicts
     writes = [partial(save, judgement, root, unit) for save in (save_findings, save_rejects)]
-    if policy.publishes:
-        used = contracts.feed_contracts(schemas).join(verdicts.select("feed").distinct(), "feed", "left_semi")
-        for feed, versions in groupby(sorted(used.collect()), lambda version: version.feed):
+    if judgement.policy.publishes:
+        feeds = judgement.verdicts.select("feed").distinct()
+        registered = contracts.feed_contracts(schemas).join(feeds, "feed", "left_semi").collect()
+        for feed, versions in groupby(sorted(registered), lambda version: version.feed):
             writes.append(partial(_publish_feed, judgement, root, unit, feed, list(versions)))
-    run_together(verdicts.sparkSession, *writes)
+    run_together(schemas.sparkSession, *writes)
 
 
 def quality_gate(
@@ -273,7 +139,7 @@ def quality_gate(
 ) -> DataFrame:
     """Judge all listed files, store what the policy asks for, and return the verdicts."""
     judgement = judge(listing, lines, schemas, policy)
-    store(judgement, schemas, root, policy)
+    store(judgement, schemas, root)
     return judgement.verdicts
 
 
@@ -282,19 +148,6 @@ def quality_audit(listing: DataFrame, lines: DataFrame, schemas: DataFrame, root
     return quality_gate(listing, lines, schemas, root, SOFT)
 
 
-def batch_verdicts(verdicts: DataFrame) -> DataFrame:
-    """Roll file verdicts up to a pass or fail per feed and batch, naming the failed files and checks."""
-    failed = F.col("verdict") != "pass"
-    return verdicts.groupBy("feed", "batch_id").agg(
-        F.count("*").alias("n_files"),
-        F.sort_array(F.collect_list(F.when(failed, F.col("file_path")))).alias("failed_files"),
-        F.sort_array(F.collect_set(F.when(failed, F.col("verdict")))).alias("failed_checks"),
-        F.sum("n_records").alias("n_records"),
-        F.sum("n_published").alias("n_published"),
-        F.bool_and(~failed).alias("passed"),
-    )
-
-
 def scan_landing(
     spark: SparkSession, folder: str, feed: str, schema_version: int, batch_id: str
 ) -> tuple[DataFrame, DataFrame]:

@@ -61,7 +61,7 @@ def _as_table_rows(rows: DataFrame, run: Run) -> DataFrame:
 
 def route(prepared: DataFrame, history: DataFrame, spec: HistorySpec = NIGHTLY) -> DataFrame:
     """Label every prepared record, reading only the current rows of the history."""
-    return scd.route_changes(standardize(prepared), scd.scan_current(history, spec.keys), spec)
+    return scd.route_changes(standardize(prepared), history, spec)
 
 
 def change_set(routed: DataFrame, run: Run) -> DataFrame:
@@ -160,10 +160,10 @@ def build_history(
 def apply_batch(
     table: KeyedTable, prepared: DataFrame, root: str, batch_id: str, run_time: datetime, spec: HistorySpec = NIGHTLY
 ) -> None:
-    """Save one batch's rejects, then merge its changes in a single commit that is labelled ``batch_id``."""
+    """Merge one batch in a single commit that is labelled ``batch_id`` and waits until the rejects are saved."""
     routed = materialize(route(prepared, table.read(), spec))
-    save_rejects(routed, root, batch_id)
-    table.upsert(change_set(routed, Run(batch_id, run_time)), label=batch_id)
+    changes = change_set(routed, Run(batch_id, run_time))
+    table.upsert(changes, label=batch_id, alongside=[lambda: save_rejects(routed, root, batch_id)])
 
 
 def unapplied(table: KeyedTable, batch_ids: Iterable[str]) -> list[str]:

@@ -171,7 +171,8 @@ def ingest(lines: DataFrame, root: str, spec: IngestSpec = CONSENT_EVENTS) -> Da
     runs = runs_table(spark, root)
     if runs.exists():
         lines = validate.drop_flagged(lines, runs.read().where("NOT failed"), ["batch_id"])
-    labelled = materialize(label_lines(lines, spec, ["source_file", "line_no", "line_text", *spec.columns]))
+    labelled = label_lines(lines, spec, ["source_file", "line_no", "line_text", *spec.columns])
+    labelled = materialize(labelled.withColumn("line_text", F.when(F.isnotnull("reject_reason"), F.col("line_text"))))
     batches = labelled.select("batch_id")
     kept = labelled.where(F.col("reject_reason").isNull()).select("line_id", "batch_id", *map(quoted, spec.columns))
     report, *_ = run_together(
@@ -218,10 +219,14 @@ def unreadable_times(lines: DataFrame, spec: IngestSpec = CONSENT_EVENTS) -> Dat
 
 def field_census(lines: DataFrame, spec: IngestSpec = CONSENT_EVENTS) -> DataFrame:
     """Count the lines that have each field path with each JSON type, to show drift from the schema."""
-    shapes = F.transform(object_nodes(F.col("line_text")), lambda node: node.dropFields("text"))
+    walked = lines.select("batch_id", object_nodes(F.col("line_text"), with_objects=True).alias("nodes"))
+    shapes = walked.selectExpr("batch_id", "nodes.paths AS field_path", "nodes.json_types AS json_type")
+
+    # Only a key with a dot in it can give a line the same path twice.
+    pairs, has_repeats = F.arrays_zip("field_path", "json_type"), F.array_distinct("field_path") != F.col("field_path")
     return (
-        lines.select("batch_id", F.inline(F.array_distinct(shapes)))
-        .groupBy(F.col("path").alias("field_path"), "json_type", "batch_id")
+        shapes.select("batch_id", F.inline(F.when(has_repeats, F.array_distinct(pairs)).otherwise(pairs)))
+        .groupBy("field_path", "json_type", "batch_id")
         .agg(F.count("*").alias("n_lines"))
         .groupBy("field_path", "json_type")
         .agg(

@@ -7,34 +7,44 @@ from pyspark.sql import functions as F
 
 from lakeweir.functions.columns import first_label
 from lakeweir.functions.values import read_as
+from lakeweir.operators.contracts import newest_contracts
 from lakeweir.operators.dedupe import keep_last
-from lakeweir.operators.records import cells, value_of, well_formed
+from lakeweir.operators.records import cells, file_records, only_columns, value_of, well_formed
 from lakeweir.operators.shape import evaluate_once
-from lakeweir.operators.skew import lookup
+from lakeweir.operators.skew import broadcast_if_small, lookup
 from lakeweir.operators.snapshots import diff_snapshots
+from lakeweir.operators.verdicts import HARD, reject_reason
 from lakeweir.session import materialize
 from lakeweir.sources.keyed_table import KeyedTable
 
 FEED = "loan_tape"
 
+# The columns of the loan tape that the reports use, and their types.
+FIELDS = {
+    "LOAN_NUM": "string",
+    "REPORT_DATE": "date",
+    "PRIMARY_STATUS": "string",
+    "PRINCIPAL_BALANCE": "decimal",
+    "DAYS_LATE": "bigint",
+}
+
 _REPORT_KEY = ["loan_num", "report_date"]
 _ARRIVAL_ORDER = ["modified_at", "file_id", "line_no"]
 
 
 def loan_fields() -> dict[str, Column]:
     """The typed fields of a loan record that the reports use."""
-    return {
-        "loan_num": value_of("LOAN_NUM"),
-        "report_date": read_as(value_of("REPORT_DATE"), "date"),
-        "primary_status": value_of("PRIMARY_STATUS"),
-        "principal_balance": read_as(value_of("PRINCIPAL_BALANCE"), "decimal"),
-        "days_late": read_as(value_of("DAYS_LATE"), "bigint"),
-    }
+    return {name.lower(): read_as(value_of(name), field_type) for name, field_type in FIELDS.items()}
 
 
-def loan_reports(records: DataFrame) -> DataFrame:
+def _reports(records: DataFrame) -> DataFrame:
     """Add the loan fields to the records that name a loan and a report date, and drop the others."""
-    return evaluate_once(records.where(F.isnotnull("values")), **loan_fields()).dropna(subset=_REPORT_KEY)
+    return evaluate_once(well_formed(records), **loan_fields()).dropna(subset=_REPORT_KEY)
+
+
+def loan_states(records: DataFrame) -> DataFrame:
+    """Reduce the records that name a loan and a report date to the loan fields and the order of arrival."""
+    return _reports(records).select(*map(str.lower, FIELDS), *_ARRIVAL_ORDER)
 
 
 def latest_table(spark: SparkSession, root: str) -> KeyedTable:
@@ -42,15 +52,14 @@ def latest_table(spark: SparkSession, root: str) -> KeyedTable:
     return KeyedTable(spark, root, ["loan_num"])
 
 
-def upsert_latest(table: KeyedTable, reports: DataFrame) -> None:
-    """Merge reports into the table. The latest report date wins, whenever its file arrives."""
-    order = ["report_date", *_ARRIVAL_ORDER]
-    table.merge(reports.select(*loan_fields(), *_ARRIVAL_ORDER), lambda rows: keep_last(rows, ["loan_num"], order))
+def upsert_latest(table: KeyedTable, states: DataFrame) -> None:
+    """Merge ``loan_states`` into the table. The latest report date wins, whenever its file arrives."""
+    table.merge(states, lambda rows: keep_last(rows, ["loan_num"], ["report_date", *_ARRIVAL_ORDER]))
 
 
-def report_changes(reports: DataFrame) -> DataFrame:
+def report_changes(records: DataFrame) -> DataFrame:
     """List the loans that appeared, vanished or changed status from each report date to the next."""
-    reports = materialize(reports.select(*_REPORT_KEY, "primary_status", *_ARRIVAL_ORDER))
+    reports = materialize(loan_states(records))
     dates, place = F.col("dates"), F.col("place")
 
     # At most one row per calendar day, whatever the size of the reports.
@@ -64,24 +73,27 @@ def report_changes(reports: DataFrame) -> DataFrame:
         )
     )
     linked = reports.join(F.broadcast(neighbours), "report_date")
-    changes = diff_snapshots(linked, "report_date", "loan_num", "primary_status", F.struct(*_ARRIVAL_ORDER), "status_changed")
+    arrival = F.struct(*_ARRIVAL_ORDER)
+    changes = diff_snapshots(linked, "report_date", "loan_num", "primary_status", arrival, "status_changed")
     return changes.toDF("report_date", "loan_num", "previous_date", "change_kind", "old_status", "new_status")
 
 
-def key_conflicts(reports: DataFrame) -> DataFrame:
+def key_conflicts(records: DataFrame) -> DataFrame:
     """List the loans reported more than once for a date with different values, and the columns that differ.
 
-    Only repeated reports are taken apart into cells, since most loans are reported once.
+    Most loans are reported once, so keys are counted first and only repeated reports are taken apart into cells.
     """
+    reports = _reports(records)
     keys = materialize(reports.select(*_REPORT_KEY, "file_id", "line_no"))
     repeated = (
         keys.groupBy(*_REPORT_KEY)
         .agg(F.count("*").alias("n_records"), F.count_distinct("file_id").alias("n_files"))
         .where(F.col("n_records") > 1)
     )
-    suspects = lookup(keys, repeated, _REPORT_KEY, ["file_id", "line_no"], "inner")
+    suspects = broadcast_if_small(lookup(keys, repeated, _REPORT_KEY, ["file_id", "line_no"], "inner"))
+    contents = reports.select("file_id", "line_no", "columns", "values")
     return (
-        cells(suspects.join(reports.drop(*_REPORT_KEY, "n_records"), ["file_id", "line_no"]), *repeated.columns)
+        cells(contents.join(suspects, ["file_id", "line_no"]), *repeated.columns)
         .where(F.col("value").isNotNull())
         .groupBy(*repeated.columns, "column_name")
         .agg((F.min("value") != F.max("value")).alias("conflicts"))
@@ -94,12 +106,12 @@ def key_conflicts(reports: DataFrame) -> DataFrame:
 def control_totals(records: DataFrame) -> DataFrame:
     """Total loans and balances per report date by what the gate did with them.
 
-    ``records`` are well-formed records with their file's ``verdict`` and their own ``reject_reason``.
+    ``records`` carry the ``verdict`` that the hard gate gave their file.
     """
-    outcomes = [("file_failed", F.col("verdict") != "pass"), ("row_rejected", F.isnotnull("reject_reason"))]
+    outcomes = [("file_failed", F.col("verdict") != "pass"), ("row_rejected", reject_reason(HARD).isNotNull())]
     balance = F.col("principal_balance")
     return (
-        evaluate_once(records, **loan_fields())
+        evaluate_once(well_formed(records), **loan_fields())
         .groupBy("report_date", first_label(outcomes, "published").alias("outcome"))
         .agg(
             F.count("*").alias("n_records"),
@@ -110,15 +122,13 @@ def control_totals(records: DataFrame) -> DataFrame:
     )
 
 
-def distributions(records: DataFrame, contract: DataFrame) -> DataFrame:
-    """Summarize each numeric column of ``contract`` per report date; quantiles are within 0.1% in rank."""
-    numeric = (
-        contract.select(F.inline("contract"))
-        .where(F.col("field_type").isin("bigint", "decimal"))
-        .select(F.col("field_name").alias("column_name"))
-    )
-    dated = evaluate_once(well_formed(records), report_date=loan_fields()["report_date"]).dropna(subset="report_date")
-    values = cells(dated, "report_date").join(F.broadcast(numeric), "column_name", "left_semi")
+def distributions(layouts: DataFrame, lines: DataFrame, schemas: DataFrame) -> DataFrame:
+    """Summarize per report date each column that the newest contract declares numeric; quantiles are within 0.1%."""
+    fields = newest_contracts(schemas).where(F.col("feed") == FEED).select(F.inline("contract")).collect()
+    numeric = [field.field_name for field in fields if field.field_type in ("bigint", "decimal")]
+    records = well_formed(file_records(only_columns(layouts, ["REPORT_DATE", *numeric]), lines, ["csv"]))
+    dated = evaluate_once(records, report_date=loan_fields()["report_date"]).dropna(subset="report_date")
+    values = cells(dated, "report_date")
     shares = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
     quantiles = F.percentile_approx("number", list(shares.values()), 1000)
     return (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 
 from lakeweir.operators import contracts, profiling, records
 from lakeweir.operators.governance import parse_tags
+from lakeweir.operators.verdicts import HARD, GatePolicy, batch_verdicts, empty_column_findings
 from lakeweir.plans import email_prefs, gate, loans
-from lakeweir.queries.tables import read_table
+from lakeweir.queries.tables import read_for_parsing, read_table
 from lakeweir.session import materialize, work_folder
 from lakeweir.sources.files import modified_since
 from lakeweir.sources.sinks import write_findings, write_soft_rejects, write_table
@@ -26,42 +28,31 @@ class Landing:
     def __init__(self, spark: SparkSession, data_dir: str, feed: str | None = None) -> None:
         listing = read_table(spark, data_dir, "landed_files").drop("object_tags")
         self.listing = listing if feed is None else listing.where(F.col("feed") == feed)
-        self.lines = read_table(spark, data_dir, "landed_lines")
-        self.schemas = read_table(spark, data_dir, "feed_schemas")
         self.files = records.landed_files(self.listing)
+        self.stored_lines = read_table(spark, data_dir, "landed_lines")
+        self.lines = read_for_parsing(spark, data_dir, "landed_lines")
+        self.schemas = read_table(spark, data_dir, "feed_schemas")
 
     def described(self) -> DataFrame:
-        """Return the files with their record counts."""
-        return records.describe_files(self.files, self.lines)
+        """Return the layouts as far as each file's first line tells."""
+        return records.describe_files(self.files, self.stored_lines)
 
-    def headers(self) -> DataFrame:
-        """Return the layouts of the CSV files, with their contracts."""
-        return contracts.with_contracts(records.csv_layouts(self.files, self.lines), self.schemas)
+    def contracted(self) -> DataFrame:
+        """Return those layouts with their contracts."""
+        return contracts.with_contracts(self.described(), self.schemas)
 
-    def layouts(self) -> DataFrame:
-        """Return the layouts of all files."""
+    def observed(self) -> DataFrame:
+        """Return the layouts with the columns of the JSON files too."""
         return records.observe_columns(self.files, self.lines)
 
-    def csv_records(self) -> DataFrame:
-        """Return the records of the CSV files."""
-        return records.csv_records(records.csv_layouts(self.files, self.lines), self.lines)
-
-    def json_records(self) -> DataFrame:
-        """Return the records of the JSON files."""
-        return records.json_records(self.layouts(), self.lines)
+    def records(self, *formats: str, columns: Iterable[str] | None = None) -> DataFrame:
+        """Return the records of all or some formats, each with all or some of the columns that it names."""
+        layouts = self.described() if columns is None else records.only_columns(self.described(), list(columns))
+        return records.file_records(layouts, self.lines, formats or records.FORMATS)
 
-    def records(self) -> DataFrame:
-        """Return the records of all files."""
-        return records.file_records(materialize(self.layouts()), self.lines)
-
-    def declared_records(self) -> DataFrame:
-        """Return the records of the files that have a contract, with what it declares for their columns."""
-        layouts = contracts.with_contracts(self.layouts(), self.schemas).where(F.isnotnull("contract"))
-        return records.file_records(materialize(contracts.with_declared(layouts)), self.lines)
-
-    def judged(self) -> gate.Judgement:
-        """Return what the hard gate makes of the files."""
-        return gate.judge(self.listing, self.lines, self.schemas)
+    def judged(self, policy: GatePolicy = HARD) -> gate.Judgement:
+        """Return what a gate makes of the files."""
+        return gate.judge(self.listing, self.lines, self.schemas, policy)
 
 
 def landed_hard_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,14 +71,13 @@ def landed_soft_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gate_batch_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each feed and batch whether all its files pass the hard gate, naming those that do not."""
-    landing = Landing(spark, data_dir)
-    return gate.batch_verdicts(gate.judge_files(landing.listing, landing.lines, landing.schemas))
+    return batch_verdicts(Landing(spark, data_dir).judged().verdicts)
 
 
 def list_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the files that landed since the last run, as the work for the next."""
     landing = Landing(spark, data_dir)
-    line_counts = landing.lines.groupBy("file_id").agg(F.count("*").alias("n_lines"))
+    line_counts = landing.stored_lines.groupBy("file_id").agg(F.count("*").alias("n_lines"))
     files = modified_since(landing.files, LAST_LISTING).join(line_counts, "file_id", "left").fillna(0, ["n_lines"])
     file_name = F.substring_index("file_path", "/", -1).alias("file_name")
     return files.select("file_id", "feed", "batch_id", file_name, "file_format", "size_bytes", "modified_at", "n_lines")
@@ -101,22 +91,24 @@ def object_tag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_json_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the schema of every JSON file."""
-    return profiling.infer_json_types(Landing(spark, data_dir).json_records())
+    return profiling.infer_json_types(Landing(spark, data_dir).records("json"))
 
 
 def flatten_landed_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten all well-formed e-mail preference records to typed columns, gated or not."""
-    return email_prefs.flatten(records.well_formed(Landing(spark, data_dir, email_prefs.FEED).json_records()))
+    read = Landing(spark, data_dir, email_prefs.FEED).records("json", columns=email_prefs.FIELDS)
+    return email_prefs.flatten(records.well_formed(read))
 
 
 def fill_absent_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every JSON record all the fields that its file has."""
-    return records.fill_absent_fields(Landing(spark, data_dir).json_records())
+    landing = Landing(spark, data_dir)
+    return records.fill_absent_fields(records.file_records(landing.observed(), landing.lines, ["json"]))
 
 
 def malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ragged, cut and unparsable lines that a lenient reader would pad, trim or drop."""
-    malformed = Landing(spark, data_dir).records().where(F.isnotnull("problem"))
+    malformed = Landing(spark, data_dir).records(columns=[]).where(F.isnotnull("problem"))
     return malformed.select("file_id", "line_no", "problem", "n_fields", "n_expected", "line_text")
 
 
@@ -124,7 +116,8 @@ def incomplete_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine and return the records that lack a value, naming the columns at fault."""
     landing = Landing(spark, data_dir)
     details = ["reject_class", "null_columns", "empty_columns", "placeholder_columns", "filled_values"]
-    found = materialize(profiling.find_incomplete(landing.records()).select("batch_id", "file_id", "line_no", *details))
+    read = records.file_records(records.in_name_order(landing.observed()), landing.lines)
+    found = materialize(profiling.find_incomplete(read).select("batch_id", "file_id", "line_no", *details))
     write_soft_rejects(found, work_folder(spark, "incomplete"), landing.files.select("batch_id"))
     return found.drop("batch_id")
 
@@ -139,45 +132,49 @@ def clean_landed_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_landed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove whole-row duplicates from each feed, within files and across them."""
-    return profiling.first_copies(Landing(spark, data_dir).records())
+    landing = Landing(spark, data_dir)
+    return profiling.first_copies(records.file_records(records.in_name_order(landing.described()), landing.lines))
 
 
 def landed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of each feed, and propose what its contract could declare."""
-    return profiling.profile_columns(Landing(spark, data_dir).records())
+    landing = Landing(spark, data_dir)
+    return profiling.profile_columns(records.file_records(landing.observed(), landing.lines))
 
 
 def check_column_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the CSV files with more or fewer columns than their contract."""
-    return contracts.check_column_count(Landing(spark, data_dir).headers())
+    return contracts.check_column_count(Landing(spark, data_dir).contracted())
 
 
 def check_column_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each column that a file lacks, adds or repeats."""
     landing = Landing(spark, data_dir)
-    return contracts.check_column_set(contracts.with_contracts(landing.layouts(), landing.schemas))
+    return contracts.check_column_set(contracts.with_contracts(landing.observed(), landing.schemas))
 
 
 def check_column_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report every position at which a CSV header departs from its contract."""
-    return contracts.check_column_order(Landing(spark, data_dir).headers())
+    return contracts.check_column_order(Landing(spark, data_dir).contracted())
 
 
 def check_value_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report, per file, the columns with values that do not fit their declared type."""
-    return contracts.check_types(Landing(spark, data_dir).declared_records(), gate.HARD.placeholders)
+    landing = Landing(spark, data_dir)
+    return contracts.check_types(landing.contracted(), landing.lines, HARD.placeholders)
 
 
 def check_nullability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report, per file, the non-nullable columns that hold nulls."""
-    return contracts.check_nullability(Landing(spark, data_dir).declared_records())
+    landing = Landing(spark, data_dir)
+    return contracts.check_nullability(landing.contracted(), landing.lines)
 
 
 def find_empty_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the columns that are null throughout a file, and store a hard reject for each such file."""
     landing, batch = Landing(spark, data_dir), ["feed", "batch_id"]
     empty = materialize(contracts.find_empty_columns(landing.records()))
-    findings = gate.empty_column_findings(empty).join(landing.files.select("file_id", "file_path", *batch), "file_id")
+    findings = empty_column_findings(empty).join(landing.files.select("file_id", "file_path", *batch), "file_id")
     write_findings(findings, work_folder(spark, "empty-columns"), landing.files.select(*batch))
     return empty
 
@@ -185,12 +182,11 @@ def find_empty_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def header_layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the CSV headers that each feed has used over time, against its newest contract."""
     landing = Landing(spark, data_dir)
-    layouts = records.csv_layouts(landing.files, landing.lines)
-    return profiling.header_layouts(layouts, contracts.newest_contracts(landing.schemas))
+    return profiling.header_layouts(landing.described(), contracts.newest_contracts(landing.schemas))
 
 
 def _published_loans(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Landing(spark, data_dir, loans.FEED).judged().published("columns", "modified_at")
+    return Landing(spark, data_dir, loans.FEED).judged().published()
 
 
 def published_loan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,7 +197,7 @@ def published_loan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loan_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the older published loan records into a table, upsert the newer, and return each loan's state."""
-    reports = loans.loan_reports(_published_loans(spark, data_dir))
+    reports = materialize(loans.loan_states(_published_loans(spark, data_dir)))
     table = loans.latest_table(spark, work_folder(spark, "latest-loans"))
     is_early = F.col("modified_at") < F.lit(FIRST_LOAN_LOAD)
     loans.upsert_latest(table, reports.where(is_early))
@@ -211,28 +207,27 @@ def loan_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loan_report_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the loans that appeared, vanished or changed status between month-end reports."""
-    return loans.report_changes(loans.loan_reports(Landing(spark, data_dir, loans.FEED).csv_records()))
+    return loans.report_changes(Landing(spark, data_dir, loans.FEED).records("csv", columns=loans.FIELDS))
 
 
 def loan_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the loans that were reported twice for a date with different values."""
-    return loans.key_conflicts(loans.loan_reports(Landing(spark, data_dir, loans.FEED).csv_records()))
+    return loans.key_conflicts(Landing(spark, data_dir, loans.FEED).records("csv"))
 
 
 def loan_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile loans and balances between what landed, what was published and what was held back."""
     landing = Landing(spark, data_dir, loans.FEED)
-    return loans.control_totals(gate.csv_outcomes(landing.listing, landing.lines, landing.schemas))
+    return loans.control_totals(records.file_records(landing.judged().verdicts, landing.lines, ["csv"]))
 
 
 def approx_loan_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how every numeric loan column is distributed on each report date."""
     landing = Landing(spark, data_dir, loans.FEED)
-    contract = contracts.newest_contracts(landing.schemas).where(F.col("feed") == loans.FEED)
-    return loans.distributions(landing.csv_records(), contract)
+    return loans.distributions(landing.described(), landing.lines, landing.schemas)
 
 
 def email_prefs_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate the e-mail preference feed, then store and return its history per address."""
-    published = Landing(spark, data_dir, email_prefs.FEED).judged().published("columns")
+    published = Landing(spark, data_dir, email_prefs.FEED).judged().published()
     return write_table(email_prefs.preference_history(published), work_folder(spark, "email-history"))

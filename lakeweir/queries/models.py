@@ -32,7 +32,7 @@ def load_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_vehicle_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the vehicle value of every loan record, to repair missing values and check reported ones."""
-    records = Landing(spark, data_dir, loans.FEED).csv_records()
+    records = Landing(spark, data_dir, loans.FEED).records("csv", columns=vehicle_value.COLUMNS)
     return vehicle_value.estimate_values(records, work_folder(spark, "vehicle-model"))
 
 

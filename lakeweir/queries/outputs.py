@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeweir.operators.catalog import catalog_columns
+from lakeweir.operators.verdicts import SOFT
 from lakeweir.plans import gate, history_job, loads, tagging
 from lakeweir.plans.consent_model import PREPARED_SCHEMA
 from lakeweir.queries.governance import catalog_export, ddl_scripts, load_freshness
@@ -33,8 +34,7 @@ def stored_history_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _audited(spark: SparkSession, data_dir: str) -> tuple[gate.Judgement, str]:
-    landing = Landing(spark, data_dir)
-    return gate.judge(landing.listing, landing.lines, landing.schemas, gate.SOFT), work_folder(spark, "audit")
+    return Landing(spark, data_dir).judged(SOFT), work_folder(spark, "audit")
 
 
 def stored_audit_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -180,7 +180,8 @@ def classified_listing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def lines_ragged_for_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the CSV lines, headers included, that do not have as many fields as their contract."""
     landing = Landing(spark, data_dir)
-    widths = landing.headers().withColumn("n_expected", F.array_size("contract")).where(F.isnotnull("n_expected"))
+    contracted = landing.contracted().where("file_format = 'csv' AND contract IS NOT NULL")
+    widths = contracted.selectExpr("file_id", "first_line_no", "last_line_no", "size(contract) AS n_expected")
     lines = join_layouts(landing.lines.where("line_text != ''"), widths)
     ragged = validate.find_ragged_rows(lines, "line_text", F.col("n_expected"))
     return ragged.select("file_id", "line_no", "problem", "n_fields", "n_expected")

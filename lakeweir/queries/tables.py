@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeweir.operators.shape import Run
 from lakeweir.plans.consent_model import HISTORY_SCHEMA, PREPARED_SCHEMA
@@ -54,6 +55,14 @@ SCHEMAS = {
 # Spark cannot split a Parquet row group, and one may be this large.
 _ROW_GROUP_BYTES = 128 * 2**20
 
+# The tables that are costly to parse, and the small runs of rows that stay together when they are spread.
+_NEIGHBOURHOODS = {
+    "consent_lines": "line_id",
+    "consent_prepared": "record_id",
+    "landed_lines": "file_id, line_no div 128",
+    "topic_messages": "partition_no, offset_no",
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Return where a table is stored, as one file or as a folder of files."""
@@ -71,13 +80,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _on_all_cores(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
-    spark = rows.sparkSession
-    is_small = filesystem.total_bytes(spark, table_path(data_dir, name)) <= _ROW_GROUP_BYTES
-    return rows.repartition(spark.sparkContext.defaultParallelism) if is_small else rows
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_files, n_bytes = filesystem.content_size(rows.sparkSession, table_path(data_dir, name))
+    has_enough_splits = max(n_files, n_bytes // _ROW_GROUP_BYTES) * 2 > n_cores
+    return rows if has_enough_splits else rows.repartition(n_cores, F.expr(f"hash({_NEIGHBOURHOODS[name]})"))
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table whose rows are costly to parse. Only one that may be too small to split is shuffled."""
+    """Read a table whose rows are costly to parse. It is shuffled only if its scan would leave most cores idle."""
     return _on_all_cores(read_table(spark, data_dir, name), data_dir, name)
 
 

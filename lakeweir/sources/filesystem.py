@@ -42,10 +42,11 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """Return the size of a file, or of all files under a folder."""
+def content_size(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Return the number of files under a path, and their total size in bytes."""
     system, target = _locate(spark, path)
-    return system.getContentSummary(target).getLength()
+    summary = system.getContentSummary(target)
+    return summary.getFileCount(), summary.getLength()
 
 
 def file_status(spark: SparkSession, uri: str) -> FileStatus:

@@ -6,15 +6,16 @@ import json
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeweir.functions.columns import packed
+from lakeweir.functions.columns import packed, quoted
 from lakeweir.operators.dedupe import keep_last
 from lakeweir.operators.shape import conform, union_all
-from lakeweir.session import materialize
+from lakeweir.session import materialize, run_together
 from lakeweir.sources import filesystem
 from lakeweir.sources.local import local_frame
 from lakeweir.sources.sinks import sized_writer
@@ -36,10 +37,10 @@ class KeyedTable:
     """A table with one row per key, stored as a base folder plus the change folders written since.
 
     Every write goes to a new folder and takes effect when one small commit file names it, so a stop in
-    mid-write leaves the earlier state readable. An upsert writes only the changed rows; after
-    ``max_changes`` of them the table is folded into a new base. Nothing is ever deleted from storage,
-    and there must be one writer at a time. Null keys equal each other. A table that is given a ``schema``
-    reads as empty until its first commit.
+    mid-write leaves the earlier state readable. An upsert writes only the changed rows, and the table is
+    compacted when it has more than ``max_changes`` such folders. Nothing is ever deleted from storage, and
+    there must be one writer at a time. Null keys equal each other. A table that is given a ``schema`` reads
+    as empty until its first commit.
     """
 
     spark: SparkSession
@@ -64,12 +65,10 @@ class KeyedTable:
             if self.schema is None:
                 raise FileNotFoundError(f"Nothing has been committed under {self.root}")
             return local_frame(self.spark, [], self.schema)
-        schema = StructType.fromJson(commit.schema)
-        base = self._scan(commit.base, schema)
+        base = self._scan([commit.base], StructType.fromJson(commit.schema))
         if not commit.changes:
             return base
-        marked = StructType(list(schema)).add("_deleted", "boolean").add("_commit", "long")
-        changes = union_all(self._scan(folder, marked) for folder in commit.changes)
+        changes = self._changes(commit)
         newest = keep_last(changes, self.keys, ["_commit"]) if len(commit.changes) > 1 else changes
         upserted = newest.where("NOT _deleted").drop("_deleted", "_commit")
         return self._join_keys(base, changes, "left_anti").unionByName(upserted)
@@ -79,24 +78,34 @@ class KeyedTable:
         schema = rows.schema.toNullable().jsonValue()
         self._commit(self._latest(), label, schema=schema, base=self._write(rows), changes=())
 
-    def upsert(self, rows: DataFrame, deletes: DataFrame | None = None, label: str | None = None) -> None:
+    def upsert(
+        self,
+        rows: DataFrame,
+        deletes: DataFrame | None = None,
+        label: str | None = None,
+        alongside: Sequence[Callable[[], object]] = (),
+    ) -> None:
         """Insert or replace ``rows`` and remove the keys in ``deletes``, in one commit.
 
-        A key may occur only once in the two together. A label that was committed before is skipped.
+        Args:
+            deletes: Rows whose keys are removed. A key may occur only once in ``rows`` and these together.
+            label: Names the change. One whose label was committed before is skipped.
+            alongside: Other writes that run at the same time and must succeed before the commit.
         """
         commit = self._latest()
         if label in commit.labels:
             return
-        if not commit.number:
-            self.overwrite(rows, label)
-            return
-        changes = conform(rows, StructType.fromJson(commit.schema)).withColumn("_deleted", F.lit(False))
-        if deletes is not None:
-            changes = union_all([changes, deletes.select(*self.keys, F.lit(True).alias("_deleted"))])
-        folder = self._write(changes.withColumn("_commit", F.lit(commit.number + 1).cast("bigint")))
-        self._commit(commit, label, changes=(*commit.changes, folder))
+        schema = StructType.fromJson(commit.schema) if commit.number else (self.schema or rows.schema).toNullable()
+        rows = conform(rows, schema)
+        if commit.number:
+            removed = [] if deletes is None else [deletes.selectExpr(*map(quoted, self.keys), "true AS _deleted")]
+            marked = union_all([rows.selectExpr("*", "false AS _deleted"), *removed])
+            rows = marked.selectExpr("*", f"{commit.number + 1}L AS _commit")
+        folder, *_ = run_together(self.spark, partial(self._write, rows), *alongside)
+        placed = {"changes": (*commit.changes, folder)} if commit.number else {"base": folder}
+        self._commit(commit, label, schema=schema.jsonValue(), **placed)
         if len(commit.changes) >= self.max_changes:
-            self.overwrite(self.read())
+            self.compact()
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert what ``combine`` makes of ``rows`` and the stored rows with the same keys.
@@ -110,22 +119,44 @@ class KeyedTable:
             incoming = combine(self._join_keys(self.read(), incoming, "left_semi").unionByName(incoming))
         self.upsert(incoming)
 
+    def compact(self) -> None:
+        """Fold the change folders into one. The base is rewritten only once they amount to half its size."""
+        commit = self._latest()
+        if not commit.changes:
+            return
+        base_bytes, *change_bytes = (
+            filesystem.content_size(self.spark, self._path(folder))[1] for folder in (commit.base, *commit.changes)
+        )
+        if 2 * sum(change_bytes) >= base_bytes:
+            self.overwrite(self.read())
+        else:
+            newest = keep_last(self._changes(commit), self.keys, ["_commit"])
+            self._commit(commit, None, changes=[self._write(newest)])
+
     def unused_folders(self) -> list[str]:
         """List the data folders that the present state does not need, for a retention job to expire."""
         commit = self._latest()
-        names = set(filesystem.child_names(self.spark, f"{self.root}/data")) - {commit.base, *commit.changes}
-        return [f"{self.root}/data/{name}" for name in sorted(names)]
+        names = set(filesystem.child_names(self.spark, self._path(""))) - {commit.base, *commit.changes}
+        return [self._path(name) for name in sorted(names)]
+
+    def _path(self, folder: str) -> str:
+        return f"{self.root}/data/{folder}"
 
     def _join_keys(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         return rows.join(others.select(packed(self.keys).alias("_key")), packed(self.keys) == F.col("_key"), how)
 
-    def _scan(self, folder: str, schema: StructType) -> DataFrame:
-        return conform(self.spark.read.schema(schema).parquet(f"{self.root}/data/{folder}"), schema)
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        reader = self.spark.read.schema(schema).option("basePath", self._path(""))
+        return reader.parquet(*map(self._path, folders)).selectExpr(*map(quoted, schema.names))
+
+    def _changes(self, commit: _Commit) -> DataFrame:
+        schema = StructType.fromJson(commit.schema).add("_deleted", "boolean").add("_commit", "long")
+        return self._scan(commit.changes, schema)
 
     def _write(self, rows: DataFrame) -> str:
-        folder = uuid.uuid4().hex
+        folder = f"write_id=w{uuid.uuid4().hex}"
         writer = sized_writer(rows, *self.partition_by) if self.partition_by else rows.write.format("parquet")
-        writer.save(f"{self.root}/data/{folder}")
+        writer.save(self._path(folder))
         return folder
 
     def _latest(self) -> _Commit:

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from lakeweir.functions.columns import all_of, any_of
+from lakeweir.functions.columns import all_of, any_of, packed
 from lakeweir.functions.instants import date_in_zone
 from lakeweir.sources import filesystem
 from lakeweir.sources.files import scan_batches
@@ -19,9 +19,19 @@ _FORMAT_OPTIONS = {
 }
 
 
-def sized_writer(df: DataFrame, *partition_by: str, data_format: str = "parquet") -> DataFrameWriter:
-    """Return a writer that merges small partitions into few files and splits huge ones over many tasks."""
-    balanced = df.hint("rebalance", *partition_by)
+def sized_writer(
+    df: DataFrame, *partition_by: str, data_format: str = "parquet", sparse: bool = False
+) -> DataFrameWriter:
+    """Return a writer that gives a small folder one file and splits a huge one over many tasks.
+
+    Tasks are sized by bytes. A ``sparse`` output has few rows for very many folders, so that its cost lies
+    in creating files; it is spread over all cores however small it is.
+    """
+    if sparse:
+        n_tasks = df.sparkSession.sparkContext.defaultParallelism
+        balanced = df.repartitionByRange(n_tasks, *partition_by, F.xxhash64(packed(df.columns)))
+    else:
+        balanced = df.hint("rebalance", *partition_by)
     return balanced.write.format(data_format).options(**_FORMAT_OPTIONS[data_format]).partitionBy(*partition_by)
 
 
@@ -71,6 +81,7 @@ def write_batches(
     split_by: str | None = None,
     data_format: str = "parquet",
     overwrite: bool = True,
+    sparse: bool = False,
 ) -> None:
     """Write any number of batches in one pass, each to its own folder. No folder is made for no rows.
 
@@ -79,6 +90,7 @@ def write_batches(
             columns, such as ``batch_id``, name the folders.
         split_by: A column that divides each batch into subfolders.
         overwrite: Whether to replace what an earlier run wrote for these batches, or to refuse.
+        sparse: Whether most folders get only a few rows; see ``sized_writer``.
     """
     subfolders = [split_by] if split_by else []
     levels = [*batches.columns, *subfolders]
@@ -91,7 +103,8 @@ def write_batches(
     for batch in shrunk:
         writer = sized_writer(df.where(_is_batch(batch)).drop(*batch), *subfolders, data_format=data_format)
         writer.mode("overwrite").save(filesystem.partition_folder(root, batch), partitionOverwriteMode="static")
-    writer = sized_writer(df.where(~any_of(map(_is_batch, shrunk))), *levels, data_format=data_format)
+    others = df.where(~any_of(map(_is_batch, shrunk))) if shrunk else df
+    writer = sized_writer(others, *levels, data_format=data_format, sparse=sparse)
     writer.mode("overwrite").save(root, partitionOverwriteMode="dynamic")
 
 
@@ -109,12 +122,12 @@ def write_rejects(rejects: DataFrame, root: str, batches: DataFrame) -> None:
 
 def write_soft_rejects(rejects: DataFrame, root: str, batches: DataFrame) -> None:
     """Quarantine rows of all reject classes together, as Parquet, for each batch that has any."""
-    write_batches(rejects, root, batches)
+    write_batches(rejects, root, batches, sparse=True)
 
 
 def write_findings(findings: DataFrame, root: str, batches: DataFrame) -> None:
     """Store failed checks as JSON Lines, in one folder per batch and ``severity`` that occurs."""
-    write_batches(findings, root, batches, split_by="severity", data_format="json")
+    write_batches(findings, root, batches, split_by="severity", data_format="json", sparse=True)
 
 
 def export_dated(df: DataFrame, root: str, as_of: datetime, zone: str) -> str:

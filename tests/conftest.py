@@ -3,13 +3,22 @@ from contextlib import contextmanager
 
 import pytest
 
-from lakeweir.operators.skew import HOT_ROWS_SETTING
+from lakeweir.operators.skew import BROADCAST_BYTES_SETTING, HOT_ROWS_SETTING
 from lakeweir.session import build_session
 from tests.awkward import write_lake
 from tests.support import Lake
 
-# Settings under which results must not change: small groups count as hot, and the clock is far from UTC.
-HOSTILE = {HOT_ROWS_SETTING: "24", "spark.sql.session.timeZone": "America/St_Johns"}
+# Tests run thousands of tiny jobs, so the JVM is tuned for a quick start rather than for throughput.
+SMALL_DATA = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.sql.ui.explainMode": "simple",
+}
+
+# Settings under which results must not change: small groups count as hot, nothing that has to be measured
+# is broadcast, and the clock is far from UTC.
+HOSTILE = {HOT_ROWS_SETTING: "24", BROADCAST_BYTES_SETTING: "0", "spark.sql.session.timeZone": "America/St_Johns"}
 
 
 @contextmanager
@@ -29,7 +38,7 @@ def settings(spark, values):
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    session = build_session("local[*]", SMALL_DATA)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
