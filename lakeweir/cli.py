@@ -14,9 +14,10 @@ from lakeweir.operators.catalog import catalog_columns
 from lakeweir.operators.shape import Run
 from lakeweir.operators.verdicts import HARD, SOFT
 from lakeweir.plans import gate, history_job, ingest, loads, tagging
+from lakeweir.plans.consent_chain import run_chain
 from lakeweir.plans.consent_reports import current_consent
 from lakeweir.session import build_session
-from lakeweir.sources.files import scan_batch
+from lakeweir.sources.files import scan_batch, scan_json_lines
 from lakeweir.streaming import consent, topics
 
 _KAFKA_PREFIX = "kafka://"
@@ -32,7 +33,8 @@ def _history(spark: SparkSession, args: argparse.Namespace) -> None:
     prepared = scan_batch(spark, args.prepared or ingest.prepared_folder(args.root), args.batch_id)
     history = history_job.history_table(spark, args.table).read()
     spec = history_job.STRICT if args.strict else history_job.NIGHTLY
-    history_job.build_history(prepared, history, args.root, args.batch_id, Run(args.run_id, args.run_time), spec, args.tags)
+    run = Run(args.run_id, args.run_time)
+    history_job.build_history(prepared, history, args.root, args.batch_id, run, spec, args.tags)
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -41,6 +43,17 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     history_job.history_table(spark, args.table).upsert(changes, label=args.batch_id)
 
 
+def _chain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run ingest, history and merge for one batch, going on from the first unfinished stage."""
+    lines, table = scan_json_lines(spark, args.files, args.batch_id), history_job.history_table(spark, args.table)
+    run_chain(lines, table, args.root, args.batch_id, Run(args.run_id, args.run_time))
+
+
+def _import_history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Start the history table from a Parquet export of an existing history."""
+    history_job.import_history(spark.read.parquet(args.folder), args.table)
+
+
 def _gate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check a dated landing folder against its feed's contract, and publish what passes."""
     policy = SOFT if args.report_only else HARD
@@ -53,6 +66,11 @@ def _tag(spark: SparkSession, args: argparse.Namespace) -> None:
     tagging.tag_folder(args.folder, columns, args.root)
 
 
+def _webhook(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Turn a Parquet folder of webhook calls into tagging requests."""
+    tagging.answer_webhooks(spark.read.parquet(args.folder), spark.read.parquet(args.tickets), args.root)
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export the current consent to a dated folder, if the history was loaded today."""
     rows = current_consent(history_job.history_table(spark, args.table).read())
@@ -65,19 +83,22 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
         print(export.hand_over)
 
 
-def _topic_location(text: str) -> topics.Broker | str:
-    return topics.Broker(text.removeprefix(_KAFKA_PREFIX)) if text.startswith(_KAFKA_PREFIX) else text
+def _topic_location(args: argparse.Namespace) -> topics.Broker | str:
+    if not args.messages.startswith(_KAFKA_PREFIX):
+        return args.messages
+    return topics.Broker(args.messages.removeprefix(_KAFKA_PREFIX), dict(pair.split("=", 1) for pair in args.kafka))
 
 
 def _consume(spark: SparkSession, args: argparse.Namespace) -> None:
     """Log the messages of some topics, resuming where the last run stopped."""
-    topics.log_messages(topics.read_topic(spark, args.messages, args.topics), args.root, args.every)
+    topics.log_messages(topics.read_topic(spark, _topic_location(args), args.topics), args.root, args.every)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish every phone's current consent to a topic."""
     history = history_job.history_table(spark, args.table).read()
-    topics.write_topic(consent.current_consent_messages(history, spark.read.parquet(args.schemas)), args.messages, args.run_id)
+    messages = consent.current_consent_messages(history, spark.read.parquet(args.schemas))
+    topics.write_topic(messages, _topic_location(args), args.run_id)
 
 
 _ARGUMENTS = {
@@ -90,7 +111,8 @@ _ARGUMENTS = {
     "--every": {"help": "keep polling at this interval, such as '1 minute'"},
     "--feed": {"required": True},
     "--hand-over": {"action": "store_true", "help": "print the export's location for the next job"},
-    "--messages": {"required": True, "type": _topic_location, "help": "kafka://HOST:PORT, or a folder of messages"},
+    "--kafka": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a Kafka client property"},
+    "--messages": {"required": True, "help": "kafka://HOST:PORT, or a folder of messages"},
     "--prepared": {"help": "folder of prepared batches; ROOT/prepared by default"},
     "--relations": {"required": True, "help": "Parquet export of the catalog's relations"},
     "--report-only": {"action": "store_true", "help": "run the soft audit, which publishes nothing"},
@@ -103,17 +125,21 @@ _ARGUMENTS = {
     "--strict": {"action": "store_true", "help": "never lose a known consent, and let states return"},
     "--table": {"required": True, "help": "folder of the history table"},
     "--tags": {"default": "", "help": "key:value,key:value list for the output"},
+    "--tickets": {"required": True, "help": "Parquet export of the tickets"},
 }
 
 _JOBS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], str]] = {
     "ingest": (_ingest, "files --batch-id --root"),
     "history": (_history, "--batch-id --root --table --run-id --run-time --prepared --tags --strict"),
     "merge": (_merge, "--batch-id --root --table"),
+    "chain": (_chain, "files --batch-id --root --table --run-id --run-time"),
+    "import-history": (_import_history, "folder --table"),
     "gate": (_gate, "folder --feed --schema-version --schemas --root --report-only"),
     "tag": (_tag, "folder --assets --relations --root"),
+    "webhook": (_webhook, "folder --tickets --root"),
     "export": (_export, "--table --audit --root --source --run-time --hand-over"),
-    "consume": (_consume, "topics --messages --root --every"),
-    "publish": (_publish, "--table --schemas --messages --run-id"),
+    "consume": (_consume, "topics --messages --kafka --root --every"),
+    "publish": (_publish, "--table --schemas --messages --kafka --run-id"),
 }
 
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import count
 from typing import Any
 
 from pyspark.sql import Column
@@ -22,8 +23,13 @@ _ANNOTATIONS = {"$schema", "$id", "title", "description", "default", "examples"}
 _JSON_TYPES = ("null", "boolean", "number", "string", "array", "object")
 _LEAF_TYPES = {"boolean": "boolean", "number": "double"}
 
-# How ``schema_of_variant`` spells the scalar JSON types.
-_SPELLINGS = {"null": "VOID", "boolean": "BOOLEAN", "string": "STRING", "number": r"BIGINT|DOUBLE|DECIMAL\(\d+,\d+\)"}
+# Patterns for the JSON text of scalars.
+_SCALAR_PATTERNS = {
+    "string": r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"',
+    "null": "null",
+    "boolean": "true|false",
+    "number": r"-?(?:0|[1-9]\d{0,17})(?:\.\d{1,18})?",
+}
 
 
 @dataclass(frozen=True)
@@ -101,27 +107,58 @@ def _rule_table(fields: list[DeclaredField]) -> Column:
     return F.from_json(F.lit(json.dumps(rules)), f"array<{rule_type}>")
 
 
-def _conforming_type(schema: JsonSchema) -> str:
-    """Build a pattern for the Spark type of documents that conform and have no undeclared field."""
+def _value_pattern(schema: JsonSchema, marks: Iterator[str], refused: Mapping[str, Sequence[str]]) -> str:
     types = _allowed_types(schema)
-    choices = [_SPELLINGS[name] for name in types if name in _SPELLINGS]
-    if "object" in types:
-        members = [
-            f"(?:{re.escape(name)}: {_conforming_type(child)}(?:, )?)" + ("" if name in _required(schema) else "?")
-            for name, child in sorted(_children(schema).items())
-        ]
-        choices.append("OBJECT<" + "".join(members) + ">")
+    choices = [pattern for name, pattern in _SCALAR_PATTERNS.items() if name in types]
+    if "object" in types and _children(schema):
+        choices.append(_object_pattern(schema, marks, refused))
     return "(?:" + ("|".join(choices) or "(?!)") + ")"
 
 
+def _none_of(patterns: Iterable[str]) -> str:
+    """Look ahead from an opening quote, and refuse these contents."""
+    return "(?!(?:" + "|".join(patterns) + ')")'
+
+
+def _object_pattern(schema: JsonSchema, marks: Iterator[str], refused: Mapping[str, Sequence[str]]) -> str:
+    """Match an object's declared members in any order, and at most one undeclared scalar.
+
+    Each member sets an empty group, its *mark*. A back reference matches only once that is set, which
+    forbids a second occurrence and, after the last member, demands the required ones.
+    """
+
+    def once(key: str, value: str, mark: str) -> str:
+        return rf'{key}": ?(?<{mark}>(?!\k<{mark}>)){value}'
+
+    keys, members, demanded = [], [], ""
+    for name, child in _children(schema).items():
+        keys.append(re.escape(json.dumps(name, ensure_ascii=False)[1:-1]))
+        mark, value = next(marks), _value_pattern(child, marks, {})
+        if name in refused:
+            value = '(?="' + _none_of(map(re.escape, refused[name])) + r'[^"\\]*+")' + value
+        members.append(once(keys[-1], value, mark))
+        demanded += rf"\k<{mark}>" if name in (*_required(schema), *refused) else ""
+    members.append(once(_none_of(keys) + r"\w++", _value_pattern({}, marks, {}), next(marks)))
+    return r'\{(?:"(?:' + "|".join(members) + r')(?:, ?(?=")|(?=\})))*+\}' + demanded
+
+
+def plainly_conforms(text: Column, schema: JsonSchema, refused: Mapping[str, Sequence[str]] | None = None) -> Column:
+    """Tell without parsing that text is a strict JSON object which meets a schema, formats aside.
+
+    This clears most lines at a fifth of the cost of ``violations``. False only means "look closer".
+
+    Args:
+        refused: Top-level string fields that must be present, with the values that each may not have.
+    """
+    pattern = _object_pattern(schema, (f"mark{number}" for number in count()), refused or {})
+    return text.isNotNull() & text.rlike(rf"\A[ \t]*+{pattern}[ \t\r]*+\z")
+
+
 def violations(document: Column, schema: JsonSchema) -> Column:
     """List how a parsed object breaks a schema, as structs of ``field_path``, ``violation`` and ``found_type``.
 
     A violation is ``required`` for an absent required field and ``type`` for a value of a wrong type.
     Nothing is reported below an absent or wrongly typed object, and undeclared fields are allowed.
-
-    Most documents are cleared by one match on their inferred type, at a fifth of the cost. Only the
-    others are checked field by field.
     """
     fields = list(declared_fields(schema))
 
@@ -139,8 +176,7 @@ def violations(document: Column, schema: JsonSchema) -> Column:
     checked = bind(
         F.transform(values, json_type), lambda types: F.transform(_rule_table(fields), lambda rule: check(types, rule))
     )
-    plainly_conforms = F.schema_of_variant(document).rlike(rf"\A{_conforming_type(schema)}\z")
-    return F.when(plainly_conforms, F.array()).otherwise(F.filter(checked, lambda item: item["violation"].isNotNull()))
+    return F.filter(checked, lambda item: item["violation"].isNotNull())
 
 
 def bad_times(document: Column, schema: JsonSchema) -> Column:

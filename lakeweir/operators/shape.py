@@ -125,9 +125,9 @@ def encode_flags(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return df.withColumns({name: F.expr(flag.format(quoted(name))) for name in columns})
 
 
-def clean_strings(df: DataFrame, policy: str = "non_printable") -> DataFrame:
-    """Trim and clean every string column; see ``functions.text.cleaned`` for the policies."""
-    names = [field.name for field in df.schema if isinstance(field.dataType, StringType)]
+def clean_strings(df: DataFrame, policy: str = "non_printable", keep: Sequence[str] = ()) -> DataFrame:
+    """Trim and clean every string column but those to ``keep``; see ``functions.text.cleaned`` for the policies."""
+    names = [field.name for field in df.schema if isinstance(field.dataType, StringType) and field.name not in keep]
     return df.withColumns({name: cleaned(column(name), policy) for name in names})
 
 

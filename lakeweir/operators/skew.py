@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -71,7 +72,7 @@ class HotKeys:
     def key_hash(self) -> Column:
         return F.xxhash64(packed(self.keys))
 
-    @property
+    @cached_property
     def is_hot(self) -> Column:
         return self.key_hash.isin(*self.hashes)
 

@@ -46,9 +46,10 @@ def validate_json(document: Column, schema: JsonSchema, check_formats: bool = Fa
     return Rule("schema_mismatch", broken | (F.size(bad_times(document, schema)) > 0) if check_formats else broken)
 
 
-def route_records(df: DataFrame, rules: Iterable[Rule]) -> DataFrame:
-    """Add ``reject_reason``: that of the first rule a row breaks, or null if it breaks none."""
-    return evaluate_once(df, reject_reason=first_label(rules))
+def route_records(df: DataFrame, rules: Iterable[Rule], among: Column | None = None) -> DataFrame:
+    """Add ``reject_reason``: that of the first rule a row breaks, or null. Only rows ``among`` are tested."""
+    reason = first_label(rules)
+    return evaluate_once(df, reject_reason=reason if among is None else F.when(among, reason))
 
 
 def union_rejects(rejects_by_reason: Mapping[str, DataFrame]) -> DataFrame:

@@ -31,14 +31,22 @@ class GatePolicy:
     Attributes:
         checks: The checks in order; the first that fails is the verdict.
         placeholders: Values that count as missing, like null. A record with one is rejected.
-        publishes: Whether clean records are written. That takes the ``column_set`` and ``type`` checks.
+        publishes: Whether clean records are written.
         max_reject_share: The share of rejected records above which a file fails.
+        cleaning: The policy by which published strings are cleaned, if any; see ``functions.text.cleaned``.
+        drops_copies: Whether records that a file repeats are published only once.
     """
 
     checks: Sequence[str]
     placeholders: Sequence[str]
     publishes: bool
     max_reject_share: float = MAX_REJECT_SHARE
+    cleaning: str | None = None
+    drops_copies: bool = False
+
+    def __post_init__(self) -> None:
+        if self.publishes and not {"no_contract", "column_set", "type"} <= set(self.checks):
+            raise ValueError("Typed records can be published only after the no_contract, column_set and type checks")
 
 
 HARD = GatePolicy(("unsupported", "empty", *SCHEMA_CHECKS, "reject_rate"), (" ", "None"), publishes=True)

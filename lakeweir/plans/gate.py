@@ -20,7 +20,8 @@ from lakeweir.errors import BatchFailed
 from lakeweir.functions.columns import quoted
 from lakeweir.functions.values import SPARK_TYPES
 from lakeweir.operators import contracts, records
-from lakeweir.operators.shape import number_rows
+from lakeweir.operators.dedupe import keep_last
+from lakeweir.operators.shape import clean_strings, number_rows
 from lakeweir.operators.verdicts import (
     COUNTED_VERDICTS,
     HARD,
@@ -89,11 +90,19 @@ def _typed_columns(versions: Sequence[Row]) -> list[str]:
     ]
 
 
+def published_folder(root: str, feed: str) -> str:
+    """Return the Parquet table of a feed's clean records: its contract's columns, ``_file_id`` and ``_line_no``."""
+    return filesystem.partition_folder(f"{root}/published", {"feed": feed})
+
+
 def _publish_feed(judgement: Judgement, root: str, unit: str, feed: str, versions: Sequence[Row]) -> None:
     origin = ["file_id AS _file_id", "line_no AS _line_no"]
     typed = judgement.published(feed).selectExpr(*origin, *_typed_columns(versions), unit)
-    folder = filesystem.partition_folder(f"{root}/published", {"feed": feed})
-    write_batches(typed, folder, judgement.verdicts.where(F.col("feed") == feed).select(unit))
+    if judgement.policy.cleaning:
+        typed = clean_strings(typed, judgement.policy.cleaning, keep=[unit])
+    if judgement.policy.drops_copies:
+        typed = keep_last(typed, typed.drop("_line_no").columns, ["_line_no"])
+    write_batches(typed, published_folder(root, feed), judgement.verdicts.where(F.col("feed") == feed).select(unit))
 
 
 def save_findings(judgement: Judgement, root: str, unit: str = "batch_id") -> None:

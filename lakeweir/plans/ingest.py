@@ -13,12 +13,19 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeweir.errors import BatchFailed, BatchFinished
-from lakeweir.functions.columns import quoted
-from lakeweir.functions.json_schema import JsonSchema, bad_times, declared_fields, spark_type, violations
+from lakeweir.functions.columns import column, quoted
+from lakeweir.functions.json_schema import (
+    DeclaredField,
+    JsonSchema,
+    declared_fields,
+    plainly_conforms,
+    spark_type,
+    violations,
+)
 from lakeweir.functions.json_values import is_object, member, parse_strict, string_value
 from lakeweir.functions.json_walk import object_nodes
 from lakeweir.functions.tags import tag_map
-from lakeweir.functions.values import read_as
+from lakeweir.functions.values import fits, read_as
 from lakeweir.operators import validate
 from lakeweir.operators.dedupe import dedupe_latest
 from lakeweir.operators.metrics import validation_summary
@@ -44,6 +51,10 @@ REJECT_SCHEMA = (
 )
 
 
+def _flat_name(field: DeclaredField) -> str:
+    return "_".join(field.path).lower()
+
+
 @dataclass(frozen=True)
 class IngestSpec:
     """The rules of one event feed.
@@ -71,7 +82,7 @@ class IngestSpec:
 
     @property
     def columns(self) -> list[str]:
-        return ["_".join(field.path).lower() for field in declared_fields(self.schema) if field.is_leaf]
+        return [_flat_name(field) for field in declared_fields(self.schema) if field.is_leaf]
 
     @property
     def event_time(self) -> Column:
@@ -95,22 +106,32 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def screen_lines(lines: DataFrame, spec: IngestSpec) -> DataFrame:
-    """Add ``document`` and ``reject_reason``, which is null on valid events. Also works on a stream."""
-    document = F.col("document")
+    """Add ``reject_reason``, which is null on valid events. Also works on a stream.
+
+    Lines that are plainly valid are not parsed. The others, and so all rejects, get their ``document``.
+    """
+    text, document, in_doubt = F.col("line_text"), F.col("document"), F.col("_in_doubt")
+    refused = dict.fromkeys(spec.required, ("",)) | {spec.id_field: ("", *spec.zero_ids)}
+    doubt = F.lit(True) if spec.check_formats else ~plainly_conforms(text, spec.schema, refused)
+    parsed = evaluate_once(evaluate_once(lines, _in_doubt=doubt), document=F.when(in_doubt, parse_strict(text)))
     rules = [
         validate.require_object(document),
         validate.require_fields(document, spec.required),
         validate.reject_sentinels(string_value(member(document, spec.id_field)), spec.zero_ids, "zero_id"),
         validate.validate_json(document, spec.schema, spec.check_formats),
     ]
-    return validate.route_records(parse_lines(lines), rules)
+    return validate.route_records(parsed, rules, among=in_doubt).drop("_in_doubt")
+
+
+def typed_events(screened: DataFrame, spec: IngestSpec) -> DataFrame:
+    """Add the schema's top-level fields to screened lines, as nested columns. They are null on rejected lines."""
+    event = F.from_json(F.when(F.isnull("reject_reason"), F.col("line_text")), spark_type(spec.schema))
+    return evaluate_once(screened, _event=event).selectExpr("* EXCEPT (_event)", "_event.*")
 
 
 def flatten_events(screened: DataFrame, spec: IngestSpec) -> DataFrame:
     """Add the prepared columns to screened lines. They are null on rejected lines."""
-    event = F.when(F.col("reject_reason").isNull(), F.col("document").try_cast(spark_type(spec.schema)))
-    nested = evaluate_once(screened, _event=event).select("*", "_event.*").drop("_event")
-    return normalize_names(flatten_structs(nested, "_"), "lower")
+    return normalize_names(flatten_structs(typed_events(screened, spec), "_"), "lower")
 
 
 def label_lines(lines: DataFrame, spec: IngestSpec, carry: Sequence[str]) -> DataFrame:
@@ -207,14 +228,19 @@ def ingest_files(
 def schema_violations(lines: DataFrame, spec: IngestSpec = CONSENT_EVENTS) -> DataFrame:
     """List every way in which each JSON object breaks the schema, whatever else is wrong with it."""
     document = F.col("document")
-    return parse_lines(lines).where(is_object(document)).select("line_id", F.inline(violations(document, spec.schema)))
+    doubtful = parse_lines(lines.where(~plainly_conforms(F.col("line_text"), spec.schema)))
+    return doubtful.where(is_object(document)).select("line_id", F.inline(violations(document, spec.schema)))
 
 
 def unreadable_times(lines: DataFrame, spec: IngestSpec = CONSENT_EVENTS) -> DataFrame:
     """List the time fields of valid events that will be lost, and whether the event still has a time."""
-    valid = flatten_events(screen_lines(lines, spec).where(F.col("reject_reason").isNull()), spec)
-    lost = F.inline(bad_times(F.col("document"), spec.schema))
-    return valid.select("line_id", lost, spec.event_time.isNotNull().alias("has_event_time"))
+    times = [column(_flat_name(field)).alias(field.dotted) for field in declared_fields(spec.schema) if field.is_time]
+    events = evaluate_once(flatten_events(screen_lines(lines, spec), spec), has_event_time=spec.event_time.isNotNull())
+    return (
+        events.unpivot(["line_id", "has_event_time"], times, "field_path", "raw_text")
+        .where(F.isnotnull("raw_text") & ~fits(F.col("raw_text"), "timestamp"))
+        .select("line_id", "field_path", "raw_text", "has_event_time")
+    )
 
 
 def field_census(lines: DataFrame, spec: IngestSpec = CONSENT_EVENTS) -> DataFrame:

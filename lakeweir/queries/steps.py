@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeweir.functions.json_schema import declared_fields, spark_type
+from lakeweir.functions.json_schema import declared_fields
 from lakeweir.functions.json_values import member, string_value
 from lakeweir.operators import contracts, dedupe, governance, history, metrics, shape, skew, validate, versions
 from lakeweir.operators.history import RECORD_ID, VERSION_ID
@@ -69,8 +69,7 @@ def batches_with_valid_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _nested_events(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = ingest.screen_lines(raw_lines(spark, data_dir), ingest.CONSENT_EVENTS).where(F.isnull("reject_reason"))
-    typed = shape.evaluate_once(valid, event=F.col("document").try_cast(spark_type(model.EVENT_SCHEMA)))
-    return typed.select("line_id", "event.*")
+    return ingest.typed_events(valid, ingest.CONSENT_EVENTS).select("line_id", *model.EVENT_SCHEMA["properties"])
 
 
 def nested_consent_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,6 +186,12 @@ def lines_ragged_for_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     return ragged.select("file_id", "line_no", "problem", "n_fields", "n_expected")
 
 
+def observed_file_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the columns that each landed file really has, from its header or from all its JSON records."""
+    layouts = Landing(spark, data_dir).observed()
+    return layouts.select("file_id", "file_format", F.explode("columns").alias("column_name"))
+
+
 def files_without_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the CSV and JSON files that hold no record."""
     return contracts.check_not_empty(Landing(spark, data_dir).described()).select("file_id", "file_path", "size_bytes")

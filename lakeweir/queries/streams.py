@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,18 +11,28 @@ from pyspark.sql import functions as F
 from lakeweir.functions.frames import frame_payload, frame_registry_no
 from lakeweir.functions.text import lower_hex
 from lakeweir.queries.history import history_copy, stored_history, versions_by_line
-from lakeweir.queries.tables import RUN, read_table, stream_for_parsing, stream_path, stream_table, table_path
+from lakeweir.queries.tables import RUN, read_for_parsing, read_table, stream_for_parsing, stream_path, stream_table
 from lakeweir.session import work_folder
 from lakeweir.sources.files import scan_batches
 from lakeweir.streaming import attempts, codec, consent, topics
 from lakeweir.streaming.file_gate import gate_arrivals
 
 # The fields of a site update, and their types.
-SITE_FIELDS = {"site_id": "bigint", "site_name": "string", "region": "string", "active": "boolean", "capacity": "bigint"}
+SITE_FIELDS = {
+    "site_id": "bigint",
+    "site_name": "string",
+    "region": "string",
+    "active": "boolean",
+    "capacity": "bigint",
+}
 
 
-def _messages(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-    return topics.read_topic(spark, stream_path(data_dir, "topic_messages"), names)
+def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return topics.read_topic(spark, stream_path(data_dir, "topic_messages"))
+
+
+def _topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
+    return stream_for_parsing(spark, data_dir, "topic_messages").where(F.col("topic") == topic)
 
 
 def _registry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +57,10 @@ def topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _decode_topic(spark: SparkSession, data_dir: str, topic: str, data_format: str, fields: Mapping[str, str]) -> DataFrame:
-    decoded = codec.decode_messages(_messages(spark, data_dir, topic), _registry(spark, data_dir), data_format, fields)
+def _decode_topic(
+    spark: SparkSession, data_dir: str, topic: str, data_format: str, fields: Mapping[str, str]
+) -> DataFrame:
+    decoded = codec.decode_messages(_topic(spark, data_dir, topic), _registry(spark, data_dir), data_format, fields)
     stored = codec.store_decoded(decoded, work_folder(spark, topic))
     return stored.select("partition_no", "offset_no", "decode_status", "registry_no", *fields)
 
@@ -71,7 +84,7 @@ def stream_topic_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_attempt_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count contact attempts and phones per hour of event time, with retries removed."""
-    messages = _messages(spark, data_dir, attempts.TOPIC)
+    messages = _topic(spark, data_dir, attempts.TOPIC)
     return attempts.keep_hourly_counts(messages, _registry(spark, data_dir), work_folder(spark, "attempt-counts"))
 
 
@@ -97,5 +110,6 @@ def stream_reject_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_file_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate the files as they are announced, and return the daily scorecard per feed."""
-    arrivals, lines = stream_table(spark, data_dir, "landed_files"), table_path(data_dir, "landed_lines")
-    return gate_arrivals(arrivals, lines, _registry(spark, data_dir), work_folder(spark, "file-gate"))
+    arrivals = stream_table(spark, data_dir, "landed_files")
+    read_lines = partial(read_for_parsing, spark, data_dir, "landed_lines")
+    return gate_arrivals(arrivals, read_lines, _registry(spark, data_dir), work_folder(spark, "file-gate"))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from lakeweir.operators.shape import Run
 from lakeweir.plans.consent_model import HISTORY_SCHEMA, PREPARED_SCHEMA
 from lakeweir.sources import filesystem
-from lakeweir.streaming.file_gate import LINES_SCHEMA
 from lakeweir.streaming.runner import stream_folder
 from lakeweir.streaming.topics import MESSAGE_SCHEMA
 
@@ -26,7 +25,7 @@ SCHEMAS = {
         "file_id bigint, feed string, schema_version int, batch_id string, file_path string, size_bytes bigint, "
         "modified_at timestamp, object_tags string"
     ),
-    "landed_lines": LINES_SCHEMA,
+    "landed_lines": "file_id bigint, line_no int, line_text string",
     "feed_schemas": (
         "registry_no bigint, feed string, schema_version int, data_format string, "
         "schema_fields array<struct<field_name:string,field_type:string,is_nullable:boolean>>"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -30,12 +31,13 @@ def _source_path() -> Column:
 
 
 def _require_files(paths: Sequence[str], ending: str = "") -> list[str]:
+    """Check a list of files, and escape what Spark would take for a wildcard in their names."""
     if not paths:
         raise ValueError("There are no files to read")
     others = [path for path in paths if not path.lower().endswith(ending)]
     if others:
         raise ValueError(f"Not {ending} files: {others}")
-    return list(paths)
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
 
 
 def _all_files(spark: SparkSession) -> DataFrameReader:

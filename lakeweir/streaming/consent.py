@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeweir.functions.columns import packed
 from lakeweir.functions.instants import utc_text
 from lakeweir.functions.json_values import member, string_value
 from lakeweir.operators.history import RECORD_ID, is_usable
@@ -20,7 +21,7 @@ from lakeweir.plans.prepared import standardize
 from lakeweir.sources.files import scan_batch, stored_batch_ids
 from lakeweir.sources.keyed_table import KeyedTable
 from lakeweir.streaming.codec import encode_json
-from lakeweir.streaming.runner import run_batches
+from lakeweir.streaming.runner import keep_table, run_batches
 
 CURRENT_TOPIC = "consent-current"
 
@@ -45,39 +46,28 @@ def keep_history(
     def catch_up(arrived: DataFrame, _: int) -> None:
         ingest.ingest(arrived, root)
         for batch_id in history_job.unapplied(table, stored_batch_ids(spark, folder)):
-            history_job.apply_batch(table, scan_batch(spark, folder, batch_id, INGESTED_SCHEMA), root, batch_id, clock())
+            prepared = scan_batch(spark, folder, batch_id, INGESTED_SCHEMA)
+            history_job.apply_batch(table, prepared, root, batch_id, clock())
 
     run_batches(lines, root, catch_up, every)
 
 
-def _newest_flags(rows: DataFrame) -> DataFrame:
-    """Reduce rows to one per phone: the last record, and for each flag the last record that stated it."""
-    newest = rows.groupBy(PHONE).agg(
-        F.max(F.struct(EFFECTIVE, RECORD_ID)).alias("last"),
-        *[F.max_by(flag, f"{flag}_stated").alias(flag) for flag in FLAGS],
-        *[F.max(f"{flag}_stated").alias(f"{flag}_stated") for flag in FLAGS],
-    )
-    return newest.select(*[f"last.{name}" if name in (RECORD_ID, EFFECTIVE) else name for name in rows.columns])
-
-
 def keep_newest_consent(prepared: DataFrame, root: str, every: str | None = None) -> DataFrame:
     """Keep each phone's newest known flags from a stream of prepared events in any order; return them.
 
-    The table remembers which record stated each flag, so late and repeated events fall into place.
+    The state remembers which record stated each flag, so late and repeated events fall into place.
     """
-    stated = [F.when(F.isnotnull(flag), F.struct(EFFECTIVE, RECORD_ID)).alias(f"{flag}_stated") for flag in FLAGS]
-    events = standardize(prepared).where(is_usable([PHONE])).select(PHONE, RECORD_ID, EFFECTIVE, *FLAGS, *stated)
-    table = KeyedTable(prepared.sparkSession, f"{root}/newest_consent", [PHONE], schema=events.schema)
-    run_batches(events, root, lambda batch, _: table.merge(batch, _newest_flags), every)
-    return table.read().select(PHONE, RECORD_ID, EFFECTIVE, *FLAGS)
+    order = packed([EFFECTIVE, RECORD_ID])
+    newest = [F.max_by(name, F.when(F.isnotnull(name), order)).alias(name) for name in (RECORD_ID, EFFECTIVE, *FLAGS)]
+    events = standardize(prepared).where(is_usable([PHONE]))
+    return keep_table(events.groupBy(PHONE).agg(*newest), [PHONE], root, every)
 
 
 def watch_reject_rates(lines: DataFrame, root: str, every: str | None = None) -> DataFrame:
     """Keep running counts of lines and rejects per batch and sender, with an ``alert``; return them."""
     key = ["batch_id", "sender"]
     screened = ingest.screen_lines(lines, ingest.CONSENT_EVENTS)
-    rates = check_reject_rate(screened.withColumn("sender", string_value(member(F.col("document"), "source"))), key)
-    rates = rates.withColumnsRenamed({"n_rows": "n_lines", "failed": "alert"})
-    table = KeyedTable(lines.sparkSession, f"{root}/reject_rates", key, schema=rates.schema)
-    run_batches(rates, root, lambda changed, _: table.upsert(changed), every)
-    return table.read()
+    of_reject = string_value(member(F.col("document"), "source"))
+    sender = F.when(F.isnull("reject_reason"), F.get_json_object("line_text", "$.source")).otherwise(of_reject)
+    rates = check_reject_rate(screened.withColumn("sender", sender), key)
+    return keep_table(rates.withColumnsRenamed({"n_rows": "n_lines", "failed": "alert"}), key, root, every)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +16,6 @@ from lakeweir.sources.keyed_table import KeyedTable
 from lakeweir.sources.sinks import write_batch
 from lakeweir.streaming.runner import run_batches
 
-LINES_SCHEMA = "file_id bigint, line_no int, line_text string"
-
 _SCORE_KEY = ["feed", "landing_day", "verdict"]
 _VERDICT_SCHEMA = (
     "file_id bigint, feed string, landing_day date, verdict string, n_records bigint, n_published bigint, "
@@ -30,11 +30,11 @@ def _scores(verdicts: DataFrame) -> DataFrame:
 
 
 def gate_arrivals(
-    arrivals: DataFrame, lines_path: str, schemas: DataFrame, root: str, every: str | None = None
+    arrivals: DataFrame, read_lines: Callable[[], DataFrame], schemas: DataFrame, root: str, every: str | None = None
 ) -> DataFrame:
     """Judge each announced file once, publish what passes, and return the daily scorecard per feed.
 
-    A file's lines must be under ``lines_path`` when it is announced. Every output has a folder per
+    ``read_lines`` must return a file's lines from when it is announced. Every output has a folder per
     micro-batch, which a retry replaces, and a file that an earlier micro-batch judged is passed over.
     """
     spark, verdict_folder = arrivals.sparkSession, f"{root}/verdicts"
@@ -50,7 +50,7 @@ def gate_arrivals(
         lowest, highest = files.agg(F.min("file_id"), F.max("file_id")).first()
         if lowest is None:
             return
-        lines = scan_batches(spark, lines_path, LINES_SCHEMA).where(F.col("file_id").between(lowest, highest))
+        lines = read_lines().where(F.col("file_id").between(lowest, highest))
         judgement = gate.judge(files.withColumn("micro_batch", F.lit(str(number))), lines, schemas)
         gate.store(judgement, schemas, root, unit="micro_batch")
 

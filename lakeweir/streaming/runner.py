@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from lakeweir.sources.keyed_table import KeyedTable
+
 
 def stream_folder(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
@@ -31,3 +33,13 @@ def run_batches(
     Of an aggregating stream, a micro-batch holds the groups that changed.
     """
     run_stream(stream.writeStream.outputMode("update").foreachBatch(handle), root, every)
+
+
+def keep_table(totals: DataFrame, keys: Sequence[str], root: str, every: str | None = None) -> DataFrame:
+    """Upsert the changed groups of an aggregating stream into the ``table`` under ``root``, and return it.
+
+    The groups live in Spark's state store, so a micro-batch costs only as much as the groups it changes.
+    """
+    table = KeyedTable(totals.sparkSession, f"{root}/table", keys, schema=totals.schema)
+    run_batches(totals, root, lambda changed, _: table.upsert(changed), every)
+    return table.read()

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from lakeweir.functions.text import lower_hex
 from lakeweir.operators.dedupe import keep_last
 from lakeweir.sources.files import scan_batches
-from lakeweir.sources.keyed_table import KeyedTable
 from lakeweir.sources.sinks import write_batch
-from lakeweir.streaming.runner import run_batches, run_stream, stream_folder
+from lakeweir.streaming.runner import keep_table, run_stream, stream_folder
 
 _HEADERS = "array<struct<header_key:string,header_value:binary>>"
 
@@ -109,10 +108,5 @@ def keep_latest_values(messages: DataFrame, root: str, every: str | None = None)
     A null value deletes its key. Its offset stays in the table, so an older message cannot revive the key.
     """
     keyed = messages.where(F.isnotnull("message_key")).drop("headers")
-    table = KeyedTable(messages.sparkSession, f"{root}/latest", _MESSAGE_KEY, schema=keyed.schema)
-
-    def merge(batch: DataFrame, _: int) -> None:
-        table.merge(batch, lambda rows: keep_last(rows, _MESSAGE_KEY, ["offset_no"]))
-
-    run_batches(keyed, root, merge, every)
-    return table.read().where(F.isnotnull("message_value"))
+    latest = keep_table(keep_last(keyed, _MESSAGE_KEY, ["offset_no"]), _MESSAGE_KEY, root, every)
+    return latest.where(F.isnotnull("message_value"))

@@ -6,8 +6,8 @@ from collections import Counter, defaultdict
 from functools import cache
 from types import SimpleNamespace
 
-from lakeweir.plans.email_prefs import FIELDS as EMAIL_FIELDS
 from lakeweir.operators.versions import VERSION_GAP
+from lakeweir.plans.email_prefs import FIELDS as EMAIL_FIELDS
 from tests.brute_force.values import WHITE, fits, grouped, json_type, parse, read_as, text_of, walk
 
 HARD_MISSING = (None, " ", "None")
@@ -175,6 +175,10 @@ def stream_file_gate(lake):
     return [(*day, len(rows), *totals(rows)) for day, rows in days.items()]
 
 
+def observed_file_columns(lake):
+    return [(file.file_id, file.format, name) for file in files(lake) for name in file.columns]
+
+
 def files_without_records(lake):
     return [vars(file) for file in files(lake) if file.format and not file.records]
 

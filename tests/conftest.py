@@ -1,5 +1,4 @@
 import os
-from contextlib import contextmanager
 
 import pytest
 
@@ -11,31 +10,14 @@ from tests.support import Lake
 # Tests run thousands of tiny jobs, so the JVM is tuned for a quick start rather than for throughput.
 SMALL_DATA = {
     "spark.sql.shuffle.partitions": "8",
-    "spark.driver.memory": "6g",
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     "spark.sql.ui.explainMode": "simple",
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
 }
 
-# Settings under which results must not change: small groups count as hot, nothing that has to be measured
-# is broadcast, and the clock is far from UTC.
 HOSTILE = {HOT_ROWS_SETTING: "24", BROADCAST_BYTES_SETTING: "0", "spark.sql.session.timeZone": "America/St_Johns"}
 
 
-@contextmanager
-def settings(spark, values):
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[*]", SMALL_DATA)
@@ -43,6 +25,15 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="session")
+def hostile(spark):
+    """A session that must give the same results: small groups are hot, no side measures small, and time is not UTC."""
+    session = spark.newSession()
+    for name, value in HOSTILE.items():
+        session.conf.set(name, value)
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample():
     """The generated tables."""
@@ -58,14 +49,6 @@ def awkward(spark, tmp_path_factory):
 
 
 @pytest.fixture
-def hostile(spark):
-    with settings(spark, HOSTILE):
-        yield
-
-
-@pytest.fixture(params=["sample", "awkward"])
-def lake(request):
-    """The generated tables under usual settings, then the odd rows under hostile ones."""
-    if request.param == "awkward":
-        request.getfixturevalue("hostile")
-    return request.getfixturevalue(request.param)
+def root(tmp_path):
+    """A new folder for a job's output."""
+    return str(tmp_path / "lake")

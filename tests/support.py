@@ -1,14 +1,19 @@
 """Helpers shared by the tests: a folder of tables seen from Python, and comparing results."""
 
+import json
 from collections import Counter
 from collections.abc import Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cache
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -49,6 +54,37 @@ def table_frame(spark, table, rows):
     return local_frame(spark, [[row.get(name) for name in schema.names] for row in rows], schema)
 
 
+def land(folder, texts):
+    """Write text files under a folder by their relative names, and return their paths."""
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return [str(folder / name) for name in texts]
+
+
+def event(phone, second, promo):
+    """Make up a valid consent event that states a promotional consent, or none."""
+    time = f"2025-01-01T00:00:{second:02}Z"
+    consents = {} if promo is None else {"PROMOTIONAL": {"indicator": promo, "timestamp": time}}
+    return json.dumps({"id": "e", "phoneNumber": phone, "source": "WEB", "createdAt": time, "busfunctionConsent": consents})
+
+
+@contextmanager
+def failing(owner, name, after=0, once_done=False):
+    """Expect the block to crash in a function, ``after`` some calls, and before or ``once_done`` with its work."""
+    original, calls = getattr(owner, name), count()
+
+    def crash(*args, **kwargs):
+        if next(calls) < after:
+            return original(*args, **kwargs)
+        if once_done:
+            original(*args, **kwargs)
+        raise RuntimeError("staged crash")
+
+    with mock.patch.object(owner, name, crash), pytest.raises(Exception, match="staged crash"):
+        yield
+
+
 def dicts(df):
     return df.toArrow().to_pylist()
 
@@ -59,11 +95,12 @@ def _hashable(value):
     return tuple(map(_hashable, value)) if isinstance(value, list | tuple) else value
 
 
-def assert_rows(df, expected):
-    """Compare, in any order, with tuples or with dicts that have at least the DataFrame's columns."""
-    names = df.columns
+def assert_rows(result, expected):
+    """Compare a DataFrame or Arrow table, in any order, with tuples or with dicts that have at least its columns."""
+    table = result if isinstance(result, pa.Table) else result.toArrow()
+    names = table.column_names
     wanted = Counter(_hashable([row[name] for name in names] if isinstance(row, Mapping) else row) for row in expected)
-    found = Counter(map(_hashable, dicts(df)))
+    found = Counter(map(_hashable, table.to_pylist()))
     missing, unexpected = list(wanted - found), list(found - wanted)
     assert not missing and not unexpected, (
         f"{len(missing)} rows missing, such as {missing[:3]}\n{len(unexpected)} unexpected, such as {unexpected[:3]}"

@@ -1,4 +1,9 @@
-"""Each query against its SQL statement or its brute-force version, found by name."""
+"""Every query against the SQL statement or the brute-force function of the same name.
+
+Each runs on the generated tables in a usual session, and on the odd rows in a hostile one.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -11,6 +16,7 @@ from lakeweir.queries import (
     ingest_sql,
     landing,
     landing_sql,
+    models,
     outputs,
     steps,
     steps_sql,
@@ -18,6 +24,7 @@ from lakeweir.queries import (
     streams_sql,
 )
 from tests.brute_force import consent as plain_consent
+from tests.brute_force import estimates
 from tests.brute_force import governance as plain_governance
 from tests.brute_force import landing as plain_landing
 from tests.brute_force import topics as plain_topics
@@ -33,24 +40,66 @@ def defined_in(*modules):
     }
 
 
-QUERIES = {name: q for name, q in defined_in(ingest, history, landing, governance, streams, steps, outputs).items() if callable(q)}
+QUERIES = {
+    name: value
+    for name, value in defined_in(ingest, history, landing, governance, streams, models, steps, outputs).items()
+    if callable(value)
+}
 STATEMENTS = defined_in(ingest_sql, history_sql, landing_sql, governance_sql, streams_sql, steps_sql)
 PLAIN_VERSIONS = defined_in(plain_consent, plain_landing, plain_governance, plain_topics)
+BOUNDS = defined_in(estimates)
 
+pytestmark = pytest.mark.parametrize("tables", ["sample", "awkward"])
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name.upper() in STATEMENTS])
-def test_query_matches_its_sql(spark, lake, name):
-    result, expected = QUERIES[name](spark, lake.path), lake.sql(STATEMENTS[name.upper()])
-    assert result.columns == expected.column_names
-    assert_rows(result, expected.to_pylist())
+
+@pytest.fixture(scope="module")
+def runs(request, spark, hostile, sample, awkward):
+    """Start the selected queries ahead of their tests, a few at a time, since one leaves most cores idle."""
+    settings = {"sample": (spark, sample.path), "awkward": (hostile, awkward.path)}
+
+    def run(name, tables):
+        return QUERIES[name](*settings[tables]).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    with ThreadPoolExecutor(4) as batch_pool, ThreadPoolExecutor(1) as stream_pool:
+        started = {}
+        for case in selected:
+            pool = stream_pool if case["name"] in defined_in(streams) else batch_pool
+            started[case["name"], case["tables"]] = pool.submit(run, **case)
+        yield started
+        for future in started.values():
+            future.cancel()
+
+
+@pytest.fixture
+def result(runs, name, tables):
+    return runs[name, tables].result()
+
+
+@pytest.fixture
+def lake(request, tables):
+    return request.getfixturevalue(tables)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in PLAIN_VERSIONS])
-def test_query_matches_brute_force(spark, lake, name):
-    assert_rows(QUERIES[name](spark, lake.path), PLAIN_VERSIONS[name](lake))
+def test_query_matches_brute_force(result, lake, name):
+    assert_rows(result, PLAIN_VERSIONS[name](lake))
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name in BOUNDS])
+def test_estimate_is_within_its_bounds(result, lake, name):
+    BOUNDS[name](result.to_pylist(), lake)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name.upper() in STATEMENTS])
+def test_query_matches_its_sql(result, lake, name):
+    expected = lake.sql(STATEMENTS[name.upper()])
+    assert result.column_names == expected.column_names
+    assert_rows(result, expected.to_pylist())
 
 
-def test_every_failed_audit_check_is_stored(spark, lake):
+@pytest.mark.parametrize("name", ["stored_audit_findings"])
+def test_every_failed_audit_check_is_stored(result, lake):
     files = plain_landing.files(lake)
     expected = [(file.file_id, check) for file in files for check in plain_landing.failed_checks(file, hard=False)]
-    assert_rows(outputs.stored_audit_findings(spark, lake.path).select("file_id", "check"), expected)
+    assert_rows(result.select(["file_id", "check"]), expected)
