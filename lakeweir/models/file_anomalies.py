@@ -98,5 +98,5 @@ def rank_files(judgement: Judgement, root: str) -> DataFrame:
     """Learn and save each feed's ``baseline``, and rank its passing files from the oddest down."""
     measures = materialize(measure_files(judgement))
     scored = score(measures, write_table(fit(measures), f"{root}/baseline"))
-    ranked = number_rows(scored.withColumn("_order", -F.col("anomaly_score")), ["_order", "file_id"], "anomaly_rank", ["feed"])
-    return ranked.drop("_order")
+    descending = scored.withColumn("_order", -F.col("anomaly_score"))
+    return number_rows(descending, ["_order", "file_id"], "anomaly_rank", within=["feed"]).drop("_order")

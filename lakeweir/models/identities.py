@@ -65,7 +65,12 @@ def match_identities(history: DataFrame) -> DataFrame:
     rows = materialize(attach_group(named, [PHONE, "words"], {"node": F.min(VERSION_ID)}, [VERSION_ID]))
 
     claims = rows.select("node", "words", F.explode(F.array_compact("evidence")).alias("evidence")).distinct()
-    filed = claims.withColumn("spelling", F.explode(_spellings(F.col("words"))))
+    extremes = {"first_words": F.min("words"), "last_words": F.max("words")}
+    compared = attach_group(materialize(claims), ["evidence"], extremes, ["node"])
+
+    # Most phones and ids occur with a single name, which then needs no variants.
+    spellings = F.when(F.col("first_words") != F.col("last_words"), _spellings(F.col("words"))).otherwise(F.lit([""]))
+    filed = compared.withColumn("spelling", F.explode(spellings))
     groups = group_by_shared_values(filed.select("node", F.concat_ws("|", "spelling", "evidence").alias("value")))
     matched = materialize(lookup(rows, groups.selectExpr("node", "component AS identity_id"), ["node"], [VERSION_ID]))
 
@@ -73,7 +78,10 @@ def match_identities(history: DataFrame) -> DataFrame:
         matched.groupBy("identity_id", "customer_name")
         .agg(F.count("*").alias("n"))
         .groupBy("identity_id")
-        .agg(F.max_by("customer_name", F.struct("n", "customer_name")).alias("usual_name"), F.sum("n").alias("n_records"))
+        .agg(
+            F.max_by("customer_name", F.struct("n", "customer_name")).alias("usual_name"),
+            F.sum("n").alias("n_records"),
+        )
     )
     phones = matched.groupBy("identity_id").agg(F.count_distinct(PHONE).alias("n_phones"))
     identified = matched.select(VERSION_ID, PHONE, "customer_name", "identity_id")

@@ -39,8 +39,11 @@ def _is_weekend() -> Column:
 def fit(volumes: DataFrame) -> DataFrame:
     """Return per table its daily ``trend``, and the mean ``day`` and ``size`` of its working days and weekends."""
     size, is_weekend = F.col("size"), F.col("is_weekend")
-    days = volumes.withColumns(
-        {"size": F.log1p(F.greatest("actual_rows", F.lit(0))), "day": F.unix_date("load_day"), "is_weekend": _is_weekend()}
+    days = volumes.select(
+        *TABLE_KEY,
+        F.log1p(F.greatest("actual_rows", F.lit(0))).alias("size"),
+        F.unix_date("load_day").alias("day"),
+        _is_weekend().alias("is_weekend"),
     )
     median = F.percentile_approx(size, 0.5).over(Window.partitionBy(*TABLE_KEY, is_weekend))
     kinds = (

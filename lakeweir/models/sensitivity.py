@@ -65,8 +65,8 @@ def _label_counts(rows: DataFrame, prefix: str, *keys: str) -> DataFrame:
 
 def _without_own_fold(counts: DataFrame, prefix: str, *keys: str) -> DataFrame:
     """Replace each fold's counts by those of all other folds. A window holds one row per fold."""
-    folds = Window.partitionBy(*keys)
-    return counts.withColumns({prefix + name: F.sum(prefix + name).over(folds) - F.col(prefix + name) for name in LABELS})
+    folds, names = Window.partitionBy(*keys), [prefix + label for label in LABELS]
+    return counts.withColumns({name: F.sum(name).over(folds) - F.col(name) for name in names})
 
 
 def _weights() -> list[Column]:
@@ -114,11 +114,11 @@ def suggest_tags(members: DataFrame, tags: DataFrame, scripts: DataFrame, root:
     features = materialize(column_features(members).join(labels, COLUMN_KEY))
 
     fold_sizes = _label_counts(labels, "of_", "fold")
-    totals = fold_sizes.agg(*[F.sum(f"of_{name}").alias(f"of_{name}") for name in LABELS]).first().asDict()
-    other_sizes = fold_sizes.withColumns({name: F.lit(total or 0) - F.col(name) for name, total in totals.items()})
+    totals = {name: F.lit(total) for name, total in _label_counts(labels, "of_").first().asDict().items()}
+    other_sizes = fold_sizes.withColumns({name: total - F.col(name) for name, total in totals.items()})
     other_counts = _without_own_fold(_label_counts(features, "n_", "feature", "fold"), "n_", "feature")
     held_out = other_counts.join(F.broadcast(other_sizes), "fold").select("feature", "fold", *_weights())
-    whole = _label_counts(features, "n_", "feature").withColumns({name: F.lit(total or 0) for name, total in totals.items()})
+    whole = _label_counts(features, "n_", "feature").withColumns(totals)
 
     suggestions = materialize(labels.drop("fold").join(predict(features, held_out), COLUMN_KEY))
     run_together(

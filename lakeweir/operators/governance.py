@@ -37,8 +37,8 @@ def extract_masking_policies(lines: DataFrame) -> DataFrame:
 
 def classify_sensitivity(policies: DataFrame, markers: Sequence[tuple[str, str]] = SENSITIVITY_MARKERS) -> DataFrame:
     """Add the ``sensitivity`` that a ``policy_text`` stands for, or null if it has no marker."""
-    policy = F.col("policy_text")
-    return policies.withColumn("sensitivity", first_label((label, policy.contains(marker)) for marker, label in markers))
+    cases = [(label, F.col("policy_text").contains(marker)) for marker, label in markers]
+    return policies.withColumn("sensitivity", first_label(cases))
 
 
 def resolve_column_tags(classified: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeweir.operators.shape import union_all
-from lakeweir.operators.skew import HotKeys, attach_group
+from lakeweir.operators.skew import HotKeys, attach_group, lookup
 from lakeweir.session import materialize
 
 _HOPS_PER_PASS = 4
@@ -50,7 +50,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         large_stars = (
             attach_group(neighbours, ["node"], smallest, ["other"], hubs)
             .where(F.col("other") > F.col("node"))
-            .select(F.col("other").alias("node"), F.least("node", "smallest").alias("other"), F.col("node").alias("via"))
+            .selectExpr("other AS node", "least(node, smallest) AS other", "node AS via")
         )
         small_stars = attach_group(large_stars, ["node"], smallest, ["via"], hubs).select(
             F.inline(F.array(_edge("node", "smallest"), _edge("other", "smallest")))
@@ -85,10 +85,11 @@ def nearest_origin(origins: DataFrame, edges: DataFrame) -> DataFrame:
         return paths.groupBy("node").agg(F.min(F.struct("hops", "origin")).alias("best")).select("node", "best.*")
 
     def one_hop_on(paths: DataFrame) -> DataFrame:
-        onward = paths.join(links, F.col("node") == F.col("source"))
-        return closest(onward.select(F.col("target").alias("node"), (F.col("hops") + 1).alias("hops"), "origin"))
+        onward = lookup(links, paths, ["node"], ["target"], "inner", hubs)
+        return closest(onward.selectExpr("target AS node", "hops + 1 AS hops", "origin"))
 
-    links = materialize(edges.where(F.col("source") != F.col("target")).select("source", "target").distinct())
+    links = materialize(edges.where("source != target").selectExpr("source AS node", "target").distinct())
+    hubs = HotKeys.find(links, ["node"])
     reached = materialize(closest(origins.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin"))))
     depth = 0
     while not (frontier := reached.where(F.col("hops") == depth)).isEmpty():

@@ -29,7 +29,8 @@ def infer_json_types(records: DataFrame) -> DataFrame:
         "array": kind == "array",
     }
     unanimous = [(name, (n_values > 0) & (F.count_if(holds) == n_values)) for name, holds in candidates.items()]
-    counts = {"inferred_type": first_label(unanimous, "string"), "n_values": n_values, "n_null": F.count_if(kind == "null")}
+    inferred = first_label(unanimous, "string")
+    counts = {"inferred_type": inferred, "n_values": n_values, "n_null": F.count_if(kind == "null")}
     return (
         per_file_column(records, counts, json_type="json_types")
         .withColumn("n_absent", F.col("row_count") - F.col("n_values") - F.col("n_null"))

@@ -137,7 +137,8 @@ def _read_json(lines: DataFrame) -> DataFrame:
 
     rows = (
         evaluate_once(lines, _nodes=object_nodes(F.col("line_text")))
-        .withColumns({"_names": F.transform(nodes["paths"], normal_name), "problem": F.when(nodes.isNull(), "bad_json")})
+        .withColumn("problem", F.when(nodes.isNull(), "bad_json"))
+        .withColumn("_names", F.transform(nodes["paths"], normal_name))
         .withColumn("columns", F.coalesce("columns", F.sort_array(F.array_distinct("_names"))))
         .withColumn("_places", _places("_names"))
     )

@@ -71,11 +71,12 @@ def find_faulty_records(
     def misfits(value: Column, field_type: Column) -> Column:
         return ~fits_declared(value, field_type) & contracts.is_present(value, policy.placeholders)
 
+    def is_forbidden_null(value: Column, is_nullable: Column) -> Column:
+        return value.isNull() & ~is_nullable
+
     failures = {
         "type": F.when(~surely_fit(values, F.col("row_pattern")), F.zip_with(values, "declared_types", misfits)),
-        "nullability": F.when(
-            reason.isNotNull(), F.zip_with(values, "declared_nullable", lambda value, allowed: ~allowed & value.isNull())
-        ),
+        "nullability": F.when(reason.isNotNull(), F.zip_with(values, "declared_nullable", is_forbidden_null)),
     }
     places = {check: F.array_position(failures[check], True) for check in _VALUE_CHECKS if check in policy.checks}
     layout = ["file_id", "file_format", "first_line_no", "last_line_no", "raw_names", "columns"]
@@ -133,7 +134,8 @@ def file_verdicts(layouts: DataFrame, faulty: DataFrame, policy: GatePolicy) ->
     per_file = faulty.groupBy("file_id").agg(*[F.expr(f"{count} AS {name}") for name, count in counts.items()])
 
     counted = layouts.join(per_file, "file_id", "left").fillna(0, ["n_rejected", "n_incomplete"])
-    judged = evaluate_once(counted, findings=F.array_compact(F.array(*[_check(name, policy) for name in policy.checks])))
+    findings = F.array_compact(F.array(*[_check(name, policy) for name in policy.checks]))
+    judged = evaluate_once(counted, findings=findings)
     verdict, n_rejected = F.col("verdict"), F.col("n_rejected")
     was_counted, is_published = verdict.isin(*COUNTED_VERDICTS), (verdict == "pass") & F.lit(policy.publishes)
     return judged.withColumn("verdict", F.expr("coalesce(get(findings, 0).check, 'pass')")).select(

@@ -43,4 +43,5 @@ def preference_history(records: DataFrame) -> DataFrame:
     order = ["updated_at", "file_id", "line_no"]
     state = [f"contact_preferences_{name} AS {name}" for name in PREFERENCES]
     events = materialize(flatten(records).selectExpr("email", *order, *state))
-    return build_versions(events, ["email"], order, PREFERENCES).select("email", EFFECTIVE, EXPIRATION, CURRENT, *PREFERENCES)
+    versions = build_versions(events, ["email"], order, PREFERENCES)
+    return versions.select("email", EFFECTIVE, EXPIRATION, CURRENT, *PREFERENCES)

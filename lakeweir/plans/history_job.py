@@ -44,7 +44,8 @@ def history_table(spark: SparkSession, root: str) -> KeyedTable:
 
     Inserted versions have no ``version_id``; their phone and start identify them.
     """
-    return KeyedTable(spark, root, [model.PHONE, EFFECTIVE, VERSION_ID], [YEAR_COLUMN, MONTH_COLUMN], model.TABLE_SCHEMA)
+    keys = [model.PHONE, EFFECTIVE, VERSION_ID]
+    return KeyedTable(spark, root, keys, [YEAR_COLUMN, MONTH_COLUMN], model.TABLE_SCHEMA)
 
 
 def import_history(history: DataFrame, root: str) -> KeyedTable:

@@ -198,7 +198,7 @@ def ingest(lines: DataFrame, root: str, spec: IngestSpec = CONSENT_EVENTS) -> Da
     kept = labelled.where(F.col("reject_reason").isNull()).select("line_id", "batch_id", *map(quoted, spec.columns))
     report, *_ = run_together(
         spark,
-        lambda: materialize(summarize(labelled)),
+        lambda: materialize(summarize(labelled).withColumn("n_valid", F.expr("n_kept + n_duplicate"))),
         lambda: quarantine(labelled, root, batches),
         lambda: write_batches(kept, prepared_folder(root), batches),
     )

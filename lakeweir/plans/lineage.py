@@ -38,7 +38,8 @@ def derivation_changes(files: DataFrame) -> DataFrame:
     """List the derivations that each readable manifest of a table adds, removes or rewrites."""
     timeline = Timeline.plan(files, TABLE_KEY, _MANIFEST_ORDER)
     entries = governance.manifest_entries(link_snapshots(_readable(files), timeline, "file_path"))
-    changes = diff_snapshots(entries, "file_path", "column_name", "transformation_logic", F.col("entry_no"), "logic_changed")
+    place = F.col("entry_no")
+    changes = diff_snapshots(entries, "file_path", "column_name", "transformation_logic", place, "logic_changed")
     return changes.toDF("file_path", "column_name", "previous_path", "change_kind", "old_logic", "new_logic")
 
 

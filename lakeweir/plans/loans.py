@@ -31,6 +31,9 @@ FIELDS = {
 _REPORT_KEY = ["loan_num", "report_date"]
 _ARRIVAL_ORDER = ["modified_at", "file_id", "line_no"]
 
+_QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
+_SKETCH_SIZE = 2000
+
 
 def loan_fields() -> dict[str, Column]:
     """The typed fields of a loan record that the reports use."""
@@ -123,22 +126,25 @@ def control_totals(records: DataFrame) -> DataFrame:
 
 
 def distributions(layouts: DataFrame, lines: DataFrame, schemas: DataFrame) -> DataFrame:
-    """Summarize per report date each column that the newest contract declares numeric; quantiles are within 0.1%."""
+    """Summarize per report date each column that the newest contract declares numeric.
+
+    Quantiles are within about 0.2% in rank. They are sketched over whole cents, because ``percentile_approx``
+    works on doubles and could answer with an amount that nobody reported.
+    """
     fields = newest_contracts(schemas).where(F.col("feed") == FEED).select(F.inline("contract")).collect()
     numeric = [field.field_name for field in fields if field.field_type in ("bigint", "decimal")]
     records = well_formed(file_records(only_columns(layouts, ["REPORT_DATE", *numeric]), lines, ["csv"]))
     dated = evaluate_once(records, report_date=loan_fields()["report_date"]).dropna(subset="report_date")
-    values = cells(dated, "report_date")
-    shares = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
-    quantiles = F.percentile_approx("number", list(shares.values()), 1000)
+    amount = read_as(F.col("value"), "decimal")
+    numbers = evaluate_once(cells(dated, "report_date"), cents=(amount * 100).cast("bigint"))
+    sketch = F.kll_sketch_agg_bigint("cents", _SKETCH_SIZE)
+    amounts = {"min_value": F.min("cents"), "max_value": F.max("cents")}
+    amounts |= {name: F.kll_sketch_get_quantile_bigint(sketch, F.lit(share)) for name, share in _QUANTILES.items()}
     return (
-        evaluate_once(values, number=read_as(F.col("value"), "decimal"))
-        .where(F.col("number").isNotNull())
+        numbers.where(F.isnotnull("cents"))
         .groupBy("report_date", "column_name")
         .agg(
             F.count("*").alias("n_values"),
-            F.min("number").alias("min_value"),
-            F.max("number").alias("max_value"),
-            *[quantiles[index].alias(name) for index, name in enumerate(shares)],
+            *[(cents.cast("decimal(18,0)") / 100).cast("decimal(18,2)").alias(name) for name, cents in amounts.items()],
         )
     )

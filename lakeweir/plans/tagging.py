@@ -89,7 +89,8 @@ def derived_from_sensitive(tags: DataFrame, assets: DataFrame, relations: DataFr
         nearest_origin(tagged.where("is_origin"), flows)
         .join(tagged, "node", "left")
         .join(columns, F.col("node") == F.col("column_id"))
-        .selectExpr("node AS asset_id", "column_name", "hops", "origin AS origin_id", "is_origin IS NOT NULL AS is_tagged")
+        .withColumn("is_tagged", F.isnotnull("is_origin"))
+        .selectExpr("node AS asset_id", "column_name", "hops", "origin AS origin_id", "is_tagged")
     )
 
 

@@ -87,7 +87,8 @@ def effective_table_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lineage_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all lineage manifests into one table, matched to the catalog's columns."""
-    return lineage.load_lineage(manifest_files(spark, data_dir), _columns(spark, data_dir), work_folder(spark, "lineage"))
+    root = work_folder(spark, "lineage")
+    return lineage.load_lineage(manifest_files(spark, data_dir), _columns(spark, data_dir), root)
 
 
 def lineage_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ members AS (
     SELECT source_id, target_id, min(sort_order) AS sort_order
     FROM catalog_relations WHERE relation_type = 'column_of' GROUP BY ALL)
 SELECT t.community, t.schema_name, t.table_name,
-       (row_number() OVER (PARTITION BY target_id ORDER BY sort_order NULLS LAST, asset_id) - 1)::INT AS column_position,
+       (row_number() OVER (PARTITION BY target_id ORDER BY sort_order NULLS LAST, asset_id) - 1)::INT
+           AS column_position,
        asset_id AS column_id, upper(asset_name) AS column_name,
        coalesce([a.attribute_value FOR a IN asset_attributes IF a.type_name = 'Technical Data Type'][-1],
                 'Data type missing') AS data_type,
@@ -41,7 +42,8 @@ WITH tags AS (
     SELECT schema_name, table_name, upper(column_token) AS column_name, 'Sensitivity' AS tag_key, sensitivity,
            file_path, line_no
     FROM ({MASKING_POLICY_LINES}) WHERE column_token IS NOT NULL AND sensitivity IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY schema_name, table_name, column_name ORDER BY file_path DESC, line_no DESC) = 1)
+    QUALIFY row_number() OVER (
+        PARTITION BY schema_name, table_name, column_name ORDER BY file_path DESC, line_no DESC) = 1)
 SELECT *, EXISTS (
     FROM catalog_relations
     JOIN catalog_assets c ON c.asset_id = source_id AND c.asset_type = 'Column'

@@ -50,7 +50,8 @@ def _routed(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFra
 def consent_history_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the history job with all prepared events as one batch, and return the change set that it wrote."""
     events, history = prepared_events(spark, data_dir), stored_history(spark, data_dir)
-    return history_job.build_history(events, history, work_folder(spark, "history"), RUN.batch_id, RUN, tags=CONSENT_EVENTS.tags)
+    root = work_folder(spark, "history")
+    return history_job.build_history(events, history, root, RUN.batch_id, RUN, tags=CONSENT_EVENTS.tags)
 
 
 def consent_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:

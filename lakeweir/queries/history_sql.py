@@ -127,7 +127,8 @@ SELECT phone_no, effective_ts, record_id, version_id, {INTERVAL_END}, {FLAGS} FR
 """
 
 USER_STATE_HISTORY = """
-WITH seen AS (SELECT DISTINCT user_id, ts, event_id, event_type FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+WITH seen AS (
+    SELECT DISTINCT user_id, ts, event_id, event_type FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
 changed AS (
     SELECT * FROM seen WINDOW w AS (PARTITION BY user_id ORDER BY ts, event_id, event_type NULLS FIRST)
     QUALIFY row_number() OVER w = 1 OR event_type IS DISTINCT FROM lag(event_type) OVER w)
@@ -168,7 +169,8 @@ SELECT version_id, 'no_start', phone_no FROM consent_history WHERE effective_ts
 """
 
 HISTORY_REPAIR = f"""{WITH_CONSENT},
-one_per_start AS (SELECT * FROM versions QUALIFY version_id = max(version_id) OVER (PARTITION BY phone_no, effective_ts)),
+one_per_start AS (
+    SELECT * FROM versions QUALIFY version_id = max(version_id) OVER (PARTITION BY phone_no, effective_ts)),
 survivors AS (SELECT * FROM one_per_start QUALIFY state IS DISTINCT FROM lag(state) OVER ({_VERSION_ORDER})),
 sound AS (SELECT version_id, {INTERVAL_END} FROM survivors)
 SELECT h.version_id, h.phone_no, CASE WHEN s.version_id IS NULL THEN 'delete' ELSE 'update' END AS repair_action,
@@ -219,8 +221,10 @@ SELECT midnight::DATE AS calendar_day, count(version_id) AS n_phones,
        count(*) FILTER (promo_consent_yn = 'Y') AS n_promo,
        count(*) FILTER (servicing_consent_yn = 'Y') AS n_servicing,
        count(*) FILTER (national_dnc_yn = 'Y') AS n_dnc,
-       (SELECT count(*) FROM spans WHERE begins::DATE = midnight AND promo_before || promo_consent_yn = 'NY') AS n_opt_ins,
-       (SELECT count(*) FROM spans WHERE begins::DATE = midnight AND promo_before || promo_consent_yn = 'YN') AS n_opt_outs
+       (SELECT count(*) FROM spans WHERE begins::DATE = midnight AND promo_before || promo_consent_yn = 'NY')
+           AS n_opt_ins,
+       (SELECT count(*) FROM spans WHERE begins::DATE = midnight AND promo_before || promo_consent_yn = 'YN')
+           AS n_opt_outs
 FROM days LEFT JOIN spans
   ON begins <= midnight AND coalesce(next_begins > midnight, true) AND coalesce(expires >= midnight, true)
 GROUP BY midnight

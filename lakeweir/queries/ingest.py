@@ -37,7 +37,8 @@ def consent_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the lines that ingest refuses, and return them with the first rule that each breaks."""
     root, origin = work_folder(spark, "quarantine"), ["source_file", "line_no"]
     lines = raw_lines(spark, data_dir)
-    ingest.quarantine(ingest.label_lines(lines, ingest.CONSENT_EVENTS, [*origin, "line_text"]), root, lines.select("batch_id"))
+    labelled = ingest.label_lines(lines, ingest.CONSENT_EVENTS, [*origin, "line_text"])
+    ingest.quarantine(labelled, root, lines.select("batch_id"))
     return ingest.read_quarantine(spark, root).drop(*origin)
 
 

@@ -14,7 +14,8 @@ WHERE file_path NOT LIKE '%/' AND modified_at > TIMESTAMPTZ '2025-01-15 00:00:00
 """
 
 OBJECT_TAG_PAIRS = f"""
-WITH lists AS (SELECT file_id, string_split(object_tags, ',') AS pieces FROM landed_files WHERE file_path NOT LIKE '%/'),
+WITH lists AS (
+    SELECT file_id, string_split(object_tags, ',') AS pieces FROM landed_files WHERE file_path NOT LIKE '%/'),
 pieces AS (SELECT file_id, unnest(pieces) AS piece, generate_subscripts(pieces, 1) AS place FROM lists)
 SELECT file_id, {trimmed("split_part(piece, ':', 1)")} AS tag_key,
        arg_max({trimmed("substr(piece, instr(piece, ':') + 1)")}, place) AS tag_value

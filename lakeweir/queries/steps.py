@@ -220,7 +220,8 @@ def current_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _batch_and_current(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return _records(spark, data_dir).select(*_RECORD), current_consent(stored_history(spark, data_dir)).select(*_VERSION)
+    current = current_consent(stored_history(spark, data_dir))
+    return _records(spark, data_dir).select(*_RECORD), current.select(*_VERSION)
 
 
 def touched_versions(spark: SparkSession, data_dir: str) -> DataFrame:

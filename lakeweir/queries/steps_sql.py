@@ -133,7 +133,8 @@ FROM usable {_EVENT_ORDER}
 """
 
 FIRST_EVENT_PER_STATE = f"""{WITH_CONSENT}
-SELECT {_RECORD} FROM usable QUALIFY row_number() OVER (PARTITION BY phone_no, state ORDER BY effective_ts, record_id) = 1
+SELECT {_RECORD} FROM usable
+QUALIFY row_number() OVER (PARTITION BY phone_no, state ORDER BY effective_ts, record_id) = 1
 """
 
 NUMBERED_EVENTS = f"{WITH_CONSENT} SELECT {_RECORD}, row_number() OVER w AS version_no FROM usable {_EVENT_ORDER}"

@@ -33,8 +33,8 @@ _HOUR_KEY = ["window_start", "purpose", "channel"]
 
 def reported_attempts(messages: DataFrame, schemas: DataFrame) -> DataFrame:
     """Return the attempt in each message that has all its fields as strings. A retry repeats its attempt."""
-    framed = with_writer_schema(messages.where(F.col("topic") == TOPIC), schemas, "json")
-    parsed = evaluate_once(framed.where(F.isnotnull("schema_fields")), document=parse_strict(utf8_text(F.col("payload"))))
+    framed = with_writer_schema(messages.where(F.col("topic") == TOPIC), schemas, "json").dropna(subset="schema_fields")
+    parsed = evaluate_once(framed, document=parse_strict(utf8_text(F.col("payload"))))
     fields = {name: read_as(string_value(member(F.col("document"), name)), kind) for name, kind in FIELDS.items()}
     return evaluate_once(parsed, **fields).select(*FIELDS).dropna()
 

@@ -94,10 +94,11 @@ def store_decoded(decoded: DataFrame, root: str, every: str | None = None) -> Da
 
     def store(batch: DataFrame, number: int) -> None:
         rows = materialize(batch)
+        good, bad = rows.where(is_decoded).drop("message_value"), rows.where(~is_decoded)
         run_together(
             spark,
-            lambda: write_batch(rows.where(is_decoded).drop("message_value"), folders["good"], str(number), "overwrite"),
-            lambda: write_batch(rows.where(~is_decoded), folders["bad"], str(number), "overwrite"),
+            lambda: write_batch(good, folders["good"], str(number), "overwrite"),
+            lambda: write_batch(bad, folders["bad"], str(number), "overwrite"),
         )
 
     run_batches(decoded, root, store, every)

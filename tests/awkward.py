@@ -13,7 +13,19 @@ YEAR_END = datetime(2024, 12, 31, 23, 59, 59, tzinfo=UTC)
 BATCHES = ["20250102020000", "20250103020000", "odd id=a/b"]
 PHONES = ["0005550100"] * 6 + ["1", "2", "3", " 3", "", "é☎", 'say "4"\\', "5", "6", "7", "8"]
 NO_TIMES = ["", "soon", "2025-02-30T00:00:00Z", "2025-01-01T24:00:00Z", "2025-01-01 00:00:00Z", "2025-01-01T00:00:00"]
-NO_OBJECTS = ["", "  ", "null", "[]", '"x"', "{bad", '{"a":1} x', '{"a":1}{"a":2}', '{"a":1,"a":2}', '{"a":NaN}', "{'a':1}"]
+NO_OBJECTS = [
+    "",
+    "  ",
+    "null",
+    "[]",
+    '"x"',
+    "{bad",
+    '{"a":1} x',
+    '{"a":1}{"a":2}',
+    '{"a":1,"a":2}',
+    '{"a":NaN}',
+    "{'a':1}",
+]
 ANY_JSON = [None, "", " ", "0", "false", "[]", 0, 0.0, 7, 1.5, True, False, [], {}, [0], {"k": None}, "text"]
 LOAN_FIELDS = {
     "LOAN_NUM": "string",
@@ -43,7 +55,12 @@ def consent_line(rng):
     def consent(**more):
         return {"indicator": rng.random() < 0.6, "timestamp": time_text(rng), **more}
 
-    event = {"id": f"e{rng.randrange(99)}", "phoneNumber": rng.choice(PHONES), "source": "WEB", "createdAt": time_text(rng)}
+    event = {
+        "id": f"e{rng.randrange(99)}",
+        "phoneNumber": rng.choice(PHONES),
+        "source": "WEB",
+        "createdAt": time_text(rng),
+    }
     if rng.random() < 0.85:
         event["busfunctionConsent"] = {"PROMOTIONAL": consent(tcpaConsent={"SMS": consent()})}
     extras = [{"updatedAt": time_text(rng)}, {"appId": rng.choice(["7", "007", None])}, {"customerName": "Zoë \"Z\" 😀"}]
@@ -64,7 +81,13 @@ def consent_lines(rng):
     texts = [(rng.choice(BATCHES), consent_line(rng)) for _ in range(400)] + [("20250104020000", t) for t in NO_OBJECTS]
     files = ["b.json", "B.json", "é.json"]
     return [
-        {"line_id": 5000 - place, "batch_id": batch, "source_file": rng.choice(files), "line_no": 3 * place, "line_text": text}
+        {
+            "line_id": 5000 - place,
+            "batch_id": batch,
+            "source_file": rng.choice(files),
+            "line_no": 3 * place,
+            "line_text": text,
+        }
         for place, (batch, text) in enumerate(texts, 1)
     ]
 
@@ -117,7 +140,9 @@ def consent_history(rng):
 
 
 def schema_row(registry_no, feed, version, data_format, fields, required):
-    described = [{"field_name": name, "field_type": kind, "is_nullable": name not in required} for name, kind in fields.items()]
+    described = [
+        {"field_name": name, "field_type": kind, "is_nullable": name not in required} for name, kind in fields.items()
+    ]
     names = ["registry_no", "feed", "schema_version", "data_format", "schema_fields"]
     return dict(zip(names, [registry_no, feed, version, data_format, described]))
 
@@ -130,7 +155,9 @@ def feed_schemas(_):
         schema_row(2, "loan_tape", 2, "csv", LOAN_FIELDS, ["LOAN_NUM"]),
         schema_row(3, "email_prefs", 1, "json", EMAIL_FIELDS, ["EMAIL"]),
         schema_row(4, "contact-attempts", 1, "json", attempt, attempt),
-        schema_row(2**32 - 1, "contact-attempts", 2, "json", attempt | {"campaign_id": "string", "cost": "decimal"}, attempt),
+        schema_row(
+            2**32 - 1, "contact-attempts", 2, "json", attempt | {"campaign_id": "string", "cost": "decimal"}, attempt
+        ),
         schema_row(6, "site-updates", 1, "avro", site, ["site_id", "site_name", "active"]),
         schema_row(7, "site-updates", 2, "avro", site | {"capacity": "bigint"}, ["site_id", "site_name", "active"]),
         schema_row(70_000, "consent-current", 1, "json", {"phone_no": "string"}, ["phone_no"]),
@@ -139,7 +166,14 @@ def feed_schemas(_):
 
 def loan_lines(rng):
     names = list(LOAN_FIELDS)
-    headers = [names[:-1], [*names, "MORE"], [*names, " loan_num"], names[::-1], [name.lower() for name in names], ["", *names[1:]]]
+    headers = [
+        names[:-1],
+        [*names, "MORE"],
+        [*names, " loan_num"],
+        names[::-1],
+        [name.lower() for name in names],
+        ["", *names[1:]],
+    ]
     header, dirt = rng.choice([names] * 8 + headers), rng.choice([0, 0.02, 0.1])
     odd = ["", '""', " ", "None", "None", " 5", "1.234", '"a,""b"""', 'a"b', '"a"b', "x,y", "-12.50\u200b", "\t", "\ufeffé "]
     lines = [rng.choice([",".join(header)] * 12 + [",".join(f'"{name}"' for name in header), '"LOAN_NUM,X'])]
@@ -160,10 +194,15 @@ def loan_lines(rng):
 def email_lines(rng):
     dirt, lines = rng.choice([0, 0.1, 0.5]), []
     for _ in range(rng.choice([1, 10, 20])):
-        answers = {name: rng.choice(["Yes"] * 5 + ["No"]) for name in ("statements", "rate_alerts", "surveys", "newsletter")}
+        answers = {
+            name: rng.choice(["Yes"] * 5 + ["No"]) for name in ("statements", "rate_alerts", "surveys", "newsletter")
+        }
         record = {name.lower(): "x" for name in EMAIL_FIELDS if "." not in name}
         record |= {"email": rng.choice(["a@mail.example", "A@mail.example"]), "version": 1, "verified": True}
-        record |= {"updated_at": time_text(rng, 0), "Contact_Preferences": {**answers, "quiet": {"from_hour": 9, "to_hour": "7"}}}
+        record |= {
+            "updated_at": time_text(rng, 0),
+            "Contact_Preferences": {**answers, "quiet": {"from_hour": 9, "to_hour": "7"}},
+        }
         if rng.random() < dirt:
             strange = [*ANY_JSON, 2**63, 12345678.25, 1.0, [{"z": 1, "a": "😀\n"}]]
             record[rng.choice([*record, " Email ", "extra"])] = rng.choice(strange)
@@ -175,7 +214,9 @@ def email_lines(rng):
 def landing_area(rng):
     files, lines = [], []
     for file_id in range(70):
-        feed, ending, content = rng.choice([("loan_tape", ".csv", loan_lines)] * 2 + [("email_prefs", ".json", email_lines)])
+        feed, ending, content = rng.choice(
+            [("loan_tape", ".csv", loan_lines)] * 2 + [("email_prefs", ".json", email_lines)]
+        )
         ending = rng.choice([ending] * 14 + [ending.upper(), ".csv", ".json", ".csv.bak", "/"])
         texts = [""] * rng.choice([0, 0, 2]) + rng.choice([content(rng)] * 15 + [[]])
         lines += [{"file_id": file_id, "line_no": 2 * place, "line_text": text} for place, text in enumerate(texts, 1)]
@@ -187,7 +228,9 @@ def landing_area(rng):
                 "batch_id": rng.choice(BATCHES),
                 "file_path": f"landing/{feed}/Región {file_id % 60}{ending}",
                 "size_bytes": sum(map(len, texts)),
-                "modified_at": datetime(2025, rng.choice([1, 2]), 15, tzinfo=UTC) + timedelta(seconds=rng.randrange(-1, 2)),
+                "modified_at": datetime(
+                    2025, rng.choice([1, 2]), 15, tzinfo=UTC
+                ) + timedelta(seconds=rng.randrange(-1, 2)),
                 "object_tags": rng.choice([None, "", " ", "a:1, b : 2:3, junk, a:4", ":,A:\t,a:é", ",,"]),
             }
         )
@@ -204,11 +247,15 @@ def catalog_assets(rng):
     options += [("Is Nullable", answer) for answer in ("TRUE", "false", "yes", None)] + [(None, "x")]
     for asset_id in range(100):
         table, is_table = table_of(rng), asset_id < 12
-        attributes = [{"type_name": kind, "attribute_value": value} for kind, value in rng.choices(options, k=rng.randrange(4))]
+        attributes = [
+            {"type_name": kind, "attribute_value": value} for kind, value in rng.choices(options, k=rng.randrange(4))
+        ]
         yield {
             "asset_id": asset_id,
             "asset_type": "Table" if is_table else "Column",
-            "asset_name": table["table_name"] if is_table else rng.choice(["ssn", "SSN", "city", "a.b", f"c{asset_id}"]),
+            "asset_name": table["table_name"] if is_table else rng.choice(
+                ["ssn", "SSN", "city", "a.b", f"c{asset_id}"]
+            ),
             "schema_name": table["schema_name"],
             "community": rng.choice(["lending", "lending", "other"]),
             "asset_attributes": rng.choice([attributes] * 5 + [None]),
@@ -217,7 +264,9 @@ def catalog_assets(rng):
 
 def catalog_relations(rng):
     links = [(rng.randrange(10, 70), rng.randrange(14), "column_of") for _ in range(70)]
-    links += [(rng.randrange(8, 70), rng.randrange(8, 70), rng.choice(["derived_from", "related_to"])) for _ in range(30)]
+    links += [
+        (rng.randrange(8, 70), rng.randrange(8, 70), rng.choice(["derived_from", "related_to"])) for _ in range(30)
+    ]
     links += [(70, column, "derived_from") for column in range(12, 70)] + [(71, 99, "derived_from")]
     links += [(column + 1, column, "derived_from") for column in range(70, 101)] + [(80, 80, "derived_from")]
     names = ["source_id", "target_id", "relation_type", "sort_order"]
@@ -226,16 +275,32 @@ def catalog_relations(rng):
 
 def governance_files(rng):
     clause = "WITH MASKING POLICY"
-    ddl = [f"  ssn TEXT {clause} P_SPII_X COMMENT 'was _NPII_',", f"\tCITY\tTEXT {clause}  P_NPII_SPII_ ,\r", f"{clause} P_SPII_X"]
-    ddl += [f'"city" {clause} PLAIN', f"-- SSN {clause} P_NPII_X {clause} Q", f"SSN{clause}P_NPII_", "a with masking policy P_SPII_X", ""]
+    ddl = [
+        f"  ssn TEXT {clause} P_SPII_X COMMENT 'was _NPII_',",
+        f"\tCITY\tTEXT {clause}  P_NPII_SPII_ ,\r",
+        f"{clause} P_SPII_X",
+    ]
+    ddl += [
+        f'"city" {clause} PLAIN',
+        f"-- SSN {clause} P_NPII_X {clause} Q",
+        f"SSN{clause}P_NPII_",
+        "a with masking policy P_SPII_X",
+        "",
+    ]
     for number in range(60):
         entries = [
             {"transformed_column_name": rng.choice(["ssn", "SSN", "city", "a.b", "", 1, None])}
-            | {"description": rng.choice(["why", "", None, 3]), "transformation_logic": rng.choice(["a\nb", "", None, []])}
+            | {
+                "description": rng.choice(["why", "", None, 3]),
+                "transformation_logic": rng.choice(["a\nb", "", None, []]),
+            }
             for _ in range(rng.randrange(5))
         ]
         entries.insert(0, rng.choice(ANY_JSON))
-        manifests = [json.dumps(entries, indent=2)] * 4 + [json.dumps({"_1": entries})] * 4 + ['{"_1":{}}', rng.choice(NO_OBJECTS)]
+        manifests = [json.dumps(entries, indent=2)] * 4 + [json.dumps({"_1": entries})] * 4 + [
+            '{"_1":{}}',
+            rng.choice(NO_OBJECTS),
+        ]
         kind, text = rng.choice([("ddl", "\n".join(rng.choices(ddl, k=3))), ("manifest", rng.choice(manifests))])
         file = {"file_path": f"{rng.choice('aBé')}/{number}", "file_kind": kind, "modified_at": moment(rng)}
         yield {**file, **table_of(rng), "file_text": rng.choice([text] * 12 + [None, ""])}
@@ -244,11 +309,25 @@ def governance_files(rng):
 def tickets(rng):
     for number in range(40):
         table = table_of(rng)
-        lines = [f"Database: {table['schema_name']} ", f"The Table:\t{table['table_name']}\r", "> Table: OLD", "tags: no:no"]
+        lines = [
+            f"Database: {table['schema_name']} ",
+            f"The Table:\t{table['table_name']}\r",
+            "> Table: OLD",
+            "tags: no:no",
+        ]
         lines.append("Tags:" + rng.choice(["", " k:1, K : 2:3,junk, k:4", "k:2,k-:1, :", "k:1"]))
         description = "\n".join(line for line in lines if rng.random() < 0.9)
-        ticket = {"ticket_id": str(number), "ticket_number": f"REQ{number}", "priority": rng.choice(["1", "1", "None", None])}
-        yield {**ticket, "sys_created_by": "someone", "opened_at": moment(rng), "description": rng.choice([description] * 9 + [None])}
+        ticket = {
+            "ticket_id": str(number),
+            "ticket_number": f"REQ{number}",
+            "priority": rng.choice(["1", "1", "None", None]),
+        }
+        yield {
+            **ticket,
+            "sys_created_by": "someone",
+            "opened_at": moment(rng),
+            "description": rng.choice([description] * 9 + [None]),
+        }
 
 
 def load_audit(rng):
@@ -258,7 +337,12 @@ def load_audit(rng):
         times = {"load_start_time": ended - timedelta(hours=4), "load_end_time": rng.choice([ended] * 9 + [None])}
         loads.append({"load_id": load_id, **table_of(rng), **times, "rows_loaded": rng.choice([0, 10, 10**12, None])})
     on_time = datetime(2025, 3, 12, 3, 30, tzinfo=UTC)
-    source = {"schema_name": "refined", "table_name": "CONSENT_HISTORY", "load_start_time": on_time, "load_end_time": on_time}
+    source = {
+        "schema_name": "refined",
+        "table_name": "CONSENT_HISTORY",
+        "load_start_time": on_time,
+        "load_end_time": on_time,
+    }
     return [*loads, *loads[:15], *loads[:3], {"load_id": 99, **source}]
 
 
@@ -268,7 +352,10 @@ def frame(registry_no, payload):
 
 def attempt_value(rng):
     attempt = {"attempt_id": str(rng.randrange(9)), "phone_no": rng.choice([*PHONES, "chain 01", "nobody"])}
-    attempt |= {"purpose": rng.choice(["promo"] * 4 + ["servicing", "fun"]), "channel": rng.choice(["sms"] * 4 + ["dialer", "fax"])}
+    attempt |= {
+        "purpose": rng.choice(["promo"] * 4 + ["servicing", "fun"]),
+        "channel": rng.choice(["sms"] * 4 + ["dialer", "fax"]),
+    }
     attempt |= {"attempted_at": time_text(rng), "campaign_id": "c", "cost": rng.choice([None, 12345678.25, 1, 0.125])}
     if rng.random() < 0.2:
         attempt[rng.choice(list(attempt))] = rng.choice(ANY_JSON)
@@ -284,7 +371,9 @@ def site_value(rng):
         rng.choice([b"\x00", b"\x02\x02r"] * 5 + [b"\x04"]),
         rng.choice([b"\x00", b"\x01"] * 5 + [b"\x02", b""]),
     ]
-    registry_no, capacity = rng.choice([(6, b""), (7, b"\x00"), (7, b"\x02\x03")] * 3 + [(6, b"\x00"), (7, b""), (4, b"")])
+    registry_no, capacity = rng.choice(
+        [(6, b""), (7, b"\x00"), (7, b"\x02\x03")] * 3 + [(6, b"\x00"), (7, b""), (4, b"")]
+    )
     return frame(registry_no, b"".join(parts) + capacity)
 
 
@@ -296,8 +385,14 @@ def hook_value(rng):
 
 def topic_messages(rng):
     pairs = [{"header_key": "k", "header_value": b"\xab"}, {"header_key": None, "header_value": None}]
-    for topic, make in {"contact-attempts": attempt_value, "site-updates": site_value, "ticket-hooks": hook_value}.items():
-        values = [rng.choice([make(rng)] * 25 + [None, None, b"", b"\x00\x00\x00\x04", b"\x01abcdef"]) for _ in range(160)]
+    for topic, make in {
+        "contact-attempts": attempt_value,
+        "site-updates": site_value,
+        "ticket-hooks": hook_value,
+    }.items():
+        values = [
+            rng.choice([make(rng)] * 25 + [None, None, b"", b"\x00\x00\x00\x04", b"\x01abcdef"]) for _ in range(160)
+        ]
         for offset, value in zip(rng.sample(range(999), 180), values + values[:20]):
             key = rng.choice([None, b"", b"\xff\xe2\x82", "é".encode(), bytes([rng.randrange(65, 75)])])
             message = {"topic": topic, "partition_no": rng.randrange(2), "offset_no": offset, "message_ts": moment(rng)}

@@ -31,7 +31,12 @@ def approx_distinct_phones(rows, lake):
     phones = defaultdict(list)
     for record in lake["consent_prepared"]:
         batch, source = record["batch_id"], record["source"]
-        grains = [("batch_source", batch, source), ("batch", batch, None), ("source", None, source), ("all", None, None)]
+        grains = [
+            ("batch_source", batch, source),
+            ("batch", batch, None),
+            ("source", None, source),
+            ("all", None, None),
+        ]
         for grain in grains if record["phonenumber"] is not None else []:
             phones[grain].append(record["phonenumber"])
     found = keyed(rows, "grain", "batch_id", "source")

@@ -65,7 +65,11 @@ def catalog_tables(lake):
 
 
 def links(lake, relation_type):
-    return {(row["source_id"], row["target_id"]) for row in lake["catalog_relations"] if row["relation_type"] == relation_type}
+    return {
+        (row["source_id"], row["target_id"])
+        for row in lake["catalog_relations"]
+        if row["relation_type"] == relation_type
+    }
 
 
 def members(lake):
@@ -74,7 +78,9 @@ def members(lake):
     found = defaultdict(set)
     for column, table in links(lake, "column_of"):
         if column in columns and table in tables:
-            found[column].add((tables[table]["schema_name"], tables[table]["asset_name"], columns[column]["asset_name"].upper()))
+            found[column].add(
+                (tables[table]["schema_name"], tables[table]["asset_name"], columns[column]["asset_name"].upper())
+            )
     return found
 
 
@@ -104,7 +110,10 @@ def manifests(lake):
         if file["file_kind"] == "manifest" and isinstance(items, list):
             entries = [
                 {"entry_no": place, "column_name": item["transformed_column_name"]}
-                | {key: item[key] if isinstance(item.get(key), str) else None for key in ("description", "transformation_logic")}
+                | {
+                    key: item[key] if isinstance(item.get(key), str) else None
+                    for key in ("description", "transformation_logic")
+                }
                 for place, item in enumerate(items)
                 if isinstance(item, dict) and isinstance(item.get("transformed_column_name"), str)
             ]
@@ -155,13 +164,19 @@ def distances(origins, flows):
 def propagate_sensitivity(lake):
     columns, tags, names = assets_of_type(lake, "Column"), column_tags(lake), members(lake)
     labels = {asset: {tags[name] for name in names[asset] if name in tags} for asset in columns}
-    flows = [(target, source) for source, target in links(lake, "derived_from") if source in columns and target in columns]
+    flows = [
+        (target, source) for source, target in links(lake, "derived_from") if source in columns and target in columns
+    ]
     reached = distances([asset for asset in columns if "SENSITIVE" in labels[asset]], flows)
-    return [(asset, columns[asset]["asset_name"].upper(), *best, bool(labels[asset])) for asset, best in reached.items()]
+    return [
+        (asset, columns[asset]["asset_name"].upper(), *best, bool(labels[asset])) for asset, best in reached.items()
+    ]
 
 
 def stale_table_impact(lake):
     names = members(lake)
     stale = [TABLE(row) for row in lake.sql(governance_sql.LOAD_FRESHNESS).to_pylist() if not row["is_fresh"]]
-    flows = [(a[:2], b[:2]) for source, target in links(lake, "derived_from") for a in names[target] for b in names[source]]
+    flows = [
+        (a[:2], b[:2]) for source, target in links(lake, "derived_from") for a in names[target] for b in names[source]
+    ]
     return [(*table, hops, *cause) for table, (hops, cause) in distances(stale, flows).items()]

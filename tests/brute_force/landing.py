@@ -95,7 +95,9 @@ def shared_fields(file):
 def type_faults(file):
     for field in shared_fields(file):
         name, kind = field["field_name"], field["field_type"]
-        checked = [(record.line_no, record.values[name]) for record in file.good if record.values[name] not in HARD_MISSING]
+        checked = [
+            (record.line_no, record.values[name]) for record in file.good if record.values[name] not in HARD_MISSING
+        ]
         if bad := [item for item in checked if not fits(item[1], kind)]:
             yield file.file_id, name, kind, len(checked), len(bad), *bad[0]
 
@@ -223,7 +225,9 @@ def malformed_records(lake):
 def incomplete_records(lake):
     classes = {"null": [None], "empty": [""], "placeholder": [" ", "None"]}
     for record in good_records(lake):
-        found = {kind: [name for name, value in record.values.items() if value in texts] for kind, texts in classes.items()}
+        found = {
+            kind: [name for name, value in record.values.items() if value in texts] for kind, texts in classes.items()
+        }
         if any(found.values()):
             first = next(kind for kind, names in found.items() if names)
             yield *origin(record), first, *found.values(), [value or "" for value in record.values.values()]
@@ -298,7 +302,9 @@ def find_empty_columns(lake):
 
 
 def newest_fields(lake, feed):
-    versions = sorted((row for row in lake["feed_schemas"] if row["feed"] == feed), key=lambda row: row["schema_version"])
+    versions = sorted(
+        (row for row in lake["feed_schemas"] if row["feed"] == feed), key=lambda row: row["schema_version"]
+    )
     return {field["field_name"]: field["field_type"] for row in versions[-1:] for field in row["schema_fields"]}
 
 
@@ -370,7 +376,9 @@ def email_prefs_history(lake):
     names = [f"CONTACT_PREFERENCES.{name}" for name in ("STATEMENTS", "RATE_ALERTS", "SURVEYS", "NEWSLETTER")]
     records = [record for file in files(lake) if file.feed == "email_prefs" for record in published(file)]
     for email, own in grouped(records, lambda record: record.values["EMAIL"]).items():
-        events = sorted((read_as(r.values["UPDATED_AT"], "timestamp"), origin(r), [*map(r.values.get, names)]) for r in own)
+        events = sorted(
+            (read_as(r.values["UPDATED_AT"], "timestamp"), origin(r), [*map(r.values.get, names)]) for r in own
+        )
         versions = []
         for start, state in {moment.replace(microsecond=0): state for moment, _, state in events}.items():
             if not versions or versions[-1][1] != state:

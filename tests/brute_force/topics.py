@@ -14,13 +14,17 @@ def topic_consume(lake):
             **message,
             "key_text": None if key is None else key.decode(errors="replace"),
             "value_hex": None if value is None else value.hex(),
-            "header_texts": headers and [f"{h['header_key'] or ''}={(h['header_value'] or b'').hex()}" for h in headers],
+            "header_texts": headers and [
+                f"{h['header_key'] or ''}={(h['header_value'] or b'').hex()}" for h in headers
+            ],
         }
 
 
 def frames(lake, topic, data_format):
     """Yield each message with its status so far, its registry number and its schema's fields."""
-    registry = {row["registry_no"]: row["schema_fields"] for row in lake["feed_schemas"] if row["data_format"] == data_format}
+    registry = {
+        row["registry_no"]: row["schema_fields"] for row in lake["feed_schemas"] if row["data_format"] == data_format
+    }
     for message in lake["topic_messages"]:
         value = message["message_value"]
         if message["topic"] != topic:
@@ -58,7 +62,11 @@ def read_avro(payload, fields):
         assert len(groups) <= 10 and raw < 2**64
         return -(raw + 1) // 2 if raw % 2 else raw // 2
 
-    readers = {"bigint": long, "boolean": lambda: {0: False, 1: True}[take(1)[0]], "string": lambda: take(long()).decode()}
+    readers = {
+        "bigint": long,
+        "boolean": lambda: {0: False, 1: True}[take(1)[0]],
+        "string": lambda: take(long()).decode(),
+    }
     try:
         record = {}
         for field in fields:

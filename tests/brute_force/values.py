@@ -51,7 +51,9 @@ def parse(text):
         return dict(pairs)
 
     try:
-        return json.loads(text.decode() if isinstance(text, bytes) else text, object_pairs_hook=members, parse_constant=int)
+        return json.loads(
+            text.decode() if isinstance(text, bytes) else text, object_pairs_hook=members, parse_constant=int
+        )
     except (ValueError, TypeError):
         return UNREADABLE
 

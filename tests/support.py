@@ -66,7 +66,9 @@ def event(phone, second, promo):
     """Make up a valid consent event that states a promotional consent, or none."""
     time = f"2025-01-01T00:00:{second:02}Z"
     consents = {} if promo is None else {"PROMOTIONAL": {"indicator": promo, "timestamp": time}}
-    return json.dumps({"id": "e", "phoneNumber": phone, "source": "WEB", "createdAt": time, "busfunctionConsent": consents})
+    return json.dumps(
+        {"id": "e", "phoneNumber": phone, "source": "WEB", "createdAt": time, "busfunctionConsent": consents}
+    )
 
 
 @contextmanager

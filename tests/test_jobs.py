@@ -32,7 +32,10 @@ def run(command):
 
 def raw_lines(spark, batches):
     texts = [(batch_id, text) for batch_id, lines in batches.items() for text in lines]
-    rows = [{"line_id": n, "batch_id": batch, "source_file": "f", "line_text": text} for n, (batch, text) in enumerate(texts)]
+    rows = [
+        {"line_id": n, "batch_id": batch, "source_file": "f", "line_text": text}
+        for n, (batch, text) in enumerate(texts)
+    ]
     return table_frame(spark, "consent_lines", rows)
 
 
@@ -42,9 +45,14 @@ def test_events_go_from_files_to_the_history_and_out_to_a_topic(spark, awkward,
     batch, table = f"--batch-id 01 --root {root}", history_job.history_table(spark, f"{root}/history")
 
     assert run(f"ingest {path} {batch}") == 0
-    assert subfolders(f"{root}/ingest_rejects/batch_id=01") == ["reject_reason=duplicate", "reject_reason=malformed_json"]
+    assert subfolders(f"{root}/ingest_rejects/batch_id=01") == [
+        "reject_reason=duplicate",
+        "reject_reason=malformed_json",
+    ]
     tags = [("Domain", "Loan"), ("Classification", "PII.Sensitive")]
-    assert_rows(ingest.runs_table(spark, root).read().select("n_files", "n_lines", "n_kept", "output_tags"), [(1, 5, 3, tags)])
+    assert_rows(
+        ingest.runs_table(spark, root).read().select("n_files", "n_lines", "n_kept", "output_tags"), [(1, 5, 3, tags)]
+    )
     assert run(f"ingest {path} {batch}") == 1 and "already" in capsys.readouterr().err
 
     for _ in range(2):
@@ -99,10 +107,18 @@ def test_the_chain_goes_on_from_its_first_unfinished_stage(spark, root, tmp_path
 
 def test_a_replay_resumes_with_the_first_batch_that_was_not_applied(spark, root):
     records = [
-        {"record_id": n, "batch_id": f"0{n}", "phonenumber": "1", "source": source, "createdat": f"2025-01-0{n}T00:00:00Z"}
+        {
+            "record_id": n,
+            "batch_id": f"0{n}",
+            "phonenumber": "1",
+            "source": source,
+            "createdat": f"2025-01-0{n}T00:00:00Z",
+        }
         for n, source in enumerate("AB", 1)
     ]
-    table, backlog = history_job.history_table(spark, f"{root}/history"), table_frame(spark, "consent_prepared", records)
+    table, backlog = history_job.history_table(spark, f"{root}/history"), table_frame(
+        spark, "consent_prepared", records
+    )
     with failing(history_job, "save_rejects", after=1):
         history_job.replay_batches(table, backlog, root, RUN.run_time)
     assert table.labels() == ["01"]
@@ -125,7 +141,9 @@ def test_the_gate_judges_all_files_before_it_fails_the_batch(spark, awkward, roo
         "unnamed.csv": (HEADER + LOAN * 9 + LOAN.replace("007", ""), "nullability"),
         "dirty.csv": (HEADER + LOAN * 3 + "cut", "reject_rate"),
     }
-    land(tmp_path / "01", {name: text for name, (text, _) in bad_files.items()} | {"good.CSV": HEADER + LOAN * 4 + "a,b"})
+    land(
+        tmp_path / "01", {name: text for name, (text, _) in bad_files.items()} | {"good.CSV": HEADER + LOAN * 4 + "a,b"}
+    )
     assert run(gate_command(awkward, tmp_path / "01", root)) == 1
     report = capsys.readouterr().err
     assert all(f"{name} ({verdict})" in report for name, (_, verdict) in bad_files.items())
@@ -169,7 +187,9 @@ def test_tagging_reports_what_it_cannot_use_and_a_rerun_changes_nothing(spark, r
     assets = [(1, "Table", "LOANS"), (2, "Column", "ssn")]
     rows = [{"asset_id": n, "asset_type": kind, "asset_name": name, "schema_name": "raw"} for n, kind, name in assets]
     write_rows(f"{tmp_path}/assets", "catalog_assets", rows)
-    write_rows(f"{tmp_path}/links", "catalog_relations", [{"source_id": 2, "target_id": 1, "relation_type": "column_of"}])
+    write_rows(
+        f"{tmp_path}/links", "catalog_relations", [{"source_id": 2, "target_id": 1, "relation_type": "column_of"}]
+    )
     command = f"tag {tmp_path}/ddl --assets {tmp_path}/assets --relations {tmp_path}/links --root {root}"
     assert run(command) == 0
 
@@ -177,7 +197,9 @@ def test_tagging_reports_what_it_cannot_use_and_a_rerun_changes_nothing(spark, r
     land(tmp_path / "ddl", {"raw/LOANS/1.sql": script})
     (tmp_path / "ddl/raw/LOANS/2.sql").write_bytes(b"\xff")
     assert run(command) == 0 and run(command) == 0
-    assert_rows(tagging.column_tag_table(spark, root).read().select("column_name", "sensitivity"), [("SSN", "SENSITIVE")])
+    assert_rows(
+        tagging.column_tag_table(spark, root).read().select("column_name", "sensitivity"), [("SSN", "SENSITIVE")]
+    )
     assert spark.read.json(f"{root}/unknown_columns").first().column_name == "GONE"
     assert spark.read.json(f"{root}/unreadable_scripts").first().file_path.endswith("2.sql")
 
@@ -185,7 +207,9 @@ def test_tagging_reports_what_it_cannot_use_and_a_rerun_changes_nothing(spark, r
 def test_the_history_jobs_manifest_can_be_loaded_as_lineage(spark, root, tmp_path):
     entries = history_job.lineage_entries()
     land(tmp_path / "in", {"refined/CONSENT/1.json": json.dumps(entries, indent=2), "refined/CONSENT/2.json": "[{"})
-    columns = local_frame(spark, [("refined", "CONSENT", "CURRENT_YN")], "schema_name string, table_name string, column_name string")
+    columns = local_frame(
+        spark, [("refined", "CONSENT", "CURRENT_YN")], "schema_name string, table_name string, column_name string"
+    )
     table = lineage.load_lineage(tagging.scan_table_files(spark, f"{tmp_path}/in"), columns, root)
     names = [entry["transformed_column_name"] for entry in entries]
     assert_rows(table.select("column_name", "in_catalog"), [(name, name == "current_yn") for name in names])

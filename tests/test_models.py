@@ -34,13 +34,21 @@ def test_files_with_a_freak_size_or_a_shifted_unit_rank_first(spark, awkward, ro
     rng, files, lines = random.Random(2), [], []
     for file_id in range(24):
         n_records, unit = {0: (2000, 1), 1: (40, 1000)}.get(file_id, (rng.randrange(35, 45), 1))
-        texts = [f"{rng.randrange(10**6)},2025-01-31,ACTIVE,{rng.randrange(100, 999) * unit},0,false" for _ in range(n_records)]
-        lines += [{"file_id": file_id, "line_no": n, "line_text": text} for n, text in enumerate([",".join(LOAN_FIELDS), *texts])]
+        texts = [
+            f"{rng.randrange(10**6)},2025-01-31,ACTIVE,{rng.randrange(100, 999) * unit},0,false"
+            for _ in range(n_records)
+        ]
+        lines += [
+            {"file_id": file_id, "line_no": n, "line_text": text}
+            for n, text in enumerate([",".join(LOAN_FIELDS), *texts])
+        ]
         listed = {"file_id": file_id, "feed": "loan_tape", "schema_version": 2, "file_path": f"{file_id}.csv"}
         files.append(listed | {"size_bytes": sum(map(len, texts))})
     landing = table_frame(spark, "landed_files", files), table_frame(spark, "landed_lines", lines)
     ranked = file_anomalies.rank_files(gate.judge(*landing, read_table(spark, awkward.path, "feed_schemas")), root)
-    assert_rows(ranked.where("is_anomaly").select("file_id", "oddest_measure"), [(0, "log_records"), (1, "value_surprise")])
+    assert_rows(
+        ranked.where("is_anomaly").select("file_id", "oddest_measure"), [(0, "log_records"), (1, "value_surprise")]
+    )
 
 
 def test_a_tables_own_tags_do_not_inform_its_suggestions(spark, root):
@@ -51,8 +59,12 @@ def test_a_tables_own_tags_do_not_inform_its_suggestions(spark, root):
     scripts = members.selectExpr("schema_name", "table_name", "'x' AS file_text")
 
     def suggestions(own_label):
-        tags = [(*column, own_label if column[1] == "T0" else "SENSITIVE") for column in columns if column[2] != "AMOUNT"]
-        suggested = sensitivity.suggest_tags(members, local_frame(spark, tags, f"{key}, sensitivity string"), scripts, root)
+        tags = [
+            (*column, own_label if column[1] == "T0" else "SENSITIVE") for column in columns if column[2] != "AMOUNT"
+        ]
+        suggested = sensitivity.suggest_tags(
+            members, local_frame(spark, tags, f"{key}, sensitivity string"), scripts, root
+        )
         return suggested.where("table_name = 'T0'").drop("known_label")
 
     first = suggestions("NON_SENSITIVE")

@@ -98,7 +98,9 @@ def test_a_hot_folder_is_written_by_several_tasks(skewed, root):
 
 
 def test_a_side_is_broadcast_only_if_it_measures_small(spark, hostile, plan_of):
-    plans = [plan_of(session.range(99).join(broadcast_if_small(session.range(9)), "id")) for session in (spark, hostile)]
+    plans = [
+        plan_of(session.range(99).join(broadcast_if_small(session.range(9)), "id")) for session in (spark, hostile)
+    ]
     assert ["BroadcastHashJoin" in plan for plan in plans] == [True, False]
 
 
@@ -129,6 +131,8 @@ def test_a_long_chain_and_a_large_star_are_one_group_each(hostile):
 
 
 def test_distances_end_on_cycles_and_prefer_the_smaller_origin(spark):
-    edges = local_frame(spark, [(1, 10), (2, 10), *((n, n + 1) for n in range(10, 19)), (19, 2)], "source int, target int")
+    edges = local_frame(
+        spark, [(1, 10), (2, 10), *((n, n + 1) for n in range(10, 19)), (19, 2)], "source int, target int"
+    )
     reached = graph.nearest_origin(local_frame(spark, [(2,), (1,), (1,)], "node int"), edges)
     assert_rows(reached, [(1, 0, 1), (2, 0, 2), *((node, node - 9, 1) for node in range(10, 20))])

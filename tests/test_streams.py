@@ -51,7 +51,9 @@ def test_each_message_is_logged_once(in_two_runs, awkward, root):
 
 def test_an_older_message_does_not_revive_a_deleted_key(in_two_runs, awkward, root):
     latest = in_two_runs("topic_messages", partial(topics.keep_latest_values, root=root))
-    assert_rows(latest.select("topic", "partition_no", "offset_no"), awkward.sql(streams_sql.STREAM_TOPIC_LATEST).to_pylist())
+    assert_rows(
+        latest.select("topic", "partition_no", "offset_no"), awkward.sql(streams_sql.STREAM_TOPIC_LATEST).to_pylist()
+    )
 
 
 def test_undecodable_messages_keep_their_bytes(in_two_runs, awkward, schemas, root):
