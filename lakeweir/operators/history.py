@@ -107,8 +107,9 @@ def _with_touched(
     batch: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> tuple[DataFrame, Timeline]:
     """Stack a batch and the stored rows of its keys, and plan their common timeline."""
-    timeline = Timeline.plan(union_versions(batch, stored), keys, order)
-    return union_versions(batch, touched_current(stored, batch, keys, timeline.hot)), timeline
+    hot = HotKeys.find(batch.select(*keys).union(stored.select(*keys)), keys)
+    rows = union_versions(batch, touched_current(stored, batch, keys, hot))
+    return rows, Timeline.plan(rows, keys, order, hot)
 
 
 def seed_with_current(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Timeline]:

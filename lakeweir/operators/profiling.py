@@ -149,7 +149,7 @@ def header_layouts(layouts: DataFrame, newest_contracts: DataFrame) -> DataFrame
             F.size("raw_names").alias("n_columns"),
             "first_seen",
             "last_seen",
-            F.array_except("columns", expected).alias("added_columns"),
+            F.sort_array(F.array_except("columns", expected)).alias("added_columns"),
             F.sort_array(F.array_except(expected, "columns")).alias("dropped_columns"),
         )
     )

@@ -26,13 +26,12 @@ DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
 
 def hot_row_threshold(spark: SparkSession) -> int:
-    """Return the number of rows above which one key is no longer left to one task."""
+    """Return the number of rows up to which one key is always left to one task."""
     return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
 
 
-def piece_budget(spark: SparkSession) -> int:
-    """Return the most pieces into which hot keys are split: a few for each shuffle partition."""
-    return max(1024, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 @dataclass(frozen=True)
@@ -49,21 +48,22 @@ class HotKeys:
 
     @classmethod
     def find(cls, df: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Count rows per key, reading only the key columns, and keep the largest keys.
+        """Count rows per key, reading only the key columns.
 
-        At most ``piece_budget`` hashes are fetched. A key beyond that rank holds less than a quarter
-        of an even partition's share, so it needs no splitting.
+        A key is hot if it is over the threshold and has more rows than an even shuffle partition. There can
+        thus be no more hot keys than partitions, and no more hashes are fetched.
         """
-        spark = df.sparkSession
-        largest = (
-            df.groupBy(cls(tuple(keys)).key_hash.alias("key_hash"))
-            .agg(F.count("*").alias("n_rows"))
-            .where(F.col("n_rows") > hot_row_threshold(spark))
-            .orderBy(F.desc("n_rows"))
-            .limit(piece_budget(spark))
-            .collect()
+        n_partitions = _shuffle_partitions(df.sparkSession)
+        large = (
+            df.groupBy(cls(tuple(keys)).key_hash)
+            .count()
+            .where(f"count > {hot_row_threshold(df.sparkSession)}")
+            .orderBy(F.desc("count"))
+            .take(n_partitions)
         )
-        return cls(tuple(keys), tuple(row.key_hash for row in largest), sum(row.n_rows for row in largest))
+        even_share = df.count() / n_partitions if large else 0
+        hot = {key_hash: n_rows for key_hash, n_rows in large if n_rows > even_share}
+        return cls(tuple(keys), tuple(hot), sum(hot.values()))
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -77,8 +77,9 @@ class HotKeys:
         return self.key_hash.isin(*self.hashes)
 
     def rows_per_piece(self, spark: SparkSession) -> int:
-        """Return the usual size of a piece: well below the threshold, as far as the budget allows."""
-        return max(1, hot_row_threshold(spark) // 8, self.n_rows // piece_budget(spark))
+        """Return the size of the pieces into which hot keys are split: small, but only a few per partition."""
+        most_pieces = max(1024, 4 * _shuffle_partitions(spark))
+        return max(1, hot_row_threshold(spark) // 8, self.n_rows // most_pieces)
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:

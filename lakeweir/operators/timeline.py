@@ -65,7 +65,7 @@ class Timeline:
         """Find the hot keys of ``df``, unless they are given, and choose where to cut them.
 
         One in every ``rows_per_piece`` hot rows, chosen by hash, becomes a cut. Slices therefore follow
-        the rows wherever they cluster in time, and the number of cuts stays near the piece budget.
+        the rows wherever they cluster in time, and the number of cuts does not grow with the data.
         """
         hot = HotKeys.find(df, keys) if hot is None else hot
         if not hot:

@@ -1,8 +1,8 @@
 """The quality gate: every landed file gets a verdict, and only clean records of passing files go on.
 
-Under its root the gate keeps ``findings``, ``rejects`` and ``published``, each with one folder per feed
-and batch. Between judging and publishing only the faulty records are stored, because splitting a clean
-line a second time costs less than keeping it.
+Under its root the gate keeps ``published``, with one folder per feed and batch, and ``findings`` and
+``rejects``, with one per feed and run. Between judging and publishing only the faulty records are stored,
+because splitting a clean line a second time costs less than keeping it.
 """
 
 from __future__ import annotations
@@ -36,7 +36,8 @@ from lakeweir.sources import filesystem
 from lakeweir.sources.files import list_files, scan_batches, scan_lines
 from lakeweir.sources.sinks import write_batches, write_findings, write_soft_rejects
 
-_FILE_COLUMNS = "file_id bigint, file_path string, feed string"
+_FILE_COLUMNS = "file_id bigint, file_path string, feed string, batch_id string"
+_SUPPORTED_NAMES = "*.{[cC][sS][vV],[jJ][sS][oO][nN]}"
 _MAX_NAMED_FILES = 100
 
 
@@ -105,36 +106,42 @@ def _publish_feed(judgement: Judgement, root: str, unit: str, feed: str, version
     write_batches(typed, published_folder(root, feed), judgement.verdicts.where(F.col("feed") == feed).select(unit))
 
 
-def save_findings(judgement: Judgement, root: str, unit: str = "batch_id") -> None:
+def _of_run(rows: DataFrame, run_id: str) -> DataFrame:
+    return rows.withColumn("run_id", F.lit(run_id))
+
+
+def save_findings(judgement: Judgement, root: str, run_id: str) -> None:
     """Write a JSON finding for each check that a file fails, under its severity."""
-    findings = judgement.verdicts.select("feed", unit, "file_id", "file_path", F.inline("findings"))
-    write_findings(findings, f"{root}/findings", judgement.verdicts.select("feed", unit))
+    verdicts = _of_run(judgement.verdicts, run_id)
+    findings = verdicts.select("file_id", "file_path", "feed", "batch_id", "run_id", F.inline("findings"))
+    write_findings(findings, f"{root}/findings", verdicts.select("feed", "run_id"))
 
 
-def read_findings(spark: SparkSession, root: str, unit: str = "batch_id") -> DataFrame:
-    """Read the findings of all feeds and batches."""
-    schema = f"{_FILE_COLUMNS}, {unit} string, check string, severity string, detail string"
+def read_findings(spark: SparkSession, root: str) -> DataFrame:
+    """Read the findings of all feeds and runs."""
+    schema = f"{_FILE_COLUMNS}, check string, severity string, detail string, run_id string"
     return scan_batches(spark, f"{root}/findings", schema, "json")
 
 
-def save_rejects(judgement: Judgement, root: str, unit: str = "batch_id") -> None:
+def save_rejects(judgement: Judgement, root: str, run_id: str) -> None:
     """Quarantine the rejected records with their original text."""
-    rejects = judgement.rejected("file_path", "feed", unit)
-    write_soft_rejects(rejects, f"{root}/rejects", judgement.verdicts.select("feed", unit))
+    rejects = _of_run(judgement.rejected("file_path", "feed", "batch_id"), run_id)
+    write_soft_rejects(rejects, f"{root}/rejects", _of_run(judgement.verdicts.select("feed"), run_id))
 
 
-def read_rejects(spark: SparkSession, root: str, unit: str = "batch_id") -> DataFrame:
-    """Read the rejected records of all feeds and batches."""
-    schema = f"{_FILE_COLUMNS}, {unit} string, line_no int, reject_reason string, line_text string"
+def read_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Read the rejected records of all feeds and runs."""
+    schema = f"{_FILE_COLUMNS}, line_no int, reject_reason string, line_text string, run_id string"
     return scan_batches(spark, f"{root}/rejects", schema)
 
 
-def store(judgement: Judgement, schemas: DataFrame, root: str, unit: str = "batch_id") -> None:
+def store(judgement: Judgement, schemas: DataFrame, root: str, run_id: str, unit: str = "batch_id") -> None:
     """Write findings, rejected records and, if the policy publishes, clean typed records.
 
-    ``unit`` is the listing's column that names the folders below a feed. A rerun replaces those of its own.
+    ``unit`` is the listing's column that names the published folders of a feed. A rerun replaces the folders
+    of its own files and of its ``run_id``.
     """
-    writes = [partial(save, judgement, root, unit) for save in (save_findings, save_rejects)]
+    writes = [partial(save, judgement, root, run_id) for save in (save_findings, save_rejects)]
     if judgement.policy.publishes:
         feeds = judgement.verdicts.select("feed").distinct()
         registered = contracts.feed_contracts(schemas).join(feeds, "feed", "left_semi").collect()
@@ -144,17 +151,17 @@ def store(judgement: Judgement, schemas: DataFrame, root: str, unit: str = "batc
 
 
 def quality_gate(
-    listing: DataFrame, lines: DataFrame, schemas: DataFrame, root: str, policy: GatePolicy = HARD
+    listing: DataFrame, lines: DataFrame, schemas: DataFrame, root: str, run_id: str, policy: GatePolicy = HARD
 ) -> DataFrame:
     """Judge all listed files, store what the policy asks for, and return the verdicts."""
     judgement = judge(listing, lines, schemas, policy)
-    store(judgement, schemas, root)
+    store(judgement, schemas, root, run_id)
     return judgement.verdicts
 
 
-def quality_audit(listing: DataFrame, lines: DataFrame, schemas: DataFrame, root: str) -> DataFrame:
+def quality_audit(listing: DataFrame, lines: DataFrame, schemas: DataFrame, root: str, run_id: str) -> DataFrame:
     """Run the report-only gate: fewer checks, and nothing is published."""
-    return quality_gate(listing, lines, schemas, root, SOFT)
+    return quality_gate(listing, lines, schemas, root, run_id, SOFT)
 
 
 def scan_landing(
@@ -163,21 +170,21 @@ def scan_landing(
     """Return the listing and the lines of one dated landing folder, zero-byte files included."""
     batch = {"feed": F.lit(feed), "schema_version": F.lit(schema_version), "batch_id": F.lit(batch_id)}
     listing = materialize(number_rows(list_files(spark, folder), ["file_path"], "file_id").withColumns(batch))
-    lines = scan_lines(spark, [folder]).join(listing.select("file_path", "file_id"), "file_path")
+    lines = scan_lines(spark, [folder], _SUPPORTED_NAMES).join(listing.select("file_path", "file_id"), "file_path")
     return listing, materialize(lines.select("file_id", "line_no", "line_text"))
 
 
 def gate_folder(
     schemas: DataFrame, folder: str, feed: str, schema_version: int, root: str, policy: GatePolicy = HARD
 ) -> DataFrame:
-    """Gate the files of a landing folder whose name is the batch id, and return their verdicts.
+    """Gate the files of a landing folder whose name is the id of the batch and the run, and return their verdicts.
 
     Raises:
         BatchFailed: Some file did not pass. All files have been judged and the passing ones published.
     """
     batch_id = folder.rstrip("/").rpartition("/")[2]
     listing, lines = scan_landing(schemas.sparkSession, folder, feed, schema_version, batch_id)
-    verdicts = quality_gate(listing, lines, schemas, root, policy)
+    verdicts = quality_gate(listing, lines, schemas, root, batch_id, policy)
     failed = verdicts.where("verdict != 'pass'").select("file_path", "verdict")
     if named := failed.orderBy("file_path").take(_MAX_NAMED_FILES):
         files = ", ".join(f"{path} ({verdict})" for path, verdict in named)

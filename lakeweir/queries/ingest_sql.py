@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from lakeweir.plans import consent_model as model
 from lakeweir.queries.sql_parts import CALENDAR, FLAGS, WITH_CONSENT, as_bigint, as_time
+from lakeweir.queries.tables import RUN
 
 NUMBER_BATCH_RECORDS = """
 SELECT line_id, batch_id, source_file, line_no,
@@ -33,6 +34,8 @@ SELECT * FROM consent_prepared
 WHERE batch_id < (SELECT max(batch_id) FROM consent_prepared) OR record_id IN (SELECT record_id FROM usable)
 """
 
+CONSOLIDATED_BATCH = f"SELECT * REPLACE ('{RUN.batch_id}' AS batch_id) FROM consent_prepared"
+
 _CASTS = {name: as_bigint(name) for name in model.prepared_names(model.ID_COLUMNS)} | {
     name: as_time(name) for name in model.prepared_names(model.TIME_COLUMNS)
 }

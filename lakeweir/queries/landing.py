@@ -12,7 +12,7 @@ from lakeweir.operators import contracts, profiling, records
 from lakeweir.operators.governance import parse_tags
 from lakeweir.operators.verdicts import HARD, GatePolicy, batch_verdicts, empty_column_findings
 from lakeweir.plans import email_prefs, gate, loans
-from lakeweir.queries.tables import read_for_parsing, read_table
+from lakeweir.queries.tables import RUN, read_for_parsing, read_table
 from lakeweir.session import materialize, work_folder
 from lakeweir.sources.files import modified_since
 from lakeweir.sources.sinks import write_findings, write_soft_rejects, write_table
@@ -57,15 +57,15 @@ class Landing:
 
 def landed_hard_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate every landed file, store findings, rejects and clean records, and return the verdicts."""
-    landing = Landing(spark, data_dir)
-    verdicts = gate.quality_gate(landing.listing, landing.lines, landing.schemas, work_folder(spark, "gate"))
+    landing, root = Landing(spark, data_dir), work_folder(spark, "gate")
+    verdicts = gate.quality_gate(landing.listing, landing.lines, landing.schemas, root, RUN.run_id)
     return verdicts.select("file_id", "feed", "batch_id", "verdict", "n_records", "n_rejected", "n_published")
 
 
 def landed_soft_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit every landed file without publishing anything, and return the verdicts."""
-    landing = Landing(spark, data_dir)
-    verdicts = gate.quality_audit(landing.listing, landing.lines, landing.schemas, work_folder(spark, "audit"))
+    landing, root = Landing(spark, data_dir), work_folder(spark, "audit")
+    verdicts = gate.quality_audit(landing.listing, landing.lines, landing.schemas, root, RUN.run_id)
     return verdicts.select("file_id", "feed", "batch_id", "verdict", "n_records", "n_malformed", "n_incomplete")
 
 
@@ -118,7 +118,7 @@ def incomplete_records(spark: SparkSession, data_dir: str) -> DataFrame:
     details = ["reject_class", "null_columns", "empty_columns", "placeholder_columns", "filled_values"]
     read = records.file_records(records.in_name_order(landing.observed()), landing.lines)
     found = materialize(profiling.find_incomplete(read).select("batch_id", "file_id", "line_no", *details))
-    write_soft_rejects(found, work_folder(spark, "incomplete"), landing.files.select("batch_id"))
+    write_soft_rejects(found, work_folder(spark, "incomplete"), landing.files.select("batch_id"), sparse=True)
     return found.drop("batch_id")
 
 
@@ -172,10 +172,11 @@ def check_nullability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_empty_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the columns that are null throughout a file, and store a hard reject for each such file."""
-    landing, batch = Landing(spark, data_dir), ["feed", "batch_id"]
+    landing = Landing(spark, data_dir)
     empty = materialize(contracts.find_empty_columns(landing.records()))
-    findings = empty_column_findings(empty).join(landing.files.select("file_id", "file_path", *batch), "file_id")
-    write_findings(findings, work_folder(spark, "empty-columns"), landing.files.select(*batch))
+    files = landing.files.select("file_id", "file_path", "feed", "batch_id", F.lit(RUN.run_id).alias("run_id"))
+    findings = empty_column_findings(empty).join(files, "file_id")
+    write_findings(findings, work_folder(spark, "empty-columns"), files.select("feed", "run_id"))
     return empty
 
 

@@ -40,15 +40,15 @@ def _audited(spark: SparkSession, data_dir: str) -> tuple[gate.Judgement, str]:
 def stored_audit_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the records that the report-only gate rejects, and read the quarantine."""
     judgement, root = _audited(spark, data_dir)
-    gate.save_rejects(judgement, root)
-    return gate.read_rejects(spark, root)
+    gate.save_rejects(judgement, root, RUN.run_id)
+    return gate.read_rejects(spark, root).drop("run_id")
 
 
 def stored_audit_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every check that a file fails in the report-only gate, and read the findings."""
     judgement, root = _audited(spark, data_dir)
-    gate.save_findings(judgement, root)
-    return gate.read_findings(spark, root)
+    gate.save_findings(judgement, root, RUN.run_id)
+    return gate.read_findings(spark, root).drop("run_id")
 
 
 def exported_freshness(spark: SparkSession, data_dir: str) -> DataFrame:

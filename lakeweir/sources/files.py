@@ -102,13 +102,13 @@ def scan_wellformed(spark: SparkSession, paths: Sequence[str], data_format: str,
     return rows.where((F.size(parsed) == len(struct)) & (parsed != F.lit(struct.names))).select(*values, "source_file")
 
 
-def scan_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Read text files or folders as ``file_path``, ``line_no`` from 1 and ``line_text``.
+def scan_lines(spark: SparkSession, paths: Sequence[str], names: str = "*") -> DataFrame:
+    """Read the text files whose ``names`` match a pattern as ``file_path``, ``line_no`` from 1 and ``line_text``.
 
     Lines are numbered within each input split and then shifted by the sizes of the file's earlier
     splits, so a large file is never gathered in one task.
     """
-    lines = spark.read.text(_require_files(paths), recursiveFileLookup=True).select(
+    lines = spark.read.text(_require_files(paths), recursiveFileLookup=True, pathGlobFilter=names).select(
         _source_path().alias("file_path"),
         F.col("_metadata.file_block_start").alias("split"),
         F.col("value").alias("line_text"),

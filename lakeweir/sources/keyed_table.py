@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -65,13 +65,13 @@ class KeyedTable:
             if self.schema is None:
                 raise FileNotFoundError(f"Nothing has been committed under {self.root}")
             return local_frame(self.spark, [], self.schema)
-        base = self._scan([commit.base], StructType.fromJson(commit.schema))
-        if not commit.changes:
-            return base
-        changes = self._changes(commit)
-        newest = keep_last(changes, self.keys, ["_commit"]) if len(commit.changes) > 1 else changes
-        upserted = newest.where("NOT _deleted").drop("_deleted", "_commit")
-        return self._join_keys(base, changes, "left_anti").unionByName(upserted)
+        *older, newest = commit.base, *commit.changes
+        rows = self._scan([newest], commit)
+        if older:
+            rewrites = self._scan(commit.changes, commit).select(self._key.alias("_key"), F.expr("_commit AS _later"))
+            is_outdated = (self._key == F.col("_key")) & F.expr("coalesce(_commit, 0) < _later")
+            rows = self._scan(older, commit).join(rewrites, is_outdated, "left_anti").union(rows)
+        return rows.where("_deleted IS NOT TRUE").drop("_deleted", "_commit")
 
     def overwrite(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
@@ -116,7 +116,8 @@ class KeyedTable:
         incoming = combine(rows)
         if self.exists():
             incoming = materialize(incoming)
-            incoming = combine(self._join_keys(self.read(), incoming, "left_semi").unionByName(incoming))
+            stored = self.read().join(incoming.select(self._key.alias("_key")), self._key == F.col("_key"), "left_semi")
+            incoming = combine(stored.unionByName(incoming))
         self.upsert(incoming)
 
     def compact(self) -> None:
@@ -130,7 +131,7 @@ class KeyedTable:
         if 2 * sum(change_bytes) >= base_bytes:
             self.overwrite(self.read())
         else:
-            newest = keep_last(self._changes(commit), self.keys, ["_commit"])
+            newest = keep_last(self._scan(commit.changes, commit), self.keys, ["_commit"])
             self._commit(commit, None, changes=[self._write(newest)])
 
     def unused_folders(self) -> list[str]:
@@ -142,17 +143,16 @@ class KeyedTable:
     def _path(self, folder: str) -> str:
         return f"{self.root}/data/{folder}"
 
-    def _join_keys(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        return rows.join(others.select(packed(self.keys).alias("_key")), packed(self.keys) == F.col("_key"), how)
+    @property
+    def _key(self) -> Column:
+        return packed(self.keys)
 
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+    def _scan(self, folders: Sequence[str], commit: _Commit) -> DataFrame:
+        """Read folders with the marks that change rows have, which are null in the base."""
+        schema = StructType.fromJson(commit.schema).add("_deleted", "boolean").add("_commit", "long")
         reader = self.spark.read.schema(schema).option("basePath", self._path(""))
         return reader.parquet(*map(self._path, folders)).selectExpr(*map(quoted, schema.names))
 
-    def _changes(self, commit: _Commit) -> DataFrame:
-        schema = StructType.fromJson(commit.schema).add("_deleted", "boolean").add("_commit", "long")
-        return self._scan(commit.changes, schema)
-
     def _write(self, rows: DataFrame) -> str:
         folder = f"write_id=w{uuid.uuid4().hex}"
         writer = sized_writer(rows, *self.partition_by) if self.partition_by else rows.write.format("parquet")

@@ -120,14 +120,14 @@ def write_rejects(rejects: DataFrame, root: str, batches: DataFrame) -> None:
     write_batches(rejects, root, batches, split_by="reject_reason", data_format="json")
 
 
-def write_soft_rejects(rejects: DataFrame, root: str, batches: DataFrame) -> None:
+def write_soft_rejects(rejects: DataFrame, root: str, batches: DataFrame, sparse: bool = False) -> None:
     """Quarantine rows of all reject classes together, as Parquet, for each batch that has any."""
-    write_batches(rejects, root, batches, sparse=True)
+    write_batches(rejects, root, batches, sparse=sparse)
 
 
 def write_findings(findings: DataFrame, root: str, batches: DataFrame) -> None:
     """Store failed checks as JSON Lines, in one folder per batch and ``severity`` that occurs."""
-    write_batches(findings, root, batches, split_by="severity", data_format="json", sparse=True)
+    write_batches(findings, root, batches, split_by="severity", data_format="json")
 
 
 def export_dated(df: DataFrame, root: str, as_of: datetime, zone: str) -> str:

@@ -52,7 +52,7 @@ def gate_arrivals(
             return
         lines = read_lines().where(F.col("file_id").between(lowest, highest))
         judgement = gate.judge(files.withColumn("micro_batch", F.lit(str(number))), lines, schemas)
-        gate.store(judgement, schemas, root, unit="micro_batch")
+        gate.store(judgement, schemas, root, str(number), unit="micro_batch")
 
         verdicts = judgement.verdicts.withColumn("landing_day", utc_date(F.col("modified_at")))
         write_batch(verdicts.select(*judged_before.columns), verdict_folder, str(number), "overwrite")

@@ -7,7 +7,7 @@ from datetime import UTC, datetime, timedelta
 from lakeweir.plans import consent_model as model
 from lakeweir.plans.email_prefs import FIELDS as EMAIL_FIELDS
 from lakeweir.queries.tables import table_path
-from tests.support import write_rows
+from tests.support import event, write_rows
 
 YEAR_END = datetime(2024, 12, 31, 23, 59, 59, tzinfo=UTC)
 BATCHES = ["20250102020000", "20250103020000", "odd id=a/b"]
@@ -55,30 +55,31 @@ def consent_line(rng):
     def consent(**more):
         return {"indicator": rng.random() < 0.6, "timestamp": time_text(rng), **more}
 
-    event = {
+    fields = {
         "id": f"e{rng.randrange(99)}",
         "phoneNumber": rng.choice(PHONES),
         "source": "WEB",
         "createdAt": time_text(rng),
     }
     if rng.random() < 0.85:
-        event["busfunctionConsent"] = {"PROMOTIONAL": consent(tcpaConsent={"SMS": consent()})}
+        fields["busfunctionConsent"] = {"PROMOTIONAL": consent(tcpaConsent={"SMS": consent()})}
     extras = [{"updatedAt": time_text(rng)}, {"appId": rng.choice(["7", "007", None])}, {"customerName": "Zoë \"Z\" 😀"}]
     extras += [{"ID": 1, "a.b": 2, "a": {"b": 3, "": {"deep": {"er": [{"x": 1}]}}}}, {"id": model.ZERO_UUID}, *[{}] * 7]
-    event |= rng.choice(extras)
+    fields |= rng.choice(extras)
     if rng.random() < 0.3:
-        holder = event
+        holder = fields
         while isinstance(holder.get(key := rng.choice([*holder, "indicator"])), dict) and rng.random() < 0.9:
             holder = holder[key]
         holder[key] = rng.choice(ANY_JSON)
         if rng.random() < 0.2:
             del holder[key]
-    text = json.dumps(event, ensure_ascii=rng.random() < 0.5)
+    text = json.dumps(fields, ensure_ascii=rng.random() < 0.5)
     return rng.choice([text] * 20 + [f" {text}\t", text[:-1], text + ",", rng.choice(NO_OBJECTS)])
 
 
 def consent_lines(rng):
     texts = [(rng.choice(BATCHES), consent_line(rng)) for _ in range(400)] + [("20250104020000", t) for t in NO_OBJECTS]
+    texts += [(BATCHES[0], event("0005550100", 1, True))] * 200
     files = ["b.json", "B.json", "é.json"]
     return [
         {
@@ -134,7 +135,7 @@ def consent_history(rng):
         | {"effective_ts": YEAR_END + timedelta(seconds=place % 3 - 1), "current_yn": "Y"}
         for place, phone in enumerate(rng.sample(range(40), 40))
     ]
-    rows += chain + rows[:8]
+    rows += chain + rows[:8] + chain[:1] * 30
     ids = rng.sample(range(1, 1000), len(rows))
     return [{**row, **audit, "version_id": number, "record_created_ts": moment(rng)} for number, row in zip(ids, rows)]
 
@@ -175,7 +176,8 @@ def loan_lines(rng):
         ["", *names[1:]],
     ]
     header, dirt = rng.choice([names] * 8 + headers), rng.choice([0, 0.02, 0.1])
-    odd = ["", '""', " ", "None", "None", " 5", "1.234", '"a,""b"""', 'a"b', '"a"b', "x,y", "-12.50\u200b", "\t", "\ufeffé "]
+    odd = ["", '""', " ", "None", "None", " 5", "1.234", '"a,""b"""', 'a"b', '"a"b', "x,y"]
+    odd += ["-12.50\u200b", "\t", "\ufeffé "]
     lines = [rng.choice([",".join(header)] * 12 + [",".join(f'"{name}"' for name in header), '"LOAN_NUM,X'])]
     for _ in range(rng.choice([0, 1, 5, 10, 10, 40])):
         values = {

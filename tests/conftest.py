@@ -12,7 +12,10 @@ SMALL_DATA = {
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.ui.explainMode": "simple",
     "spark.driver.memory": "8g",
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+        "-Djdk.lang.Process.launchMechanism=VFORK"
+    ),
 }
 
 HOSTILE = {HOT_ROWS_SETTING: "24", BROADCAST_BYTES_SETTING: "0", "spark.sql.session.timeZone": "America/St_Johns"}

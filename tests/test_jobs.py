@@ -135,7 +135,7 @@ def gate_command(awkward, folder, root):
 def test_the_gate_judges_all_files_before_it_fails_the_batch(spark, awkward, root, tmp_path, capsys):
     bad_files = {
         "zero bytes.csv": ("", "empty"),
-        "notes.txt": (HEADER + LOAN, "unsupported"),
+        "not zipped.csv.gz": (HEADER + LOAN, "unsupported"),
         "lower.csv": (HEADER.lower() + LOAN, "column_order"),
         "typed.csv": (HEADER + LOAN + LOAN.replace(",3,", ",three,"), "type"),
         "unnamed.csv": (HEADER + LOAN * 9 + LOAN.replace("007", ""), "nullability"),
@@ -227,7 +227,8 @@ def test_every_webhook_call_ends_as_a_request_or_a_refusal(spark, awkward, root,
 
 def test_the_export_waits_for_a_fresh_load_and_hands_over_only_on_request(awkward, root, tmp_path, capsys):
     assert run(f"import-history {table_path(awkward.path, 'consent_history')} --table {tmp_path}/history") == 0
-    export = f"export --table {tmp_path}/history --audit {table_path(awkward.path, 'load_audit')} --root {root} --run-time"
+    audit = table_path(awkward.path, "load_audit")
+    export = f"export --table {tmp_path}/history --audit {audit} --root {root} --run-time"
     assert run(f"{export} 2025-03-12T03:29:59Z") == 1 and not data_files(root)
 
     land(Path(root), {"export_date=20250310/earlier": "x"})

@@ -2,12 +2,13 @@
 
 import random
 import re
+from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lakeweir.operators import graph
+from lakeweir.operators import graph, intervals
 from lakeweir.operators.skew import HOT_ROWS_SETTING, HotKeys, attach_group, broadcast_if_small, lookup
 from lakeweir.operators.timeline import Timeline
 from lakeweir.plans import history_job, ingest
@@ -123,6 +124,16 @@ def test_a_snapshot_reads_only_the_columns_it_needs(spark, sample, plan_of):
     assert "LessThanOrEqual(effective_ts" in plan and "customer_name" not in plan
 
 
+def test_daily_counts_carry_over_centuries(spark):
+    starts = [datetime(year, 1, 1, tzinfo=UTC) for year in (1900, 1901, 2100)]
+    ends = [None, starts[1] + timedelta(days=1000), None]
+    rows = [(number, number, *interval) for number, interval in enumerate(zip(starts, ends))]
+    stored = local_frame(spark, rows, "key int, version_id int, effective_ts timestamp, expiration_ts timestamp")
+    days = [starts[0] + timedelta(days=n) for n in range((starts[2] - starts[0]).days + 1)]
+    expected = [(day.date(), sum(start <= day <= (end or day) for start, end in zip(starts, ends))) for day in days]
+    assert_rows(intervals.daily_counts(stored, ["key"], {"n": F.lit(True)}, {}), expected)
+
+
 def test_a_long_chain_and_a_large_star_are_one_group_each(hostile):
     chain = random.Random(3).sample(range(200), 200)
     edges = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(500, 600)), (700, 700)]
