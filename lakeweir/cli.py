@@ -8,9 +8,10 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from lakeweir.errors import BatchFailed, BatchFinished
-from lakeweir.operators.catalog import catalog_columns
+from lakeweir.operators.catalog import as_feed_schema, build_contract, catalog_columns
 from lakeweir.operators.shape import Run
 from lakeweir.operators.verdicts import HARD, SOFT
 from lakeweir.plans import gate, history_job, ingest, loads, tagging
@@ -54,6 +55,13 @@ def _import_history(spark: SparkSession, args: argparse.Namespace) -> None:
     history_job.import_history(spark.read.parquet(args.folder), args.table)
 
 
+def _contract(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a catalog table's columns to a new schema table, as a feed's contract for the gate."""
+    contracts = build_contract(spark.read.parquet(args.assets), spark.read.parquet(args.relations))
+    of_table = contracts.where(F.concat_ws("/", "community", "schema_name", "table_name") == args.catalog_table)
+    as_feed_schema(of_table, args.feed, args.schema_version).write.parquet(args.schemas)
+
+
 def _gate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check a dated landing folder against its feed's contract, and publish what passes."""
     policy = SOFT if args.report_only else HARD
@@ -102,6 +110,7 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 _ARGUMENTS = {
+    "catalog_table": {"help": "COMMUNITY/SCHEMA/TABLE, exactly as the catalog spells them"},
     "files": {"nargs": "+", "help": "new JSON Lines files"},
     "folder": {"help": "folder to read"},
     "topics": {"nargs": "*", "help": "topics to subscribe to; all if none are given"},
@@ -134,6 +143,7 @@ _JOBS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], str]]
     "merge": (_merge, "--batch-id --root --table"),
     "chain": (_chain, "files --batch-id --root --table --run-id --run-time"),
     "import-history": (_import_history, "folder --table"),
+    "contract": (_contract, "catalog_table --assets --relations --feed --schema-version --schemas"),
     "gate": (_gate, "folder --feed --schema-version --schemas --root --report-only"),
     "tag": (_tag, "folder --assets --relations --root"),
     "webhook": (_webhook, "folder --tickets --root"),

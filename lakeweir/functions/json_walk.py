@@ -94,4 +94,5 @@ def object_nodes(text: Column, with_objects: bool = False) -> Column:
     def walk(texts: pa.Array) -> pa.Array:
         return _walk_batch(texts, with_objects)
 
-    return F.arrow_udf(walk, "struct<paths:array<string>,json_types:array<string>,texts:array<string>>")(text)
+    node_type = "struct<paths:array<string>,json_types:array<string>,texts:array<string>>"
+    return F.arrow_udf(walk, node_type)(F.try_validate_utf8(text))

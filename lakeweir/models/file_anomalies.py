@@ -90,7 +90,10 @@ def score(measures: DataFrame, baseline: DataFrame) -> DataFrame:
         return F.struct(size.alias("anomaly_score"), F.lit(name).alias("oddest_measure"))
 
     oddest = F.greatest(*[distance(name, min_spread) for name, min_spread in _MIN_SPREADS.items()])
-    scored = measures.join(baseline, "feed").withColumn("oddest", oddest).select(*measures.columns, "oddest.*")
+
+    # The baseline has one row per feed that has a contract.
+    compared = measures.join(F.broadcast(baseline), "feed")
+    scored = compared.withColumn("oddest", oddest).select(*measures.columns, "oddest.*")
     return scored.withColumn("is_anomaly", F.col("anomaly_score") > ANOMALY_SCORE)
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeweir.functions.columns import first_label
 from lakeweir.functions.values import read_as
 from lakeweir.operators.shape import number_rows
 from lakeweir.session import materialize
@@ -22,6 +23,15 @@ NULLABLE_ATTRIBUTE = "Is Nullable"
 DESCRIPTION_ATTRIBUTE = "Description"
 MISSING_TYPE = "Data type missing"
 
+# The warehouse types whose values a gate can check, by field type. All others are taken as text.
+_FIELD_TYPES = {
+    "boolean": r"BOOLEAN",
+    "bigint": r"(BIG|SMALL|TINY)?INT(EGER)?|(NUMBER|NUMERIC|DECIMAL)\(\d+(, *0)?\)",
+    "decimal": r"(NUMBER|NUMERIC|DECIMAL)\((\d|1[0-8]), *2\)",
+    "date": r"DATE",
+    "timestamp": r"TIMESTAMP_L?TZ(\(\d\))?",
+}
+
 
 def _table_assets(assets: DataFrame) -> DataFrame:
     tables = assets.where("asset_type = 'Table'")
@@ -93,3 +103,21 @@ def build_contract(assets: DataFrame, relations: DataFrame) -> DataFrame:
     numbered = number_rows(listed, ["is_unsorted", "sort_order", "column_id"], "place", within=["table_id"])
     position = (F.col("place") - 1).cast("int").alias("column_position")
     return numbered.join(materialize(tables), "table_id").select(*table, position, *columns.columns)
+
+
+def as_feed_schema(contract: DataFrame, feed: str, schema_version: int) -> DataFrame:
+    """Turn one table's rows of ``build_contract`` into the schema row by which a gate judges a feed.
+
+    A column is nullable unless the catalog says otherwise. A table without columns gives no row.
+    """
+    cases = [(name, F.col("data_type").rlike(rf"(?i)\A({pattern})\z")) for name, pattern in _FIELD_TYPES.items()]
+    field = F.struct(
+        F.col("column_name").alias("field_name"),
+        first_label(cases, "string").alias("field_type"),
+        F.coalesce("is_nullable", F.lit(True)).alias("is_nullable"),
+    )
+    first_of_name = F.min(F.struct("column_position", field.alias("field")))
+    placed = contract.groupBy("column_name").agg(first_of_name.alias("first"))
+    schema = placed.agg(F.sort_array(F.collect_list("first"))["field"].alias("schema_fields"))
+    identity = {"registry_no": F.lit(0).cast("bigint"), "feed": F.lit(feed), "schema_version": F.lit(schema_version)}
+    return schema.where("size(schema_fields) > 0").withColumns(identity)

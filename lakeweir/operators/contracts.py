@@ -33,8 +33,11 @@ def newest_contracts(schemas: DataFrame) -> DataFrame:
 
 
 def with_contracts(layouts: DataFrame, schemas: DataFrame) -> DataFrame:
-    """Add each file's ``contract``, which is null if its feed and version have none."""
-    return layouts.join(feed_contracts(schemas), CONTRACT_KEY, "left")
+    """Add each file's ``contract``, which is null if its feed and version have none.
+
+    The registry has one row per schema version and does not grow with the data, so it is broadcast.
+    """
+    return layouts.join(F.broadcast(feed_contracts(schemas)), CONTRACT_KEY, "left")
 
 
 def with_declared(layouts: DataFrame) -> DataFrame:

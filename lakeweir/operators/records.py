@@ -11,6 +11,7 @@ they are null, as for JSON files that were not looked into, each record has the
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,7 +21,7 @@ from lakeweir.functions.columns import first_label
 from lakeweir.functions.csv_fields import split_csv
 from lakeweir.functions.json_walk import object_nodes
 from lakeweir.functions.text import normal_name
-from lakeweir.operators.shape import evaluate_once, union_all
+from lakeweir.operators.shape import evaluate_once
 from lakeweir.operators.skew import broadcast_if_small, hot_row_threshold
 from lakeweir.operators.validate import csv_problem
 
@@ -58,8 +59,11 @@ def describe_files(files: DataFrame, lines: DataFrame) -> DataFrame:
         )
     )
     is_csv, is_json, n_lines = F.col("file_format") == "csv", F.col("file_format") == "json", F.col("_n_lines")
+
+    # Headers compress so well that Spark, which sizes tasks by bytes, would leave all work on layouts to one.
+    n_cores = files.sparkSession.sparkContext.defaultParallelism
     described = evaluate_once(
-        files.join(spans, "file_id", "left"),
+        files.join(spans, "file_id", "left").repartition(n_cores, F.hash("file_id")),
         n_records=F.coalesce(F.when(is_csv, n_lines - 1).when(is_json, n_lines), F.lit(0)),
         raw_names=F.when(is_csv & (n_lines > 0), F.coalesce(split_csv(F.col("_first_line")), F.array())),
     )
@@ -111,56 +115,61 @@ def join_layouts(rows: DataFrame, layouts: DataFrame) -> DataFrame:
     return in_blocks.join(per_block, ["file_id", "_block"]).drop("_block")
 
 
-def _places(names: str) -> Column:
-    """Where each of the ``columns`` first occurs among some names, from 0; -1 if it does not."""
-    as_written = F.sequence(F.lit(0), F.size(names) - 1)
-    searched = F.transform("columns", lambda name: F.array_position(names, name).cast("int") - 1)
-    return F.when((F.col("columns") == F.col(names)) & (F.size(names) > 0), as_written).otherwise(searched)
+def _places() -> Column:
+    """Where each of the ``columns`` first occurs among the ``_names`` of a line, from 0; -1 if it does not."""
+    searched = F.transform("columns", lambda name: F.array_position("_names", name).cast("int") - 1)
+    as_written = F.expr("IF(columns = _names AND size(_names) > 0, sequence(0, size(_names) - 1), NULL)")
+    return F.coalesce(as_written, searched)
 
 
-def _read_csv(lines: DataFrame) -> DataFrame:
+def _read_csv(rows: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
     """An empty field is null. Most lines have none and are wanted whole, and need no second look."""
-    fields = F.col("_fields")
-    rows = evaluate_once(lines.where("line_no > first_line_no"), _fields=split_csv(F.col("line_text")))
-    rows = rows.withColumns({"problem": csv_problem(fields, F.col("n_expected")), "n_fields": F.array_size(fields)})
-    picked = F.transform("_places", lambda place: F.when(fields[place] != "", fields[place]))
+    fields, line = F.col("_fields"), F.expr("IF(file_format = 'csv', line_text, NULL)")
+    problem = csv_problem(fields, F.col("n_expected"))
+    picked = F.transform("_header_places", lambda place: F.when(fields[place] != "", fields[place]))
     values = F.when(F.col("_is_whole") & ~F.array_contains(fields, ""), fields).otherwise(picked)
-    return evaluate_once(rows, values=F.when(F.isnull("problem"), values)).drop("_fields")
+    read = {"problem": problem, "values": F.when(problem.isNull(), values), "n_fields": F.array_size(fields)}
+    return rows.withColumn("_fields", split_csv(line)), read
 
 
-def _read_json(lines: DataFrame) -> DataFrame:
+def _read_json(rows: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
     """A field that a record lacks has a null value and, unlike an explicit null, a null type too."""
-    nodes = F.col("_nodes")
-
-    def picked(part: str) -> Column:
-        return F.when(nodes.isNotNull(), F.transform("_places", lambda place: F.get(nodes[part], place)))
-
-    rows = (
-        evaluate_once(lines, _nodes=object_nodes(F.col("line_text")))
-        .withColumn("problem", F.when(nodes.isNull(), "bad_json"))
+    nodes, line = F.col("_nodes"), F.expr("IF(file_format = 'json', line_text, NULL)")
+    walked = (
+        rows.withColumn("_nodes", object_nodes(line))
         .withColumn("_names", F.transform(nodes["paths"], normal_name))
         .withColumn("columns", F.coalesce("columns", F.sort_array(F.array_distinct("_names"))))
-        .withColumn("_places", _places("_names"))
+        .withColumn("_places", F.when(nodes.isNotNull(), _places()))
     )
-    return evaluate_once(rows, values=picked("texts"), json_types=picked("json_types")).drop("_nodes", "_names")
+    return walked, {
+        "problem": F.when(nodes.isNull(), "bad_json"),
+        "values": F.transform("_places", lambda place: F.get(nodes["texts"], place)),
+        "json_types": F.transform("_places", lambda place: F.get(nodes["json_types"], place)),
+    }
 
 
 def file_records(layouts: DataFrame, lines: DataFrame, formats: Sequence[str] = FORMATS) -> DataFrame:
-    """Return the records of the files of some formats, each with its layout and its ``values``.
+    """Return the records of the files of some formats, each with its layout and its ``values``, in one pass.
 
     A malformed record has a ``problem`` and no values. CSV records also have ``n_fields`` and
     ``n_expected``, and JSON records ``json_types``. Where a line has a name twice, the first counts.
     """
-    placing = {
-        "_places": _places("_names"),
-        "_is_whole": F.col("columns") == F.col("_names"),
+    of_header = {
+        "_header_places": _places(),
+        "_is_whole": F.expr("columns = _names"),
         "n_expected": F.array_size("raw_names"),
     }
     named = layouts.where(F.col("file_format").isin(*formats)).withColumn("_names", _header_names())
-    rows = join_layouts(lines.where("line_text != ''"), named.withColumns(placing).drop("_names", "raw_names"))
-    readers = {"csv": _read_csv, "json": _read_json}
-    records = union_all(readers[name](rows.where(F.col("file_format") == name)) for name in formats)
-    return records.drop("_places", "_is_whole")
+    joined = join_layouts(lines.where("line_text != ''"), named.withColumns(of_header).drop("_names", "raw_names"))
+
+    rows, choices = joined.where("file_format = 'json' OR line_no > first_line_no"), defaultdict(list)
+    for file_format, reader in (("json", _read_json), ("csv", _read_csv)):
+        if file_format in formats:
+            rows, read = reader(rows)
+            for name, value in read.items():
+                choices[name].append(F.when(F.col("file_format") == file_format, value))
+    records = evaluate_once(rows, **{name: F.coalesce(*options) for name, options in choices.items()})
+    return records.drop("_header_places", "_is_whole", "_fields", "_nodes", "_names", "_places")
 
 
 def well_formed(records: DataFrame) -> DataFrame:

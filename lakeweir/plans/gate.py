@@ -21,7 +21,7 @@ from lakeweir.functions.columns import quoted
 from lakeweir.functions.values import SPARK_TYPES
 from lakeweir.operators import contracts, records
 from lakeweir.operators.dedupe import keep_last
-from lakeweir.operators.shape import clean_strings, number_rows
+from lakeweir.operators.shape import clean_strings
 from lakeweir.operators.verdicts import (
     COUNTED_VERDICTS,
     HARD,
@@ -167,11 +167,14 @@ def quality_audit(listing: DataFrame, lines: DataFrame, schemas: DataFrame, root
 def scan_landing(
     spark: SparkSession, folder: str, feed: str, schema_version: int, batch_id: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Return the listing and the lines of one dated landing folder, zero-byte files included."""
+    """Return the listing and the lines of one dated landing folder, zero-byte files included.
+
+    A file's id is the hash of its path, so that it is the same in every run and unlike those of other batches.
+    """
+    file_id = F.xxhash64("file_path").alias("file_id")
     batch = {"feed": F.lit(feed), "schema_version": F.lit(schema_version), "batch_id": F.lit(batch_id)}
-    listing = materialize(number_rows(list_files(spark, folder), ["file_path"], "file_id").withColumns(batch))
-    lines = scan_lines(spark, [folder], _SUPPORTED_NAMES).join(listing.select("file_path", "file_id"), "file_path")
-    return listing, materialize(lines.select("file_id", "line_no", "line_text"))
+    listing = list_files(spark, folder).select(file_id, "*").withColumns(batch)
+    return listing, scan_lines(spark, [folder], _SUPPORTED_NAMES).select(file_id, "line_no", "line_text")
 
 
 def gate_folder(

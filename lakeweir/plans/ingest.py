@@ -30,6 +30,7 @@ from lakeweir.operators import validate
 from lakeweir.operators.dedupe import dedupe_latest
 from lakeweir.operators.metrics import validation_summary
 from lakeweir.operators.shape import evaluate_once, flatten_structs, normalize_names
+from lakeweir.operators.skew import broadcast_if_small
 from lakeweir.plans import consent_model
 from lakeweir.session import materialize, run_together
 from lakeweir.sources.files import scan_batches, scan_json_lines
@@ -191,7 +192,8 @@ def ingest(lines: DataFrame, root: str, spec: IngestSpec = CONSENT_EVENTS) -> Da
     spark = lines.sparkSession
     runs = runs_table(spark, root)
     if runs.exists():
-        lines = validate.drop_flagged(lines, runs.read().where("NOT failed"), ["batch_id"])
+        finished = runs.read().where("NOT failed").select("batch_id")
+        lines = validate.drop_flagged(lines, broadcast_if_small(finished), ["batch_id"])
     labelled = label_lines(lines, spec, ["source_file", "line_no", "line_text", *spec.columns])
     labelled = materialize(labelled.withColumn("line_text", F.when(F.isnotnull("reject_reason"), F.col("line_text"))))
     batches = labelled.select("batch_id")
@@ -216,10 +218,10 @@ def ingest_files(
         BatchFinished: The batch was ingested before.
         BatchFailed: No event is valid. The rejects have been saved.
     """
-    lines, runs = scan_json_lines(spark, paths, batch_id), runs_table(spark, root)
+    runs = runs_table(spark, root)
     if runs.exists() and not runs.read().where((F.col("batch_id") == batch_id) & ~F.col("failed")).isEmpty():
         raise BatchFinished(f"Batch {batch_id} has already been ingested")
-    counts = ingest(lines, root, spec).first()
+    counts = ingest(scan_json_lines(spark, paths, batch_id), root, spec).first()
     if counts is None or counts.failed:
         raise BatchFailed(f"Batch {batch_id} has no valid event")
     return counts

@@ -42,14 +42,18 @@ def versions_by_line(table: KeyedTable) -> DataFrame:
     return table.read().select(F.col(RECORD_ID).alias("line_id"), VERSION_ID, PHONE, *INTERVAL, "created_by", *FLAGS)
 
 
+def _one_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_for_parsing(spark, data_dir, "consent_prepared")
+
+
 def _routed(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     spec = history_job.STRICT if strict else history_job.NIGHTLY
-    return history_job.route(prepared_events(spark, data_dir), stored_history(spark, data_dir), spec)
+    return history_job.route(_one_batch(spark, data_dir), stored_history(spark, data_dir), spec)
 
 
 def consent_history_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the history job with all prepared events as one batch, and return the change set that it wrote."""
-    events, history = prepared_events(spark, data_dir), stored_history(spark, data_dir)
+    events, history = _one_batch(spark, data_dir), stored_history(spark, data_dir)
     root = work_folder(spark, "history")
     return history_job.build_history(events, history, root, RUN.batch_id, RUN, tags=CONSENT_EVENTS.tags)
 
@@ -98,7 +102,7 @@ def null_regressions_last_known(spark: SparkSession, data_dir: str) -> DataFrame
 def history_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store a history from the prepared events alone."""
     table = history_job.history_table(spark, work_folder(spark, "initial-load"))
-    versions = history_job.initial_load(table, prepared_events(spark, data_dir), RUN)
+    versions = history_job.initial_load(table, _one_batch(spark, data_dir), RUN)
     return versions.select(PHONE, "version_no", RECORD_ID, *INTERVAL, "delete_ts", *FLAGS)
 
 
@@ -113,7 +117,7 @@ def history_replay_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_splice_late(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put even backdated events in their true place in a copy of the history; return the touched phones' rows."""
     table = history_copy(spark, data_dir, work_folder(spark, "splice"))
-    spliced = history_job.splice_late(table, prepared_events(spark, data_dir), RUN)
+    spliced = history_job.splice_late(table, _one_batch(spark, data_dir), RUN)
     return spliced.select(PHONE, EFFECTIVE, RECORD_ID, VERSION_ID, EXPIRATION, CURRENT, *FLAGS)
 
 

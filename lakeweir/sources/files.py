@@ -15,6 +15,8 @@ from lakeweir.functions.instants import instant
 from lakeweir.functions.json_values import is_object, parse_strict
 from lakeweir.functions.text import utf8_text
 from lakeweir.operators.shape import conform, evaluate_once, split_lines
+from lakeweir.operators.skew import broadcast_if_small
+from lakeweir.session import materialize
 from lakeweir.sources import filesystem
 from lakeweir.sources.local import as_struct, local_frame
 
@@ -103,29 +105,25 @@ def scan_wellformed(spark: SparkSession, paths: Sequence[str], data_format: str,
 
 
 def scan_lines(spark: SparkSession, paths: Sequence[str], names: str = "*") -> DataFrame:
-    """Read the text files whose ``names`` match a pattern as ``file_path``, ``line_no`` from 1 and ``line_text``.
+    """Read the text files whose ``names`` match a pattern as ``file_no``, ``file_path``, ``line_no`` and ``line_text``.
 
-    Lines are numbered within each input split and then shifted by the sizes of the file's earlier
-    splits, so a large file is never gathered in one task.
+    Files count from 0 in the order of their paths, and lines from 1. The lines are checkpointed with a running
+    id and never shuffled: a table of one row per input split says how to shift that id to a line number.
     """
-    lines = spark.read.text(_require_files(paths), recursiveFileLookup=True, pathGlobFilter=names).select(
-        _source_path().alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.col("value").alias("line_text"),
-    )
-    up_to_split = Window.partitionBy("file_path").orderBy("split")
-    offsets = (
-        lines.groupBy("file_path", "split")
-        .agg(F.count("*").alias("n_lines"))
-        .withColumn("lines_before", F.sum("n_lines").over(up_to_split) - F.col("n_lines"))
-    )
-    within_split = Window.partitionBy("file_path", "split").orderBy("read_order")
-    line_no = (F.col("lines_before") + F.row_number().over(within_split)).cast("int")
-    return (
-        lines.withColumn("read_order", F.monotonically_increasing_id())
-        .join(offsets, ["file_path", "split"])
-        .select("file_path", line_no.alias("line_no"), "line_text")
+    scan = spark.read.text(_require_files(paths), recursiveFileLookup=True, pathGlobFilter=names)
+    split = ["_metadata.file_path AS uri", "_metadata.file_block_start AS split"]
+    lines = materialize(scan.selectExpr(*split, "monotonically_increasing_id() AS id", "value AS line_text"))
+    files = local_frame(spark, enumerate(sorted(scan.inputFiles())), "file_no bigint, file_path string")
+
+    lines_so_far = F.sum("n_lines").over(Window.partitionBy("uri").orderBy("split"))
+    splits = (
+        lines.groupBy("uri", "split")
+        .agg(F.count("*").alias("n_lines"), F.max("id").alias("last_id"))
+        .withColumns({"shift": lines_so_far - F.col("last_id"), "file_path": _plain_path(F.col("uri"))})
+        .join(files.withColumn("file_path", _plain_path(F.col("file_path"))), "file_path")
     )
+    numbered = lines.join(broadcast_if_small(splits), ["uri", "split"])
+    return numbered.selectExpr("file_no", "file_path", "int(id + shift) AS line_no", "line_text")
 
 
 def scan_json_lines(spark: SparkSession, paths: Sequence[str], batch_id: str) -> DataFrame:
@@ -133,10 +131,7 @@ def scan_json_lines(spark: SparkSession, paths: Sequence[str], batch_id: str) ->
 
     ``line_id`` is unique within the batch and follows file name, then line number.
     """
-    lines = scan_lines(spark, paths)
-    numbered = local_frame(spark, enumerate(sorted(lines.inputFiles())), "file_no bigint, uri string")
-    files = numbered.select("file_no", _plain_path(F.col("uri")).alias("file_path"))
-    return lines.join(files, "file_path").select(
+    return scan_lines(spark, paths).select(
         (F.shiftleft("file_no", 32) + F.col("line_no")).alias("line_id"),
         F.lit(batch_id).alias("batch_id"),
         F.col("file_path").alias("source_file"),

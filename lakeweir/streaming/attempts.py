@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeweir.functions.instants import cut_to, utc_date
@@ -39,11 +39,15 @@ def reported_attempts(messages: DataFrame, schemas: DataFrame) -> DataFrame:
     return evaluate_once(parsed, **fields).select(*FIELDS).dropna()
 
 
+def _hour() -> Column:
+    return cut_to(F.col("attempted_at"), "hour")
+
+
 def hourly_counts(attempts: DataFrame) -> DataFrame:
     """Count distinct attempts and phones per UTC hour, purpose and channel."""
     return (
         attempts.distinct()
-        .withColumn("window_start", cut_to(F.col("attempted_at"), "hour"))
+        .withColumn("window_start", _hour())
         .groupBy(*_HOUR_KEY)
         .agg(F.count("*").alias("n_attempts"), F.count_distinct("phone_no").alias("n_phones"))
     )
@@ -53,7 +57,8 @@ def keep_hourly_counts(messages: DataFrame, schemas: DataFrame, root: str, every
     """Keep exact hourly counts of attempts current, however late a message or its retry comes; return them.
 
     A watermark would drop late messages, and without one the stream's state would grow for ever. So
-    attempts are stored by day, and each micro-batch recounts the days that it touches.
+    attempts are stored by day, and each micro-batch recounts the hours that it touches. A retried
+    micro-batch stores its attempts twice, which changes no count.
     """
     spark, folder = messages.sparkSession, f"{root}/attempts"
     attempts = reported_attempts(messages, schemas).withColumn("day", utc_date(F.col("attempted_at")))
@@ -61,8 +66,12 @@ def keep_hourly_counts(messages: DataFrame, schemas: DataFrame, root: str, every
 
     def recount(batch: DataFrame, _: int) -> None:
         arrived = materialize(batch.distinct())
+
+        # The calendar bounds both, however many attempts arrive.
         days = [row.day for row in arrived.select("day").distinct().collect()]
-        stored = scan_batches(spark, folder, arrived.schema).where(F.col("day").isin(days))
+        hours = arrived.select(_hour().alias("hour")).distinct()
+        of_days = scan_batches(spark, folder, arrived.schema).where(F.col("day").isin(days))
+        stored = of_days.join(F.broadcast(hours), _hour() == F.col("hour"), "left_semi")
         run_together(
             spark,
             lambda: table.upsert(hourly_counts(arrived.unionByName(stored))),

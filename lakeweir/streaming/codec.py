@@ -34,11 +34,14 @@ def encode_json(
 
 
 def with_writer_schema(messages: DataFrame, schemas: DataFrame, data_format: str) -> DataFrame:
-    """Add each frame's ``registry_no``, ``payload`` and, if that is a schema of this format, ``schema_fields``."""
+    """Add each frame's ``registry_no``, ``payload`` and, if that is a schema of this format, ``schema_fields``.
+
+    The registry has one row per schema version and does not grow with the data, so it is broadcast.
+    """
     value = F.col("message_value")
     registry = schemas.where(F.col("data_format") == data_format).select("registry_no", "schema_fields")
     framed = messages.withColumns({"registry_no": frame_registry_no(value), "payload": frame_payload(value)})
-    return framed.join(registry, "registry_no", "left")
+    return framed.join(F.broadcast(registry), "registry_no", "left")
 
 
 def _with_json_texts(framed: DataFrame) -> DataFrame:

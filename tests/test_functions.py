@@ -96,6 +96,10 @@ def test_objects_are_walked_in_written_order_with_numbers_as_written(spark):
     ]
 
 
+def test_bytes_that_are_not_utf8_are_no_object(spark):
+    assert evaluate(spark, lambda data: object_nodes(data.cast("string")), [b'{"a":"\xe9"}'], "binary") == [None]
+
+
 def test_tags_split_at_the_first_colon_and_the_last_value_wins(spark):
     parsed = evaluate(spark, tag_map, ["a:1, b : 2:3, junk, a:4", "", ":"])
     assert list(map(dict, parsed)) == [{"a": "4", "b": "2:3"}, {}, {"": ""}]

@@ -12,6 +12,7 @@ from pathlib import Path
 import pytest
 
 from lakeweir import cli
+from lakeweir.operators.contracts import feed_contracts
 from lakeweir.operators.verdicts import HARD, SOFT
 from lakeweir.plans import gate, history_job, ingest, lineage, tagging
 from lakeweir.plans.consent_model import INGESTED_SCHEMA
@@ -183,6 +184,22 @@ def test_the_gate_can_clean_and_deduplicate_what_it_publishes(spark, awkward, ro
         replace(SOFT, publishes=True)
 
 
+def test_a_catalog_table_becomes_a_contract_for_the_gate(spark, tmp_path):
+    declared = [("id", "NUMBER(18,0)", "False"), ("owed", "number(18, 2)", "true"), ("rate", "NUMBER(9,4)", None)]
+    assets = [{"asset_id": 0, "asset_type": "Table", "asset_name": "LOANS", "schema_name": "raw", "community": "c"}]
+    for number, (name, *values) in enumerate([*declared, ("ID", "DATE", None)], 1):
+        attributes = list(zip(["Technical Data Type", "Is Nullable"], values))
+        assets.append({"asset_id": number, "asset_type": "Column", "asset_name": name, "asset_attributes": attributes})
+    links = [{"source_id": number, "target_id": 0, "relation_type": "column_of"} for number in range(1, 5)]
+    write_rows(f"{tmp_path}/assets", "catalog_assets", assets)
+    write_rows(f"{tmp_path}/links", "catalog_relations", links)
+    feed = f"--feed loans --schema-version 1 --schemas {tmp_path}/schemas"
+    assert run(f"contract c/raw/LOANS --assets {tmp_path}/assets --relations {tmp_path}/links {feed}") == 0
+
+    fields = [("ID", "bigint", False), ("OWED", "decimal", True), ("RATE", "string", True)]
+    assert_rows(feed_contracts(spark.read.parquet(f"{tmp_path}/schemas")), [("loans", 1, fields)])
+
+
 def test_tagging_reports_what_it_cannot_use_and_a_rerun_changes_nothing(spark, root, tmp_path):
     assets = [(1, "Table", "LOANS"), (2, "Column", "ssn")]
     rows = [{"asset_id": n, "asset_type": kind, "asset_name": name, "schema_name": "raw"} for n, kind, name in assets]
