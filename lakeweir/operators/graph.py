@@ -1,7 +1,7 @@
 """Following links to any depth: connected groups, and distance from a set of origins.
 
 Both take edges as a DataFrame of ``source`` and ``target`` and iterate until nothing changes. Each
-pass is checkpointed, which keeps the plan short and lets a lost executor cost one pass at most.
+pass ends on shared storage, which keeps the plan short and lets a lost executor cost one pass at most.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeweir.operators.shape import union_all
 from lakeweir.operators.skew import HotKeys, attach_group, lookup
-from lakeweir.session import materialize
+from lakeweir.session import materialize, materialize_as_table
 
 _HOPS_PER_PASS = 4
 
@@ -55,7 +55,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         small_stars = attach_group(large_stars, ["node"], smallest, ["via"], hubs).select(
             F.inline(F.array(_edge("node", "smallest"), _edge("other", "smallest")))
         )
-        links = materialize(small_stars.where(F.col("node") != F.col("other")).distinct())
+        links = materialize_as_table(small_stars.where(F.col("node") != F.col("other")).distinct())
     return links.withColumnRenamed("other", "component")
 
 

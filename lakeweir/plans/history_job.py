@@ -48,11 +48,15 @@ def history_table(spark: SparkSession, root: str) -> KeyedTable:
     return KeyedTable(spark, root, keys, [YEAR_COLUMN, MONTH_COLUMN], model.TABLE_SCHEMA)
 
 
-def import_history(history: DataFrame, root: str) -> KeyedTable:
-    """Start a history table from existing rows, unless it has been started already."""
+def import_history(history: DataFrame, root: str, by_month: bool = True) -> KeyedTable:
+    """Start a history table from existing rows, unless it has been started already.
+
+    A batch closes versions that began in any month, so each commit writes a file per month. Turn ``by_month``
+    off for a table that takes many small batches.
+    """
     table = history_table(history.sparkSession, root)
     if not table.exists():
-        table.overwrite(conform(history, model.TABLE_SCHEMA))
+        (table if by_month else replace(table, partition_by=())).overwrite(conform(history, model.TABLE_SCHEMA))
     return table
 
 

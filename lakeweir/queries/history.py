@@ -32,9 +32,9 @@ def stored_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "consent_history")
 
 
-def history_copy(spark: SparkSession, data_dir: str, root: str) -> KeyedTable:
+def history_copy(spark: SparkSession, data_dir: str, root: str, by_month: bool = True) -> KeyedTable:
     """Copy the stored history to a table that a job may change."""
-    return history_job.import_history(stored_history(spark, data_dir), f"{root}/history")
+    return history_job.import_history(stored_history(spark, data_dir), f"{root}/history", by_month)
 
 
 def versions_by_line(table: KeyedTable) -> DataFrame:
@@ -109,7 +109,7 @@ def history_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_replay_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the prepared batches to a copy of the history one after another, and return the whole table."""
     root = work_folder(spark, "replay")
-    table = history_copy(spark, data_dir, root)
+    table = history_copy(spark, data_dir, root, by_month=False)
     history_job.replay_batches(table, prepared_events(spark, data_dir), root, RUN.run_time)
     return table.read().select(RECORD_ID, VERSION_ID, PHONE, *INTERVAL, "created_by", "update_by", *FLAGS)
 

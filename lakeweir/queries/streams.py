@@ -91,7 +91,7 @@ def stream_attempt_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_consent_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw lines into a copy of the history, batch by batch, and return the whole table."""
     root = work_folder(spark, "history-stream")
-    table = history_copy(spark, data_dir, root)
+    table = history_copy(spark, data_dir, root, by_month=False)
     consent.keep_history(stream_for_parsing(spark, data_dir, "consent_lines"), table, root, lambda: RUN.run_time)
     return versions_by_line(table)
 

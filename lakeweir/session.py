@@ -62,6 +62,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_as_table(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, for a loop that joins its result to itself.
+
+    A checkpoint inherits its plan's size estimate, which every such join squares, until merely planning
+    takes hours. A written table starts from its real size.
+    """
+    folder = work_folder(df.sparkSession, "pass")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, wait for all of them and raise the first failure."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

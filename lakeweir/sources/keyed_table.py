@@ -27,6 +27,7 @@ class _Commit:
 
     number: int = 0
     schema: dict = field(default_factory=dict)
+    partition_by: Sequence[str] = ()
     base: str = ""
     changes: Sequence[str] = ()
     labels: Sequence[str] = ()
@@ -39,8 +40,10 @@ class KeyedTable:
     Every write goes to a new folder and takes effect when one small commit file names it, so a stop in
     mid-write leaves the earlier state readable. An upsert writes only the changed rows, and the table is
     compacted when it has more than ``max_changes`` such folders. Nothing is ever deleted from storage, and
-    there must be one writer at a time. Null keys equal each other. A table that is given a ``schema`` reads
-    as empty until its first commit.
+    there must be one writer at a time. Null keys equal each other.
+
+    ``partition_by`` and ``schema`` describe a new table, and its first commit records them. A table that is
+    given a ``schema`` reads as empty until then.
     """
 
     spark: SparkSession
@@ -75,8 +78,8 @@ class KeyedTable:
 
     def overwrite(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
-        schema = rows.schema.toNullable().jsonValue()
-        self._commit(self._latest(), label, schema=schema, base=self._write(rows), changes=())
+        commit, schema = self._latest(), rows.schema.toNullable().jsonValue()
+        self._commit(commit, label, schema=schema, base=self._write(rows, commit), changes=())
 
     def upsert(
         self,
@@ -101,7 +104,7 @@ class KeyedTable:
             removed = [] if deletes is None else [deletes.selectExpr(*map(quoted, self.keys), "true AS _deleted")]
             marked = union_all([rows.selectExpr("*", "false AS _deleted"), *removed])
             rows = marked.selectExpr("*", f"{commit.number + 1}L AS _commit")
-        folder, *_ = run_together(self.spark, partial(self._write, rows), *alongside)
+        folder, *_ = run_together(self.spark, partial(self._write, rows, commit), *alongside)
         placed = {"changes": (*commit.changes, folder)} if commit.number else {"base": folder}
         self._commit(commit, label, schema=schema.jsonValue(), **placed)
         if len(commit.changes) >= self.max_changes:
@@ -132,7 +135,7 @@ class KeyedTable:
             self.overwrite(self.read())
         else:
             newest = keep_last(self._scan(commit.changes, commit), self.keys, ["_commit"])
-            self._commit(commit, None, changes=[self._write(newest)])
+            self._commit(commit, None, changes=[self._write(newest, commit)])
 
     def unused_folders(self) -> list[str]:
         """List the data folders that the present state does not need, for a retention job to expire."""
@@ -153,16 +156,16 @@ class KeyedTable:
         reader = self.spark.read.schema(schema).option("basePath", self._path(""))
         return reader.parquet(*map(self._path, folders)).selectExpr(*map(quoted, schema.names))
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame, commit: _Commit) -> str:
         folder = f"write_id=w{uuid.uuid4().hex}"
-        writer = sized_writer(rows, *self.partition_by) if self.partition_by else rows.write.format("parquet")
+        writer = sized_writer(rows, *commit.partition_by) if commit.partition_by else rows.write.format("parquet")
         writer.save(self._path(folder))
         return folder
 
     def _latest(self) -> _Commit:
         names = filesystem.child_names(self.spark, f"{self.root}/commits")
         if not names:
-            return _Commit()
+            return _Commit(partition_by=self.partition_by)
         return _Commit(**json.loads(filesystem.read_text(self.spark, f"{self.root}/commits/{names[-1]}")))
 
     def _commit(self, earlier: _Commit, label: str | None, **changed: object) -> None:

@@ -135,10 +135,10 @@ def test_daily_counts_carry_over_centuries(spark):
 
 
 def test_a_long_chain_and_a_large_star_are_one_group_each(hostile):
-    chain = random.Random(3).sample(range(200), 200)
-    edges = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(500, 600)), (700, 700)]
+    chain, leaves = [*random.Random(3).sample(range(200), 200), *range(200, 8000)], range(10_000, 20_000)
+    edges = [*zip(chain, chain[1:]), *((30_000, leaf) for leaf in leaves), (9000, 9000)]
     groups = graph.connected_components(local_frame(hostile, edges, "source int, target int"))
-    assert_rows(groups, [(node, 0) for node in range(1, 200)] + [(node, 500) for node in [*range(501, 600), 999]])
+    assert_rows(groups, [(node, 0) for node in chain if node] + [(node, leaves[0]) for node in [*leaves[1:], 30_000]])
 
 
 def test_distances_end_on_cycles_and_prefer_the_smaller_origin(spark):
