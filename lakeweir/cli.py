@@ -47,7 +47,8 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
 def _chain(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run ingest, history and merge for one batch, going on from the first unfinished stage."""
     lines, table = scan_json_lines(spark, args.files, args.batch_id), history_job.history_table(spark, args.table)
-    run_chain(lines, table, args.root, args.batch_id, Run(args.run_id, args.run_time))
+    if not run_chain(lines, table, args.root, args.batch_id, Run(args.run_id, args.run_time)):
+        raise BatchFailed(f"Batch {args.batch_id} has no valid event")
 
 
 def _import_history(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -118,7 +119,7 @@ _ARGUMENTS = {
     "--audit": {"required": True, "help": "Parquet table of loads"},
     "--batch-id": {"required": True, "help": "name of the batch's dated folders"},
     "--every": {"help": "keep polling at this interval, such as '1 minute'"},
-    "--feed": {"required": True},
+    "--feed": {"required": True, "help": "name of the feed in the schema table"},
     "--hand-over": {"action": "store_true", "help": "print the export's location for the next job"},
     "--kafka": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a Kafka client property"},
     "--messages": {"required": True, "help": "kafka://HOST:PORT, or a folder of messages"},
@@ -126,9 +127,9 @@ _ARGUMENTS = {
     "--relations": {"required": True, "help": "Parquet export of the catalog's relations"},
     "--report-only": {"action": "store_true", "help": "run the soft audit, which publishes nothing"},
     "--root": {"required": True, "help": "folder under which the job writes"},
-    "--run-id": {"required": True},
+    "--run-id": {"required": True, "help": "name of this run; a retry uses the same"},
     "--run-time": {"type": datetime.fromisoformat, "help": "ISO 8601 instant with an offset; now by default"},
-    "--schema-version": {"required": True, "type": int},
+    "--schema-version": {"required": True, "type": int, "help": "version of the feed's contract"},
     "--schemas": {"required": True, "help": "Parquet table of contracts and message schemas"},
     "--source": {"default": "refined.CONSENT_HISTORY", "help": "SCHEMA.TABLE that must be fresh"},
     "--strict": {"action": "store_true", "help": "never lose a known consent, and let states return"},

@@ -7,20 +7,25 @@ from pyspark.sql import DataFrame
 from lakeweir.operators.shape import Run
 from lakeweir.plans import history_job, ingest
 from lakeweir.plans.consent_model import INGESTED_SCHEMA
-from lakeweir.sources.files import scan_batches
+from lakeweir.sources.files import scan_batches, stored_batch_ids
 from lakeweir.sources.keyed_table import KeyedTable
 from lakeweir.sources.sinks import batch_ids_of
 
 
-def run_chain(lines: DataFrame, table: KeyedTable, root: str, chain_id: str, run: Run) -> None:
+def run_chain(lines: DataFrame, table: KeyedTable, root: str, chain_id: str, run: Run) -> bool:
     """Take raw lines into the history table, with all their batches as the one change set ``chain_id``.
 
-    Each stage leaves a mark when it is done, so a rerun goes on from the first unfinished one.
+    Each stage leaves a mark when it is done, so a rerun goes on from the first unfinished one. Returns whether
+    the change set is merged. Without a valid event the chain stops after ingest, so the lines can be sent again.
     """
-    spark = lines.sparkSession
+    spark, folder = lines.sparkSession, ingest.prepared_folder(root)
     if not history_job.is_built(spark, root, chain_id):
         ingest.ingest(lines, root)
-        stored = scan_batches(spark, ingest.prepared_folder(root), INGESTED_SCHEMA)
-        prepared = stored.where(stored.batch_id.isin(batch_ids_of(lines)))
+        batch_ids = set(batch_ids_of(lines)) & set(stored_batch_ids(spark, folder))
+        if not batch_ids:
+            return False
+        stored = scan_batches(spark, folder, INGESTED_SCHEMA)
+        prepared = stored.where(stored.batch_id.isin(batch_ids))
         history_job.build_history(prepared, table.read(), root, chain_id, run, tags=ingest.CONSENT_EVENTS.tags)
     table.upsert(history_job.read_change_set(spark, root, chain_id), label=chain_id)
+    return True

@@ -191,5 +191,5 @@ def gate_folder(
     failed = verdicts.where("verdict != 'pass'").select("file_path", "verdict")
     if named := failed.orderBy("file_path").take(_MAX_NAMED_FILES):
         files = ", ".join(f"{path} ({verdict})" for path, verdict in named)
-        raise BatchFailed(f"{failed.count()} files of batch {batch_id} failed; see {root}/findings for all: {files}")
+        raise BatchFailed(f"Batch {batch_id} has {failed.count()} failed file(s), all in {root}/findings: {files}")
     return verdicts

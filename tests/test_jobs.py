@@ -106,6 +106,16 @@ def test_the_chain_goes_on_from_its_first_unfinished_stage(spark, root, tmp_path
     assert_rows(history_job.history_table(spark, f"{root}/history").read().select("phone_no"), [("1",)])
 
 
+def test_a_batch_that_stops_the_chain_can_be_sent_again(spark, root, tmp_path):
+    (path,) = land(tmp_path, {"events.json": "{cut"})
+    command = f"chain {path} --batch-id 01 --root {root} --table {root}/history {AT_NOON}"
+    statuses = [run(command)]
+    land(tmp_path, {"events.json": event("1", 1, True)})
+    statuses.append(run(command))
+    assert_rows(history_job.history_table(spark, f"{root}/history").read().select("phone_no"), [("1",)])
+    assert statuses == [1, 0]
+
+
 def test_a_replay_resumes_with_the_first_batch_that_was_not_applied(spark, root):
     records = [
         {
