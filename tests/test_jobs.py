@@ -179,6 +179,14 @@ def test_a_rerun_of_the_gate_withdraws_only_its_own_batchs_output(spark, awkward
     assert_rows(published, [("007", "01")])
 
 
+def test_a_batch_of_one_zero_byte_file_fails_cleanly(awkward, root, tmp_path, capsys):
+    (path,) = land(tmp_path / "01", {"nothing.txt": ""})
+    assert run(gate_command(awkward, tmp_path / "01", root)) == 1
+    assert run(f"ingest {path} --batch-id 01 --root {root}") == 1
+    report = capsys.readouterr().err
+    assert "nothing.txt (unsupported)" in report and "no valid event" in report
+
+
 def test_the_audit_accepts_a_blank_and_publishes_nothing(awkward, root, tmp_path):
     land(tmp_path / "01", {"loans.csv": HEADER + LOAN.replace(",3,", ", ,")})
     assert run(gate_command(awkward, tmp_path / "01", root) + " --report-only") == 0
