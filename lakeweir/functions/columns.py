@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import operator
 from collections.abc import Callable, Iterable
 from functools import reduce
@@ -27,6 +28,11 @@ def packed(names: Iterable[str]) -> Column:
     return F.expr(f"struct({', '.join(map(quoted, names))})")
 
 
+def constant(value: object, data_type: str) -> Column:
+    """Make one literal of a nested list or dict. Unlike ``lit``, this adds no expression per element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """Join conditions with OR; false if there are none."""
     return reduce(operator.or_, conditions, F.lit(False))

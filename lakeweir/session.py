@@ -63,13 +63,13 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def materialize_as_table(df: DataFrame) -> DataFrame:
-    """Like ``materialize``, for a loop that joins its result to itself.
+    """Like ``materialize``, for a result whose readers need different columns, or a loop that joins it to itself.
 
     A checkpoint inherits its plan's size estimate, which every such join squares, until merely planning
     takes hours. A written table starts from its real size.
     """
     folder = work_folder(df.sparkSession, "pass")
-    df.write.parquet(folder)
+    df.write.parquet(folder, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

@@ -35,6 +35,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """Return a path with its scheme and from the top of its file system, so that it means the same everywhere."""
+    system, target = _locate(spark, path)
+    return system.makeQualified(target).toString()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """List the names in a folder without the hidden ones; empty if the folder does not exist."""
     system, target = _locate(spark, folder)
@@ -67,16 +73,21 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small metadata file, replacing an earlier one."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, replacing an earlier one."""
     system, target = _locate(spark, path)
     stream = system.create(target, True)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small metadata file, replacing an earlier one."""
+    write_bytes(spark, path, text.encode())
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all. It is an error if the name is taken."""
     draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
