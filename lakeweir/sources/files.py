@@ -1,66 +1,73 @@
-"""Scans of landed files and of dated batch folders."""
+"""Scans of landed files and of dated batch folders.
+
+No landed file is passed over for its name, depth or size. The only files that are not data are *job markers*, which
+Hadoop and Spark leave in the folders that they write: ``_SUCCESS`` and the checksums ``.NAME.crc``.
+"""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from lakeweir.functions.columns import any_of
 from lakeweir.functions.csv_fields import split_csv
 from lakeweir.functions.instants import instant
 from lakeweir.functions.json_values import is_object, parse_strict
 from lakeweir.functions.text import utf8_text
-from lakeweir.operators.shape import conform, evaluate_once, split_lines
+from lakeweir.operators.shape import conform, evaluate_once, number_rows, split_lines, union_all
 from lakeweir.operators.skew import broadcast_if_small
 from lakeweir.session import materialize
-from lakeweir.sources import filesystem
+from lakeweir.sources import filesystem, objects
 from lakeweir.sources.local import as_struct, local_frame
+from lakeweir.workers import ship_library
 
-LISTING_SCHEMA = "file_path string, size_bytes bigint, modified_at timestamp"
+SPLIT_BYTES_SETTING = "spark.lakeweir.fileSplitBytes"
+DEFAULT_SPLIT_BYTES = 64 * 2**20
 
+_JOB_MARKER = r"/(?:_SUCCESS|\.[^/]+\.crc)$"
+_NO_END = 2**63 - 1
 
-def _plain_path(uri: Column) -> Column:
-    """Turn a percent-encoded file URI into the path that a listing shows."""
-    return F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), r"\A(\w+):///", "$1:/")
 
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Share out rows that are tiny but each stand for a file's worth of work, so Spark would give them one task."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
-def _source_path() -> Column:
-    return _plain_path(F.col("_metadata.file_path"))
 
+def _list(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """List the files at or under some paths. Executors open the folders, and a wide tree takes several passes."""
+    ship_library(spark)
+    pending, passes = local_frame(spark, [(path,) for path in paths], "file_path string"), []
+    while True:
+        passes.append(materialize(pending.mapInArrow(objects.visit_paths, from_arrow_schema(objects.ENTRY))))
+        folders = passes[-1].where("is_folder")
+        if folders.isEmpty():
+            return union_all(passes).where("NOT is_folder").drop("is_folder")
+        pending = _spread(folders, "file_path")
 
-def _require_files(paths: Sequence[str], ending: str = "") -> list[str]:
-    """Check a list of files, and escape what Spark would take for a wildcard in their names."""
-    if not paths:
-        raise ValueError("There are no files to read")
-    others = [path for path in paths if not path.lower().endswith(ending)]
-    if others:
-        raise ValueError(f"Not {ending} files: {others}")
-    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
 
+def list_files(spark: SparkSession, root: str, modified_after: datetime | None = None) -> DataFrame:
+    """List ``file_path``, ``size_bytes`` and ``modified_at`` of every file under a folder, reading none."""
+    listing = _list(spark, [filesystem.qualified(spark, root)] if filesystem.exists(spark, root) else [])
+    return listing if modified_after is None else modified_since(listing, modified_after)
 
-def _all_files(spark: SparkSession) -> DataFrameReader:
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True)
 
+def without_job_markers(listing: DataFrame) -> DataFrame:
+    """Keep the files of a listing that hold data."""
+    return listing.where(~F.col("file_path").rlike(_JOB_MARKER))
 
-def list_files(spark: SparkSession, root: str, modified_after: datetime | None = None) -> DataFrame:
-    """List ``file_path``, ``size_bytes`` and ``modified_at`` of the files under a folder, reading none.
 
-    Spark's scans pass over zero-byte files although its file index knows them, so those are looked up
-    singly and added.
-    """
-    if not filesystem.exists(spark, root):
-        return local_frame(spark, [], LISTING_SCHEMA)
-    scan = _all_files(spark).load(root)
-    filled = scan.selectExpr("path AS file_path", "length AS size_bytes", "modificationTime AS modified_at")
-    indexed = local_frame(spark, [(uri,) for uri in scan.inputFiles()], "uri string")
-    unseen = indexed.join(filled, _plain_path(F.col("uri")) == F.col("file_path"), "left_anti").collect()
-    empty = local_frame(spark, [filesystem.file_status(spark, row.uri) for row in unseen], LISTING_SCHEMA)
-    listing = filled.unionByName(empty)
-    return listing if modified_after is None else modified_since(listing, modified_after)
+def folders_under(spark: SparkSession, root: str) -> Column:
+    """List the folders that lie between ``root`` and a listed ``file_path``, outermost first."""
+    top = filesystem.qualified(spark, root).rstrip("/")
+    return F.regexp_extract_all(F.substr("file_path", F.lit(len(top) + 1)), F.lit("([^/]+)/"), 1)
 
 
 def modified_since(listing: DataFrame, mark: datetime) -> DataFrame:
@@ -68,18 +75,102 @@ def modified_since(listing: DataFrame, mark: datetime) -> DataFrame:
     return listing.where(F.col("modified_at") > instant(mark))
 
 
+def named_files(spark: SparkSession, paths: Sequence[str], ending: str = "") -> DataFrame:
+    """List some files, and the data files under some folders, each once. All must exist and have the ``ending``."""
+    if not paths:
+        raise ValueError("There are no files to read")
+    if absent := [path for path in paths if not filesystem.exists(spark, path)]:
+        raise FileNotFoundError(f"No such files: {absent}")
+    named = [filesystem.qualified(spark, path) for path in paths]
+    path = F.col("file_path")
+    is_data = ~path.rlike(_JOB_MARKER) | path.isin([name for name in named if re.search(_JOB_MARKER, name)])
+    listing = _list(spark, named).where(is_data).dropDuplicates(["file_path"])
+    if ending and (other := listing.where(~F.lower(path).endswith(ending)).first()):
+        raise ValueError(f"Not {ending} files, such as {other.file_path}")
+    return listing
+
+
+def with_read_errors(listing: DataFrame) -> DataFrame:
+    """Try to open every listed file, and add its ``read_error``, which is null if there is none."""
+    ship_library(listing.sparkSession)
+    error = F.arrow_udf(objects.open_errors, "string")("file_path")
+    return materialize(_spread(listing, "file_path").withColumn("read_error", error))
+
+
+def _splits(listing: DataFrame, verbatim: bool) -> DataFrame:
+    """Cut files into ranges of bytes. Lines are counted ahead only in the ranges that another follows."""
+    step = int(listing.sparkSession.conf.get(SPLIT_BYTES_SETTING, str(DEFAULT_SPLIT_BYTES)))
+    is_compressed = any_of(F.col("file_path").endswith(ending) for ending in objects.COMPRESSED_ENDINGS if not verbatim)
+    starts = F.sequence(F.lit(0), F.when(is_compressed, 0).otherwise(F.col("size_bytes") - 1), F.lit(step))
+    end = F.when(is_compressed, _NO_END).otherwise(F.least(F.col("start") + step, "size_bytes"))
+    ranges = listing.where("size_bytes > 0").withColumn("start", F.explode(starts)).withColumn("end", end)
+
+    followed = _spread(ranges.where("end < size_bytes"), "file_path", "start")
+    counted = followed.withColumn("n_lines", F.arrow_udf(objects.count_lines, "bigint")("file_path", "start", "end"))
+    so_far = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("start"))
+    before = counted.withColumn("lines_before", so_far).selectExpr("file_path", "end AS start", "lines_before")
+    numbered = ranges.join(before, ["file_path", "start"], "left").fillna(0, ["lines_before"])
+    return materialize(_spread(numbered.select("file_path", "start", "end", "lines_before"), "start", "file_path"))
+
+
+def scan_lines(listing: DataFrame, verbatim: bool = False) -> DataFrame:
+    """Read listed files of any size as ``file_path``, ``line_no`` from 1 and ``line_text``, without a shuffle of lines.
+
+    A line ends at LF alone. One CR before that, and a byte order mark, are dropped and compressed files are unpacked,
+    unless the bytes are wanted ``verbatim``. A file that cannot be read fails the scan.
+    """
+    ship_library(listing.sparkSession)
+    read = partial(objects.read_splits, verbatim=verbatim)
+    lines = _splits(listing, verbatim).mapInArrow(read, "file_path string, line_no int, line_text binary")
+    return lines.withColumn("line_text", F.col("line_text").cast("string"))
+
+
+def _filled_lines(spark: SparkSession, paths: Sequence[str], ending: str = "") -> DataFrame:
+    lines = scan_lines(named_files(spark, paths, ending)).where("line_text != ''")
+    return lines.withColumnRenamed("file_path", "source_file")
+
+
+def _marking_headers(lines: DataFrame) -> DataFrame:
+    """Add ``is_header``, which holds for the first of each file's lines."""
+    firsts = broadcast_if_small(lines.groupBy("source_file").agg(F.min("line_no").alias("header_no")))
+    return lines.join(firsts, "source_file").withColumn("is_header", F.expr("line_no = header_no"))
+
+
 def scan_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Read ``.csv`` files that share a header, as string columns plus ``source_file``.
 
-    A file with another header fails the scan rather than having its columns matched by position.
+    Short rows are padded and long ones cut; see ``scan_wellformed`` to leave them out. A file with another header
+    fails the scan rather than having its columns matched by position.
     """
-    rows = spark.read.csv(_require_files(paths, ".csv"), header=True, escape='"', enforceSchema=False)
-    return rows.withColumn("source_file", _source_path())
+    lines = _marking_headers(_filled_lines(spark, paths, ".csv"))
+    headers = [row[0] for row in lines.where("is_header").select(split_csv(F.col("line_text"))).distinct().take(2)]
+    if len(headers) != 1 or headers[0] is None:
+        raise ValueError(f"The files do not share one readable header: {headers}")
+    by_place = ", ".join(f"field{place} string" for place in range(len(headers[0])))
+    rows = evaluate_once(lines.where("NOT is_header"), record=F.from_csv("line_text", by_place, {"escape": '"'}))
+    return rows.select("record.*", "source_file").toDF(*headers[0], "source_file")
+
+
+def _json_objects(lines: DataFrame) -> DataFrame:
+    return evaluate_once(lines, parsed=parse_strict(F.col("line_text"))).where(is_object(F.col("parsed")))
+
+
+def _common_type(objects_found: DataFrame) -> str:
+    """Return the struct that holds every one of some parsed objects. A field that is always null is text."""
+    described = objects_found.agg(F.schema_of_variant_agg("parsed")).first()[0]
+    plain = {"OBJECT": "STRUCT", "VOID": "STRING"}
+    struct = re.sub(r"`[^`]*`|\w+:|\w+", lambda word: plain.get(word[0], word[0]), described)
+    return struct if struct.startswith("STRUCT") else "STRUCT<>"
 
 
 def scan_json(spark: SparkSession, paths: Sequence[str], schema: StructType | str | None = None) -> DataFrame:
-    """Read ``.json`` files of one object per line, plus ``source_file``. Without a schema, one is inferred."""
-    return spark.read.json(_require_files(paths, ".json"), schema=schema).withColumn("source_file", _source_path())
+    """Read ``.json`` files of one object per line, plus ``source_file``. A malformed line gives a row of nulls.
+
+    Without a schema, one is inferred from all lines.
+    """
+    lines = _filled_lines(spark, paths, ".json")
+    record = F.from_json("line_text", schema or _common_type(_json_objects(lines)))
+    return evaluate_once(lines, record=record).select("record.*", "source_file")
 
 
 def scan_wellformed(spark: SparkSession, paths: Sequence[str], data_format: str, schema: StructType | str) -> DataFrame:
@@ -90,40 +181,15 @@ def scan_wellformed(spark: SparkSession, paths: Sequence[str], data_format: str,
     """
     if data_format not in ("csv", "json"):
         raise ValueError(f"Unknown format {data_format!r}")
-    struct, line, parsed = as_struct(schema), F.col("value"), F.col("parsed")
-    lines = spark.read.text(_require_files(paths)).withColumn("source_file", _source_path())
+    struct, lines, parsed = as_struct(schema), _filled_lines(spark, paths), F.col("parsed")
     if data_format == "json":
-        objects = evaluate_once(lines, parsed=parse_strict(line)).where(is_object(parsed))
-        record = parsed.try_cast(struct).alias("record")
-        return objects.select(record, "source_file").select("record.*", "source_file")
-    rows = evaluate_once(lines.where(line != ""), parsed=split_csv(line))
-    values = [
-        F.nullif(parsed[index], F.lit("")).try_cast(field.dataType).alias(field.name)
-        for index, field in enumerate(struct)
-    ]
-    return rows.where((F.size(parsed) == len(struct)) & (parsed != F.lit(struct.names))).select(*values, "source_file")
-
-
-def scan_lines(spark: SparkSession, paths: Sequence[str], names: str = "*") -> DataFrame:
-    """Read the text files whose ``names`` match a pattern as ``file_no``, ``file_path``, ``line_no`` and ``line_text``.
-
-    Files count from 0 in the order of their paths, and lines from 1. The lines are checkpointed with a running
-    id and never shuffled: a table of one row per input split says how to shift that id to a line number.
-    """
-    scan = spark.read.text(_require_files(paths), recursiveFileLookup=True, pathGlobFilter=names)
-    split = ["_metadata.file_path AS uri", "_metadata.file_block_start AS split"]
-    lines = materialize(scan.selectExpr(*split, "monotonically_increasing_id() AS id", "value AS line_text"))
-    files = local_frame(spark, enumerate(sorted(scan.inputFiles())), "file_no bigint, file_path string")
-
-    lines_so_far = F.sum("n_lines").over(Window.partitionBy("uri").orderBy("split"))
-    splits = (
-        lines.groupBy("uri", "split")
-        .agg(F.count("*").alias("n_lines"), F.max("id").alias("last_id"))
-        .withColumns({"shift": lines_so_far - F.col("last_id"), "file_path": _plain_path(F.col("uri"))})
-        .join(files.withColumn("file_path", _plain_path(F.col("file_path"))), "file_path")
-    )
-    numbered = lines.join(broadcast_if_small(splits), ["uri", "split"])
-    return numbered.selectExpr("file_no", "file_path", "int(id + shift) AS line_no", "line_text")
+        return _json_objects(lines).withColumn("record", parsed.try_cast(struct)).select("record.*", "source_file")
+
+    def value(index: int) -> Column:
+        return F.nullif(parsed[index], F.lit("")).try_cast(struct[index].dataType).alias(struct[index].name)
+
+    rows = evaluate_once(_marking_headers(lines).where("NOT is_header"), parsed=split_csv(F.col("line_text")))
+    return rows.where(F.size(parsed) == len(struct)).select(*map(value, range(len(struct))), "source_file")
 
 
 def scan_json_lines(spark: SparkSession, paths: Sequence[str], batch_id: str) -> DataFrame:
@@ -131,8 +197,9 @@ def scan_json_lines(spark: SparkSession, paths: Sequence[str], batch_id: str) ->
 
     ``line_id`` is unique within the batch and follows file name, then line number.
     """
-    return scan_lines(spark, paths).select(
-        (F.shiftleft("file_no", 32) + F.col("line_no")).alias("line_id"),
+    files = materialize(number_rows(named_files(spark, paths), ["file_path"], "file_no"))
+    return scan_lines(files).join(broadcast_if_small(files.select("file_path", "file_no")), "file_path").select(
+        (F.shiftleft(F.col("file_no") - 1, 32) + F.col("line_no")).alias("line_id"),
         F.lit(batch_id).alias("batch_id"),
         F.col("file_path").alias("source_file"),
         "line_no",
@@ -141,15 +208,16 @@ def scan_json_lines(spark: SparkSession, paths: Sequence[str], batch_id: str) ->
 
 
 def scan_whole_texts(spark: SparkSession, root: str) -> DataFrame:
-    """Read each file under a folder as one ``file_text``, which is null if it is unreadable or not UTF-8."""
-    listing = list_files(spark, root)
-    if not filesystem.exists(spark, root):
-        return listing.withColumn("file_text", F.lit(None).cast("string"))
-    contents = _all_files(spark).options(ignoreCorruptFiles=True, ignoreMissingFiles=True).load(root)
-    texts = contents.select(F.col("path").alias("file_path"), utf8_text(F.col("content")).alias("file_text"))
-    return listing.join(texts, "file_path", "left").withColumn(
-        "file_text", F.when(F.col("size_bytes") == 0, "").otherwise(F.col("file_text"))
-    )
+    """Read each data file under a folder as one ``file_text``, which is null if it is unreadable or not UTF-8."""
+
+    def with_content(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, content in enumerate(objects.read_whole(batch["file_path"])):
+                yield batch.slice(row, 1).append_column("file_text", pa.array([content], pa.binary()))
+
+    listing = _spread(without_job_markers(list_files(spark, root)), "file_path")
+    read = listing.mapInArrow(with_content, StructType([*listing.schema]).add("file_text", "binary"))
+    return read.withColumn("file_text", utf8_text(F.col("file_text")))
 
 
 def scan_text_lines(spark: SparkSession, root: str) -> DataFrame:

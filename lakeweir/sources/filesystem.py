@@ -5,8 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Mapping
-from datetime import UTC, datetime
-from typing import Any, NamedTuple
+from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -16,15 +15,7 @@ _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
-class FileStatus(NamedTuple):
-    """One file of a listing."""
-
-    file_path: str
-    size_bytes: int
-    modified_at: datetime
-
-
-def _locate(spark: SparkSession, path: Any) -> tuple[Any, Any]:
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
@@ -55,14 +46,6 @@ def content_size(spark: SparkSession, path: str) -> tuple[int, int]:
     return summary.getFileCount(), summary.getLength()
 
 
-def file_status(spark: SparkSession, uri: str) -> FileStatus:
-    """Describe one file, given its percent-encoded URI."""
-    system, target = _locate(spark, spark._jvm.java.net.URI(uri))
-    status = system.getFileStatus(target)
-    modified_at = datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
-    return FileStatus(status.getPath().toString(), status.getLen(), modified_at)
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small metadata file."""
     system, target = _locate(spark, path)

@@ -7,6 +7,7 @@ import re
 import threading
 import zipfile
 from collections.abc import Iterator
+from functools import cache
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 
@@ -49,11 +50,16 @@ def ship_library(spark: SparkSession) -> None:
         _supplied_applications.add(context.applicationId)
 
 
+@cache
+def _connect(uri: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(uri)
+
+
 def open_store(path: str) -> tuple[fs.FileSystem, str]:
     """Return the Arrow file system that holds a Hadoop-style path, and the path within it."""
     parts = _PATH.fullmatch(path)
     if parts["scheme"] in (None, "file"):
         return fs.LocalFileSystem(), parts["path"]
     scheme = _ARROW_SCHEMES.get(parts["scheme"], parts["scheme"])
-    store, top = fs.FileSystem.from_uri(f"{scheme}://{parts['authority'] or ''}/")
+    store, top = _connect(f"{scheme}://{parts['authority'] or ''}/")
     return store, top.rstrip("/") + parts["path"]
