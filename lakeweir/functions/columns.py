@@ -38,11 +38,6 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    """Join conditions with AND; true if there are none."""
-    return reduce(operator.and_, conditions, F.lit(True))
-
-
 def first_label(cases: Iterable[tuple[str, Column]], default: str | None = None) -> Column:
     """Return the label of the first condition that holds, else ``default``."""
     chain = None

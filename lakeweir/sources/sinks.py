@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from lakeweir.functions.columns import all_of, any_of, packed
+from lakeweir.functions.columns import packed
 from lakeweir.functions.instants import date_in_zone
+from lakeweir.session import run_together
 from lakeweir.sources import filesystem
 from lakeweir.sources.files import scan_batches
 from lakeweir.sources.local import local_frame
@@ -45,32 +48,33 @@ def batch_ids_of(rows: DataFrame) -> list[str]:
     return sorted(row.batch_id for row in rows.select("batch_id").distinct().collect())
 
 
-def _is_batch(batch: dict[str, str]) -> Column:
-    return all_of(F.col(name) == value for name, value in batch.items())
-
-
-def _stored_batches(root: str, batches: DataFrame) -> list[dict[str, str]]:
-    """Return those of a run's batches that already have a folder."""
+def _any_stored(root: str, batches: DataFrame) -> bool:
+    """Tell whether this is a rerun, without computing any of the rows."""
     spark = batches.sparkSession
     if not filesystem.exists(spark, root):
-        return []
-    owned = [row.asDict() for row in batches.distinct().collect()]
-    return [batch for batch in owned if filesystem.exists(spark, filesystem.partition_folder(root, batch))]
+        return False
+    folders = (filesystem.partition_folder(root, row.asDict()) for row in batches.distinct().toLocalIterator())
+    return any(filesystem.exists(spark, folder) for folder in folders)
 
 
-def _with_leftovers(df: DataFrame, root: str, stored: list[dict[str, str]], levels: list[str]) -> list[dict[str, str]]:
-    """Return the stored batches that have a folder for which ``df`` has no rows."""
-    if not stored:
-        return []
-    planned = {filesystem.partition_folder(root, row.asDict()) for row in df.select(*levels).distinct().collect()}
+def _stored_folders(df: DataFrame, root: str, batches: DataFrame, split_by: str | None) -> Iterator[tuple[str, bool]]:
+    """Yield the innermost folders that a run's batches already have, and whether ``df`` has rows for each."""
+    spark = df.sparkSession
+    parts = F.collect_set(F.coalesce(F.col(split_by).cast("string"), F.lit("")) if split_by else F.lit(""))
+    filled = df.groupBy(*batches.columns).agg(parts.alias("_parts"))
+    for *values, planned in batches.distinct().join(filled, batches.columns, "left").toLocalIterator():
+        folder = filesystem.partition_folder(root, dict(zip(batches.columns, values, strict=True)))
+        if split_by:
+            for part in filesystem.partition_values(spark, folder, split_by):
+                yield filesystem.partition_folder(folder, {split_by: part}), part in (planned or ())
+        elif filesystem.child_names(spark, folder):
+            yield folder, bool(planned)
 
-    def innermost_folders(batch: dict[str, str]) -> set[str]:
-        folder = filesystem.partition_folder(root, batch)
-        if len(batch) == len(levels):
-            return {folder}
-        return {f"{folder}/{name}" for name in filesystem.child_names(df.sparkSession, folder)}
 
-    return [batch for batch in stored if innermost_folders(batch) - planned]
+def _write_nothing(spark: SparkSession, folder: str) -> None:
+    """Overwrite a folder with no rows. A partitioned write makes no file for them."""
+    writer = local_frame(spark, [], "value int, part int").write.partitionBy("part").mode("overwrite")
+    writer.save(folder, "parquet", partitionOverwriteMode="static")
 
 
 def write_batches(
@@ -92,19 +96,18 @@ def write_batches(
         overwrite: Whether to replace what an earlier run wrote for these batches, or to refuse.
         sparse: Whether most folders get only a few rows; see ``sized_writer``.
     """
-    subfolders = [split_by] if split_by else []
-    levels = [*batches.columns, *subfolders]
-    stored = _stored_batches(root, batches)
-    if stored and not overwrite:
-        raise FileExistsError(filesystem.partition_folder(root, stored[0]))
-
-    # A dynamic overwrite replaces only folders that get rows, so the others need one of their own.
-    shrunk = _with_leftovers(df, root, stored, levels)
-    for batch in shrunk:
-        writer = sized_writer(df.where(_is_batch(batch)).drop(*batch), *subfolders, data_format=data_format)
-        writer.mode("overwrite").save(filesystem.partition_folder(root, batch), partitionOverwriteMode="static")
-    others = df.where(~any_of(map(_is_batch, shrunk))) if shrunk else df
-    writer = sized_writer(others, *levels, data_format=data_format, sparse=sparse)
+    spark, emptied = df.sparkSession, []
+    if _any_stored(root, batches):
+        for folder, gets_rows in _stored_folders(df, root, batches, split_by):
+            if not overwrite:
+                raise FileExistsError(folder)
+            if not gets_rows:
+                emptied.append(partial(_write_nothing, spark, folder))
+
+    # A dynamic overwrite replaces only the folders that get rows.
+    run_together(spark, *emptied)
+    levels = [*batches.columns, *([split_by] if split_by else [])]
+    writer = sized_writer(df, *levels, data_format=data_format, sparse=sparse)
     writer.mode("overwrite").save(root, partitionOverwriteMode="dynamic")
 
 
