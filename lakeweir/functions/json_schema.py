@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lakeweir.functions.columns import bind, first_label, quoted
+from lakeweir.functions.columns import bind, constant, first_label, quoted
 from lakeweir.functions.json_values import json_type, member, string_value
 from lakeweir.functions.values import fits
 
@@ -104,7 +104,7 @@ def _rule_table(fields: list[DeclaredField]) -> Column:
         for field in fields
     ]
     rule_type = "struct<path:string,place:int,parent:int,required:boolean,types:array<string>>"
-    return F.from_json(F.lit(json.dumps(rules)), f"array<{rule_type}>")
+    return constant(rules, f"array<{rule_type}>")
 
 
 def _value_pattern(schema: JsonSchema, marks: Iterator[str], refused: Mapping[str, Sequence[str]]) -> str:
@@ -138,7 +138,7 @@ def _object_pattern(schema: JsonSchema, marks: Iterator[str], refused: Mapping[s
             value = '(?="' + _none_of(map(re.escape, refused[name])) + r'[^"\\]*+")' + value
         members.append(once(keys[-1], value, mark))
         demanded += rf"\k<{mark}>" if name in (*_required(schema), *refused) else ""
-    members.append(once(_none_of(keys) + r"\w++", _value_pattern({}, marks, {}), next(marks)))
+    members.append(once(_none_of(keys) + r"\w{1,999}+", _value_pattern({}, marks, {}), next(marks)))
     return r'\{(?:"(?:' + "|".join(members) + r')(?:, ?(?=")|(?=\})))*+\}' + demanded
 
 

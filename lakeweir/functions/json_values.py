@@ -24,12 +24,42 @@ _JSON_TYPES = {
     "ARR": "array",
 }
 
+# Spark's parser refuses keys of over 50,000 bytes, and numbers of over 1,000 digits in their three parts together.
+_LONGEST_KEY = 10_000
+_LONGEST_DIGITS = 300
+
+# A string with its colon if it is a key, the text between two strings, or a quote that is never closed.
+_PIECE = r'(?s)"(?:[^"\\]++|\\.)*+"(?:[ \t\r\n]*+:)?|[^"]++|".*'
+
+
+def within_parser_limits(text: Column) -> Column:
+    """Shorten the keys and numbers that Spark's parser would refuse for their length alone.
+
+    Such a key becomes its digest, and such a number loses digits. Whether the text is JSON, the types of all its
+    values and the content of all its strings stay as they are.
+    """
+    many_digits = rf"(\d{{{_LONGEST_DIGITS}}})\d++"
+
+    def shortened(piece: Column) -> Column:
+        key = F.get(F.from_json(F.concat(F.lit("["), F.btrim(piece, F.lit(":")), F.lit("]")), "array<string>"), 0)
+        is_long_key = piece.endswith(":") & (F.octet_length(piece) > _LONGEST_KEY) & (F.octet_length(key) > _LONGEST_KEY)
+        return (
+            F.when(~piece.startswith('"'), F.regexp_replace(piece, many_digits, "$1"))
+            .when(is_long_key, F.concat(F.lit('"'), F.sha2(key, 256), F.lit('":')))
+            .otherwise(piece)
+        )
+
+    may_exceed = (F.octet_length(text) > _LONGEST_KEY) | text.rlike(many_digits)
+    pieces = F.regexp_extract_all(text, F.lit(_PIECE), 0)
+    return F.when(may_exceed, F.array_join(F.transform(pieces, shortened), "")).otherwise(text)
+
 
 def parse_strict(text: Column) -> Column:
     """Parse text that is exactly one JSON value with no repeated key; null for anything else.
 
     Spark's parser stops after the first value and ignores what follows. The text is therefore parsed
     as ``[text, checksum]``: the checksum is the second element only if nothing else came after it.
+    The parser also refuses values nested 1,000 deep or more; see ``within_parser_limits`` for its other limits.
     """
     checksum = F.xxhash64(text)
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]")))

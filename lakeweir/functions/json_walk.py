@@ -7,6 +7,7 @@ order in which keys were written, and rewrite numbers (``1.0`` as ``1``, ``12345
 import json
 import re
 import sys
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -18,6 +19,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _LONE_SURROGATE = re.compile("[\ud800-\udfff]")
 
+# A string, a run of other text without brackets, or else one character.
+_TOKEN = re.compile(r'"(?:[^"\\]++|\\.)*+"|[^"\[\]{}]++|.', re.DOTALL)
+
 
 class _Number(str):
     """A JSON number as it was written."""
@@ -37,28 +41,79 @@ def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
-def _compact(value: object) -> str:
-    if isinstance(value, _Number):
-        return str(value)
+def _decode_inside_out(text: str, decoder: json.JSONDecoder) -> object:
+    """Decode text that is nested too deeply for the stack: each container alone, with ``[]`` for those inside it."""
+    outer, tokens, inner = [], [], []
+    for token in _TOKEN.findall(text):
+        if token in ("[", "{"):
+            outer.append((tokens, inner))
+            tokens, inner = [], []
+        tokens.append(token)
+        if token in ("]", "}") and outer:
+            container = decoder.decode("".join(tokens))
+            slots = container.items() if isinstance(container, dict) else enumerate(container)
+            for slot, value in zip([slot for slot, value in slots if value == []], inner, strict=True):
+                container[slot] = value
+            tokens, inner = outer.pop()
+            tokens.append("[]")
+            inner.append(container)
+    if outer or decoder.decode("".join(tokens)) != []:
+        raise ValueError("not one whole container")
+    return inner[0]
+
+
+def _decode(text: str, decoder: json.JSONDecoder) -> object:
+    try:
+        return decoder.decode(text)
+    except RecursionError:
+        return _decode_inside_out(text, decoder)
+
+
+def _introduced(container: list | dict) -> Iterator[tuple[str, object]]:
+    """Yield a container's values, each with the comma and the key that go before it."""
+    for place, item in enumerate(container):
+        comma = "," if place else ""
+        yield (comma, item) if isinstance(container, list) else (f"{comma}{_scalar_text(item)}:", container[item])
+
+
+def _scalar_text(value: object) -> str:
     if isinstance(value, bool):
         return "true" if value else "false"
-    if isinstance(value, list):
-        return "[" + ",".join(map(_compact, value)) + "]"
-    if isinstance(value, dict):
-        return "{" + ",".join(f"{_compact(key)}:{_compact(item)}" for key, item in value.items()) + "}"
-    return json.dumps(value, ensure_ascii=False)
-
-
-def _walk(members: dict, prefix: str, with_objects: bool, nodes: list[str | None]) -> None:
-    """Append the path, the type and the text of each member."""
-    for key, value in members.items():
-        kind = _TYPE_NAMES[type(value)]
-        if kind != "object":
-            nodes += prefix + key, kind, _compact(value) if kind in ("boolean", "array") else value
-            continue
-        if with_objects:
-            nodes += prefix + key, kind, None
-        _walk(value, f"{prefix}{key}.", with_objects, nodes)
+    return str(value) if isinstance(value, _Number) else json.dumps(value, ensure_ascii=False)
+
+
+def _compact(array: list) -> str:
+    parts, unfinished = ["["], [(_introduced(array), "]")]
+    while unfinished:
+        for lead, value in unfinished[-1][0]:
+            if isinstance(value, list | dict):
+                opening, closing = "[]" if isinstance(value, list) else "{}"
+                parts += lead, opening
+                unfinished.append((_introduced(value), closing))
+                break
+            parts += lead, _scalar_text(value)
+        else:
+            parts.append(unfinished.pop()[1])
+    return "".join(parts)
+
+
+def _walk(document: dict, with_objects: bool) -> list[str | None]:
+    """List the path, the type and the text of each member, one after another."""
+    nodes, unfinished = [], [("", iter(document.items()))]
+    while unfinished:
+        prefix, members = unfinished[-1]
+        for key, value in members:
+            kind = _TYPE_NAMES[type(value)]
+            if kind == "object":
+                nodes += (prefix + key, kind, None) if with_objects else ()
+                unfinished.append((f"{prefix}{key}.", iter(value.items())))
+                break
+            if kind in ("boolean", "array"):
+                value = _compact(value) if kind == "array" else _scalar_text(value)
+            nodes += prefix + key, kind, value
+        else:
+            unfinished.pop()
+    return nodes
 
 
 def _walk_batch(texts: pa.Array, with_objects: bool) -> pa.Array:
@@ -69,10 +124,9 @@ def _walk_batch(texts: pa.Array, with_objects: bool) -> pa.Array:
     def nodes_of(text: str | None) -> list[str | None] | None:
         if text is None or not text.lstrip().startswith("{"):
             return None
-        nodes = []
         try:
-            _walk(decoder.decode(text), "", with_objects, nodes)
-        except (ValueError, RecursionError):
+            nodes = _walk(_decode(text, decoder), with_objects)
+        except ValueError:
             return None
         if "\\ud" in text or "\\uD" in text:
             return [part and _LONE_SURROGATE.sub("?", part) for part in nodes]

@@ -96,6 +96,28 @@ def test_objects_are_walked_in_written_order_with_numbers_as_written(spark):
     ]
 
 
+@pytest.mark.parametrize("depth", [990, 30_000])
+def test_objects_are_walked_at_any_depth(spark, depth):
+    def nested(core):
+        return '[{"k":' * depth + core + '},"]"]' * depth
+
+    lines = [f'{{"a":{nested(core)}}}' for core in ("[[],1]", '{"b":1,"b":2}', "[1,]", "[1}")]
+    walked = evaluate(spark, object_nodes, [*lines, lines[0][:-1], lines[0] + "{}", '{"a":' * depth + "1" + "}" * depth])
+    assert [nodes and nodes["texts"] for nodes in walked] == [[nested("[[],1]")], *[None] * 5, ["1"]]
+
+
+def test_shortening_keys_and_numbers_changes_neither_validity_nor_strings(spark):
+    key, digits = "k" * 50_100, "1" * 1200
+    members = [f'"{key}" : 1, "{key}2": -{digits}.{digits}', f'"{key}": 1, "\\u006b{key[1:]}": 2', f'"n": 0{digits}']
+    lines = [f'{{"s": "{digits}", {more}}}' for more in [*members, f'"{key}\\x": 1', f'"{key}']]
+
+    def string_member(line):
+        document = json_values.parse_strict(json_values.within_parser_limits(line))
+        return json_values.string_value(json_values.member(document, "s"))
+
+    assert evaluate(spark, string_member, lines) == [digits, None, None, None, None]
+
+
 def test_bytes_that_are_not_utf8_are_no_object(spark):
     assert evaluate(spark, lambda data: object_nodes(data.cast("string")), [b'{"a":"\xe9"}'], "binary") == [None]
 
