@@ -1,12 +1,14 @@
 """Reading flat Avro records whose writer schema differs from row to row.
 
 This is an Arrow UDF because ``from_avro`` needs an extra package and a single literal schema, and
-does not notice bytes that are left over.
+does not notice bytes that are left over. All records of one schema are read together, field by field.
 """
 
 import sys
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,47 +17,83 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _read_long(data: bytes, at: int) -> tuple[int, int]:
-    """Read a zigzag, variable-length integer; return it and the position after it."""
-    raw = 0
-    for size, byte in enumerate(data[at : at + 10], 1):
-        raw |= (byte & 0x7F) << (7 * size - 7)
-        if byte < 0x80 and raw < 1 << 64:
-            return (raw >> 1) ^ -(raw & 1), at + size
-    raise ValueError("bad integer")
-
-
-def _read_text(data: bytes, at: int, field_type: str) -> tuple[str | None, int]:
-    """Read one value as text. A type ending in ``?`` is a union of null and that type."""
-    if field_type == "boolean":
-        return ("false", "true")[data[at]], at + 1
-    number, at = _read_long(data, at)
-    if field_type.endswith("?"):
-        if number not in (0, 1):
-            raise ValueError("bad union branch")
-        return _read_text(data, at, field_type[:-1]) if number else (None, at)
-    if field_type == "bigint":
-        return str(number), at
-    if not 0 <= number <= len(data) - at:
-        raise ValueError("bad length")
-    return data[at : at + number].decode(), at + number
-
-
-def _read_record(data: bytes | None, layout: str | None) -> list[str | None] | None:
-    if data is None or layout is None:
-        return None
-    texts, at = [], 0
-    try:
-        for field_type in layout.split():
-            text, at = _read_text(data, at, field_type)
-            texts.append(text)
-    except (ValueError, IndexError):
-        return None
-    return texts if at == len(data) else None
+class _Cursors:
+    """A position in each of some payloads, which lie end to end. Each method reads on in the chosen ``rows``."""
+
+    def __init__(self, payloads: pa.LargeBinaryArray):
+        _, offsets, content = payloads.buffers()
+        offsets = np.frombuffer(offsets, np.int64, len(payloads) + 1)
+        self._bytes = np.append(np.frombuffer(content or b"", np.uint8), np.uint8(0))
+        self._at, self._end = offsets[:-1].copy(), offsets[1:]
+        self._is_valid = np.ones(len(payloads), bool)
+
+    def _read_byte(self, rows: np.ndarray) -> np.ndarray:
+        has_byte = rows & (self._at < self._end)
+        self._is_valid &= has_byte | ~rows
+        found = np.where(has_byte, self._bytes[self._at], 0)
+        self._at += has_byte
+        return found
+
+    def _read_long(self, rows: np.ndarray) -> np.ndarray:
+        """Read a zigzag integer of one to ten bytes, seven bits in each."""
+        raw = np.zeros(len(rows), np.uint64)
+        for shift in range(0, 64, 7):
+            byte = self._read_byte(rows)
+            raw |= (byte & 0x7F).astype(np.uint64) << shift
+            self._is_valid &= (shift < 63) | (byte <= 1)
+            rows = byte >= 0x80
+            if not rows.any():
+                break
+        return (raw >> 1).view(np.int64) ^ -(raw & 1).view(np.int64)
+
+    def _as_choice(self, values: np.ndarray) -> np.ndarray:
+        self._is_valid &= (values == 0) | (values == 1)
+        return values == 1
+
+    def _read_bytes(self, rows: np.ndarray) -> pa.Array:
+        lengths = self._read_long(rows)
+        self._is_valid &= (lengths >= 0) & (lengths <= self._end - self._at)
+        starts = self._at.copy()
+        self._at += np.where(self._is_valid, lengths, 0)
+        # Seen through these offsets, the wanted stretches alternate with the gaps between them.
+        offsets = np.column_stack([starts, self._at]).ravel()
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(self._bytes)]
+        return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)[::2]
+
+    def read_texts(self, field_type: str) -> pa.Array:
+        """Read one value from every payload, as the bytes of its text. A type ending in ``?`` may be null."""
+        rows = np.ones(len(self._at), bool)
+        if field_type.endswith("?"):
+            rows = self._as_choice(self._read_long(rows))
+        match field_type.removesuffix("?"):
+            case "boolean":
+                texts = pa.array(self._as_choice(self._read_byte(rows))).cast(pa.string())
+            case "bigint":
+                texts = pa.array(self._read_long(rows)).cast(pa.string())
+            case _:
+                texts = self._read_bytes(rows)
+        return pc.if_else(rows, texts.cast(pa.binary()), None)
+
+    def ended_well(self) -> np.ndarray:
+        """Tell which payloads were valid so far and have no bytes left."""
+        return self._is_valid & (self._at == self._end)
+
+
+def _read_records(payloads: pa.Array, field_types: list[str]) -> pa.Array:
+    cursors, n_rows, n_fields = _Cursors(payloads.cast(pa.large_binary())), len(payloads), len(field_types)
+    by_field = pa.chunked_array(list(map(cursors.read_texts, field_types)), pa.binary()).combine_chunks()
+    by_row = by_field.take(np.arange(n_rows * n_fields).reshape(n_fields, n_rows).T.ravel())
+    offsets = np.arange(n_rows + 1, dtype=np.int32) * n_fields
+    return pa.ListArray.from_arrays(offsets, by_row, mask=pa.array(~cursors.ended_well()))
 
 
 def _read_batch(payloads: pa.Array, layouts: pa.Array) -> pa.Array:
-    return pa.array(list(map(_read_record, payloads.to_pylist(), layouts.to_pylist())), pa.list_(pa.string()))
+    records, places = pa.nulls(1, pa.list_(pa.binary())), np.zeros(len(payloads), np.int64)
+    for layout in layouts.filter(payloads.is_valid()).unique().drop_null():
+        rows = pc.indices_nonzero(pc.and_(pc.equal(layouts, layout), payloads.is_valid())).to_numpy()
+        places[rows] = len(records) + np.arange(len(rows))
+        records = pa.concat_arrays([records, _read_records(payloads.take(rows), layout.as_py().split())])
+    return records.take(places)
 
 
 def avro_texts(payload: Column, fields: Column) -> Column:
@@ -65,4 +103,5 @@ def avro_texts(payload: Column, fields: Column) -> Column:
     an Avro long, boolean as a boolean, and the other field types as strings.
     """
     types = F.transform(fields, lambda field: F.concat_ws("", field["field_type"], F.when(field["is_nullable"], "?")))
-    return F.arrow_udf(_read_batch, "array<string>")(payload, F.array_join(types, " "))
+    texts = F.arrow_udf(_read_batch, "array<binary>")(payload, F.array_join(types, " ")).cast("array<string>")
+    return F.when(F.is_valid_utf8(F.array_join(texts, " ")), texts)
