@@ -2,10 +2,24 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
 
 class BatchFailed(RuntimeError):
     """A batch was processed to the end and did not pass."""
 
 
+class FilesFailed(BatchFailed):
+    """Some files of a batch did not pass. ``failed`` has the ``file_path`` and ``verdict`` of every one."""
+
+    def __init__(self, message: str, failed: DataFrame) -> None:
+        super().__init__(message)
+        self.failed = failed
+
+
+class StaleChangeSet(BatchFailed):
+    """A change set was built on another state of the history than the one into which it is to be merged."""
+
+
 class BatchFinished(RuntimeError):
     """A batch was finished by an earlier run and will not be overwritten."""

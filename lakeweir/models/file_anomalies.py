@@ -37,7 +37,7 @@ def _value_bin(value: Column) -> Column:
 
 def measure_files(judgement: Judgement) -> DataFrame:
     """Measure each passing file. ``value_surprise`` is the mean negative log frequency of its values' bins."""
-    records = file_records(judgement.verdicts.where("verdict = 'pass'"), judgement.lines)
+    records = file_records(judgement.verdicts.where("verdict = 'pass'"), judgement.contents)
     histograms = materialize(
         records.select("file_id", "feed", "schema_version", F.posexplode("values").alias("place", "value"))
         .groupBy("file_id", "feed", "schema_version", "place", _value_bin(F.col("value")).alias("bin"))

@@ -15,7 +15,7 @@ from lakeweir.functions.columns import bind
 from lakeweir.functions.text import normal_name
 from lakeweir.functions.values import fits_declared
 from lakeweir.operators.dedupe import keep_last
-from lakeweir.operators.records import cells, file_records, only_columns, per_file_column
+from lakeweir.operators.records import FileContents, cells, file_records, only_columns, per_file_column
 from lakeweir.operators.shape import evaluate_once
 
 CONTRACT_KEY = ["feed", "schema_version"]
@@ -135,13 +135,13 @@ def is_present(value: Column, placeholders: Sequence[str]) -> Column:
     return value.isNotNull() & ~value.isin(*placeholders)
 
 
-def check_types(layouts: DataFrame, lines: DataFrame, placeholders: Sequence[str]) -> DataFrame:
+def check_types(layouts: DataFrame, contents: FileContents, placeholders: Sequence[str]) -> DataFrame:
     """Report, per file and column, the values that do not fit the declared type. Missing ones are not checked."""
-    records = file_records(with_declared(layouts.where(F.isnotnull("contract"))).drop("contract"), lines)
+    typed = F.filter("contract", lambda field: field["field_type"] != "string")["field_name"]
+    narrowed = with_declared(only_columns(layouts.where(F.isnotnull("contract")), typed))
+    records = file_records(narrowed.drop("contract", "declared_nullable"), contents)
     value, is_bad = F.col("value"), F.col("is_bad")
-    checked = cells(records, "file_id", "line_no", expected_type="declared_types").where(
-        (F.col("expected_type") != "string") & is_present(value, placeholders)
-    )
+    checked = cells(records, "file_id", "line_no", expected_type="declared_types").where(is_present(value, placeholders))
     judged = evaluate_once(checked, is_bad=~fits_declared(value, F.col("expected_type")))
     column = ["file_id", "column_name", "expected_type"]
 
@@ -160,10 +160,10 @@ def check_types(layouts: DataFrame, lines: DataFrame, placeholders: Sequence[str
     )
 
 
-def check_nullability(layouts: DataFrame, lines: DataFrame) -> DataFrame:
+def check_nullability(layouts: DataFrame, contents: FileContents) -> DataFrame:
     """Report, per file, the non-nullable columns that it has and that hold nulls. Placeholders are not null."""
     required = F.filter("contract", lambda field: ~field["is_nullable"])["field_name"]
-    records = file_records(only_columns(layouts.where(F.isnotnull("contract")), required).drop("contract"), lines)
+    records = file_records(only_columns(layouts.where(F.isnotnull("contract")), required).drop("contract"), contents)
     is_named = (F.col("file_format") == "csv") | F.isnotnull("json_type")
     return (
         cells(records, "file_id", "line_no", "file_format", json_type="json_types")

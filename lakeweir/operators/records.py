@@ -2,8 +2,8 @@
 
 The input is a listing (``file_id``, ``file_path``, ...) and the files' lines (``file_id``, ``line_no``,
 ``line_text``). A first pass reduces the lines to a *layout* per file. A second joins each line to its
-layout and yields *records*, in which ``values`` lines up with ``columns``. CSV and JSON then look alike,
-and one plan serves any number of files with any headers.
+layout and yields *records*, in which ``values`` lines up with ``columns``. CSV and JSON lines are read
+in branches of their own and then look alike, so one plan serves any number of files with any headers.
 
 A layout's ``columns`` say what is read and in which order, so a job may narrow or reorder them. Where
 they are null, as for JSON files that were not looked into, each record has the columns that it names.
@@ -11,8 +11,8 @@ they are null, as for JSON files that were not looked into, each record has the
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,12 +21,15 @@ from lakeweir.functions.columns import first_label
 from lakeweir.functions.csv_fields import split_csv
 from lakeweir.functions.json_walk import object_nodes
 from lakeweir.functions.text import normal_name
-from lakeweir.operators.shape import evaluate_once
+from lakeweir.operators.shape import evaluate_once, union_all
 from lakeweir.operators.skew import broadcast_if_small, hot_row_threshold
 from lakeweir.operators.validate import csv_problem
+from lakeweir.session import materialize, materialize_as_table
 
 FORMATS = ("csv", "json")
 
+_HEADER_KEY = ["file_id", "first_line_no"]
+
 
 def landed_files(listing: DataFrame) -> DataFrame:
     """Leave out folder markers and add ``file_format``: csv, json or unsupported, by the ending in any case."""
@@ -35,60 +38,74 @@ def landed_files(listing: DataFrame) -> DataFrame:
     return listing.where(~path.endswith("/")).withColumn("file_format", first_label(endings, "unsupported"))
 
 
+class FileContents:
+    """The non-empty ``lines`` of some ``files``, each of which has its ``n_records`` and its range of lines.
+
+    An unsupported file has no records. JSON lines are walked in Python, so if they are going to be
+    ``read_again``, the outcome is stored and no line is walked twice.
+    """
+
+    def __init__(self, files: DataFrame, lines: DataFrame, read_again: bool = False) -> None:
+        self._read_again = read_again
+        self.lines = lines.where("line_text != ''")
+        ranges = self.lines.groupBy("file_id").agg(
+            F.count("*").alias("n_records"),
+            F.min("line_no").alias("first_line_no"),
+            F.max("line_no").alias("last_line_no"),
+        )
+        n_records = F.expr("coalesce(CASE file_format WHEN 'csv' THEN n_records - 1 WHEN 'json' THEN n_records END, 0)")
+        self.files = materialize(files.join(ranges, "file_id", "left").withColumn("n_records", n_records))
+
+    @cached_property
+    def json_lines(self) -> DataFrame:
+        """The lines of the JSON files with their ``_nodes``, which are null where a line is no object."""
+        ranges = self.files.where("file_format = 'json'").select("file_id", "first_line_no", "last_line_no")
+        nodes = object_nodes(F.col("line_text")).alias("_nodes")
+        walked = join_layouts(self.lines, ranges).select("file_id", "line_no", "line_text", nodes)
+        return materialize_as_table(walked) if self._read_again else walked
+
+
 def formats_of(files: DataFrame) -> Sequence[str]:
     """Return the formats that some files need read. Most feeds have one, which halves every later plan."""
     found = {row.file_format for row in files.select("file_format").distinct().collect()}
     return [name for name in FORMATS if name in found] or FORMATS[:1]
 
 
-def describe_files(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Return each file's layout as far as its first line tells, with ``n_records`` and its range of lines.
+def describe_files(contents: FileContents) -> DataFrame:
+    """Return each file's layout as far as its first line tells.
 
     A CSV file with a header gets its ``raw_names``, and as ``columns`` the distinct ones, trimmed and
-    upper-cased. A header with bad quoting has no names. Empty lines are no records, and an unsupported
-    file has none.
+    upper-cased. A header with bad quoting has no names.
     """
-    spans = (
-        lines.where("line_text != ''")
-        .groupBy("file_id")
-        .agg(
-            F.count("*").alias("_n_lines"),
-            F.min("line_no").alias("first_line_no"),
-            F.max("line_no").alias("last_line_no"),
-            F.min_by("line_text", "line_no").alias("_first_line"),
-        )
-    )
-    is_csv, is_json, n_lines = F.col("file_format") == "csv", F.col("file_format") == "json", F.col("_n_lines")
+    files, is_csv = contents.files, F.col("file_format") == "csv"
+    deepest_header = files.where(is_csv).select(F.max("first_line_no")).scalar()
+    tops = contents.lines.where(F.col("line_no") <= deepest_header)
+    headed = files.join(tops.selectExpr("file_id", "line_no AS first_line_no", "line_text"), _HEADER_KEY, "left")
 
     # Headers compress so well that Spark, which sizes tasks by bytes, would leave all work on layouts to one.
-    n_cores = files.sparkSession.sparkContext.defaultParallelism
-    described = evaluate_once(
-        files.join(spans, "file_id", "left").repartition(n_cores, F.hash("file_id")),
-        n_records=F.coalesce(F.when(is_csv, n_lines - 1).when(is_json, n_lines), F.lit(0)),
-        raw_names=F.when(is_csv & (n_lines > 0), F.coalesce(split_csv(F.col("_first_line")), F.array())),
-    )
-    return described.withColumn("columns", F.array_distinct(_header_names())).drop("_n_lines", "_first_line")
+    spread = headed.repartition(files.sparkSession.sparkContext.defaultParallelism, F.hash("file_id"))
+    header = F.col("line_text")
+    named = evaluate_once(spread, raw_names=F.when(is_csv & header.isNotNull(), F.coalesce(split_csv(header), F.array())))
+    return named.withColumn("columns", F.array_distinct(_header_names())).drop("line_text")
 
 
 def _header_names() -> Column:
     return F.transform("raw_names", normal_name)
 
 
-def observe_columns(files: DataFrame, lines: DataFrame) -> DataFrame:
+def observe_columns(contents: FileContents) -> DataFrame:
     """Like ``describe_files``, but also read all JSON records to learn their files' ``columns``.
 
     These are the dotted paths of all values but objects in any well-formed record, in name order.
     """
     json_names = (
-        lines.where(F.col("line_text").rlike(r"\A[ \t\r\n]*\{"))
-        .select("file_id", F.explode(object_nodes(F.col("line_text"))["paths"]).alias("path"))
+        contents.json_lines.select("file_id", F.explode("_nodes.paths").alias("path"))
         .distinct()
         .groupBy("file_id")
         .agg(F.sort_array(F.collect_set(normal_name(F.col("path")))).alias("_json_names"))
     )
-    columns = F.coalesce("columns", F.when(F.col("file_format") == "json", F.col("_json_names")), F.array())
-    described = describe_files(files, lines).join(json_names, "file_id", "left")
-    return described.withColumn("columns", columns).drop("_json_names")
+    described = describe_files(contents).join(json_names, "file_id", "left")
+    return described.withColumn("columns", F.coalesce("columns", "_json_names", F.array())).drop("_json_names")
 
 
 def only_columns(layouts: DataFrame, names: Column | Sequence[str]) -> DataFrame:
@@ -122,54 +139,48 @@ def _places() -> Column:
     return F.coalesce(as_written, searched)
 
 
-def _read_csv(rows: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+def _csv_records(layouts: DataFrame, contents: FileContents) -> DataFrame:
     """An empty field is null. Most lines have none and are wanted whole, and need no second look."""
-    fields, line = F.col("_fields"), F.expr("IF(file_format = 'csv', line_text, NULL)")
+    of_header = {"_places": _places(), "_is_whole": F.expr("columns = _names"), "n_expected": F.array_size("raw_names")}
+    placed = layouts.withColumn("_names", _header_names()).withColumns(of_header).drop("_names", "raw_names")
+    rows, fields = join_layouts(contents.lines, placed).where("line_no > first_line_no"), F.col("_fields")
+
     problem = csv_problem(fields, F.col("n_expected"))
-    picked = F.transform("_header_places", lambda place: F.when(fields[place] != "", fields[place]))
+    picked = F.transform("_places", lambda place: F.when(fields[place] != "", fields[place]))
     values = F.when(F.col("_is_whole") & ~F.array_contains(fields, ""), fields).otherwise(picked)
-    read = {"problem": problem, "values": F.when(problem.isNull(), values), "n_fields": F.array_size(fields)}
-    return rows.withColumn("_fields", split_csv(line)), read
+    return evaluate_once(
+        rows.withColumn("_fields", split_csv(F.col("line_text"))),
+        problem=problem,
+        values=F.when(problem.isNull(), values),
+        n_fields=F.array_size(fields),
+    ).drop("_places", "_is_whole", "_fields")
 
 
-def _read_json(rows: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+def _json_records(layouts: DataFrame, contents: FileContents) -> DataFrame:
     """A field that a record lacks has a null value and, unlike an explicit null, a null type too."""
-    nodes, line = F.col("_nodes"), F.expr("IF(file_format = 'json', line_text, NULL)")
-    walked = (
-        rows.withColumn("_nodes", object_nodes(line))
+    nodes = F.col("_nodes")
+    rows = (
+        join_layouts(contents.json_lines, layouts.drop("raw_names"))
         .withColumn("_names", F.transform(nodes["paths"], normal_name))
         .withColumn("columns", F.coalesce("columns", F.sort_array(F.array_distinct("_names"))))
         .withColumn("_places", F.when(nodes.isNotNull(), _places()))
     )
-    return walked, {
-        "problem": F.when(nodes.isNull(), "bad_json"),
-        "values": F.transform("_places", lambda place: F.get(nodes["texts"], place)),
-        "json_types": F.transform("_places", lambda place: F.get(nodes["json_types"], place)),
-    }
+    return evaluate_once(
+        rows,
+        problem=F.when(nodes.isNull(), "bad_json"),
+        values=F.transform("_places", lambda place: F.get(nodes["texts"], place)),
+        json_types=F.transform("_places", lambda place: F.get(nodes["json_types"], place)),
+    ).drop("_nodes", "_names", "_places")
 
 
-def file_records(layouts: DataFrame, lines: DataFrame, formats: Sequence[str] = FORMATS) -> DataFrame:
-    """Return the records of the files of some formats, each with its layout and its ``values``, in one pass.
+def file_records(layouts: DataFrame, contents: FileContents, formats: Sequence[str] = FORMATS) -> DataFrame:
+    """Return the records of the files of some formats, each with its layout and its ``values``.
 
     A malformed record has a ``problem`` and no values. CSV records also have ``n_fields`` and
     ``n_expected``, and JSON records ``json_types``. Where a line has a name twice, the first counts.
     """
-    of_header = {
-        "_header_places": _places(),
-        "_is_whole": F.expr("columns = _names"),
-        "n_expected": F.array_size("raw_names"),
-    }
-    named = layouts.where(F.col("file_format").isin(*formats)).withColumn("_names", _header_names())
-    joined = join_layouts(lines.where("line_text != ''"), named.withColumns(of_header).drop("_names", "raw_names"))
-
-    rows, choices = joined.where("file_format = 'json' OR line_no > first_line_no"), defaultdict(list)
-    for file_format, reader in (("json", _read_json), ("csv", _read_csv)):
-        if file_format in formats:
-            rows, read = reader(rows)
-            for name, value in read.items():
-                choices[name].append(F.when(F.col("file_format") == file_format, value))
-    records = evaluate_once(rows, **{name: F.coalesce(*options) for name, options in choices.items()})
-    return records.drop("_header_places", "_is_whole", "_fields", "_nodes", "_names", "_places")
+    readers = {"csv": _csv_records, "json": _json_records}
+    return union_all(readers[name](layouts.where(F.col("file_format") == name), contents) for name in formats)
 
 
 def well_formed(records: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lakeweir.functions.values import fits_declared, row_pattern, surely_fit
 from lakeweir.operators import contracts
 from lakeweir.operators.metrics import MAX_REJECT_SHARE, exceeds_share
-from lakeweir.operators.records import FORMATS, file_records
+from lakeweir.operators.records import FORMATS, FileContents, file_records
 from lakeweir.operators.shape import evaluate_once
 from lakeweir.operators.validate import has_missing
 
@@ -59,7 +59,7 @@ def reject_reason(policy: GatePolicy) -> Column:
 
 
 def find_faulty_records(
-    layouts: DataFrame, lines: DataFrame, policy: GatePolicy, formats: Sequence[str] = FORMATS
+    layouts: DataFrame, contents: FileContents, policy: GatePolicy, formats: Sequence[str] = FORMATS
 ) -> DataFrame:
     """Return the records that are rejected or fail a value check, from the files that have a contract.
 
@@ -83,7 +83,7 @@ def find_faulty_records(
     declared = ["declared_types", "declared_nullable", row_pattern(F.col("declared_types")).alias("row_pattern")]
     checked = layouts.where(F.isnotnull("contract")).select(*layout, *(declared if places else ()))
 
-    records = file_records(checked, lines, formats).withColumn("reject_reason", reject_reason(policy))
+    records = file_records(checked, contents, formats).withColumn("reject_reason", reject_reason(policy))
     judged = evaluate_once(records, reject_reason=reason, **dict.fromkeys(_VALUE_CHECKS, F.lit(0)) | places)
     return judged.where("reject_reason IS NOT NULL OR type > 0").selectExpr(
         "file_id", "line_no", "reject_reason", "line_text", *[f"nullif({name}, 0) AS {name}" for name in _VALUE_CHECKS]
@@ -125,8 +125,8 @@ def _check(name: str, policy: GatePolicy) -> Column:
     raise ValueError(f"Unknown check {name!r}")
 
 
-def file_verdicts(layouts: DataFrame, faulty: DataFrame, policy: GatePolicy) -> DataFrame:
-    """Add to each layout its ``findings``, its ``verdict``, its counts of rejects and ``n_published``."""
+def file_verdicts(layouts: DataFrame, faulty: DataFrame, policy: GatePolicy, waived: Sequence[str] = ()) -> DataFrame:
+    """Add to each layout the ``findings`` of all checks but the ``waived``, its ``verdict`` and its counts."""
     counts = {"n_rejected": "count(reject_reason)", "n_incomplete": "count_if(reject_reason = 'incomplete')"}
     for check in _VALUE_CHECKS:
         # Line and column are packed in one number, so that Spark aggregates by hashing and not by sorting.
@@ -134,7 +134,7 @@ def file_verdicts(layouts: DataFrame, faulty: DataFrame, policy: GatePolicy) ->
     per_file = faulty.groupBy("file_id").agg(*[F.expr(f"{count} AS {name}") for name, count in counts.items()])
 
     counted = layouts.join(per_file, "file_id", "left").fillna(0, ["n_rejected", "n_incomplete"])
-    findings = F.array_compact(F.array(*[_check(name, policy) for name in policy.checks]))
+    findings = F.array_compact(F.array(*[_check(name, policy) for name in policy.checks if name not in waived]))
     judged = evaluate_once(counted, findings=findings)
     verdict, n_rejected = F.col("verdict"), F.col("n_rejected")
     was_counted, is_published = verdict.isin(*COUNTED_VERDICTS), (verdict == "pass") & F.lit(policy.publishes)

@@ -1,8 +1,8 @@
 """The quality gate: every landed file gets a verdict, and only clean records of passing files go on.
 
-Under its root the gate keeps ``published``, with one folder per feed and batch, and ``findings`` and
-``rejects``, with one per feed and run. Between judging and publishing only the faulty records are stored,
-because splitting a clean line a second time costs less than keeping it.
+Under its root the gate keeps ``published``, with one folder per feed and batch, and ``findings``,
+``rejects``, ``verdicts`` and ``batch_verdicts``, with one per feed and run. Of the CSV lines only the faulty ones are
+stored between judging and publishing, because splitting a clean line a second time costs less than keeping it.
 """
 
 from __future__ import annotations
@@ -13,65 +13,67 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from lakeweir.errors import BatchFailed
+from lakeweir.errors import FilesFailed
 from lakeweir.functions.columns import quoted
 from lakeweir.functions.values import SPARK_TYPES
 from lakeweir.operators import contracts, records
 from lakeweir.operators.dedupe import keep_last
-from lakeweir.operators.shape import clean_strings
+from lakeweir.operators.shape import clean_strings, conform
 from lakeweir.operators.verdicts import (
     COUNTED_VERDICTS,
     HARD,
     SOFT,
     GatePolicy,
+    batch_verdicts,
     file_verdicts,
     find_faulty_records,
     reject_reason,
 )
 from lakeweir.session import materialize, run_together
 from lakeweir.sources import filesystem
-from lakeweir.sources.files import list_files, scan_batches, scan_lines
+from lakeweir.sources.files import named_files, scan_batches, scan_lines
+from lakeweir.sources.local import as_struct
 from lakeweir.sources.sinks import write_batches, write_findings, write_soft_rejects
 
 _FILE_COLUMNS = "file_id bigint, file_path string, feed string, batch_id string"
-_SUPPORTED_NAMES = "*.{[cC][sS][vV],[jJ][sS][oO][nN]}"
-_MAX_NAMED_FILES = 100
+_VERDICT_COLUMNS = "verdict string, n_records bigint, n_rejected bigint, n_published bigint"
 
 
 @dataclass(frozen=True)
 class Judgement:
-    """What a gate found in some ``lines``: a layout and verdict per landed file, and the faulty records."""
+    """What a gate found in some ``contents``: a layout and verdict per landed file, and the faulty records."""
 
     verdicts: DataFrame
     faulty: DataFrame
-    lines: DataFrame
+    contents: records.FileContents
     policy: GatePolicy
 
     def rejected(self, *file_columns: str) -> DataFrame:
         """Return the rejected records of the files whose shape is right, with some columns of their files."""
-        files = self.verdicts.where(F.col("verdict").isin(*COUNTED_VERDICTS)).select("file_id", *file_columns)
-        rejects = self.faulty.where(F.isnotnull("reject_reason"))
-        return rejects.select("file_id", "line_no", "reject_reason", "line_text").join(files, "file_id")
+        line_range = ["first_line_no", "last_line_no"]
+        files = self.verdicts.where(F.col("verdict").isin(*COUNTED_VERDICTS))
+        rejects = self.faulty.where(F.isnotnull("reject_reason")).drop("type", "nullability")
+        return records.join_layouts(rejects, files.select("file_id", *line_range, *file_columns)).drop(*line_range)
 
     def published(self, feed: str | None = None) -> DataFrame:
         """Return the unrejected records of the files that pass, of all feeds or of one."""
         passing = self.verdicts.where("verdict = 'pass'")
         passing = passing if feed is None else passing.where(F.col("feed") == feed)
-        read = records.file_records(passing, self.lines, records.formats_of(passing))
+        read = records.file_records(passing, self.contents, records.formats_of(passing))
         return read.where(reject_reason(self.policy).isNull())
 
 
 def judge(listing: DataFrame, lines: DataFrame, schemas: DataFrame, policy: GatePolicy = HARD) -> Judgement:
     """Judge all listed files against their contracts, and write nothing."""
-    files = records.landed_files(listing)
-    formats = records.formats_of(files)
+    contents = records.FileContents(records.landed_files(listing), lines, read_again=True)
+    formats = records.formats_of(contents.files)
     observe = records.observe_columns if "json" in formats else records.describe_files
-    layouts = materialize(contracts.with_declared(contracts.with_contracts(observe(files, lines), schemas)))
-    faulty = materialize(find_faulty_records(layouts, lines, policy, formats))
-    return Judgement(materialize(file_verdicts(layouts, faulty, policy)), faulty, lines, policy)
+    layouts = materialize(contracts.with_declared(contracts.with_contracts(observe(contents), schemas)))
+    faulty = materialize(find_faulty_records(layouts, contents, policy, formats))
+    return Judgement(materialize(file_verdicts(layouts, faulty, policy)), faulty, contents, policy)
 
 
 def _typed_columns(versions: Sequence[Row]) -> list[str]:
@@ -103,18 +105,32 @@ def _publish_feed(judgement: Judgement, root: str, unit: str, feed: str, version
         typed = clean_strings(typed, judgement.policy.cleaning, keep=[unit])
     if judgement.policy.drops_copies:
         typed = keep_last(typed, typed.drop("_line_no").columns, ["_line_no"])
-    write_batches(typed, published_folder(root, feed), judgement.verdicts.where(F.col("feed") == feed).select(unit))
+    batches = judgement.contents.files.where(F.col("feed") == feed).select(unit)
+    write_batches(typed, published_folder(root, feed), batches)
+
+
+def publish(judgement: Judgement, schemas: DataFrame, root: str, unit: str = "batch_id") -> None:
+    """Replace the judged batches' clean, typed records. ``unit`` is the listing's column that names a feed's folders."""
+    feeds = judgement.contents.files.select("feed").distinct()
+    registered = contracts.feed_contracts(schemas).join(feeds, "feed", "left_semi").collect()
+    by_feed = groupby(sorted(registered), lambda version: version.feed)
+    writes = [partial(_publish_feed, judgement, root, unit, feed, list(versions)) for feed, versions in by_feed]
+    run_together(schemas.sparkSession, *writes)
 
 
 def _of_run(rows: DataFrame, run_id: str) -> DataFrame:
     return rows.withColumn("run_id", F.lit(run_id))
 
 
+def _run_folders(judgement: Judgement, run_id: str) -> DataFrame:
+    return _of_run(judgement.contents.files.select("feed"), run_id)
+
+
 def save_findings(judgement: Judgement, root: str, run_id: str) -> None:
     """Write a JSON finding for each check that a file fails, under its severity."""
     verdicts = _of_run(judgement.verdicts, run_id)
     findings = verdicts.select("file_id", "file_path", "feed", "batch_id", "run_id", F.inline("findings"))
-    write_findings(findings, f"{root}/findings", verdicts.select("feed", "run_id"))
+    write_findings(findings, f"{root}/findings", _run_folders(judgement, run_id))
 
 
 def read_findings(spark: SparkSession, root: str) -> DataFrame:
@@ -126,7 +142,7 @@ def read_findings(spark: SparkSession, root: str) -> DataFrame:
 def save_rejects(judgement: Judgement, root: str, run_id: str) -> None:
     """Quarantine the rejected records with their original text."""
     rejects = _of_run(judgement.rejected("file_path", "feed", "batch_id"), run_id)
-    write_soft_rejects(rejects, f"{root}/rejects", _of_run(judgement.verdicts.select("feed"), run_id))
+    write_soft_rejects(rejects, f"{root}/rejects", _run_folders(judgement, run_id))
 
 
 def read_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -135,19 +151,31 @@ def read_rejects(spark: SparkSession, root: str) -> DataFrame:
     return scan_batches(spark, f"{root}/rejects", schema)
 
 
-def store(judgement: Judgement, schemas: DataFrame, root: str, run_id: str, unit: str = "batch_id") -> None:
-    """Write findings, rejected records and, if the policy publishes, clean typed records.
+def save_verdicts(judgement: Judgement, root: str, run_id: str) -> None:
+    """Report every file's verdict and counts."""
+    verdicts = conform(judgement.verdicts, as_struct(f"{_FILE_COLUMNS}, {_VERDICT_COLUMNS}"))
+    write_batches(_of_run(verdicts, run_id), f"{root}/verdicts", _run_folders(judgement, run_id))
+
+
+def read_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Read the files' verdicts of all feeds and runs."""
+    return scan_batches(spark, f"{root}/verdicts", f"{_FILE_COLUMNS}, {_VERDICT_COLUMNS}, run_id string")
+
+
+def save_batch_verdicts(judgement: Judgement, root: str, run_id: str) -> None:
+    """Report as JSON whether each batch passed, naming all its failed files."""
+    report = _of_run(batch_verdicts(judgement.verdicts), run_id)
+    write_batches(report, f"{root}/batch_verdicts", _run_folders(judgement, run_id), data_format="json")
+
 
-    ``unit`` is the listing's column that names the published folders of a feed. A rerun replaces the folders
-    of its own files and of its ``run_id``.
+def store(judgement: Judgement, schemas: DataFrame, root: str, run_id: str) -> None:
+    """Write verdicts, findings, rejected records and, if the policy publishes, clean typed records.
+
+    A rerun replaces the folders of its own batches and of its ``run_id``.
     """
-    writes = [partial(save, judgement, root, run_id) for save in (save_findings, save_rejects)]
-    if judgement.policy.publishes:
-        feeds = judgement.verdicts.select("feed").distinct()
-        registered = contracts.feed_contracts(schemas).join(feeds, "feed", "left_semi").collect()
-        for feed, versions in groupby(sorted(registered), lambda version: version.feed):
-            writes.append(partial(_publish_feed, judgement, root, unit, feed, list(versions)))
-    run_together(schemas.sparkSession, *writes)
+    reports = (save_findings, save_rejects, save_verdicts, save_batch_verdicts)
+    published = [partial(publish, judgement, schemas, root)] if judgement.policy.publishes else []
+    run_together(schemas.sparkSession, *published, *(partial(save, judgement, root, run_id) for save in reports))
 
 
 def quality_gate(
@@ -164,17 +192,29 @@ def quality_audit(listing: DataFrame, lines: DataFrame, schemas: DataFrame, root
     return quality_gate(listing, lines, schemas, root, run_id, SOFT)
 
 
-def scan_landing(
-    spark: SparkSession, folder: str, feed: str, schema_version: int, batch_id: str
-) -> tuple[DataFrame, DataFrame]:
-    """Return the listing and the lines of one dated landing folder, zero-byte files included.
+def path_as_file_id() -> Column:
+    """A file's id is the hash of its path, so that it is the same in every run and unlike those of other batches."""
+    return F.xxhash64("file_path").alias("file_id")
+
+
+def batch_of(folder: str) -> str:
+    """Return the id of the batch in a dated landing folder, which is the folder's name."""
+    return folder.rstrip("/").rpartition("/")[2]
 
-    A file's id is the hash of its path, so that it is the same in every run and unlike those of other batches.
-    """
-    file_id = F.xxhash64("file_path").alias("file_id")
-    batch = {"feed": F.lit(feed), "schema_version": F.lit(schema_version), "batch_id": F.lit(batch_id)}
-    listing = list_files(spark, folder).select(file_id, "*").withColumns(batch)
-    return listing, scan_lines(spark, [folder], _SUPPORTED_NAMES).select(file_id, "line_no", "line_text")
+
+def scan_landing(spark: SparkSession, folder: str, feed: str, schema_version: int) -> tuple[DataFrame, DataFrame]:
+    """Return the listing of all data files in a dated landing folder, and the lines of those that are supported."""
+    batch = {"feed": F.lit(feed), "schema_version": F.lit(schema_version), "batch_id": F.lit(batch_of(folder))}
+    listing = named_files(spark, [folder]).select(path_as_file_id(), "*").withColumns(batch)
+    supported = records.landed_files(listing).where("file_format != 'unsupported'")
+    return listing, materialize(scan_lines(supported).select(path_as_file_id(), "line_no", "line_text"))
+
+
+def require_all_passed(verdicts: DataFrame, batch_id: str, report_folder: str) -> None:
+    """Raise ``FilesFailed``, with every file whose ``verdict`` is not a pass, if there is one."""
+    failed = verdicts.where("verdict != 'pass'").select("file_path", "verdict")
+    if n_failed := failed.count():
+        raise FilesFailed(f"Batch {batch_id} has {n_failed} failed file(s), all listed in {report_folder}", failed)
 
 
 def gate_folder(
@@ -183,13 +223,9 @@ def gate_folder(
     """Gate the files of a landing folder whose name is the id of the batch and the run, and return their verdicts.
 
     Raises:
-        BatchFailed: Some file did not pass. All files have been judged and the passing ones published.
+        FilesFailed: Some file did not pass. All verdicts have been stored and the passing files published.
     """
-    batch_id = folder.rstrip("/").rpartition("/")[2]
-    listing, lines = scan_landing(schemas.sparkSession, folder, feed, schema_version, batch_id)
-    verdicts = quality_gate(listing, lines, schemas, root, batch_id, policy)
-    failed = verdicts.where("verdict != 'pass'").select("file_path", "verdict")
-    if named := failed.orderBy("file_path").take(_MAX_NAMED_FILES):
-        files = ", ".join(f"{path} ({verdict})" for path, verdict in named)
-        raise BatchFailed(f"Batch {batch_id} has {failed.count()} failed file(s), all in {root}/findings: {files}")
+    listing, lines = scan_landing(schemas.sparkSession, folder, feed, schema_version)
+    verdicts = quality_gate(listing, lines, schemas, root, batch_of(folder), policy)
+    require_all_passed(verdicts, batch_of(folder), f"{root}/verdicts")
     return verdicts

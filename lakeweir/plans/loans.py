@@ -9,7 +9,7 @@ from lakeweir.functions.columns import first_label
 from lakeweir.functions.values import read_as
 from lakeweir.operators.contracts import newest_contracts
 from lakeweir.operators.dedupe import keep_last
-from lakeweir.operators.records import cells, file_records, only_columns, value_of, well_formed
+from lakeweir.operators.records import FileContents, cells, file_records, only_columns, value_of, well_formed
 from lakeweir.operators.shape import evaluate_once
 from lakeweir.operators.skew import broadcast_if_small, lookup
 from lakeweir.operators.snapshots import diff_snapshots
@@ -125,7 +125,7 @@ def control_totals(records: DataFrame) -> DataFrame:
     )
 
 
-def distributions(layouts: DataFrame, lines: DataFrame, schemas: DataFrame) -> DataFrame:
+def distributions(layouts: DataFrame, contents: FileContents, schemas: DataFrame) -> DataFrame:
     """Summarize per report date each column that the newest contract declares numeric.
 
     Quantiles are within about 0.2% in rank. They are sketched over whole cents, because ``percentile_approx``
@@ -133,7 +133,7 @@ def distributions(layouts: DataFrame, lines: DataFrame, schemas: DataFrame) -> D
     """
     fields = newest_contracts(schemas).where(F.col("feed") == FEED).select(F.inline("contract")).collect()
     numeric = [field.field_name for field in fields if field.field_type in ("bigint", "decimal")]
-    records = well_formed(file_records(only_columns(layouts, ["REPORT_DATE", *numeric]), lines, ["csv"]))
+    records = well_formed(file_records(only_columns(layouts, ["REPORT_DATE", *numeric]), contents, ["csv"]))
     dated = evaluate_once(records, report_date=loan_fields()["report_date"]).dropna(subset="report_date")
     amount = read_as(F.col("value"), "decimal")
     numbers = evaluate_once(cells(dated, "report_date"), cents=(amount * 100).cast("bigint"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import UTC, datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from lakeweir.operators import contracts, profiling, records
 from lakeweir.operators.governance import parse_tags
 from lakeweir.operators.verdicts import HARD, GatePolicy, batch_verdicts, empty_column_findings
-from lakeweir.plans import email_prefs, gate, loans
+from lakeweir.plans import email_prefs, gate, inventory, loans, redrive
 from lakeweir.queries.tables import RUN, read_for_parsing, read_table
 from lakeweir.session import materialize, work_folder
 from lakeweir.sources.files import modified_since
@@ -23,19 +24,27 @@ FIRST_LOAN_LOAD = datetime(2025, 2, 15, tzinfo=UTC)
 
 
 class Landing:
-    """The landing area's listing, lines and contracts, for all feeds or for one."""
+    """The landing area's listing, lines and contracts, for all feeds or for one.
 
-    def __init__(self, spark: SparkSession, data_dir: str, feed: str | None = None) -> None:
+    Set ``read_again`` if the JSON files are both observed and read as records.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, feed: str | None = None, read_again: bool = False) -> None:
         listing = read_table(spark, data_dir, "landed_files").drop("object_tags")
         self.listing = listing if feed is None else listing.where(F.col("feed") == feed)
         self.files = records.landed_files(self.listing)
-        self.stored_lines = read_table(spark, data_dir, "landed_lines")
         self.lines = read_for_parsing(spark, data_dir, "landed_lines")
         self.schemas = read_table(spark, data_dir, "feed_schemas")
+        self._read_again = read_again
+
+    @cached_property
+    def contents(self) -> records.FileContents:
+        """The files with their lines."""
+        return records.FileContents(self.files, self.lines, self._read_again)
 
     def described(self) -> DataFrame:
         """Return the layouts as far as each file's first line tells."""
-        return records.describe_files(self.files, self.stored_lines)
+        return records.describe_files(self.contents)
 
     def contracted(self) -> DataFrame:
         """Return those layouts with their contracts."""
@@ -43,12 +52,12 @@ class Landing:
 
     def observed(self) -> DataFrame:
         """Return the layouts with the columns of the JSON files too."""
-        return records.observe_columns(self.files, self.lines)
+        return records.observe_columns(self.contents)
 
     def records(self, *formats: str, columns: Iterable[str] | None = None) -> DataFrame:
         """Return the records of all or some formats, each with all or some of the columns that it names."""
         layouts = self.described() if columns is None else records.only_columns(self.described(), list(columns))
-        return records.file_records(layouts, self.lines, formats or records.FORMATS)
+        return records.file_records(layouts, self.contents, formats or records.FORMATS)
 
     def judged(self, policy: GatePolicy = HARD) -> gate.Judgement:
         """Return what a gate makes of the files."""
@@ -74,10 +83,22 @@ def gate_batch_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch_verdicts(Landing(spark, data_dir).judged().verdicts)
 
 
+def redrive_failed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the files that fail the hard gate only for their layout, and report on all that fail it."""
+    landing = Landing(spark, data_dir)
+    return redrive.redrive(landing.judged(), landing.schemas, work_folder(spark, "gate"), RUN.run_id)
+
+
+def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return every landed file's real size and fingerprint, and the earlier file that it repeats."""
+    landing = Landing(spark, data_dir)
+    return inventory.take_stock(landing.files, landing.lines, work_folder(spark, "inventory")).drop("modified_at")
+
+
 def list_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the files that landed since the last run, as the work for the next."""
     landing = Landing(spark, data_dir)
-    line_counts = landing.stored_lines.groupBy("file_id").agg(F.count("*").alias("n_lines"))
+    line_counts = read_table(spark, data_dir, "landed_lines").groupBy("file_id").agg(F.count("*").alias("n_lines"))
     files = modified_since(landing.files, LAST_LISTING).join(line_counts, "file_id", "left").fillna(0, ["n_lines"])
     file_name = F.substring_index("file_path", "/", -1).alias("file_name")
     return files.select("file_id", "feed", "batch_id", file_name, "file_format", "size_bytes", "modified_at", "n_lines")
@@ -102,8 +123,8 @@ def flatten_landed_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_absent_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every JSON record all the fields that its file has."""
-    landing = Landing(spark, data_dir)
-    return records.fill_absent_fields(records.file_records(landing.observed(), landing.lines, ["json"]))
+    landing = Landing(spark, data_dir, read_again=True)
+    return records.fill_absent_fields(records.file_records(landing.observed(), landing.contents, ["json"]))
 
 
 def malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,9 +135,9 @@ def malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incomplete_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine and return the records that lack a value, naming the columns at fault."""
-    landing = Landing(spark, data_dir)
+    landing = Landing(spark, data_dir, read_again=True)
     details = ["reject_class", "null_columns", "empty_columns", "placeholder_columns", "filled_values"]
-    read = records.file_records(records.in_name_order(landing.observed()), landing.lines)
+    read = records.file_records(records.in_name_order(landing.observed()), landing.contents)
     found = materialize(profiling.find_incomplete(read).select("batch_id", "file_id", "line_no", *details))
     write_soft_rejects(found, work_folder(spark, "incomplete"), landing.files.select("batch_id"), sparse=True)
     return found.drop("batch_id")
@@ -133,13 +154,13 @@ def clean_landed_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_landed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove whole-row duplicates from each feed, within files and across them."""
     landing = Landing(spark, data_dir)
-    return profiling.first_copies(records.file_records(records.in_name_order(landing.described()), landing.lines))
+    return profiling.first_copies(records.file_records(records.in_name_order(landing.described()), landing.contents))
 
 
 def landed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of each feed, and propose what its contract could declare."""
-    landing = Landing(spark, data_dir)
-    return profiling.profile_columns(records.file_records(landing.observed(), landing.lines))
+    landing = Landing(spark, data_dir, read_again=True)
+    return profiling.profile_columns(records.file_records(landing.observed(), landing.contents))
 
 
 def check_column_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,13 +182,13 @@ def check_column_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_value_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report, per file, the columns with values that do not fit their declared type."""
     landing = Landing(spark, data_dir)
-    return contracts.check_types(landing.contracted(), landing.lines, HARD.placeholders)
+    return contracts.check_types(landing.contracted(), landing.contents, HARD.placeholders)
 
 
 def check_nullability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report, per file, the non-nullable columns that hold nulls."""
     landing = Landing(spark, data_dir)
-    return contracts.check_nullability(landing.contracted(), landing.lines)
+    return contracts.check_nullability(landing.contracted(), landing.contents)
 
 
 def find_empty_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,14 +239,14 @@ def loan_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loan_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile loans and balances between what landed, what was published and what was held back."""
-    landing = Landing(spark, data_dir, loans.FEED)
-    return loans.control_totals(records.file_records(landing.judged().verdicts, landing.lines, ["csv"]))
+    judgement = Landing(spark, data_dir, loans.FEED).judged()
+    return loans.control_totals(records.file_records(judgement.verdicts, judgement.contents, ["csv"]))
 
 
 def approx_loan_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how every numeric loan column is distributed on each report date."""
     landing = Landing(spark, data_dir, loans.FEED)
-    return loans.distributions(landing.described(), landing.lines, landing.schemas)
+    return loans.distributions(landing.described(), landing.contents, landing.schemas)
 
 
 def email_prefs_history(spark: SparkSession, data_dir: str) -> DataFrame:

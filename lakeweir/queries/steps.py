@@ -181,7 +181,7 @@ def lines_ragged_for_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = Landing(spark, data_dir)
     contracted = landing.contracted().where("file_format = 'csv' AND contract IS NOT NULL")
     widths = contracted.selectExpr("file_id", "first_line_no", "last_line_no", "size(contract) AS n_expected")
-    lines = join_layouts(landing.lines.where("line_text != ''"), widths)
+    lines = join_layouts(landing.contents.lines, widths)
     ragged = validate.find_ragged_rows(lines, "line_text", F.col("n_expected"))
     return ragged.select("file_id", "line_no", "problem", "n_fields", "n_expected")
 

@@ -1,25 +1,33 @@
-"""The quality gate on a stream of file arrivals."""
+"""The quality gate on a stream of file arrivals.
+
+Verdicts are kept by landing day, and a micro-batch reads only those of the days on which its own files landed. So
+its cost follows what has arrived, not how long the stream has run.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeweir.functions.instants import utc_date
+from lakeweir.operators.shape import conform
+from lakeweir.operators.skew import narrow_if_cheap
 from lakeweir.operators.validate import drop_flagged
 from lakeweir.plans import gate
-from lakeweir.session import materialize
-from lakeweir.sources.files import scan_batches
+from lakeweir.session import materialize, run_together
+from lakeweir.sources import filesystem
 from lakeweir.sources.keyed_table import KeyedTable
-from lakeweir.sources.sinks import write_batch
+from lakeweir.sources.local import local_frame
+from lakeweir.sources.sinks import write_batches
 from lakeweir.streaming.runner import run_batches
 
 _SCORE_KEY = ["feed", "landing_day", "verdict"]
 _VERDICT_SCHEMA = (
-    "file_id bigint, feed string, landing_day date, verdict string, n_records bigint, n_published bigint, "
-    "batch_id bigint"
+    "file_id bigint, feed string, verdict string, n_records bigint, n_published bigint, landing_day date, "
+    "micro_batch bigint"
 )
 
 
@@ -29,34 +37,43 @@ def _scores(verdicts: DataFrame) -> DataFrame:
     )
 
 
+def _verdicts_of_days(folder: str, files: DataFrame) -> DataFrame:
+    """Read the stored verdicts of the days on which some files landed, without listing the other days."""
+    spark = files.sparkSession
+    days = (filesystem.partition_folder(folder, row.asDict()) for row in files.select("landing_day").distinct().collect())
+    if stored := [day for day in days if filesystem.exists(spark, day)]:
+        return spark.read.schema(_VERDICT_SCHEMA).option("basePath", folder).parquet(*stored)
+    return local_frame(spark, [], _VERDICT_SCHEMA)
+
+
 def gate_arrivals(
     arrivals: DataFrame, read_lines: Callable[[], DataFrame], schemas: DataFrame, root: str, every: str | None = None
 ) -> DataFrame:
     """Judge each announced file once, publish what passes, and return the daily scorecard per feed.
 
     ``read_lines`` must return a file's lines from when it is announced. Every output has a folder per
-    micro-batch, which a retry replaces, and a file that an earlier micro-batch judged is passed over.
+    micro-batch, which a retry replaces. A file that is announced again for the same day is passed over.
     """
     spark, verdict_folder = arrivals.sparkSession, f"{root}/verdicts"
-
-    def all_verdicts() -> DataFrame:
-        return scan_batches(spark, verdict_folder, _VERDICT_SCHEMA)
-
-    scorecard = KeyedTable(spark, f"{root}/scorecard", _SCORE_KEY, schema=_scores(all_verdicts()).schema)
+    score_schema = _scores(local_frame(spark, [], _VERDICT_SCHEMA)).schema
+    scorecard = KeyedTable(spark, f"{root}/scorecard", _SCORE_KEY, schema=score_schema)
 
     def gate_batch(announced: DataFrame, number: int) -> None:
-        judged_before = all_verdicts().where(F.col("batch_id") < number)
-        files = materialize(drop_flagged(announced.dropDuplicates(["file_id"]), judged_before, ["file_id"]))
-        lowest, highest = files.agg(F.min("file_id"), F.max("file_id")).first()
-        if lowest is None:
+        dated = announced.withColumns({"landing_day": utc_date(F.col("modified_at")), "micro_batch": F.lit(number)})
+        judged_before = materialize(_verdicts_of_days(verdict_folder, dated).where(F.col("micro_batch") < number))
+        files = materialize(drop_flagged(dated.dropDuplicates(["file_id"]), judged_before, ["file_id"]))
+        if files.isEmpty():
             return
-        lines = read_lines().where(F.col("file_id").between(lowest, highest))
-        judgement = gate.judge(files.withColumn("micro_batch", F.lit(str(number))), lines, schemas)
-        gate.store(judgement, schemas, root, str(number), unit="micro_batch")
-
-        verdicts = judgement.verdicts.withColumn("landing_day", utc_date(F.col("modified_at")))
-        write_batch(verdicts.select(*judged_before.columns), verdict_folder, str(number), "overwrite")
-        scorecard.upsert(_scores(all_verdicts()).join(verdicts.select(*_SCORE_KEY).distinct(), _SCORE_KEY, "left_semi"))
+        judgement = gate.judge(files, narrow_if_cheap(read_lines(), files.select("file_id")), schemas)
+        verdicts = conform(judgement.verdicts, judged_before.schema)
+        run_together(
+            spark,
+            partial(gate.publish, judgement, schemas, root, "micro_batch"),
+            partial(gate.save_findings, judgement, root, str(number)),
+            partial(gate.save_rejects, judgement, root, str(number)),
+            partial(write_batches, verdicts, verdict_folder, verdicts.select("landing_day", "micro_batch"), sparse=True),
+        )
+        scorecard.upsert(_scores(judged_before.union(verdicts)))
 
     run_batches(arrivals, root, gate_batch, every)
     return scorecard.read()
