@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeweir.errors import BatchFailed, BatchFinished
-from lakeweir.functions.columns import column, quoted
+from lakeweir.functions.columns import column, packed, quoted
 from lakeweir.functions.json_schema import (
     DeclaredField,
     JsonSchema,
@@ -22,19 +23,20 @@ from lakeweir.functions.json_schema import (
     spark_type,
     violations,
 )
-from lakeweir.functions.json_values import is_object, member, parse_strict, string_value
+from lakeweir.functions.json_values import is_object, member, parse_strict, string_value, within_parser_limits
 from lakeweir.functions.json_walk import object_nodes
 from lakeweir.functions.tags import tag_map
 from lakeweir.functions.values import fits, read_as
 from lakeweir.operators import validate
 from lakeweir.operators.dedupe import dedupe_latest
 from lakeweir.operators.metrics import validation_summary
-from lakeweir.operators.shape import evaluate_once, flatten_structs, normalize_names
+from lakeweir.operators.shape import evaluate_once, flatten_structs, normalize_names, union_all
 from lakeweir.operators.skew import broadcast_if_small
 from lakeweir.plans import consent_model
-from lakeweir.session import materialize, run_together
+from lakeweir.session import materialize, materialize_as_table, run_together
 from lakeweir.sources.files import scan_batches, scan_json_lines
 from lakeweir.sources.keyed_table import KeyedTable
+from lakeweir.sources.row_places import fetch_column, row_place
 from lakeweir.sources.sinks import write_batches, write_rejects
 
 # Each reject reason, in the order in which they are tested, and the name of its count.
@@ -51,6 +53,8 @@ REJECT_SCHEMA = (
     "source_file string, line_no int"
 )
 
+_LINE_KEY = ["line_id", "batch_id"]
+
 
 def _flat_name(field: DeclaredField) -> str:
     return "_".join(field.path).lower()
@@ -103,18 +107,21 @@ CONSENT_EVENTS = IngestSpec(
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``document``, the parsed ``line_text``, which is null where that is not strict JSON."""
-    return evaluate_once(lines, document=parse_strict(F.col("line_text")))
+    return evaluate_once(lines, document=parse_strict(within_parser_limits(F.col("line_text"))))
 
 
 def screen_lines(lines: DataFrame, spec: IngestSpec) -> DataFrame:
     """Add ``reject_reason``, which is null on valid events. Also works on a stream.
 
     Lines that are plainly valid are not parsed. The others, and so all rejects, get their ``document``.
+    ``json_text`` is the line in a form that Spark can parse.
     """
     text, document, in_doubt = F.col("line_text"), F.col("document"), F.col("_in_doubt")
     refused = dict.fromkeys(spec.required, ("",)) | {spec.id_field: ("", *spec.zero_ids)}
     doubt = F.lit(True) if spec.check_formats else ~plainly_conforms(text, spec.schema, refused)
-    parsed = evaluate_once(evaluate_once(lines, _in_doubt=doubt), document=F.when(in_doubt, parse_strict(text)))
+    parsable = F.when(in_doubt, within_parser_limits(text)).otherwise(text)
+    sorted_out = evaluate_once(evaluate_once(lines, _in_doubt=doubt), json_text=parsable)
+    parsed = evaluate_once(sorted_out, document=F.when(in_doubt, parse_strict(F.col("json_text"))))
     rules = [
         validate.require_object(document),
         validate.require_fields(document, spec.required),
@@ -125,8 +132,12 @@ def screen_lines(lines: DataFrame, spec: IngestSpec) -> DataFrame:
 
 
 def typed_events(screened: DataFrame, spec: IngestSpec) -> DataFrame:
-    """Add the schema's top-level fields to screened lines, as nested columns. They are null on rejected lines."""
-    event = F.from_json(F.when(F.isnull("reject_reason"), F.col("line_text")), spark_type(spec.schema))
+    """Add the schema's top-level fields to screened lines, as nested columns. They are null on rejected lines.
+
+    Screening passes only lines that Spark can parse. Should one fail all the same, so does the job.
+    """
+    valid_text = F.when(F.isnull("reject_reason"), F.col("json_text"))
+    event = F.from_json(valid_text, spark_type(spec.schema), {"mode": "FAILFAST", "maxStringLen": str(2**31 - 1)})
     return evaluate_once(screened, _event=event).selectExpr("* EXCEPT (_event)", "_event.*")
 
 
@@ -135,30 +146,49 @@ def flatten_events(screened: DataFrame, spec: IngestSpec) -> DataFrame:
     return normalize_names(flatten_structs(typed_events(screened, spec), "_"), "lower")
 
 
-def label_lines(lines: DataFrame, spec: IngestSpec, carry: Sequence[str]) -> DataFrame:
-    """Give every line its final ``reject_reason`` and, if it is a duplicate, the ``kept_line_id``.
+@dataclass(frozen=True)
+class LabelledLines:
+    """Screened lines, ``staged`` once as Parquet, and those of the valid ones that are ``duplicates``."""
 
-    Lines are parsed once and checkpointed. ``carry`` names the line and prepared columns that the caller
-    needs beside ``line_id`` and ``batch_id``, so that no others are stored or shuffled.
-    """
-    reason, line_id = F.col("reject_reason"), F.col("line_id")
-    needed = dict.fromkeys(["line_id", "batch_id", "reject_reason", *carry, *spec.same_event])
+    staged: DataFrame
+    duplicates: DataFrame
 
-    # A rejected line is a group of its own, so the rejects of a batch never form one huge group.
-    events = flatten_events(screen_lines(lines, spec), spec).select(
-        *map(quoted, needed), spec.event_time.alias("_event_time"), F.when(reason.isNotNull(), line_id).alias("_alone")
-    )
-    grouped = dedupe_latest(materialize(events), [*spec.same_event, "batch_id", "_alone"], ["_event_time"], "line_id")
-    winner = F.when(F.col("kept_id") != line_id, F.col("kept_id"))
-    final_reason = F.when(winner.isNotNull(), "duplicate").otherwise(reason)
-    return grouped.select(
-        "line_id", "batch_id", final_reason.alias("reject_reason"), winner.alias("kept_line_id"), *map(quoted, carry)
-    )
+    @cached_property
+    def _duplicate_ids(self) -> DataFrame:
+        return broadcast_if_small(self.duplicates.select(*_LINE_KEY, "kept_line_id"))
 
+    def kept(self) -> DataFrame:
+        """Return the valid events that are no duplicates."""
+        return self.staged.where(F.isnull("reject_reason")).join(self._duplicate_ids, _LINE_KEY, "left_anti")
+
+    def rejected(self) -> DataFrame:
+        """Return all other lines with their text, their ``reject_reason`` and, for duplicates, the ``kept_line_id``."""
+        invalid = self.staged.where(F.isnotnull("reject_reason"))
+        repeated = fetch_column(self.duplicates, self.staged.schema["line_text"])
+        rejects = union_all([invalid, repeated.withColumn("reject_reason", F.lit("duplicate"))])
+        return rejects.select(*[field.split()[0] for field in REJECT_SCHEMA.split(",")])
+
+    def summary(self) -> DataFrame:
+        """Reconcile each batch: its files, its lines, and what became of them."""
+        reason = F.when(F.isnotnull("kept_line_id"), "duplicate").otherwise(F.col("reject_reason"))
+        labelled = self.staged.join(self._duplicate_ids, _LINE_KEY, "left").withColumn("reject_reason", reason)
+        return validation_summary(labelled, ["batch_id"], REJECT_COUNTS)
+
+
+def label_lines(lines: DataFrame, spec: IngestSpec, carry: Sequence[str]) -> LabelledLines:
+    """Parse and validate each line once, and find the duplicates by a digest, a time and an id alone.
+
+    ``carry`` names the prepared columns that the caller needs, and ``line_text`` if it needs the rejected lines.
+    """
+    origin = [*_LINE_KEY, "source_file", "line_no"]
+    digest = F.unhex(F.sha2(F.to_json(packed(spec.same_event)), 256))
+    compared = {"_digest": digest, "_event_time": spec.event_time}
+    events = flatten_events(screen_lines(lines, spec), spec).withColumns(compared)
+    staged = materialize_as_table(events.select(*origin, "reject_reason", *compared, *map(quoted, carry)))
 
-def summarize(labelled: DataFrame) -> DataFrame:
-    """Reconcile each batch of labelled lines, which must carry ``source_file``."""
-    return validation_summary(labelled, ["batch_id"], REJECT_COUNTS)
+    valid = staged.where(F.isnull("reject_reason")).select(*origin, *compared, *row_place())
+    grouped = dedupe_latest(valid, ["_digest", "batch_id"], ["_event_time"], "line_id", "kept_line_id")
+    return LabelledLines(staged, materialize(grouped.where("kept_line_id != line_id").drop(*compared)))
 
 
 def prepared_folder(root: str) -> str:
@@ -171,11 +201,9 @@ def runs_table(spark: SparkSession, root: str) -> KeyedTable:
     return KeyedTable(spark, f"{root}/ingest_runs", ["batch_id"])
 
 
-def quarantine(labelled: DataFrame, root: str, batches: DataFrame) -> None:
-    """Replace the stored rejects of these batches by the rejected lines of ``labelled``."""
-    rejects = labelled.where(F.col("reject_reason").isNotNull())
-    columns = [field.split()[0] for field in REJECT_SCHEMA.split(",")]
-    write_rejects(rejects.select(*columns), f"{root}/ingest_rejects", batches)
+def quarantine(labelled: LabelledLines, root: str) -> None:
+    """Replace the stored rejects of the labelled batches."""
+    write_rejects(labelled.rejected(), f"{root}/ingest_rejects", labelled.staged.select("batch_id"))
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -194,15 +222,13 @@ def ingest(lines: DataFrame, root: str, spec: IngestSpec = CONSENT_EVENTS) -> Da
     if runs.exists():
         finished = runs.read().where("NOT failed").select("batch_id")
         lines = validate.drop_flagged(lines, broadcast_if_small(finished), ["batch_id"])
-    labelled = label_lines(lines, spec, ["source_file", "line_no", "line_text", *spec.columns])
-    labelled = materialize(labelled.withColumn("line_text", F.when(F.isnotnull("reject_reason"), F.col("line_text"))))
-    batches = labelled.select("batch_id")
-    kept = labelled.where(F.col("reject_reason").isNull()).select("line_id", "batch_id", *map(quoted, spec.columns))
+    labelled = label_lines(lines, spec, ["line_text", *spec.columns])
+    kept = labelled.kept().select(*_LINE_KEY, *map(quoted, spec.columns))
     report, *_ = run_together(
         spark,
-        lambda: materialize(summarize(labelled).withColumn("n_valid", F.expr("n_kept + n_duplicate"))),
-        lambda: quarantine(labelled, root, batches),
-        lambda: write_batches(kept, prepared_folder(root), batches),
+        lambda: materialize(labelled.summary().withColumn("n_valid", F.expr("n_kept + n_duplicate"))),
+        lambda: quarantine(labelled, root),
+        lambda: write_batches(kept, prepared_folder(root), labelled.staged.select("batch_id")),
     )
     runs.upsert(report.withColumn("output_tags", F.when(~F.col("failed"), tag_map(F.lit(spec.tags)))))
     return report
@@ -215,6 +241,7 @@ def ingest_files(
 
     Raises:
         ValueError: There are no files.
+        FileNotFoundError: One of them does not exist.
         BatchFinished: The batch was ingested before.
         BatchFailed: No event is valid. The rejects have been saved.
     """

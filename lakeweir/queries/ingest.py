@@ -35,11 +35,9 @@ def consent_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consent_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the lines that ingest refuses, and return them with the first rule that each breaks."""
-    root, origin = work_folder(spark, "quarantine"), ["source_file", "line_no"]
-    lines = raw_lines(spark, data_dir)
-    labelled = ingest.label_lines(lines, ingest.CONSENT_EVENTS, [*origin, "line_text"])
-    ingest.quarantine(labelled, root, lines.select("batch_id"))
-    return ingest.read_quarantine(spark, root).drop(*origin)
+    root = work_folder(spark, "quarantine")
+    ingest.quarantine(ingest.label_lines(raw_lines(spark, data_dir), ingest.CONSENT_EVENTS, ["line_text"]), root)
+    return ingest.read_quarantine(spark, root).drop("source_file", "line_no")
 
 
 def consent_schema_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +52,7 @@ def consent_time_format_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every line of each batch: rejected for some reason, or kept."""
-    return ingest.summarize(ingest.label_lines(raw_lines(spark, data_dir), ingest.CONSENT_EVENTS, ["source_file"]))
+    return ingest.label_lines(raw_lines(spark, data_dir), ingest.CONSENT_EVENTS, []).summary()
 
 
 def number_batch_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +69,7 @@ def consent_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
 def reject_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick five rejected lines per batch and reason, always the same ones, for people to look at."""
     labelled = ingest.label_lines(raw_lines(spark, data_dir), ingest.CONSENT_EVENTS, ["line_text"])
-    return ingest.review_sample(materialize(labelled.where(F.isnotnull("reject_reason"))))
+    return ingest.review_sample(materialize(labelled.rejected()))
 
 
 def dedupe_consent_statements(spark: SparkSession, data_dir: str) -> DataFrame:

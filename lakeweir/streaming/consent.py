@@ -68,6 +68,6 @@ def watch_reject_rates(lines: DataFrame, root: str, every: str | None = None) ->
     key = ["batch_id", "sender"]
     screened = ingest.screen_lines(lines, ingest.CONSENT_EVENTS)
     of_reject = string_value(member(F.col("document"), "source"))
-    sender = F.when(F.isnull("reject_reason"), F.get_json_object("line_text", "$.source")).otherwise(of_reject)
+    sender = F.when(F.isnull("reject_reason"), F.get_json_object("json_text", "$.source")).otherwise(of_reject)
     rates = check_reject_rate(screened.withColumn("sender", sender), key)
     return keep_table(rates.withColumnsRenamed({"n_rows": "n_lines", "failed": "alert"}), key, root, every)
