@@ -18,9 +18,10 @@ from lakeweir.functions.instants import cut_to
 from lakeweir.operators import versions
 from lakeweir.operators.dedupe import keep_last
 from lakeweir.operators.shape import truncate_timestamps, union_all
-from lakeweir.operators.skew import HotKeys, lookup
+from lakeweir.operators.skew import HotKeys, lookup, narrow_if_cheap
 from lakeweir.operators.timeline import Timeline
 from lakeweir.operators.versions import CURRENT, EFFECTIVE, STATE
+from lakeweir.session import materialize
 
 RECORD_ID = "record_id"
 VERSION_ID = "version_id"
@@ -103,21 +104,19 @@ def union_versions(batch: DataFrame, stored: DataFrame) -> DataFrame:
     return union_all([batch.withColumn("is_record", F.lit(True)), stored.withColumn("is_record", F.lit(False))])
 
 
-def _with_touched(
-    batch: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> tuple[DataFrame, Timeline]:
-    """Stack a batch and the stored rows of its keys, and plan their common timeline."""
-    hot = HotKeys.find(batch.select(*keys).union(stored.select(*keys)), keys)
-    rows = union_versions(batch, touched_current(stored, batch, keys, hot))
-    return rows, Timeline.plan(rows, keys, order, hot)
+def _hot_keys(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> HotKeys:
+    return HotKeys.find(batch.select(*keys).union(stored.select(*keys)), keys)
 
 
 def seed_with_current(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Timeline]:
     """Put the rows that are marked current in front of their key's records, reading no other stored rows.
 
-    Records then see the current version as just another earlier row, with no join that a hot key could skew.
+    Records then see the current version as just another earlier row, with no join that a hot key could skew. The
+    current rows of other keys are dropped here if the batch is small, and else after the timeline's one shuffle.
     """
-    return _with_touched(batch, _marked_current(history), keys, ["is_record", EFFECTIVE, VERSION_ID, RECORD_ID])
+    stored = narrow_if_cheap(_marked_current(history), batch.select(*keys))
+    rows, order = union_versions(batch, stored), ["is_record", EFFECTIVE, VERSION_ID, RECORD_ID]
+    return rows, Timeline.plan(rows, keys, order, _hot_keys(batch, _marked_current(history), keys))
 
 
 def compare_with_current(rows: DataFrame, timeline: Timeline) -> DataFrame:
@@ -209,5 +208,8 @@ def splice_records(batch: DataFrame, history: DataFrame, spec: HistorySpec) -> D
         rows = rows.withColumn("is_kept", placed & ~(F.col("is_record") & F.col("unchanged")))
         return versions.close_intervals(rows, timeline, among=F.col("is_kept")).drop("same_instant", "unchanged")
 
-    rows, timeline = _with_touched(truncate_timestamps(records, [EFFECTIVE], "second"), stored, spec.keys, order)
+    hot = _hot_keys(records, stored, spec.keys)
+    touched = touched_current(stored, records, spec.keys, hot)
+    rows = union_versions(truncate_timestamps(records, [EFFECTIVE], "second"), materialize(touched) if hot else touched)
+    timeline = Timeline.plan(rows, spec.keys, order, hot)
     return versions.run_steps(rows, timeline, splice, spec.tracked, uses=["is_record"]).drop("_time", "_wins_ties")

@@ -15,17 +15,18 @@ from lakeweir.sources.sinks import batch_ids_of
 def run_chain(lines: DataFrame, table: KeyedTable, root: str, chain_id: str, run: Run) -> bool:
     """Take raw lines into the history table, with all their batches as the one change set ``chain_id``.
 
-    Each stage leaves a mark when it is done, so a rerun goes on from the first unfinished one. Returns whether
-    the change set is merged. Without a valid event the chain stops after ingest, so the lines can be sent again.
+    Each stage leaves a mark when it is done, so a rerun goes on from the first unfinished one. A change set that the
+    table has moved on from is built again. Returns whether the change set is merged. Without a valid event the chain
+    stops after ingest, so the lines can be sent again.
     """
     spark, folder = lines.sparkSession, ingest.prepared_folder(root)
-    if not history_job.is_built(spark, root, chain_id):
+    if not table.has_label(chain_id) and not history_job.is_built_on(table, root, chain_id):
         ingest.ingest(lines, root)
         batch_ids = set(batch_ids_of(lines)) & set(stored_batch_ids(spark, folder))
         if not batch_ids:
             return False
-        stored = scan_batches(spark, folder, INGESTED_SCHEMA)
+        stored, tags, state = scan_batches(spark, folder, INGESTED_SCHEMA), ingest.CONSENT_EVENTS.tags, table.state()
         prepared = stored.where(stored.batch_id.isin(batch_ids))
-        history_job.build_history(prepared, table.read(), root, chain_id, run, tags=ingest.CONSENT_EVENTS.tags)
-    table.upsert(history_job.read_change_set(spark, root, chain_id), label=chain_id)
+        history_job.build_history(prepared, table.read(), root, chain_id, run, tags=tags, history_state=state)
+    history_job.merge_change_set(table, root, chain_id)
     return True

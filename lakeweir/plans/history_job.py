@@ -1,12 +1,14 @@
 """The history job: prepared consent events become a type-2 change set, which is merged into the table.
 
 Under its root the job keeps ``change_sets/batch_id=…``, ``history_rejects/batch_id=…/reject_reason=…``,
-``manifests/batch_id=…/lineage.json`` and the table ``history_runs``.
+``manifests/batch_id=…`` and the table ``history_runs``. A manifest folder holds ``lineage.json`` and ``built_on.txt``,
+the state of the history from which the change set was made.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable
 from dataclasses import replace
 from datetime import datetime
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakeweir.errors import StaleChangeSet
 from lakeweir.functions.tags import tag_map
 from lakeweir.operators import history as scd
 from lakeweir.operators.history import RECORD_ID, VERSION_ID, HistorySpec
@@ -23,10 +26,10 @@ from lakeweir.operators.metrics import change_counts
 from lakeweir.operators.shape import MONTH_COLUMN, YEAR_COLUMN, Run, add_calendar_columns, conform, stamp_audit
 from lakeweir.operators.versions import CURRENT, EFFECTIVE, EXPIRATION, build_versions
 from lakeweir.plans import consent_model as model
-from lakeweir.plans.prepared import standardize
+from lakeweir.plans.prepared import standardize, with_record_ids
 from lakeweir.session import materialize, run_together
 from lakeweir.sources import filesystem
-from lakeweir.sources.files import scan_batch, scan_batches
+from lakeweir.sources.files import scan_batch, scan_batches, stored_batch_ids
 from lakeweir.sources.keyed_table import KeyedTable
 from lakeweir.sources.sinks import batch_ids_of, one_batch, write_batch, write_rejects
 
@@ -48,6 +51,37 @@ def history_table(spark: SparkSession, root: str) -> KeyedTable:
     return KeyedTable(spark, root, keys, [YEAR_COLUMN, MONTH_COLUMN], model.TABLE_SCHEMA)
 
 
+def read_history(spark: SparkSession, location: str, first_load: bool = False) -> DataFrame:
+    """Read a history from a folder of ``history_table``, a plain Parquet folder or a table of the session's catalog.
+
+    Raises:
+        FileNotFoundError: There is no such history, and this is not its ``first_load``.
+        ValueError: What is there lacks columns of a history.
+    """
+    table = history_table(spark, location)
+    if table.exists():
+        return table.read()
+    if set(filesystem.child_names(spark, location)) - {"data", "commits"}:
+        rows = spark.read.parquet(location)
+    elif re.fullmatch(r"[\w.`]+", location) and spark.catalog.tableExists(location):
+        rows = spark.table(location)
+    elif first_load:
+        return table.read()
+    else:
+        raise FileNotFoundError(f"There is no history at {location}. To start an empty one, ask for a first load.")
+    if lacking := {*model.HISTORY_COLUMNS, EXPIRATION, CURRENT} - {name.lower() for name in rows.columns}:
+        raise ValueError(f"{location} is no consent history: it lacks {sorted(lacking)}")
+    return conform(rows, model.TABLE_SCHEMA)
+
+
+def writable_history(spark: SparkSession, root: str, first_load: bool = False) -> KeyedTable:
+    """Open a history table that is to take changes. It must exist, unless this is its ``first_load``."""
+    table = history_table(spark, root)
+    if not table.exists() and not read_history(spark, root, first_load).isEmpty():
+        raise ValueError(f"{root} cannot take changes in one commit. Import it into a history table first.")
+    return table
+
+
 def import_history(history: DataFrame, root: str, by_month: bool = True) -> KeyedTable:
     """Start a history table from existing rows, unless it has been started already.
 
@@ -66,7 +100,7 @@ def _as_table_rows(rows: DataFrame, run: Run) -> DataFrame:
 
 def route(prepared: DataFrame, history: DataFrame, spec: HistorySpec = NIGHTLY) -> DataFrame:
     """Label every prepared record, reading only the current rows of the history."""
-    return scd.route_changes(standardize(prepared), history, spec)
+    return scd.route_changes(standardize(with_record_ids(prepared)), history, spec)
 
 
 def change_set(routed: DataFrame, run: Run) -> DataFrame:
@@ -128,13 +162,14 @@ def read_change_set(spark: SparkSession, root: str, batch_id: str) -> DataFrame:
     return scan_batch(spark, f"{root}/change_sets", batch_id, model.TABLE_SCHEMA).drop("batch_id")
 
 
-def _manifest_path(root: str, batch_id: str) -> str:
-    return filesystem.partition_folder(f"{root}/manifests", {"batch_id": batch_id}) + "/lineage.json"
+def _manifest_path(root: str, batch_id: str, name: str) -> str:
+    return filesystem.partition_folder(f"{root}/manifests", {"batch_id": batch_id}) + f"/{name}"
 
 
-def is_built(spark: SparkSession, root: str, batch_id: str) -> bool:
-    """Tell whether ``build_history`` has finished this batch; its manifest is written last."""
-    return filesystem.exists(spark, _manifest_path(root, batch_id))
+def is_built_on(table: KeyedTable, root: str, batch_id: str) -> bool:
+    """Tell whether ``build_history`` has finished this batch, and did so from the table as it is now."""
+    path = _manifest_path(root, batch_id, "built_on.txt")
+    return filesystem.exists(table.spark, path) and filesystem.read_text(table.spark, path) == table.state()
 
 
 def build_history(
@@ -145,23 +180,62 @@ def build_history(
     run: Run,
     spec: HistorySpec = NIGHTLY,
     tags: str = "",
+    history_state: str = "",
 ) -> DataFrame:
     """Write the change set, rejects, counts and lineage of one batch, and return the change set as stored.
 
-    The history is only read. A rerun overwrites this batch's outputs.
+    The history is only read. A rerun overwrites this batch's outputs. Pass the ``history_state`` of the table that
+    was read if ``merge_change_set`` is to follow; it is recorded last, so a half-written change set is never merged.
     """
-    spark = prepared.sparkSession
-    routed = materialize(route(prepared, history, spec))
+    spark, state_path = prepared.sparkSession, _manifest_path(root, batch_id, "built_on.txt")
+    arrived = prepared if "batch_id" in prepared.columns else prepared.withColumn("batch_id", F.lit(batch_id))
+    routed = materialize(route(arrived, history, spec))
+    filesystem.write_text(spark, state_path, "")
     run_together(
         spark,
         lambda: write_batch(change_set(routed, run), f"{root}/change_sets", batch_id, "overwrite"),
         lambda: save_rejects(routed, root, batch_id),
         lambda: save_counts(routed, root, tags),
     )
-    filesystem.write_text(spark, _manifest_path(root, batch_id), json.dumps(lineage_entries(), indent=2))
+    filesystem.write_text(spark, _manifest_path(root, batch_id, "lineage.json"), json.dumps(lineage_entries(), indent=2))
+    filesystem.write_text(spark, state_path, history_state)
     return read_change_set(spark, root, batch_id)
 
 
+def build_from_storage(
+    spark: SparkSession,
+    prepared_folder: str,
+    history_location: str,
+    root: str,
+    batch_id: str,
+    run: Run,
+    spec: HistorySpec = NIGHTLY,
+    tags: str = "",
+    first_load: bool = False,
+) -> DataFrame:
+    """Run ``build_history`` on stored events and a stored history, whichever tool wrote them; see ``read_history``.
+
+    ``prepared_folder`` holds either dated batch folders, of which this batch's is read, or one batch's Parquet files.
+    """
+    has_batches = stored_batch_ids(spark, prepared_folder)
+    prepared = scan_batch(spark, prepared_folder, batch_id) if has_batches else spark.read.parquet(prepared_folder)
+    state = history_table(spark, history_location).state()
+    history = read_history(spark, history_location, first_load)
+    return build_history(prepared, history, root, batch_id, run, spec, tags, state)
+
+
+def merge_change_set(table: KeyedTable, root: str, batch_id: str) -> None:
+    """Merge a stored change set in one commit, unless it has been merged before.
+
+    Raises:
+        StaleChangeSet: The table has changed since, so the change set could leave a phone with two current rows.
+    """
+    if not table.has_label(batch_id):
+        if not is_built_on(table, root, batch_id):
+            raise StaleChangeSet(f"Change set {batch_id} was not built on {table.state()}. Build it again.")
+        table.upsert(read_change_set(table.spark, root, batch_id), label=batch_id)
+
+
 def apply_batch(
     table: KeyedTable, prepared: DataFrame, root: str, batch_id: str, run_time: datetime, spec: HistorySpec = NIGHTLY
 ) -> None:
@@ -173,7 +247,7 @@ def apply_batch(
 
 def unapplied(table: KeyedTable, batch_ids: Iterable[str]) -> list[str]:
     """Return those of the batches that the table lacks, in the order in which they must be applied."""
-    return sorted(set(batch_ids) - set(table.labels()))
+    return sorted(batch_id for batch_id in set(batch_ids) if not table.has_label(batch_id))
 
 
 def replay_batches(

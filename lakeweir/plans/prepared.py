@@ -22,10 +22,22 @@ from lakeweir.sources.sinks import one_batch, write_batches
 STATEMENT = (model.PHONE, EFFECTIVE, *model.FLAGS, *model.CONSENT_TIMES)
 
 
+def with_record_ids(prepared: DataFrame) -> DataFrame:
+    """Give events that have no id to break ties one: their place among their phone's events, by their raw values."""
+    if {"record_id", "line_id"} & {name.lower() for name in prepared.columns}:
+        return prepared
+    told_apart = prepared.withColumn("_copy", F.monotonically_increasing_id())
+    return shape.number_rows(told_apart, [*model.EVENT_COLUMNS, "_copy"], "record_id", ["phonenumber"]).drop("_copy")
+
+
 def standardize(prepared: DataFrame) -> DataFrame:
-    """Put events in history form: warehouse names, typed ids and times, Y/N flags and the effective time."""
+    """Put events in history form: warehouse names, typed ids and times, Y/N flags and the effective time.
+
+    The event columns may be spelled in any case, such as the senders' own.
+    """
+    names = {**model.HISTORY_NAMES, "line_id": "record_id"}
     return (
-        prepared.transform(shape.rename_columns, {**model.HISTORY_NAMES, "line_id": "record_id"})
+        prepared.transform(shape.rename_columns, {name: names.get(name.lower(), name) for name in prepared.columns})
         .transform(shape.cast_integers, model.ID_COLUMNS)
         .transform(shape.cast_timestamps, model.TIME_COLUMNS)
         .transform(shape.effective_time, ["update_ts", EFFECTIVE], EFFECTIVE)

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from lakeweir.operators import intervals
 from lakeweir.operators.history import RECORD_ID, VERSION_ID
 from lakeweir.operators.versions import CURRENT, EFFECTIVE, EXPIRATION, build_versions
-from lakeweir.plans import consent_reports, history_job
+from lakeweir.plans import consent_reports, history_job, purge
 from lakeweir.plans.consent_chain import run_chain
 from lakeweir.plans.consent_model import FLAGS, PHONE, TRACKED
 from lakeweir.plans.ingest import CONSENT_EVENTS
 from lakeweir.plans.prepared import standardize
 from lakeweir.queries.ingest import prepared_events, raw_lines
 from lakeweir.queries.tables import RUN, read_for_parsing, read_table
-from lakeweir.session import materialize, work_folder
+from lakeweir.session import materialize, run_together, work_folder
 from lakeweir.sources.keyed_table import KeyedTable
 from lakeweir.sources.sinks import write_table
 from lakeweir.streaming.attempts import reported_attempts
@@ -153,6 +153,24 @@ def history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return repairs.select(VERSION_ID, PHONE, "repair_action", *new_values)
 
 
+def purge_deleted_phones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the deleted phones from copies of the raw, prepared and history tables, and return the receipt."""
+    root = work_folder(spark, "purge")
+
+    def copy(name: str, key: str) -> KeyedTable:
+        table = KeyedTable(spark, f"{root}/{name}", [key], ["batch_id"])
+        table.overwrite(read_table(spark, data_dir, name))
+        return table
+
+    copies = run_together(
+        spark,
+        lambda: copy("consent_lines", "line_id"),
+        lambda: copy("consent_prepared", RECORD_ID),
+        lambda: history_copy(spark, data_dir, root),
+    )
+    return purge.purge_deleted(purge.ConsentStores(*copies), root, RUN.run_id)
+
+
 def consent_snapshot_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every phone's consent at the end of 2024, and whether it has changed since."""
     return consent_reports.snapshot(stored_history(spark, data_dir), YEAR_END)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,14 +25,14 @@ from lakeweir.sources.sinks import sized_writer
 
 @dataclass(frozen=True)
 class _Commit:
-    """One state of a table: which folders make it up, and which labelled changes it contains."""
+    """One state of a table: which folders make it up, and the label of the write that led to it."""
 
     number: int = 0
     schema: dict = field(default_factory=dict)
     partition_by: Sequence[str] = ()
     base: str = ""
     changes: Sequence[str] = ()
-    labels: Sequence[str] = ()
+    label: str | None = None
 
 
 @dataclass(frozen=True)
@@ -55,11 +57,15 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Tell whether anything has been committed."""
-        return self._latest().number > 0
+        return self._is_committed(1)
 
-    def labels(self) -> list[str]:
-        """Return the labels of the writes so far, oldest first."""
-        return list(self._latest().labels)
+    def state(self) -> str:
+        """Name this table as it is now. The name changes with every commit."""
+        return f"{filesystem.qualified(self.spark, self.root)}@{self._latest().number}"
+
+    def has_label(self, label: str) -> bool:
+        """Tell whether a write with this label has been committed."""
+        return filesystem.exists(self.spark, self._label_path(label)) or self._latest().label == label
 
     def read(self) -> DataFrame:
         """Return the committed rows. Later commits do not change the DataFrame."""
@@ -95,9 +101,9 @@ class KeyedTable:
             label: Names the change. One whose label was committed before is skipped.
             alongside: Other writes that run at the same time and must succeed before the commit.
         """
-        commit = self._latest()
-        if label in commit.labels:
+        if label is not None and self.has_label(label):
             return
+        commit = self._latest()
         schema = StructType.fromJson(commit.schema) if commit.number else (self.schema or rows.schema).toNullable()
         rows = conform(rows, schema)
         if commit.number:
@@ -162,14 +168,25 @@ class KeyedTable:
         writer.save(self._path(folder))
         return folder
 
+    def _commit_path(self, number: int) -> str:
+        return f"{self.root}/commits/{number:010d}.json"
+
+    def _label_path(self, label: str) -> str:
+        return filesystem.partition_folder(f"{self.root}/labels", {"label": label})
+
+    def _is_committed(self, number: int) -> bool:
+        return filesystem.exists(self.spark, self._commit_path(number))
+
     def _latest(self) -> _Commit:
-        names = filesystem.child_names(self.spark, f"{self.root}/commits")
-        if not names:
+        """Commits are numbered without gaps, so the last is found by bisection rather than by listing them all."""
+        beyond = next(4**power for power in count() if not self._is_committed(4**power))
+        number = bisect(range(1, beyond), False, beyond // 4, key=lambda number: not self._is_committed(number))
+        if not number:
             return _Commit(partition_by=self.partition_by)
-        return _Commit(**json.loads(filesystem.read_text(self.spark, f"{self.root}/commits/{names[-1]}")))
+        return _Commit(**json.loads(filesystem.read_text(self.spark, self._commit_path(number))))
 
     def _commit(self, earlier: _Commit, label: str | None, **changed: object) -> None:
-        labels = earlier.labels if label is None else (*earlier.labels, label)
-        commit = replace(earlier, number=earlier.number + 1, labels=labels, **changed)
-        path = f"{self.root}/commits/{commit.number:010d}.json"
-        filesystem.publish_text(self.spark, path, json.dumps(asdict(commit)))
+        if earlier.label is not None:
+            filesystem.write_text(self.spark, self._label_path(earlier.label), str(earlier.number))
+        commit = replace(earlier, number=earlier.number + 1, label=label, **changed)
+        filesystem.publish_text(self.spark, self._commit_path(commit.number), json.dumps(asdict(commit)))
