@@ -7,18 +7,19 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeweir.errors import BatchFailed, BatchFinished
+from lakeweir.errors import BatchFailed, BatchFinished, FilesFailed
 from lakeweir.operators.catalog import as_feed_schema, build_contract, catalog_columns
 from lakeweir.operators.shape import Run
 from lakeweir.operators.verdicts import HARD, SOFT
-from lakeweir.plans import gate, history_job, ingest, loads, tagging
+from lakeweir.plans import gate, history_job, ingest, inventory, loads, purge, redrive, tagging
 from lakeweir.plans.consent_chain import run_chain
 from lakeweir.plans.consent_reports import current_consent
 from lakeweir.session import build_session
-from lakeweir.sources.files import scan_batch, scan_json_lines
+from lakeweir.sources.files import scan_json_lines
+from lakeweir.sources.keyed_table import KeyedTable
 from lakeweir.streaming import consent, topics
 
 _KAFKA_PREFIX = "kafka://"
@@ -31,26 +32,35 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _history(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the change set of a prepared batch. The history table is only read."""
-    prepared = scan_batch(spark, args.prepared or ingest.prepared_folder(args.root), args.batch_id)
-    history = history_job.history_table(spark, args.table).read()
+    prepared, run = args.prepared or ingest.prepared_folder(args.root), Run(args.run_id, args.run_time)
     spec = history_job.STRICT if args.strict else history_job.NIGHTLY
-    run = Run(args.run_id, args.run_time)
-    history_job.build_history(prepared, history, args.root, args.batch_id, run, spec, args.tags)
+    history_job.build_from_storage(
+        spark, prepared, args.table, args.root, args.batch_id, run, spec, args.tags, args.first_load
+    )
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge a batch's change set into the history table, once."""
-    changes = history_job.read_change_set(spark, args.root, args.batch_id)
-    history_job.history_table(spark, args.table).upsert(changes, label=args.batch_id)
+    """Merge a batch's change set into the history table, once, if the table is as it was when that was built."""
+    table = history_job.writable_history(spark, args.table, args.first_load)
+    history_job.merge_change_set(table, args.root, args.batch_id)
 
 
 def _chain(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run ingest, history and merge for one batch, going on from the first unfinished stage."""
-    lines, table = scan_json_lines(spark, args.files, args.batch_id), history_job.history_table(spark, args.table)
+    table = history_job.writable_history(spark, args.table, args.first_load)
+    lines = scan_json_lines(spark, args.files, args.batch_id)
     if not run_chain(lines, table, args.root, args.batch_id, Run(args.run_id, args.run_time)):
         raise BatchFailed(f"Batch {args.batch_id} has no valid event")
 
 
+def _purge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Remove the deleted phones from the three consent tables, and print the folders that are left to expire."""
+    lines, prepared = KeyedTable(spark, args.lines_table, ["line_id"]), KeyedTable(spark, args.events_table, ["record_id"])
+    history = history_job.writable_history(spark, args.table)
+    purge.purge_deleted(purge.ConsentStores(lines, prepared, history), args.root, args.run_id)
+    print(*(folder for table in (lines, prepared, history) for folder in table.unused_folders()), sep="\n")
+
+
 def _import_history(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start the history table from a Parquet export of an existing history."""
     history_job.import_history(spark.read.parquet(args.folder), args.table)
@@ -69,20 +79,38 @@ def _gate(spark: SparkSession, args: argparse.Namespace) -> None:
     gate.gate_folder(spark.read.parquet(args.schemas), args.folder, args.feed, args.schema_version, args.root, policy)
 
 
+def _redrive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Recover the files of a landing folder that fail the gate only for their layout."""
+    redrive.redrive_folder(spark.read.parquet(args.schemas), args.folder, args.feed, args.schema_version, args.root)
+
+
+def _inventory(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take stock of every object under a folder, and mark those that are cut short or were sent before."""
+    inventory.take_stock_of_folder(spark, args.folder, args.root)
+
+
+def _catalog_columns(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return catalog_columns(spark.read.parquet(args.assets), spark.read.parquet(args.relations))
+
+
 def _tag(spark: SparkSession, args: argparse.Namespace) -> None:
     """Tag catalog columns by the masking policies in a folder of DDL scripts."""
-    columns = catalog_columns(spark.read.parquet(args.assets), spark.read.parquet(args.relations))
-    tagging.tag_folder(args.folder, columns, args.root)
+    tagging.tag_folder(args.folder, _catalog_columns(spark, args), args.root, args.owner)
+
+
+def _tag_changes(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Tag catalog columns by the newest script that creates each table, and report the masks that it drops."""
+    tagging.track_folder(args.folder, _catalog_columns(spark, args), args.root, args.owner)
 
 
 def _webhook(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn a Parquet folder of webhook calls into tagging requests."""
-    tagging.answer_webhooks(spark.read.parquet(args.folder), spark.read.parquet(args.tickets), args.root)
+    tagging.answer_webhooks(spark.read.parquet(args.folder), spark.read.parquet(args.tickets), args.root, args.run_id)
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export the current consent to a dated folder, if the history was loaded today."""
-    rows = current_consent(history_job.history_table(spark, args.table).read())
+    rows = current_consent(history_job.read_history(spark, args.table))
     schema_name, _, table_name = args.source.partition(".")
     audit = spark.read.parquet(args.audit)
     export = loads.export_if_fresh(rows, audit, (schema_name, table_name), args.root, args.run_time, args.hand_over)
@@ -105,7 +133,7 @@ def _consume(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish every phone's current consent to a topic."""
-    history = history_job.history_table(spark, args.table).read()
+    history = history_job.read_history(spark, args.table)
     messages = consent.current_consent_messages(history, spark.read.parquet(args.schemas))
     topics.write_topic(messages, _topic_location(args), args.run_id)
 
@@ -118,12 +146,16 @@ _ARGUMENTS = {
     "--assets": {"required": True, "help": "Parquet export of the catalog's assets"},
     "--audit": {"required": True, "help": "Parquet table of loads"},
     "--batch-id": {"required": True, "help": "name of the batch's dated folders"},
+    "--events-table": {"required": True, "help": "folder of the keyed table of prepared events"},
     "--every": {"help": "keep polling at this interval, such as '1 minute'"},
     "--feed": {"required": True, "help": "name of the feed in the schema table"},
+    "--first-load": {"action": "store_true", "help": "start from an empty history if there is none yet"},
     "--hand-over": {"action": "store_true", "help": "print the export's location for the next job"},
     "--kafka": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a Kafka client property"},
+    "--lines-table": {"required": True, "help": "folder of the keyed table of raw lines"},
     "--messages": {"required": True, "help": "kafka://HOST:PORT, or a folder of messages"},
-    "--prepared": {"help": "folder of prepared batches; ROOT/prepared by default"},
+    "--owner": {"nargs": 2, "metavar": ("SCHEMA", "TABLE"), "help": "the table to which all scripts belong"},
+    "--prepared": {"help": "folder of prepared batches, or of one batch's files; ROOT/prepared by default"},
     "--relations": {"required": True, "help": "Parquet export of the catalog's relations"},
     "--report-only": {"action": "store_true", "help": "run the soft audit, which publishes nothing"},
     "--root": {"required": True, "help": "folder under which the job writes"},
@@ -133,21 +165,25 @@ _ARGUMENTS = {
     "--schemas": {"required": True, "help": "Parquet table of contracts and message schemas"},
     "--source": {"default": "refined.CONSENT_HISTORY", "help": "SCHEMA.TABLE that must be fresh"},
     "--strict": {"action": "store_true", "help": "never lose a known consent, and let states return"},
-    "--table": {"required": True, "help": "folder of the history table"},
+    "--table": {"required": True, "help": "the history table's folder; for reading, also plain Parquet or a name"},
     "--tags": {"default": "", "help": "key:value,key:value list for the output"},
     "--tickets": {"required": True, "help": "Parquet export of the tickets"},
 }
 
 _JOBS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], str]] = {
     "ingest": (_ingest, "files --batch-id --root"),
-    "history": (_history, "--batch-id --root --table --run-id --run-time --prepared --tags --strict"),
-    "merge": (_merge, "--batch-id --root --table"),
-    "chain": (_chain, "files --batch-id --root --table --run-id --run-time"),
+    "history": (_history, "--batch-id --root --table --run-id --run-time --prepared --tags --strict --first-load"),
+    "merge": (_merge, "--batch-id --root --table --first-load"),
+    "chain": (_chain, "files --batch-id --root --table --run-id --run-time --first-load"),
+    "purge": (_purge, "--lines-table --events-table --table --root --run-id"),
     "import-history": (_import_history, "folder --table"),
     "contract": (_contract, "catalog_table --assets --relations --feed --schema-version --schemas"),
     "gate": (_gate, "folder --feed --schema-version --schemas --root --report-only"),
-    "tag": (_tag, "folder --assets --relations --root"),
-    "webhook": (_webhook, "folder --tickets --root"),
+    "redrive": (_redrive, "folder --feed --schema-version --schemas --root"),
+    "inventory": (_inventory, "folder --root"),
+    "tag": (_tag, "folder --assets --relations --root --owner"),
+    "tag-changes": (_tag_changes, "folder --assets --relations --root --owner"),
+    "webhook": (_webhook, "folder --tickets --root --run-id"),
     "export": (_export, "--table --audit --root --source --run-time --hand-over"),
     "consume": (_consume, "topics --messages --kafka --root --every"),
     "publish": (_publish, "--table --schemas --messages --kafka --run-id"),
@@ -170,7 +206,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         args.job(build_session(), args)
-    except (BatchFailed, BatchFinished) as refusal:
+    except (BatchFailed, BatchFinished, FileNotFoundError) as refusal:
         print(refusal, file=sys.stderr)
+        if isinstance(refusal, FilesFailed):
+            for path, verdict in refusal.failed.orderBy("file_path").toLocalIterator():
+                print(f"{path} ({verdict})", file=sys.stderr)
         return 1
     return 0

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from lakeweir.functions.columns import first_label
 from lakeweir.functions.values import read_as
-from lakeweir.operators.shape import number_rows
+from lakeweir.operators.skew import HotKeys, lookup
+from lakeweir.operators.timeline import Timeline
 from lakeweir.session import materialize
 
 TABLE_KEY = ["schema_name", "table_name"]
@@ -62,7 +63,8 @@ def catalog_tables(assets: DataFrame) -> DataFrame:
 
 def column_members(assets: DataFrame, relations: DataFrame) -> DataFrame:
     """Pair column assets with the tables that they belong to. Repeated relations give repeated rows."""
-    return _memberships(relations).join(column_assets(assets), "column_id").join(_table_assets(assets), "table_id")
+    in_tables = lookup(_memberships(relations), _table_assets(assets), ["table_id"], ["column_id"], "inner")
+    return in_tables.join(column_assets(assets), "column_id")
 
 
 def catalog_columns(assets: DataFrame, relations: DataFrame) -> DataFrame:
@@ -85,7 +87,9 @@ def data_flows(relations: DataFrame, owners: DataFrame) -> DataFrame:
     derived = relations.where("relation_type = 'derived_from'")
     inputs = owners.selectExpr("column_id AS target_id", "node AS source")
     outputs = owners.selectExpr("column_id AS source_id", "node AS target")
-    return derived.join(inputs, "target_id").join(outputs, "source_id").select("source", "target")
+    from_inputs = lookup(derived, inputs, ["target_id"], ["source_id"], "inner")
+    flows = lookup(from_inputs, outputs, ["source_id"], ["target_id"], "inner", HotKeys.find(derived, ["source_id"]))
+    return flows.select("source", "target")
 
 
 def build_contract(assets: DataFrame, relations: DataFrame) -> DataFrame:
@@ -100,9 +104,11 @@ def build_contract(assets: DataFrame, relations: DataFrame) -> DataFrame:
         read_as(F.lower(attribute(NULLABLE_ATTRIBUTE)), "boolean").alias("is_nullable"),
     )
     listed = materialize(members.join(columns, "column_id").withColumn("is_unsorted", F.col("sort_order").isNull()))
-    numbered = number_rows(listed, ["is_unsorted", "sort_order", "column_id"], "place", within=["table_id"])
+    in_order = Timeline.plan(listed, ["table_id"], ["is_unsorted", "sort_order", "column_id"])
+    numbered = in_order.annotate(listed, position="place")
     position = (F.col("place") - 1).cast("int").alias("column_position")
-    return numbered.join(materialize(tables), "table_id").select(*table, position, *columns.columns)
+    named = lookup(numbered, tables, ["table_id"], ["column_id"], "inner", in_order.hot)
+    return named.select(*table, position, *columns.columns)
 
 
 def as_feed_schema(contract: DataFrame, feed: str, schema_version: int) -> DataFrame:

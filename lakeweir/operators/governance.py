@@ -14,6 +14,8 @@ from lakeweir.functions.text import rest_of_line, trimmed, utf8_text
 from lakeweir.operators.catalog import COLUMN_KEY, mark_known_columns
 from lakeweir.operators.dedupe import keep_last
 from lakeweir.operators.shape import evaluate_once
+from lakeweir.operators.skew import lookup
+from lakeweir.session import materialize
 
 MASKING_CLAUSE = "WITH MASKING POLICY"
 SENSITIVITY_TAG = "Sensitivity"
@@ -23,6 +25,15 @@ NON_SENSITIVE = "NON_SENSITIVE"
 # Markers in a policy's name and the sensitivity that each stands for. The first that occurs decides.
 SENSITIVITY_MARKERS = (("_NPII_", NON_SENSITIVE), ("_SPII_", SENSITIVE))
 
+# The statement that creates a table, and the dotted name that follows it, if one does.
+_CREATE_TABLE = r"(?i)create (?:or replace )?table ((?:\w++(?:\.\w++)*+)?)".replace(" ", r"[ \t\r\n]++")
+
+
+def created_table(script: Column) -> Column:
+    """Return the schema and the name of the first table that a DDL script creates; null unless it gives both."""
+    parts = F.split(F.regexp_extract(script, _CREATE_TABLE, 1), r"\.")
+    return F.when(F.size(parts) >= 2, F.slice(parts, -2, 2))
+
 
 def extract_masking_policies(lines: DataFrame) -> DataFrame:
     """Keep the DDL lines that have a masking clause, with their ``column_token`` and ``policy_text``."""
@@ -91,7 +102,8 @@ def join_ticket_events(events: DataFrame, tickets: DataFrame, value: str = "mess
 
     error = F.coalesce("_problem", F.when(F.col("ticket_id").isNull(), "unknown_ticket"))
     status = F.when(error.isNull(), 200).when(error == "no_ticket_id", 400).otherwise(500)
-    resolved = asked.join(tickets, F.col("_wanted") == F.col("ticket_id"), "left")
+    known = tickets.withColumn("_wanted", F.col("ticket_id")).dropna(subset="_wanted")
+    resolved = lookup(materialize(asked), known, ["_wanted"], events.columns)
     return resolved.withColumns({"status_code": status, "error": error}).drop("_problem", "_wanted")
 
 

@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeweir.functions.columns import first_label
 from lakeweir.operators import catalog, governance
 from lakeweir.operators.catalog import COLUMN_KEY, TABLE_KEY
-from lakeweir.operators.governance import NON_SENSITIVE, SENSITIVE
+from lakeweir.operators.governance import NON_SENSITIVE, SENSITIVE, SENSITIVITY_TAG
 from lakeweir.operators.graph import nearest_origin
 from lakeweir.operators.shape import split_lines
+from lakeweir.operators.skew import lookup
 from lakeweir.session import materialize, run_together
-from lakeweir.sources.files import scan_whole_texts
+from lakeweir.sources import filesystem
+from lakeweir.sources.files import folders_under, scan_whole_texts
 from lakeweir.sources.keyed_table import KeyedTable
 
 
-def masking_policies(scripts: DataFrame) -> DataFrame:
+def masking_policies(scripts: DataFrame, *keep: str) -> DataFrame:
     """List and classify every masking clause in DDL scripts that carry their table's name and ``file_text``."""
-    lines = split_lines(scripts.select("file_path", *TABLE_KEY, "file_text"), "file_text")
-    policies = governance.classify_sensitivity(governance.extract_masking_policies(lines))
-    return policies.select("file_path", "line_no", *TABLE_KEY, "column_token", "policy_text", "sensitivity")
+    owned = scripts.dropna(subset=TABLE_KEY).select("file_path", *TABLE_KEY, *keep, "file_text")
+    policies = governance.classify_sensitivity(governance.extract_masking_policies(split_lines(owned, "file_text")))
+    return policies.select("file_path", "line_no", *TABLE_KEY, *keep, "column_token", "policy_text", "sensitivity")
 
 
 def column_tags(scripts: DataFrame) -> DataFrame:
@@ -32,33 +37,97 @@ def column_tag_table(spark: SparkSession, root: str) -> KeyedTable:
     return KeyedTable(spark, f"{root}/column_tags", [*COLUMN_KEY, "tag_key"])
 
 
+def _store_tags(tags: DataFrame, scripts: DataFrame, root: str, **reports: DataFrame) -> None:
+    """Upsert the tags that are ``applied``, and replace the JSON reports of all that could not be used."""
+
+    def report(name: str) -> None:
+        reports[name].write.mode("overwrite").json(f"{root}/{name}")
+
+    reports |= {
+        "unknown_columns": tags.where("NOT applied"),
+        "unreadable_scripts": scripts.where("file_text IS NULL").select("file_path"),
+        "ownerless_scripts": scripts.where("file_text IS NOT NULL AND table_name IS NULL").select("file_path"),
+    }
+    upsert = partial(column_tag_table(tags.sparkSession, root).upsert, tags.where("applied").drop("applied"))
+    run_together(tags.sparkSession, upsert, *(partial(report, name) for name in reports))
+
+
 def tag_columns(scripts: DataFrame, columns: DataFrame, root: str) -> DataFrame:
     """Upsert the tags of known catalog ``columns``; return all tags, with ``applied`` telling which those are.
 
-    Unreadable scripts and tags on unknown columns are reported under ``root`` and stop nothing.
+    Scripts that are unreadable or of no table, and tags on unknown columns, are reported and stop nothing.
     """
-    spark = scripts.sparkSession
     tags = materialize(catalog.mark_known_columns(column_tags(scripts), columns, "applied"))
-    unreadable = scripts.where(F.isnull("file_text")).select("file_path")
-    run_together(
-        spark,
-        lambda: column_tag_table(spark, root).upsert(tags.where("applied").drop("applied")),
-        lambda: tags.where("NOT applied").write.mode("overwrite").json(f"{root}/unknown_columns"),
-        lambda: unreadable.write.mode("overwrite").json(f"{root}/unreadable_scripts"),
-    )
+    _store_tags(tags, scripts, root)
     return tags
 
 
+def owned_by(files: DataFrame, owner: Column) -> DataFrame:
+    """Set the table of each file from an array of a schema and a name, which may be null."""
+    return files.withColumns({name: owner[place] for place, name in enumerate(TABLE_KEY)})
+
+
+def _table_in_path(spark: SparkSession, folder: str) -> Column:
+    """The first two folders under ``folder``, if both can be names. Dated folders cannot."""
+    names = F.slice(folders_under(spark, folder), 1, 2)
+    return F.when((F.size(names) == 2) & F.forall(names, lambda name: name.rlike(r"\A[^\d=][^=]*\z")), names)
+
+
 def scan_table_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the files under a folder that is laid out as ``schema/table/file``."""
-    parts = F.split("file_path", "/")
-    owner = {"schema_name": F.try_element_at(parts, F.lit(-3)), "table_name": F.try_element_at(parts, F.lit(-2))}
-    return scan_whole_texts(spark, folder).withColumns(owner)
+    """Read the files under a folder that is laid out as ``schema/table/…``. Any others get no table."""
+    return owned_by(scan_whole_texts(spark, folder), _table_in_path(spark, folder))
+
 
+def scan_scripts(spark: SparkSession, folder: str, table: tuple[str, str] | None = None, by_path: bool = True) -> DataFrame:
+    """Read every DDL script under a folder with the table that owns it, if any does.
 
-def tag_folder(folder: str, columns: DataFrame, root: str) -> DataFrame:
+    That is the given ``table``; else, ``by_path``, that of a layout ``schema/table/…``; else the one that it creates.
+    """
+    in_path = [_table_in_path(spark, folder)] if by_path else []
+    owner = F.lit(list(table)) if table else F.coalesce(*in_path, governance.created_table(F.col("file_text")))
+    return materialize(owned_by(scan_whole_texts(spark, folder), owner))
+
+
+def tag_folder(folder: str, columns: DataFrame, root: str, table: tuple[str, str] | None = None) -> DataFrame:
     """Run ``tag_columns`` on every DDL script under a folder. No scripts is a clean end."""
-    return tag_columns(materialize(scan_table_files(columns.sparkSession, folder)), columns, root)
+    return tag_columns(scan_scripts(columns.sparkSession, folder, table), columns, root)
+
+
+def _mask_changes(scripts: DataFrame) -> DataFrame:
+    """Compare each column's last classified line in its table's newest script with its last in all earlier ones."""
+    age, sensitivity, previous = F.struct("modified_at", "file_path"), F.col("sensitivity"), F.col("previous_sensitivity")
+    newest = scripts.dropna(subset=TABLE_KEY).groupBy(*TABLE_KEY).agg(F.max(age).alias("newest"))
+    classified = materialize(masking_policies(scripts, "modified_at").dropna(subset=["column_token", "sensitivity"]))
+
+    def last_line(is_wanted: Column) -> Column:
+        return F.max(F.when(is_wanted, F.struct(age, "line_no", "sensitivity")))
+
+    kinds = [("added", previous.isNull()), ("dropped", sensitivity.isNull()), ("kept", sensitivity == previous)]
+    return (
+        lookup(classified, newest, TABLE_KEY, ["file_path", "line_no"], "inner")
+        .groupBy(*TABLE_KEY, F.upper("column_token").alias("column_name"), F.col("newest.file_path").alias("newest_path"))
+        .agg(last_line(age == F.col("newest")).alias("now"), last_line(age < F.col("newest")).alias("before"))
+        .selectExpr(*COLUMN_KEY, "now.sensitivity", "before.sensitivity AS previous_sensitivity", "now.line_no", "newest_path")
+        .withColumns({"change_kind": first_label(kinds, "changed"), "file_path": F.col("newest_path")})
+        .drop("newest_path")
+    )
+
+
+def track_tag_changes(scripts: DataFrame, columns: DataFrame, root: str) -> DataFrame:
+    """Upsert the tags of each table's newest script, and return which masks it adds, keeps, changes or drops.
+
+    A dropped mask is reported but keeps its stored tag, since the data may be as sensitive as before.
+    """
+    changes = materialize(catalog.mark_known_columns(_mask_changes(scripts), columns, "in_catalog"))
+    tag = [F.lit(SENSITIVITY_TAG).alias("tag_key"), "sensitivity", "file_path", "line_no"]
+    tags = changes.where("change_kind != 'dropped'").select(*COLUMN_KEY, *tag, F.col("in_catalog").alias("applied"))
+    _store_tags(tags, scripts, root, dropped_masks=changes.where("change_kind = 'dropped'"))
+    return changes.drop("line_no")
+
+
+def track_folder(folder: str, columns: DataFrame, root: str, table: tuple[str, str] | None = None) -> DataFrame:
+    """Run ``track_tag_changes`` on a folder whose paths say nothing about the scripts' tables."""
+    return track_tag_changes(scan_scripts(columns.sparkSession, folder, table, by_path=False), columns, root)
 
 
 def tags_by_name(tags: DataFrame) -> DataFrame:
@@ -99,16 +168,19 @@ def resolve_webhooks(events: DataFrame, tickets: DataFrame) -> DataFrame:
     return governance.join_ticket_events(events, governance.parse_tag_requests(tickets))
 
 
-def answer_webhooks(events: DataFrame, tickets: DataFrame, root: str) -> DataFrame:
-    """Write a JSON tagging request per accepted event, keep the refused ones, and return all answers."""
+def answer_webhooks(events: DataFrame, tickets: DataFrame, root: str, run_id: str) -> DataFrame:
+    """Write a JSON tagging request per accepted event, keep the refused ones, and return all answers.
+
+    Each run has its own folders, which only a retry with the same ``run_id`` replaces.
+    """
+
+    def write(rows: DataFrame, name: str) -> None:
+        rows.write.mode("overwrite").json(filesystem.partition_folder(f"{root}/{name}", {"run_id": run_id}))
+
     answers = materialize(resolve_webhooks(events, tickets))
     accepted = answers.where("status_code = 200").drop("message_value", "error")
     refused = answers.where("status_code != 200").select(*events.columns, "status_code", "error")
-    run_together(
-        events.sparkSession,
-        lambda: accepted.write.mode("overwrite").json(f"{root}/tag_requests"),
-        lambda: refused.write.mode("overwrite").json(f"{root}/refused_events"),
-    )
+    run_together(events.sparkSession, partial(write, accepted, "tag_requests"), partial(write, refused, "refused_events"))
     return answers
 
 

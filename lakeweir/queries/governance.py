@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeweir.operators import catalog
+from lakeweir.operators.governance import created_table
 from lakeweir.operators.metrics import check_freshness
 from lakeweir.plans import lineage, loads, tagging
 from lakeweir.plans.consent_reports import current_consent
-from lakeweir.queries.tables import CHECK_TIME, read_table
+from lakeweir.queries.tables import CHECK_TIME, RUN, read_table
 from lakeweir.session import work_folder
 from lakeweir.sources.sinks import write_table
 
@@ -53,6 +54,12 @@ def tag_columns_from_ddl(spark: SparkSession, data_dir: str) -> DataFrame:
     return tagging.tag_columns(ddl_scripts(spark, data_dir), _columns(spark, data_dir), work_folder(spark, "tagging"))
 
 
+def flat_ddl_tag_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Update the tags from scripts that are known only by the table they create, and show what each newest one changes."""
+    scripts = tagging.owned_by(ddl_scripts(spark, data_dir), created_table(F.col("file_text")))
+    return tagging.track_tag_changes(scripts, _columns(spark, data_dir), work_folder(spark, "tagging"))
+
+
 def masking_policy_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every masking clause, also those that yield no tag."""
     return tagging.masking_policies(ddl_scripts(spark, data_dir))
@@ -71,8 +78,8 @@ def propagate_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticket_webhook_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the webhook job, and return each call's status and tagging request."""
-    tickets = read_table(spark, data_dir, "tickets")
-    answers = tagging.answer_webhooks(webhook_events(spark, data_dir), tickets, work_folder(spark, "webhook"))
+    tickets, root = read_table(spark, data_dir, "tickets"), work_folder(spark, "webhook")
+    answers = tagging.answer_webhooks(webhook_events(spark, data_dir), tickets, root, RUN.run_id)
     tags = F.transform(F.map_entries("tags"), lambda tag: F.concat_ws(":", tag["key"], tag["value"]))
     request = ["ticket_id", "ticket_number", "priority", "requested_by", "database_name", "table_name"]
     return answers.select("partition_no", "offset_no", "status_code", *request, F.sort_array(tags).alias("tags"))
