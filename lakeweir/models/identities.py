@@ -1,12 +1,12 @@
 """Matching history rows that name the same customer.
 
-Many people share a name, and a household shares phones and accounts, so neither is proof alone. Two
-rows match if they share a phone or an id *and* their names are alike: equal apart from case, accents,
-punctuation and word order, or one typing error apart. Matches chain, so a row without ids joins its
-customer through its phone.
+Many people share a name, and a household shares phones and accounts, so neither is proof alone. Two rows match if
+they share a phone or an id and little *doubt* remains. Doubt is the share of letters in which their names differ,
+apart from case, accents, punctuation and word order, plus a little for every further person who gives the same phone
+or id. So a stand-in number that a crowd gives proves nothing, and its holders are never compared.
 
-Names are never compared in pairs. Two names are one error apart if deleting at most one letter from
-each makes them equal, so each name is filed under its deletions and the groups are read off.
+Rows with different customer ids are never one customer, not even through a third row. Rows without a customer id
+join the one customer that they match with the least doubt, and stay apart if two match equally well.
 """
 
 from __future__ import annotations
@@ -16,13 +16,19 @@ import unicodedata
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeweir.operators.graph import group_by_shared_values
+from lakeweir.operators.graph import connected_components
 from lakeweir.operators.history import VERSION_ID
 from lakeweir.operators.shape import evaluate_once
 from lakeweir.operators.skew import attach_group, lookup
 from lakeweir.plans.consent_model import PHONE
 from lakeweir.plans.consent_reports import shared_ids
-from lakeweir.session import materialize
+from lakeweir.session import materialize, materialize_as_table
+
+CUSTOMER_ID = "uai_id"
+
+# One letter in six may be wrong. Equal names match unless about twenty people give the phone or id that they share.
+MAX_DOUBT = 0.175
+DOUBT_PER_SHARER = 0.01
 
 # Latin letters with an accent, and those with a stroke, each with its plain letter.
 _PLAIN_LETTERS = {
@@ -31,9 +37,8 @@ _PLAIN_LETTERS = {
     if letter.islower() and (plain := unicodedata.normalize("NFD", letter)[0]) != letter
 } | {"ø": "o", "ł": "l", "đ": "d"}
 
-# A typing error is forgiven in names of these lengths. Shorter ones differ too easily by a single letter,
-# and longer texts are not names. Both still match when they are equal.
-_FORGIVING_LENGTHS = (8, 200)
+# A claim is a name and a customer id, if any, that some rows give together with one phone or id.
+_CLAIM = ["evidence", "words", CUSTOMER_ID]
 
 
 def name_words(name: Column) -> Column:
@@ -42,47 +47,69 @@ def name_words(name: Column) -> Column:
     return F.regexp_extract_all(F.regexp_replace(plain, r"[\p{M}\p{Cf}'’`]", ""), F.lit(r"[\p{L}\d]+"), 0)
 
 
-def _spellings(words: Column) -> Column:
-    """List a name as written and with its words sorted, each also with any one letter deleted."""
+def name_difference(words: Column, others: Column) -> Column:
+    """Return the edits per letter that turn one name into another, as written or with their words sorted."""
+    pairs = [(words, others), (F.sort_array(words), F.sort_array(others))]
+    edits = F.least(*[F.levenshtein(F.array_join(left, " "), F.array_join(right, " ")) for left, right in pairs])
+    return edits / F.greatest(*[F.length(F.array_join(name, " ")) for name in (words, others)])
+
+
+def _matching_claims(claims: DataFrame, max_doubt: float) -> DataFrame:
+    """Pair the claims on one phone or id that may be of one customer. No crowd is among the ``claims``."""
+    others = claims.selectExpr("evidence", "node AS target", "words AS other_words", f"{CUSTOMER_ID} AS other_id")
+    pairs = claims.join(others, "evidence").where(f"node != target AND coalesce({CUSTOMER_ID} = other_id, true)")
+    doubt = F.col("doubt") + name_difference(F.col("words"), F.col("other_words"))
+    judged = pairs.select(F.col("node").alias("source"), "target", CUSTOMER_ID, "other_id", doubt.alias("doubt"))
+    return judged.where(F.col("doubt") <= max_doubt)
+
 
-    def with_deletions(text: Column) -> Column:
-        length = F.length(text)
-        first = F.when(length.between(*_FORGIVING_LENGTHS), 1).otherwise(length + 1)
-        return F.transform(F.sequence(first, length + 1), lambda place: F.overlay(text, F.lit(""), place, 1))
+def _replaced(rows: DataFrame, name: str, replacements: DataFrame) -> DataFrame:
+    """Replace the values of a column that occur in the first column of ``replacements`` by those of its second."""
+    found = lookup(rows, replacements.toDF(name, "_new"), [name], rows.columns)
+    return materialize_as_table(found.withColumn(name, F.coalesce("_new", name)).drop("_new"))
 
-    orders = F.array_distinct(F.array(F.array_join(words, " "), F.array_join(F.sort_array(words), " ")))
-    return F.flatten(F.transform(orders, with_deletions))
 
+def _adoptions(matches: DataFrame, groups: DataFrame) -> DataFrame:
+    """Name for groups without a customer id the one group with such an id that they match best."""
+    offers = matches.where(f"{CUSTOMER_ID} IS NULL AND other_id IS NOT NULL")
+    between_groups = _replaced(_replaced(offers, "source", groups), "target", groups)
+    lowest, highest = (F.min(F.struct("doubt", (sign * F.col("target")).alias("id")))["id"] for sign in (1, -1))
+    best = between_groups.groupBy("source").agg(lowest.alias("target"), (-highest).alias("rival"))
+    return best.where("target = rival").drop("rival")
 
-def match_identities(history: DataFrame) -> DataFrame:
+
+def _described(matched: DataFrame) -> DataFrame:
+    spellings = matched.groupBy("group", "customer_name").agg(F.count("*").alias("n"), F.min(VERSION_ID).alias("first"))
+    names = spellings.groupBy("group").agg(
+        F.min("first").alias("identity_id"),
+        F.max_by("customer_name", F.struct("n", "customer_name")).alias("usual_name"),
+        F.sum("n").alias("n_records"),
+    )
+    phones = matched.groupBy("group").agg(F.count_distinct(PHONE).alias("n_phones"))
+    return lookup(matched, names.join(phones, "group"), ["group"], [VERSION_ID]).drop("group")
+
+
+def match_identities(
+    history: DataFrame, max_doubt: float = MAX_DOUBT, doubt_per_sharer: float = DOUBT_PER_SHARER
+) -> DataFrame:
     """Give every history row that has a customer name an ``identity_id``, the smallest id of its matches.
 
     ``usual_name`` is the identity's most frequent spelling. ``n_records`` and ``n_phones`` give its size.
     """
+    if doubt_per_sharer <= 0:
+        raise ValueError("Sharing a phone or id must add some doubt, or all holders of a stand-in would be compared")
     named = evaluate_once(history, words=name_words(F.col("customer_name"))).where(F.size("words") > 0)
-    evidence = F.array_append(shared_ids(), F.concat(F.lit("phone="), PHONE)).alias("evidence")
-    named = named.select(VERSION_ID, PHONE, "customer_name", "words", evidence)
-    rows = materialize(attach_group(named, [PHONE, "words"], {"node": F.min(VERSION_ID)}, [VERSION_ID]))
-
-    claims = rows.select("node", "words", F.explode(F.array_compact("evidence")).alias("evidence")).distinct()
-    extremes = {"first_words": F.min("words"), "last_words": F.max("words")}
-    compared = attach_group(materialize(claims), ["evidence"], extremes, ["node"])
-
-    # Most phones and ids occur with a single name, which then needs no variants.
-    spellings = F.when(F.col("first_words") != F.col("last_words"), _spellings(F.col("words"))).otherwise(F.lit([""]))
-    filed = compared.withColumn("spelling", F.explode(spellings))
-    groups = group_by_shared_values(filed.select("node", F.concat_ws("|", "spelling", "evidence").alias("value")))
-    matched = materialize(lookup(rows, groups.selectExpr("node", "component AS identity_id"), ["node"], [VERSION_ID]))
-
-    names = (
-        matched.groupBy("identity_id", "customer_name")
-        .agg(F.count("*").alias("n"))
-        .groupBy("identity_id")
-        .agg(
-            F.max_by("customer_name", F.struct("n", "customer_name")).alias("usual_name"),
-            F.sum("n").alias("n_records"),
-        )
-    )
-    phones = matched.groupBy("identity_id").agg(F.count_distinct(PHONE).alias("n_phones"))
-    identified = matched.select(VERSION_ID, PHONE, "customer_name", "identity_id")
-    return lookup(identified, names.join(phones, "identity_id"), ["identity_id"], [VERSION_ID])
+    evidence = F.array_compact(F.array_append(shared_ids(), F.concat(F.lit("phone="), PHONE))).alias("evidence")
+    rows = materialize(named.select(VERSION_ID, PHONE, "customer_name", "words", CUSTOMER_ID, evidence))
+
+    stated = rows.withColumn("evidence", F.explode("evidence")).select(VERSION_ID, *_CLAIM)
+    all_claims = materialize(stated.groupBy(*_CLAIM).agg(F.min(VERSION_ID).alias("node")))
+    counted = attach_group(all_claims, ["evidence"], {"n_sharers": F.count("*")}, ["node"])
+    weighed = counted.withColumn("doubt", F.expr("greatest(n_sharers - 2, 0)") * doubt_per_sharer)
+    claims = materialize_as_table(weighed.where(F.col("doubt") <= max_doubt))
+
+    matches = materialize_as_table(_matching_claims(claims, max_doubt))
+    same_claim = lookup(stated, claims, _CLAIM, [VERSION_ID], "inner").select(VERSION_ID, "node")
+    groups = connected_components(matches.where(f"{CUSTOMER_ID} <=> other_id").select("source", "target").union(same_claim))
+    alone = rows.select(VERSION_ID, PHONE, "customer_name", F.col(VERSION_ID).alias("group"))
+    return _described(_replaced(_replaced(alone, "group", groups), "group", _adoptions(matches, groups)))

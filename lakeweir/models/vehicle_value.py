@@ -6,6 +6,7 @@ log of the value. Each loan is estimated by a model that was fitted without it.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from lakeweir.functions.text import cleaned
 from lakeweir.functions.values import read_as
 from lakeweir.operators.records import value_of, well_formed
-from lakeweir.operators.shape import evaluate_once, union_all
+from lakeweir.operators.shape import evaluate_once, number_rows, union_all
 from lakeweir.operators.skew import lookup
 from lakeweir.operators.validate import PLACEHOLDERS
 from lakeweir.session import materialize, run_together
@@ -40,19 +41,23 @@ _N_FOLDS = 4
 _CATEGORIES = ["make", "model", "make_and_model", "body", "condition"]
 _NUMBERS = ["age", "age_unknown", "mileage", "mileage_unknown", "mileage_if_age_unknown", "age_if_mileage_unknown"]
 
-# The ranges outside which an age in years or a mileage is taken to be a typing error.
-_PLAUSIBLE_AGE = (-2, 60)
-_PLAUSIBLE_MILEAGE = (0, 1_000_000)
-
 _MAX_LOG_VALUE = 37.0
 
 
+@dataclass(frozen=True)
+class Plausible:
+    """The ranges outside which an age in years or a mileage is taken for a typing error, and so as unknown."""
+
+    age: tuple[float, float] = (-2, 60)
+    mileage: tuple[float, float] = (0, 1_000_000)
+
+
 def _category(name: str) -> Column:
     text = cleaned(value_of(name))
     return F.when(~text.isin(*PLACEHOLDERS), F.upper(text)).otherwise("?")
 
 
-def vehicles(records: DataFrame) -> DataFrame:
+def vehicles(records: DataFrame, plausible: Plausible = Plausible()) -> DataFrame:
     """Return each loan record's ``reported_value`` and the model's inputs, none of which is null."""
     signed = read_as(value_of("CONTRACT_DATE"), "date")
     read = evaluate_once(
@@ -66,8 +71,8 @@ def vehicles(records: DataFrame) -> DataFrame:
         years=F.year(signed) - read_as(value_of("VEHICLE_YEAR"), "bigint").cast("double"),
         miles=read_as(value_of("VEHICLE_MILEAGE"), "bigint").cast("double"),
     )
-    age = F.when(F.col("years").between(*_PLAUSIBLE_AGE), F.col("years"))
-    mileage = F.when(F.col("miles").between(*_PLAUSIBLE_MILEAGE), F.col("miles"))
+    age = F.when(F.col("years").between(*plausible.age), F.col("years"))
+    mileage = F.when(F.col("miles").between(*plausible.mileage), F.col("miles"))
     derived = {
         "make_and_model": F.concat_ws(" ", "make", "model"),
         "age": age,
@@ -102,36 +107,34 @@ def predict(rows: DataFrame, model: PipelineModel) -> DataFrame:
     return _as_estimates(model.transform(rows))
 
 
-def _mean_of_other_loans(rows: DataFrame, examples: DataFrame) -> DataFrame:
-    """Estimate without a model, for when so few loans have a value that all of them share one fold."""
-    count, total = examples.agg(F.count("*"), F.coalesce(F.sum("log_value"), F.lit(0.0))).first()
-    own = examples.groupBy("loan_num").agg(F.count("*").alias("own_count"), F.sum("log_value").alias("own_total"))
-    joined = lookup(rows, own, ["loan_num"], ["file_id", "line_no"]).fillna(0, ["own_count", "own_total"])
-    mean = F.try_divide(total - F.col("own_total"), count - F.col("own_count"))
-    return _as_estimates(joined.withColumn("log_estimate", mean))
+def _with_folds(rows: DataFrame) -> DataFrame:
+    """Deal the loans that have a value to the folds in turn, so that any two can teach each other. Others get none."""
+    loans = materialize(rows.where(F.isnotnull("reported_value")).select("loan_num").distinct())
+    numbered = number_rows(loans.withColumn("draw", F.xxhash64("loan_num")), ["draw", "loan_num"], "place")
+    folds = numbered.select("loan_num", (F.col("place") % _N_FOLDS).alias("fold"))
+    return lookup(rows, folds, ["loan_num"], ["file_id", "line_no"])
 
 
-def estimate_values(records: DataFrame, root: str) -> DataFrame:
-    """Estimate the vehicle value of every loan record from the reported values of other loans.
+def estimate_values(records: DataFrame, root: str, plausible: Plausible = Plausible()) -> DataFrame:
+    """Estimate the vehicle value of every loan record from the reported values of other loans; null if there are none.
 
     The model fitted on all loans is saved as ``model`` for ``predict``, and the held-out error as ``error``.
     """
     spark, fold = records.sparkSession, F.col("fold")
-    rows = materialize(vehicles(records).withColumn("fold", F.pmod(F.xxhash64("loan_num"), F.lit(_N_FOLDS))))
+    rows = materialize(_with_folds(materialize(vehicles(records, plausible))))
     valued = rows.where(F.isnotnull("reported_value")).drop("file_id", "line_no").distinct()
     examples = materialize(valued.withColumn("log_value", F.log1p(F.greatest("reported_value", F.lit(0)))))
-    filled = {row.fold for row in examples.select(fold).distinct().collect()}
-
-    def held_out(number: int) -> DataFrame:
-        if filled - {number}:
-            return predict(rows.where(fold == number), fit(examples.where(fold != number)))
-        return _mean_of_other_loans(rows.where(fold == number), examples)
 
-    def save_model() -> None:
-        if filled:
-            fit(examples).write().overwrite().save(f"{root}/model")
+    def held_out(number: int | None) -> DataFrame:
+        pupils, teachers = rows.where(fold.eqNullSafe(number)), examples.where(~fold.eqNullSafe(number))
+        if teachers.isEmpty():
+            return _as_estimates(pupils.withColumn("log_estimate", F.lit(None).cast("double")))
+        model = fit(teachers)
+        if number is None:
+            model.write().overwrite().save(f"{root}/model")
+        return predict(pupils, model)
 
-    _, *parts = run_together(spark, save_model, *[partial(held_out, number) for number in range(_N_FOLDS)])
+    parts = run_together(spark, *[partial(held_out, number) for number in (None, *range(_N_FOLDS))])
     estimates = materialize(union_all(parts))
     error = F.abs(F.col("estimated_value") - F.col("reported_value"))
     report = estimates.agg(F.count(error).alias("n_values"), F.avg(error).alias("mean_absolute_error"))

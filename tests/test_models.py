@@ -1,6 +1,7 @@
 """What the learned checks must notice, and what they must not look at. All names and values are made up."""
 
 import random
+from itertools import combinations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -23,6 +24,13 @@ def test_names_match_through_spelling_but_only_with_a_shared_phone_or_id(spark):
         ("Zoë O'Brannagh", "9", 8, 4),
         ("Al Li", "3", None, 5),
         ("Al Lu", "3", None, 6),
+        ("Ann Lee", "4", None, 7),
+        ("Ann Lea", "4", None, 7),
+        ("Dan Brown", "5", None, 9),
+        ("Ann Brown", "5", None, 10),
+        ("Mario Santos", "6", 1, 11),
+        ("Maria Santos", "6", 2, 12),
+        ("Maria Santos", "6", None, 12),
     ]
     names = ["version_id", "customer_name", "phone_no", "uai_id"]
     rows = [dict(zip(names, [number, *person])) for number, person in enumerate([*people, (" ", "1"), (None, "1")])]
@@ -30,6 +38,29 @@ def test_names_match_through_spelling_but_only_with_a_shared_phone_or_id(spark):
     assert_rows(matched.select("version_id", "identity_id"), [(n, person[3]) for n, person in enumerate(people)])
 
 
+def test_planted_customers_are_matched_with_high_precision_and_recall(spark):
+    rng, rows, customer_of = random.Random(5), [], []
+    first_names = ["Mario", "Maria", "Daniel", "Daniela", "Ingrid", "Oluwaseun", "Thomas", "Yasmin"]
+    for household in range(120):
+        surname = rng.choice(["Santos", "Okonkwo", "Lindqvist", "Marchetti", "Novak"])
+        for first_name in rng.sample(first_names, rng.randrange(1, 4)):
+            customer = len(rows)
+            for _ in range(5):
+                name, slip = f"{first_name} {surname}", rng.randrange(1, 4)
+                written = rng.choice([name, name, name.upper(), f"{surname}, {first_name}", name[:-slip] + name[-slip:][1:]])
+                phone = rng.choice([f"home {household}"] * 4 + ["0005550100"])
+                stated = {"customer_name": written, "phone_no": phone, "uai_id": rng.choice([customer] * 4 + [None])}
+                rows.append({"version_id": len(rows), **stated})
+                customer_of.append(customer)
+
+    matched = dicts(identities.match_identities(table_frame(spark, "consent_history", rows)).orderBy("version_id"))
+    found, true = (
+        {pair for pair in combinations(range(len(rows)), 2) if owner[pair[0]] == owner[pair[1]]}
+        for owner in ([row["identity_id"] for row in matched], customer_of)
+    )
+    assert len(found & true) >= 0.98 * len(found) and len(found & true) >= 0.85 * len(true)
+
+
 def test_files_with_a_freak_size_or_a_shifted_unit_rank_first(spark, awkward, root):
     rng, files, lines = random.Random(2), [], []
     for file_id in range(24):
@@ -85,3 +116,11 @@ def test_a_loans_own_value_does_not_inform_its_estimate(spark, root):
     assert estimates["odd"] < 20_000 and 19_000 < estimates["blank"] < 21_000
     saved = vehicle_value.predict(vehicle_value.vehicles(records), PipelineModel.load(f"{root}/model"))
     assert saved.where("loan_num = 'odd'").first().estimated_value > 1_000_000
+
+
+def test_two_loans_are_enough_to_estimate_each_other(spark, root):
+    columns = ["LOAN_NUM", "VEHICLE_VALUE_AT_ORIGINATION"]
+    rows = [(1, 1, None, columns, ["a", "100"]), (1, 2, None, columns, ["b", "300"])]
+    schema = "file_id bigint, line_no int, problem string, columns array<string>, values array<string>"
+    estimates = vehicle_value.estimate_values(local_frame(spark, rows, schema), root)
+    assert_rows(estimates.select("loan_num", "estimated_value"), [("a", 300.0), ("b", 100.0)])
