@@ -289,6 +289,8 @@ def governance_files(rng):
         "a with masking policy P_SPII_X",
         "",
     ]
+    openings = ["CREATE TABLE db.raw.A (", "create or\treplace\r\nTable raw.B.", "Create Table mart.a(", "create table A"]
+    openings += ['create table "raw".A create table raw.C', "create tables raw.D create table raw.A", ""]
     for number in range(60):
         entries = [
             {"transformed_column_name": rng.choice(["ssn", "SSN", "city", "a.b", "", 1, None])}
@@ -303,7 +305,8 @@ def governance_files(rng):
             '{"_1":{}}',
             rng.choice(NO_OBJECTS),
         ]
-        kind, text = rng.choice([("ddl", "\n".join(rng.choices(ddl, k=3))), ("manifest", rng.choice(manifests))])
+        script = "\n".join([openings[number % len(openings)], *rng.choices(ddl, k=3)])
+        kind, text = rng.choice([("ddl", script), ("manifest", rng.choice(manifests))])
         file = {"file_path": f"{rng.choice('aBé')}/{number}", "file_kind": kind, "modified_at": moment(rng)}
         yield {**file, **table_of(rng), "file_text": rng.choice([text] * 12 + [None, ""])}
 

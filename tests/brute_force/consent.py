@@ -249,3 +249,17 @@ def linked_phone_groups(lake):
                 merged = set().union(*(group_of[row["phone_no"]] for row in rows))
                 group_of.update(dict.fromkeys(merged, merged))
     return [(phone, min(group), len(group)) for phone, group in group_of.items()]
+
+
+def purge_deleted_phones(lake):
+    def as_event(line):
+        texts = {name: line["event"].get(name) for name in ("phoneNumber", "updatedAt", "createdAt")}
+        return {name.lower(): text if isinstance(text, str) else None for name, text in texts.items()}
+
+    stages = [grouped(events, by("phonenumber")) for events in (lake["consent_prepared"], map(as_event, objects(lake)))]
+    for phone, rows in grouped(lake["consent_history"], by("phone_no")).items():
+        marked = [row for row in rows if row["current_yn"] == "Y" and row["effective_ts"]]
+        current = max(marked, key=by("effective_ts", "version_id"), default=None)
+        if current and (deleted := current["delete_ts"]):
+            counts = [sum((event_time(event) or LONG_AGO) <= deleted for event in stage[phone]) for stage in stages]
+            yield *phone, current["version_id"], deleted, len(rows), *counts

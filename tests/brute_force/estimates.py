@@ -141,6 +141,20 @@ def landed_file_anomalies(rows, lake):
         assert [row["anomaly_rank"] for row in oddest_first] == list(range(1, len(files) + 1))
 
 
+def landing_inventory(rows, lake):
+    found, lines = keyed(rows, "file_id"), grouped(sorted(lake["landed_lines"], key=by("line_no")), by("file_id"))
+    assert len(found) == len(landing.files(lake))
+    firsts, printed = {}, set()
+    for file in landing.files(lake):
+        row, content = found[file.file_id,], "".join(line["line_text"] + "\n" for line in lines[file.file_id,]).encode()
+        first = firsts.setdefault((file.feed, content), file.file_id)
+        listed = by("feed", "batch_id", "file_path", "size_bytes")
+        measured = len(content), len(content) == file.size_bytes, first if content and first != file.file_id else None
+        assert listed(row) == listed(vars(file)) and by("content_bytes", "size_matches", "copy_of")(row) == measured
+        printed.add((content, row["fingerprint"]))
+    assert len(printed) == len(dict(printed)) == len({fingerprint for _, fingerprint in printed if fingerprint})
+
+
 def match_customer_identities(rows, lake):
     def plain_name(row):
         letters = unicodedata.normalize("NFD", row["customer_name"].lower())
@@ -148,8 +162,12 @@ def match_customer_identities(rows, lake):
 
     named = [row for row in lake["consent_history"] if re.search(r"[^\W_]", row["customer_name"] or "")]
     assert keyed(rows, "version_id").keys() == set(map(by("version_id"), named))
-    for same in grouped(rows, lambda row: (row["phone_no"], plain_name(row))).values():
-        assert len({row["identity_id"] for row in same}) == 1
+    customer_ids = {row["version_id"]: row["uai_id"] for row in named}
+    for customer_id, given in grouped(rows, lambda row: customer_ids[row["version_id"]]).items():
+        by_name = grouped(given, plain_name)
+        if customer_id is not None and len(by_name) < 10:
+            assert all(len({row["identity_id"] for row in same}) == 1 for same in by_name.values())
     for members in grouped(rows, by("identity_id")).values():
+        assert len({customer_ids[row["version_id"]] for row in members} - {None}) <= 1
         sizes = min(row["version_id"] for row in members), len(members), len({row["phone_no"] for row in members})
         assert set(map(by("identity_id", "n_records", "n_phones"), members)) == {sizes}

@@ -1,5 +1,6 @@
 """Tickets, manifests and lineage graphs, one item at a time."""
 
+import re
 from collections import defaultdict
 
 from lakeweir.queries import governance_sql
@@ -180,3 +181,33 @@ def stale_table_impact(lake):
         (a[:2], b[:2]) for source, target in links(lake, "derived_from") for a in names[target] for b in names[source]
     ]
     return [(*table, hops, *cause) for table, (hops, cause) in distances(stale, flows).items()]
+
+
+def created_table(script):
+    statement = re.search(r"create[ \t\r\n]+(or[ \t\r\n]+replace[ \t\r\n]+)?table[ \t\r\n]+", script, re.I | re.A)
+    name = statement and re.match(r"\w+(\.\w+)+", script[statement.end() :], re.A)
+    return name and tuple(name[0].split(".")[-2:])
+
+
+def flat_ddl_tag_changes(lake):
+    clauses = sorted(lake.sql(governance_sql.MASKING_POLICY_LINES).to_pylist(), key=by("line_no"))
+    classified = grouped([line for line in clauses if line["column_token"] and line["sensitivity"]], by("file_path"))
+
+    def masks(scripts):
+        lines = [line for script in scripts for line in classified[script["file_path"],]]
+        return {line["column_token"].upper(): line["sensitivity"] for line in lines}
+
+    tables, columns = assets_of_type(lake, "Table"), assets_of_type(lake, "Column")
+    known = {
+        (*by("schema_name", "asset_name")(tables[link["target_id"]]), columns[link["source_id"]]["asset_name"].upper())
+        for link in lake["catalog_relations"]
+        if link["relation_type"] == "column_of" and link["target_id"] in tables and link["source_id"] in columns
+    }
+    scripts = [file for file in lake["governance_files"] if file["file_kind"] == "ddl" and file["file_text"]]
+    for owner, own in grouped(scripts, lambda script: created_table(script["file_text"])).items():
+        *earlier, newest = sorted(own, key=by("modified_at", "file_path"))
+        now, before = masks([newest]), masks(earlier)
+        for name in now | before if owner else ():
+            kinds = {"added": name not in before, "dropped": name not in now, "kept": now.get(name) == before.get(name)}
+            kind = next((kind for kind, applies in kinds.items() if applies), "changed")
+            yield *owner, name, now.get(name), before.get(name), kind, newest["file_path"], (*owner, name) in known

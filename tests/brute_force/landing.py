@@ -145,6 +145,25 @@ def landed_hard_gate(lake):
         yield {**vars(file), "verdict": found, **counts}
 
 
+def realigned(file):
+    def narrowed(record):
+        values = {} if record.problem else {name: record.values[name] for name in file.expected}
+        return SimpleNamespace(**{**vars(record), "values": values})
+
+    records = list(map(narrowed, file.records))
+    layout = {"header": file.expected, "columns": file.expected, "records": records}
+    return SimpleNamespace(**{**vars(file), **layout, "good": [record for record in records if not record.problem]})
+
+
+def redrive_failed_files(lake):
+    for file in files(lake):
+        if (first := verdict(file)) != "pass":
+            has_all = file.format == "csv" and set(file.expected) <= set(file.columns)
+            again = realigned(file) if has_all and first in ("column_set", "column_order") else file
+            listed = file.file_id, file.feed, file.batch_id, file.file_path
+            yield *listed, first, again is not file, verdict(again), len(published(again))
+
+
 def landed_soft_audit(lake):
     for file in files(lake):
         found = verdict(file, hard=False)

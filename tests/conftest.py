@@ -37,10 +37,24 @@ def hostile(spark):
     return session
 
 
+def data_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample():
     """The generated tables."""
-    return Lake(f"{os.environ['TEST_DATA_DIR']}/sf0.01")
+    return Lake(data_folder("sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def odd():
+    """The generated tables with nulls, repeated rows and repeated keys, where they are at hand."""
+    if not os.path.isdir(data_folder("odd")):
+        pytest.skip("TEST_DATA_DIR has no folder named odd")
+    return Lake(data_folder("odd"))
 
 
 @pytest.fixture(scope="session")

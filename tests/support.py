@@ -15,10 +15,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from lakeweir.queries.tables import SCHEMAS, table_path
 from lakeweir.sources.local import as_struct, local_frame
+from tests.result_shapes import SHAPES
 
 
 @cache
@@ -109,6 +110,15 @@ def assert_rows(result, expected):
     )
 
 
+def assert_shape(table, name):
+    """Check that an Arrow table has exactly the columns and types of a result, and no key twice."""
+    key, columns = SHAPES[name]
+    found = from_arrow_schema(table.schema, prefer_timestamp_ntz=True)
+    assert found.simpleString() == as_struct(columns).simpleString()
+    keys = list(map(_hashable, table.select(key.split(", ")).to_pylist()))
+    assert len(set(keys)) == len(keys)
+
+
 def evaluate(spark, expression, values, data_type="string"):
     """Apply a function of one column to each value, and return the results in order."""
     rows = local_frame(spark, enumerate(values), f"place int, value {data_type}").repartition(1)

@@ -4,6 +4,7 @@ All events, loans, scripts and broken lines here are made up for the tests.
 """
 
 import json
+import os
 from dataclasses import replace
 from datetime import UTC, date, datetime
 from decimal import Decimal
@@ -14,13 +15,14 @@ import pytest
 from lakeweir import cli
 from lakeweir.operators.contracts import feed_contracts
 from lakeweir.operators.verdicts import HARD, SOFT
-from lakeweir.plans import gate, history_job, ingest, lineage, tagging
+from lakeweir.plans import gate, history_job, ingest, inventory, lineage, purge, redrive, tagging
 from lakeweir.plans.consent_model import INGESTED_SCHEMA
 from lakeweir.queries.tables import RUN, read_table, table_path
 from lakeweir.sources.files import scan_batches
+from lakeweir.sources.keyed_table import KeyedTable
 from lakeweir.sources.local import local_frame
 from tests.awkward import LOAN_FIELDS
-from tests.support import assert_rows, data_files, event, failing, land, subfolders, table_frame, write_rows
+from tests.support import assert_rows, data_files, dicts, event, failing, land, subfolders, table_frame, write_rows
 
 HEADER = ",".join(LOAN_FIELDS) + "\n"
 LOAN = '007,2025-01-31,"LATE, 30",-12.5,3,false\n'
@@ -56,8 +58,9 @@ def test_events_go_from_files_to_the_history_and_out_to_a_topic(spark, awkward,
     )
     assert run(f"ingest {path} {batch}") == 1 and "already" in capsys.readouterr().err
 
+    assert run(f"history {batch} --table {table.root} {AT_NOON}") == 1 and "no history" in capsys.readouterr().err
     for _ in range(2):
-        assert run(f"history {batch} --table {table.root} {AT_NOON} --tags a:1") == 0
+        assert run(f"history {batch} --table {table.root} {AT_NOON} --tags a:1 --first-load") == 0
     assert not table.exists()
     counts = history_job.runs_table(spark, root).read()
     assert_rows(counts.select("n_new", "n_other_rejects", "output_tags"), [(2, 1, [("a", "1")])])
@@ -66,7 +69,7 @@ def test_events_go_from_files_to_the_history_and_out_to_a_topic(spark, awkward,
     assert "expiration_ts" in [entry["transformed_column_name"] for entry in manifest]
 
     for _ in range(2):
-        assert run(f"merge {batch} --table {table.root}") == 0
+        assert run(f"merge {batch} --table {table.root} --first-load") == 0
     created = datetime(2025, 3, 14, 7, tzinfo=UTC)
     versions = table.read().select("promo_consent_yn", "current_yn", "record_created_ts")
     assert_rows(versions, [("Y", "N", created), ("N", "Y", created)])
@@ -86,6 +89,17 @@ def test_ingest_refuses_no_files_and_saves_the_rejects_of_a_failed_batch(spark,
     assert_rows(ingest.read_quarantine(spark, root).select("reject_reason", "line_text"), [("malformed_json", "[]")])
 
 
+def test_valid_events_are_kept_whole_whatever_else_they_hold(spark, root, tmp_path):
+    extras = [f'"{"k" * 50_100}": 1', f'"n": {"7" * 1200}', f'"deep": {"[" * 990}{"]" * 990}', '"spaced":\r1']
+    too_deep = f'"deep": {"[" * 1100}{"]" * 1100}'
+    lines = [f"{event(str(phone), 1, True)[:-1]}, {extra}}}" for phone, extra in enumerate([*extras, too_deep])]
+    paths = land(tmp_path, {"a.json": lines[0], "_b.json": "\n".join(lines[1:])})
+    assert ingest.ingest_files(spark, "01", paths, root).n_files == 2
+    prepared = scan_batches(spark, ingest.prepared_folder(root), INGESTED_SCHEMA)
+    assert_rows(prepared.select("id", "phonenumber", "source"), [("e", str(phone), "WEB") for phone in range(4)])
+    assert_rows(ingest.read_quarantine(spark, root).select("reject_reason", "line_text"), [("malformed_json", lines[4])])
+
+
 def test_a_rerun_of_ingest_completes_only_the_unfinished_batches(spark, root):
     ingest.ingest(raw_lines(spark, {"01": [event("1", 1, True)], "02": [""]}), root)
     finished = data_files(f"{root}/prepared/batch_id=01")
@@ -97,7 +111,7 @@ def test_a_rerun_of_ingest_completes_only_the_unfinished_batches(spark, root):
 
 def test_the_chain_goes_on_from_its_first_unfinished_stage(spark, root, tmp_path):
     (path,) = land(tmp_path, {"events.json": event("1", 1, True)})
-    command = f"chain {path} --batch-id 01 --root {root} --table {root}/history {AT_NOON}"
+    command = f"chain {path} --batch-id 01 --root {root} --table {root}/history {AT_NOON} --first-load"
     with failing(history_job, "read_change_set"):
         run(command)
     before = data_files(root)
@@ -108,7 +122,7 @@ def test_the_chain_goes_on_from_its_first_unfinished_stage(spark, root, tmp_path
 
 def test_a_batch_that_stops_the_chain_can_be_sent_again(spark, root, tmp_path):
     (path,) = land(tmp_path, {"events.json": "{cut"})
-    command = f"chain {path} --batch-id 01 --root {root} --table {root}/history {AT_NOON}"
+    command = f"chain {path} --batch-id 01 --root {root} --table {root}/history {AT_NOON} --first-load"
     statuses = [run(command)]
     land(tmp_path, {"events.json": event("1", 1, True)})
     statuses.append(run(command))
@@ -116,6 +130,69 @@ def test_a_batch_that_stops_the_chain_can_be_sent_again(spark, root, tmp_path):
     assert statuses == [1, 0]
 
 
+def prepared_event(record_id, phone, day, **more):
+    return {"record_id": record_id, "batch_id": "01", "phonenumber": phone, "createdat": f"2025-01-0{day}T00:00:00Z", **more}
+
+
+def stored_version(version_id, phone, **more):
+    start = datetime(2024, 1, 1, tzinfo=UTC)
+    return {"version_id": version_id, "phone_no": phone, "effective_ts": start, "current_yn": "Y", **more}
+
+
+def test_a_stale_change_set_is_refused_until_it_is_built_again(spark, root, tmp_path, capsys):
+    table = history_job.import_history(table_frame(spark, "consent_history", [stored_version(1, "1")]), f"{root}/history")
+
+    def step(job, day, more=""):
+        return run(f"{job} --batch-id 0{day} --root {root} --table {table.root} {more}")
+
+    for day in (1, 2):
+        write_rows(f"{tmp_path}/{day}/events.parquet", "consent_prepared", [prepared_event(day, "1", day, source=str(day))])
+        assert step("history", day, f"--prepared {tmp_path}/{day} {AT_NOON}") == 0
+    assert [step("merge", 1), step("merge", 2)] == [0, 1] and "Build it again" in capsys.readouterr().err
+    assert step("history", 2, f"--prepared {tmp_path}/2 {AT_NOON}") == 0 and step("merge", 2) == 0
+    assert_rows(table.read().select("source", "current_yn"), [(None, "N"), ("1", "N"), ("2", "Y")])
+
+
+def test_a_history_that_other_tools_wrote_is_read_but_never_taken_for_an_empty_one(spark, awkward, root, tmp_path):
+    table_frame(spark, "consent_history", [stored_version(1, "1")]).drop("version_id").write.parquet(f"{tmp_path}/history")
+    events = table_frame(spark, "consent_prepared", [prepared_event(0, "1", 1, source=source) for source in "BAB"])
+    events.drop("record_id", "batch_id").withColumnRenamed("phonenumber", "phoneNumber").write.parquet(f"{tmp_path}/events")
+    batch = f"--batch-id 01 --root {root} --table {tmp_path}/history"
+    assert run(f"history {batch} --prepared {tmp_path}/events {AT_NOON}") == 0
+    assert_rows(history_job.read_change_set(spark, root, "01").select("source", "current_yn"), [(None, "N"), ("B", "Y")])
+    assert_rows(history_job.runs_table(spark, root).read().select("n_records", "n_new", "n_update"), [(3, 0, 1)])
+
+    with pytest.raises(ValueError, match="Import it"):
+        run(f"merge {batch} --first-load")
+    with pytest.raises(ValueError, match="no consent history"):
+        history_job.read_history(spark, f"{tmp_path}/events")
+    audit = table_path(awkward.path, "load_audit")
+    assert run(f"export --table {tmp_path}/typo --audit {audit} --root {root} --run-time 2025-03-12T03:30:00Z") == 1
+
+
+def test_a_purge_that_was_stopped_is_completed_with_the_same_receipt(spark, root, capsys):
+    deleted = datetime(2025, 1, 2, tzinfo=UTC)
+    versions = [stored_version(1, "1", delete_ts=deleted), stored_version(2, "1", effective_ts=None), stored_version(3, "2")]
+    events = [prepared_event(1, "1", 2), prepared_event(2, "1", 3), prepared_event(3, "1", "x"), prepared_event(4, "2", 1)]
+    stores = purge.ConsentStores(
+        KeyedTable(spark, f"{root}/lines", ["line_id"]),
+        KeyedTable(spark, f"{root}/events", ["record_id"]),
+        history_job.import_history(table_frame(spark, "consent_history", versions), f"{root}/history"),
+    )
+    stores.lines.overwrite(raw_lines(spark, {"01": [event("1", 1, True), '{"phoneNumber": "1"', '{"phoneNumber": 1}']}))
+    stores.prepared.overwrite(table_frame(spark, "consent_prepared", events))
+
+    with failing(purge, "_remove", after=1):
+        purge.purge_deleted(stores, root, "first")
+    tables = f"--lines-table {root}/lines --events-table {root}/events --table {root}/history"
+    assert run(f"purge {tables} --root {root} --run-id first") == 0 and len(capsys.readouterr().out.split()) == 3
+    assert purge.purge_deleted(stores, root, "second").isEmpty()
+    assert_rows(purge.receipts_table(spark, root).read(), [("1", 1, deleted, 2, 2, 1, "first")])
+    assert_rows(stores.lines.read().select("line_id"), [(1,), (2,)])
+    assert_rows(stores.prepared.read().select("record_id"), [(2,), (4,)])
+    assert_rows(stores.history.read().select("version_id"), [(3,)])
+
+
 def test_a_replay_resumes_with_the_first_batch_that_was_not_applied(spark, root):
     records = [
         {
@@ -127,12 +204,11 @@ def test_a_replay_resumes_with_the_first_batch_that_was_not_applied(spark, root)
         }
         for n, source in enumerate("AB", 1)
     ]
-    table, backlog = history_job.history_table(spark, f"{root}/history"), table_frame(
-        spark, "consent_prepared", records
-    )
+    table = history_job.history_table(spark, f"{root}/history")
+    backlog = table_frame(spark, "consent_prepared", records)
     with failing(history_job, "save_rejects", after=1):
         history_job.replay_batches(table, backlog, root, RUN.run_time)
-    assert table.labels() == ["01"]
+    assert history_job.unapplied(table, ["01", "02"]) == ["02"]
     history_job.replay_batches(table, backlog, root, RUN.run_time)
     versions = table.read().select("source", "created_by", "update_by", "current_yn")
     assert_rows(versions, [("A", "01", "02", "N"), ("B", "02", "02", "Y")])
@@ -169,6 +245,45 @@ def test_the_gate_judges_all_files_before_it_fails_the_batch(spark, awkward, roo
     assert (findings["type"].severity, findings["empty"].severity) == ("schema_reject", "hard_reject")
 
 
+def test_the_gate_names_every_failed_file_whatever_it_is_called(spark, awkward, root, tmp_path, capsys):
+    names = ["_a.csv", ".b.csv", "_dir/c.csv", *(f"{number}.csv" for number in range(102))]
+    paths = [f"file:{path}" for path in land(tmp_path / "01", dict.fromkeys(names, "A\n1\n"))]
+    land(tmp_path / "01", {"_SUCCESS": ""})
+    assert run(gate_command(awkward, tmp_path / "01", root)) == 1
+    assert capsys.readouterr().err.count("(column_set)") == 105
+    assert_rows(gate.read_verdicts(spark, root).select("file_path", "verdict"), [(path, "column_set") for path in paths])
+    assert_rows(spark.read.json(f"{root}/batch_verdicts").select("passed", "failed_files"), [(False, sorted(paths))])
+
+
+def test_a_redrive_recovers_files_once_and_keeps_what_the_gate_published(spark, awkward, root, tmp_path, capsys):
+    shuffled = ",".join(["MORE", *reversed(LOAN_FIELDS)]).lower() + "\n" + ",true,0,1,ACTIVE,2025-01-31,008\n" * 4 + "cut"
+    land(tmp_path / "01", {"good.csv": HEADER + LOAN, "shuffled.csv": shuffled, "short.csv": "LOAN_NUM\n009"})
+    command = gate_command(awkward, tmp_path / "01", root)
+    assert run(command) == 1 and "shuffled.csv" in capsys.readouterr().err
+    untouched = data_files(root) | data_files(tmp_path / "01")
+
+    for _ in range(2):
+        assert run(command.replace("gate", "redrive", 1)) == 1
+        assert capsys.readouterr().err.splitlines()[-1:] == [f"file:{tmp_path}/01/short.csv (column_set)"]
+    assert untouched.items() < (data_files(root) | data_files(tmp_path / "01")).items()
+    own_root = redrive.redrive_root(root)
+    assert_rows(spark.read.parquet(gate.published_folder(own_root, "loan_tape")).select("LOAN_NUM"), [("008",)] * 4)
+    assert_rows(gate.read_rejects(spark, own_root).select("line_text"), [("cut",)])
+    report = spark.read.json(f"{own_root}/report").select("first_verdict", "final_verdict", "n_recovered")
+    assert_rows(report, [("column_set", "pass", 4), ("column_set", "column_set", 0)])
+
+
+def test_the_inventory_has_every_object_and_reports_those_that_cannot_be_read(spark, root, tmp_path):
+    texts = {"feed/01/a": "x\r\ny\n", "feed/_02/.again": "x\r\ny\n", "feed/03/cut": "y\nx", "_SUCCESS": ""}
+    for age, path in enumerate(land(tmp_path / "in", texts)):
+        os.utime(path, (age, age))
+    (tmp_path / "in/unreadable").symlink_to("/proc/self/mem")
+    assert run(f"inventory {tmp_path}/in --root {root}") == 0 and run(f"inventory {tmp_path}/in --root {root}") == 0
+    stock = inventory.inventory_table(spark, root).read().selectExpr("batch_id", "size_matches", "copy_of IS NOT NULL")
+    assert_rows(stock, [("01", True, False), ("_02", True, True), ("03", False, False), (None, True, False)])
+    assert spark.read.json(f"{root}/unreadable_objects").first().file_path.endswith("unreadable")
+
+
 def test_a_rerun_of_the_gate_withdraws_only_its_own_batchs_output(spark, awkward, root, tmp_path):
     for batch_id in ("01", "02"):
         land(tmp_path / batch_id, {"loans.csv": HEADER + LOAN})
@@ -190,7 +305,7 @@ def test_a_batch_of_one_zero_byte_file_fails_cleanly(awkward, root, tmp_path, ca
 def test_the_audit_accepts_a_blank_and_publishes_nothing(awkward, root, tmp_path):
     land(tmp_path / "01", {"loans.csv": HEADER + LOAN.replace(",3,", ", ,")})
     assert run(gate_command(awkward, tmp_path / "01", root) + " --report-only") == 0
-    assert not data_files(root)
+    assert subfolders(root) == [f"{report}/feed=loan_tape/run_id=01" for report in ("batch_verdicts", "verdicts")]
 
 
 def test_the_gate_can_clean_and_deduplicate_what_it_publishes(spark, awkward, root, tmp_path):
@@ -218,14 +333,36 @@ def test_a_catalog_table_becomes_a_contract_for_the_gate(spark, tmp_path):
     assert_rows(feed_contracts(spark.read.parquet(f"{tmp_path}/schemas")), [("loans", 1, fields)])
 
 
-def test_tagging_reports_what_it_cannot_use_and_a_rerun_changes_nothing(spark, root, tmp_path):
+@pytest.fixture
+def tagging_arguments(root, tmp_path):
+    """The arguments for tagging a catalog whose one column is ``raw.LOANS.SSN``."""
     assets = [(1, "Table", "LOANS"), (2, "Column", "ssn")]
     rows = [{"asset_id": n, "asset_type": kind, "asset_name": name, "schema_name": "raw"} for n, kind, name in assets]
     write_rows(f"{tmp_path}/assets", "catalog_assets", rows)
-    write_rows(
-        f"{tmp_path}/links", "catalog_relations", [{"source_id": 2, "target_id": 1, "relation_type": "column_of"}]
-    )
-    command = f"tag {tmp_path}/ddl --assets {tmp_path}/assets --relations {tmp_path}/links --root {root}"
+    write_rows(f"{tmp_path}/links", "catalog_relations", [{"source_id": 2, "target_id": 1, "relation_type": "column_of"}])
+    return f"{tmp_path}/ddl --assets {tmp_path}/assets --relations {tmp_path}/links --root {root}"
+
+
+def test_scripts_find_their_table_by_path_or_statement_unless_it_is_given(spark, tmp_path):
+    creates = "CREATE OR REPLACE TABLE db.mart.T ("
+    land(tmp_path, {"raw/_STAGE/1.sql": "", "raw/T/20250101/2.sql": creates, "3.sql": creates, "2025/01/4.sql": "--"})
+    owners = tagging.scan_scripts(spark, str(tmp_path)).select("schema_name", "table_name")
+    assert_rows(owners, [("raw", "_STAGE"), ("raw", "T"), ("mart", "T"), (None, None)])
+    assert_rows(tagging.scan_scripts(spark, str(tmp_path), ("a", "b")).select(*owners.columns), [("a", "b")] * 4)
+
+
+def test_a_dropped_mask_is_reported_and_keeps_its_tag(spark, root, tmp_path, tagging_arguments):
+    land(tmp_path / "ddl", {"1.sql": "create table raw.LOANS (\nSSN WITH MASKING POLICY P_SPII_STR)", "_notes": "none"})
+    assert run(f"tag-changes {tagging_arguments}") == 0
+    land(tmp_path / "ddl", {"2.sql": "create table raw.LOANS (\nSSN)"})
+    assert run(f"tag-changes {tagging_arguments}") == 0
+    assert_rows(tagging.column_tag_table(spark, root).read().select("column_name", "sensitivity"), [("SSN", "SENSITIVE")])
+    assert_rows(spark.read.json(f"{root}/dropped_masks").select("column_name"), [("SSN",)])
+    assert spark.read.json(f"{root}/ownerless_scripts").first().file_path.endswith("_notes")
+
+
+def test_tagging_reports_what_it_cannot_use_and_a_rerun_changes_nothing(spark, root, tmp_path, tagging_arguments):
+    command = f"tag {tagging_arguments}"
     assert run(command) == 0
 
     script = "SSN TEXT WITH MASKING POLICY P_SPII_STR,\nGONE TEXT WITH MASKING POLICY P_NPII_STR"
@@ -254,10 +391,12 @@ def test_the_history_jobs_manifest_can_be_loaded_as_lineage(spark, root, tmp_pat
 def test_every_webhook_call_ends_as_a_request_or_a_refusal(spark, awkward, root, tmp_path):
     calls = [b'{"body": "{\\"ticket_id\\": \\"1\\"}"}', b"{}", b'{"ticket_id": "nobody"}', b"\xff"]
     write_rows(f"{tmp_path}/calls", "topic_messages", [{"message_value": call} for call in calls])
-    assert run(f"webhook {tmp_path}/calls --tickets {table_path(awkward.path, 'tickets')} --root {root}") == 0
-    assert_rows(spark.read.json(f"{root}/tag_requests").select("ticket_number"), [("REQ1",)])
+    tickets = table_path(awkward.path, "tickets")
+    for run_id in "abb":
+        assert run(f"webhook {tmp_path}/calls --tickets {tickets} --root {root} --run-id {run_id}") == 0
+    assert_rows(spark.read.json(f"{root}/tag_requests").select("ticket_number", "run_id"), [("REQ1", "a"), ("REQ1", "b")])
     refused = spark.read.json(f"{root}/refused_events").select("status_code", "error")
-    assert_rows(refused, [(400, "no_ticket_id"), (500, "unknown_ticket"), (500, "unreadable_event")])
+    assert_rows(refused, [(400, "no_ticket_id"), (500, "unknown_ticket"), (500, "unreadable_event")] * 2)
 
 
 def test_the_export_waits_for_a_fresh_load_and_hands_over_only_on_request(awkward, root, tmp_path, capsys):

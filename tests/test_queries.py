@@ -1,6 +1,7 @@
 """Every query against the SQL statement or the brute-force function of the same name.
 
-Each runs on the generated tables in a usual session, and on the odd rows in a hostile one.
+Each runs on the generated tables in a usual session, and on the hand-made awkward rows in a hostile one. Those whose
+shape is fixed also run on the odd tables.
 """
 
 from concurrent.futures import ThreadPoolExecutor
@@ -28,7 +29,9 @@ from tests.brute_force import estimates
 from tests.brute_force import governance as plain_governance
 from tests.brute_force import landing as plain_landing
 from tests.brute_force import topics as plain_topics
-from tests.support import assert_rows
+from tests.conftest import data_folder
+from tests.result_shapes import SHAPES
+from tests.support import assert_rows, assert_shape
 
 
 def defined_in(*modules):
@@ -49,13 +52,16 @@ STATEMENTS = defined_in(ingest_sql, history_sql, landing_sql, governance_sql, st
 PLAIN_VERSIONS = defined_in(plain_consent, plain_landing, plain_governance, plain_topics)
 BOUNDS = defined_in(estimates)
 
-pytestmark = pytest.mark.parametrize("tables", ["sample", "awkward"])
+
+def for_each(names):
+    cases = [(name, tables) for name in names for tables in ("sample", "awkward", "odd") if tables != "odd" or name in SHAPES]
+    return pytest.mark.parametrize(("name", "tables"), cases)
 
 
 @pytest.fixture(scope="module")
 def runs(request, spark, hostile, sample, awkward):
     """Start the selected queries ahead of their tests, a few at a time, since one leaves most cores idle."""
-    settings = {"sample": (spark, sample.path), "awkward": (hostile, awkward.path)}
+    settings = {"sample": (spark, sample.path), "awkward": (hostile, awkward.path), "odd": (spark, data_folder("odd"))}
 
     def run(name, tables):
         return QUERIES[name](*settings[tables]).toArrow()
@@ -72,7 +78,7 @@ def runs(request, spark, hostile, sample, awkward):
 
 
 @pytest.fixture
-def result(runs, name, tables):
+def result(lake, runs, name, tables):
     return runs[name, tables].result()
 
 
@@ -81,24 +87,29 @@ def lake(request, tables):
     return request.getfixturevalue(tables)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name in PLAIN_VERSIONS])
+@for_each(name for name in QUERIES if name in PLAIN_VERSIONS)
 def test_query_matches_brute_force(result, lake, name):
     assert_rows(result, PLAIN_VERSIONS[name](lake))
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name in BOUNDS])
+@for_each(name for name in QUERIES if name in BOUNDS)
 def test_estimate_is_within_its_bounds(result, lake, name):
     BOUNDS[name](result.to_pylist(), lake)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name.upper() in STATEMENTS])
+@for_each(name for name in QUERIES if name.upper() in STATEMENTS)
 def test_query_matches_its_sql(result, lake, name):
     expected = lake.sql(STATEMENTS[name.upper()])
     assert result.column_names == expected.column_names
     assert_rows(result, expected.to_pylist())
 
 
-@pytest.mark.parametrize("name", ["stored_audit_findings"])
+@for_each(name for name in QUERIES if name in SHAPES)
+def test_result_has_its_columns_types_and_key(result, name):
+    assert_shape(result, name)
+
+
+@for_each(["stored_audit_findings"])
 def test_every_failed_audit_check_is_stored(result, lake):
     files = plain_landing.files(lake)
     expected = [(file.file_id, check) for file in files for check in plain_landing.failed_checks(file, hard=False)]

@@ -3,16 +3,25 @@
 import random
 import re
 from datetime import UTC, datetime, timedelta
+from unittest import mock
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lakeweir.operators import graph, intervals
-from lakeweir.operators.skew import HOT_ROWS_SETTING, HotKeys, attach_group, broadcast_if_small, lookup
+from lakeweir.operators import graph, intervals, records
+from lakeweir.operators.skew import (
+    BROADCAST_BYTES_SETTING,
+    HOT_ROWS_SETTING,
+    HotKeys,
+    attach_group,
+    broadcast_if_small,
+    lookup,
+)
 from lakeweir.operators.timeline import Timeline
 from lakeweir.plans import history_job, ingest
 from lakeweir.queries import history
+from lakeweir.queries.landing import Landing
 from lakeweir.queries.tables import read_table
 from lakeweir.sources.local import local_frame
 from lakeweir.sources.sinks import sized_writer
@@ -105,14 +114,42 @@ def test_a_side_is_broadcast_only_if_it_measures_small(spark, hostile, plan_of):
     assert ["BroadcastHashJoin" in plan for plan in plans] == [True, False]
 
 
-def test_routing_shuffles_once_and_reads_only_current_rows(spark, sample, plan_of):
-    tables = [read_table(spark, sample.path, name) for name in ("consent_prepared", "consent_history")]
+def operators_of(plan):
+    return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**25], ids=["large batch", "small batch"])
+def test_routing_shuffles_once_and_reads_only_current_rows(spark, sample, plan_of, broadcast_bytes):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(BROADCAST_BYTES_SETTING, broadcast_bytes)
+    tables = [read_table(session, sample.path, name) for name in ("consent_prepared", "consent_history")]
     plan = plan_of(history_job.route(*tables))
-    above_inputs = plan[: plan.index("Union")]
-    assert above_inputs.count("Exchange") == 1 and above_inputs.count("Window") >= 4
+    assert operators_of(plan).count("Exchange") == 1 and operators_of(plan).count("Window") >= 4
     assert "EqualTo(current_yn,Y)" in plan and "Python" not in plan
 
 
+def test_only_json_lines_enter_python_and_no_line_is_sorted(spark, sample, plan_of):
+    landing = Landing(spark, sample.path)
+    assert not re.search("SortAggregate|Python", plan_of(landing.described()))
+    tree = plan_of(landing.records()).split("\n\n")[0]
+    csv_branch, json_branch = re.split(r"\n {3}\+- ", tree)
+    assert "Python" not in csv_branch and json_branch.count("Python") == 1 and "Sort" not in tree
+
+
+def test_the_gate_walks_each_json_line_once(spark, sample, plan_of):
+    with mock.patch.object(records, "object_nodes", wraps=records.object_nodes) as walk:
+        published = Landing(spark, sample.path).judged().published()
+    assert walk.call_count == 1 and "Python" not in plan_of(published)
+
+
+def test_ingest_shuffles_no_raw_text_even_without_broadcasts(hostile, awkward, plan_of):
+    labelled = ingest.label_lines(read_table(hostile, awkward.path, "consent_lines"), ingest.CONSENT_EVENTS, ["line_text"])
+    for output in (labelled.kept().drop("line_text"), labelled.rejected(), labelled.summary()):
+        shuffled = re.findall(r"Exchange\nInput.*", plan_of(output))
+        assert shuffled and "line_text" not in "".join(shuffled)
+
+
 def test_validation_parses_a_line_at_most_once_and_stays_in_the_jvm(spark, sample, plan_of):
     screened = ingest.screen_lines(read_table(spark, sample.path, "consent_lines"), ingest.CONSENT_EVENTS)
     plan = plan_of(screened.where("reject_reason IS NULL"))

@@ -1,5 +1,6 @@
 """Scans of real files, dated folders and keyed tables. The broken lines here are made up for the tests."""
 
+import gzip
 import os
 from datetime import UTC, datetime
 
@@ -8,7 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from lakeweir.sources import files, sinks
+from lakeweir.sources import files, objects, sinks
 from lakeweir.sources.keyed_table import KeyedTable
 from lakeweir.sources.local import local_frame
 from tests.support import assert_rows, data_files, land, subfolders
@@ -25,18 +26,43 @@ def test_a_listing_has_zero_byte_files_and_odd_names(spark, tmp_path):
     assert files.list_files(spark, f"{tmp_path}/absent").isEmpty()
 
 
+def test_no_file_is_passed_over_for_its_name(spark, tmp_path):
+    names = ["_a.csv", ".b.csv", "_in/.deep/c.csv", "z.csv"]
+    paths = land(tmp_path, dict.fromkeys(names, "N\n1\n"))
+    markers = land(tmp_path, {"_SUCCESS": "", ".z.csv.crc": "x"})
+    assert_rows(files.list_files(spark, str(tmp_path)).select("file_path"), [(f"file:{path}",) for path in paths + markers])
+    for named in (paths, [str(tmp_path), paths[0]]):
+        assert_rows(files.scan_csv(spark, named), [("1", f"file:{path}") for path in paths])
+    with pytest.raises(FileNotFoundError, match="absent.csv"):
+        files.scan_csv(spark, [*paths, f"{tmp_path}/absent.csv"])
+
+
+def test_a_tree_of_many_folders_is_listed_in_several_passes(spark, tmp_path):
+    paths = land(tmp_path, {f"{number}/day/file": "" for number in range(objects.FOLDERS_PER_VISIT)})
+    assert_rows(files.list_files(spark, str(tmp_path)).select("file_path"), [(f"file:{path}",) for path in paths])
+
+
+def test_a_line_ends_at_lf_alone_in_plain_and_compressed_files(spark, tmp_path):
+    text = '\ufeff{"a":\r1}\r\n\r\r\nlast'
+    land(tmp_path, {"plain.json": text})
+    (tmp_path / "packed.json.gz").write_bytes(gzip.compress(text.encode()))
+    lines = files.scan_lines(files.list_files(spark, str(tmp_path))).drop("file_path")
+    assert_rows(lines, [(1, '{"a":\r1}'), (2, "\r"), (3, "last")] * 2)
+
+
 def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path):
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "500")
-    paths = land(tmp_path, {"b 2.json": "".join(f"{number}\r\n" for number in range(1, 1001)), "a[1].json": "1\n\n3"})
+    session.conf.set(files.SPLIT_BYTES_SETTING, "500")
+    numbers, long_line = "".join(f"{number}\r\n" for number in range(1, 1001)), "é" * 900
+    paths = land(tmp_path, {"b 2.json": numbers, "a[1].json": f"{long_line}\n\n3"})
     lines = files.scan_json_lines(session, paths, "b").select("line_id", "line_no", "line_text")
-    assert_rows(lines, [(1, 1, "1"), (2, 2, ""), (3, 3, "3"), *((2**32 + n, n, str(n)) for n in range(1, 1001))])
+    assert_rows(lines, [(1, 1, long_line), (2, 2, ""), (3, 3, "3"), *((2**32 + n, n, str(n)) for n in range(1, 1001))])
 
 
 def test_csv_and_json_are_chosen_by_their_ending(spark, tmp_path):
-    csv, lines = land(tmp_path, {"a.CSV": 'ZIP,90+\n007,"a,""b"""\n', "a.json": '{"a": {"b": 1}}\n'})
+    csv, lines = land(tmp_path, {"a.CSV": 'ZIP,90+\n007,"a,""b"""\n', "_a.json": '{"a": {"b": 1, "VOID": null}}\n'})
     assert_rows(files.scan_csv(spark, [csv]), [("007", 'a,"b"', f"file:{csv}")])
-    assert_rows(files.scan_json(spark, [lines]).select("a.b"), [(1,)])
+    assert_rows(files.scan_json(spark, [lines]).select("a.b", "a.VOID"), [(1, None)])
     with pytest.raises(ValueError, match="Not .csv"):
         files.scan_csv(spark, [csv, lines])
 
@@ -50,6 +76,14 @@ def test_malformed_records_are_left_out_whatever_is_selected(spark, tmp_path, da
     assert_rows(rows.select("a"), [(1,)])
 
 
+def test_a_csv_header_is_known_by_its_place_and_not_by_its_text(spark, tmp_path):
+    paths = land(tmp_path, {"upper.csv": "\nA,B\n1,x\na,b\nA,B\n", "lower.csv": "a,b\n"})
+    rows = files.scan_wellformed(spark, paths, "csv", "a string, b string")
+    assert_rows(rows.drop("source_file"), [("1", "x"), ("a", "b"), ("A", "B")])
+    with pytest.raises(ValueError, match="one readable header"):
+        files.scan_csv(spark, paths)
+
+
 def test_an_unreadable_text_file_stops_nothing(spark, tmp_path):
     land(tmp_path, {"good.sql": "a\r\nb"})
     (tmp_path / "bad.sql").write_bytes(b"\xff\xfe")
@@ -105,5 +139,14 @@ def test_a_stop_in_mid_write_leaves_the_earlier_state(spark, root):
     with pytest.raises(ZeroDivisionError):
         table.upsert(changed, label="second", alongside=[lambda: 1 / 0])
     table.upsert(changed, label="first")
-    assert table.labels() == ["first"]
+    assert table.has_label("first") and not table.has_label("second")
     assert_rows(table.read(), [("a", 1, 1)])
+
+
+def test_a_label_is_remembered_over_later_commits(spark, root):
+    table, states = KeyedTable(spark, root, ["key"]), set()
+    for number in range(6):
+        table.overwrite(local_frame(spark, [("a", number, 1)], KEYED), label=f"batch {number}/x" if number % 2 else None)
+        states.add(table.state())
+    assert [table.has_label(f"batch {number}/x") for number in range(6)] == [False, True] * 3 and len(states) == 6
+    assert_rows(table.read(), [("a", 5, 1)])
