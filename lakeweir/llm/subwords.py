@@ -29,14 +29,15 @@ class SubwordSettings:
 
     A few words decide the class of a long text, so a group-lasso penalty of weight ``sparsity`` keeps the vectors of
     all other subwords at zero. Each of the ``rounds`` frees the ``candidates`` whose gradient most exceeds their
-    penalty, then trains all free vectors together with the softmax for some ``steps``.
+    penalty, then trains all free vectors together with the softmax for some ``steps``. A vector may only speak for
+    class 1, so no choice of harmless words can outvote an insult.
     """
 
     shortest: int = 3
     longest: int = 6
     bucket_bits: int = 21
     dimensions: int = 8
-    sparsity: float = 0.1
+    sparsity: float = 0.15
     rounds: int = 3
     candidates: int = 600
     steps: int = 100
@@ -144,7 +145,7 @@ class SubwordClassifier:
         penalties = settings.sparsity * np.sqrt(unit * per_bucket(weights) + 10)
         errors = weights * (np.average(labels, weights=weights) - labels)
         for _ in range(settings.rounds):
-            pull = np.abs(unit * per_bucket(errors)) / penalties
+            pull = -unit * per_bucket(errors) / penalties
             pull[model.buckets] = np.inf
             strongest = np.argsort(-pull[pull > 1], kind="stable")[: len(model.buckets) + settings.candidates]
             buckets = np.sort(np.flatnonzero(pull > 1)[strongest]).astype(np.int32)
@@ -179,4 +180,5 @@ def _descend(
         gradients = (shares.T @ errors @ output.T + lasso, averaged.T @ errors, errors.sum(axis=0))
         for optimizer, gradient in zip(optimizers, gradients, strict=True):
             optimizer.step(gradient, rate)
+        embeddings[embeddings @ (output[:, 1] - output[:, 0]) < 0] = 0
     return errors[:, 1]
