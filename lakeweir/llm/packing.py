@@ -11,13 +11,14 @@ from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeweir.llm.hilbert import hilbert_keys
 from lakeweir.llm.ordering import running_total
 from lakeweir.llm.tokens import TOKEN_TYPE, encoder
 from lakeweir.llm.words import histograms, pack, scramble, text_function, unpack
+from lakeweir.operators.shape import number_rows
 from lakeweir.session import materialize_as_table
 from lakeweir.workers import ship_library
 
@@ -86,8 +87,10 @@ def pack_documents(
 
     # Only the keys are sorted. The tokens meet their place in the order afterwards, in their one shuffle.
     point = ["curve_key", "doc_id", "digest"]
-    lap = F.row_number().over(Window.partitionBy(*point).orderBy("row_no")) - 1 if spread_repeats else F.lit(0)
-    keys = stored.drop("ids").withColumn("lap", lap)
+    if spread_repeats:
+        keys = number_rows(stored.drop("ids"), ["row_no"], "lap", within=point).withColumn("lap", F.expr("lap - 1"))
+    else:
+        keys = stored.drop("ids").withColumn("lap", F.expr("0L"))
     placed = running_total(keys, ["lap", *point, "row_no"], F.col("doc_tokens"), "first_token")
 
     first, end = F.col("first_token"), F.expr("first_token + doc_tokens")
