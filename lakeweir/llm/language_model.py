@@ -1,123 +1,51 @@
 """Scoring every document with an n-gram model of the corpus itself.
 
-The model grows with the corpus and is never in one place. Documents are dealt into blocks, and n-grams into shards by
-their hash. Each block sends every shard its own counts of that shard's n-grams and gets back the counts in the whole
-corpus. From those it builds just the part of the backoff automaton that its texts can reach, and reads them through it.
-A word or phrase costs its shard one entry per block, however frequent it is.
+The model grows with the corpus and is never in one place. Documents are dealt into blocks. Each block counts its own
+n-grams and learns their counts in the whole corpus through ``shared_counts``. From those it builds just the part of
+the backoff automaton that its texts can reach, and reads them through it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import pairwise
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeweir.llm.automaton import BackoffAutomaton, Ngrams, Smoothing
-from lakeweir.llm.words import offsets_of
+from lakeweir.llm.shared_counts import REQUEST, Sharding, answer_requests, answered_counts, make_requests
 from lakeweir.workers import ship_library
 
-# Words travel as 64-bit hashes. Longer n-grams keep this many bits beyond those that choose their shard, so at any
-# size of corpus about one in a million shares its count with another.
-_FINGERPRINT_BITS = 41
-
-# How many blocks' worth of words, or of n-grams of one length, make a shard of a few million entries.
-_BLOCKS_PER_WORD_SHARD = 10
-_BLOCKS_PER_NGRAM_SHARD = 3
-
-
-@dataclass(frozen=True)
-class _Sharding:
-    """The first shards hold the words and the others all longer n-grams, each shard a range of hashes."""
-
-    n_word_shards: int
-    n_ngram_shards: int
-
-    def deal(self, ngrams: Ngrams) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Yield shards with the numbers and the ascending keys of their n-grams.
-
-        Every word shard is among them, even with no word, as its answer also carries its part of the corpus totals.
-        """
-        dropped_bits = max(64 - _FINGERPRINT_BITS - self.n_ngram_shards.bit_length(), 0)
-        for first_shard, n_shards, first, end, shift in (
-            (0, self.n_word_shards, 1, ngrams.n_words, 0),
-            (self.n_word_shards, self.n_ngram_shards, ngrams.n_words, None, dropped_bits),
-        ):
-            numbers = first + np.argsort(ngrams.hashes[first:end])
-            hashes = ngrams.hashes[numbers]
-            bounds = offsets_of(np.bincount((((hashes >> 32) * n_shards) >> 32).astype(np.int64), minlength=n_shards))
-            for shard in np.flatnonzero((np.diff(bounds) > 0) | (first_shard == 0)).tolist():
-                part = slice(bounds[shard], bounds[shard + 1])
-                yield first_shard + shard, numbers[part], hashes[part] >> shift
-
-
-class _Codec:
-    """Compresses integers byte plane by byte plane, so that their unused high bytes cost nothing."""
-
-    def __init__(self):
-        self._compressor = zstandard.ZstdCompressor(level=1)
-        self._decompressor = zstandard.ZstdDecompressor()
-
-    def pack(self, values: np.ndarray) -> bytes:
-        return self._compressor.compress(values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes())
-
-    def unpack(self, packed: bytes) -> np.ndarray:
-        planes = np.frombuffer(self._decompressor.decompress(packed), np.uint8).reshape(8, -1)
-        return planes.T.ravel().view("<u8")
-
 
 def _ngrams_of(block: pa.Table, order: int) -> Ngrams:
     return Ngrams(block["text"].combine_chunks(), ~block["held_out"].to_numpy(), order)
 
 
-def _ask(block: pa.Table, order: int, sharding: _Sharding) -> pa.Table:
-    """Turn a block into one row per shard, with the gaps between its keys there and its own counts."""
-    ngrams, codec, block_no = _ngrams_of(block, order), _Codec(), block["block"][0].as_py()
-    return pa.Table.from_pylist(
-        [
-            {
-                "shard": shard,
-                "block": block_no,
-                "gaps": codec.pack(np.diff(keys, prepend=np.uint64(0))),
-                "counts": codec.pack(ngrams.counts[numbers]),
-            }
-            for shard, numbers, keys in sharding.deal(ngrams)
-        ]
-    )
+def _by_hash(ngrams: Ngrams) -> tuple[np.ndarray, np.ndarray]:
+    """Return the numbers of the words, and those of all longer n-grams, each in the order of their hashes."""
+    first_longer = ngrams.n_words
+    return 1 + np.argsort(ngrams.hashes[1:first_longer]), first_longer + np.argsort(ngrams.hashes[first_longer:])
 
 
-def _answer(requests: pa.Table) -> pa.Table:
-    """Add up one shard's counts, and tell each block the totals in the order in which it asked."""
-    codec = _Codec()
-    asked = [np.cumsum(codec.unpack(gaps.as_py())) for gaps in requests["gaps"]]
-    bounds = offsets_of([len(keys) for keys in asked])
-    asked = np.unique(np.concatenate(asked), return_inverse=True)[1]
-    counts = np.concatenate([codec.unpack(counts.as_py()) for counts in requests["counts"]])
-    totals = np.bincount(asked, counts).astype(np.int64)
-    return pa.table(
-        {
-            "shard": requests["shard"],
-            "block": requests["block"],
-            "counts": [codec.pack(totals[asked[start:end]]) for start, end in pairwise(bounds)],
-            "n_tokens": np.full(len(requests), totals.sum()),
-            "n_distinct": np.full(len(requests), np.count_nonzero(totals)),
-        }
-    )
+def _ask(block: pa.Table, order: int, sharding: Sharding) -> pa.Table:
+    def requests(numbers: np.ndarray, keys: np.ndarray, shards: range) -> pa.Table:
+        return make_requests(block["block"][0].as_py(), keys, ngrams.counts[numbers], sharding.cut(keys, shards))
+
+    ngrams = _ngrams_of(block, order)
+    words, longer = _by_hash(ngrams)
+    for_words = requests(words, ngrams.hashes[words], sharding.word_shards)
+    for_longer = requests(longer, sharding.ngram_keys(ngrams.hashes[longer]), sharding.ngram_shards)
+    return pa.concat_tables([for_words, for_longer])
 
 
-def _score(block: pa.Table, answers: pa.Table, order: int, sharding: _Sharding, smoothing: Smoothing) -> pa.Table:
-    ngrams, codec = _ngrams_of(block, order), _Codec()
-    answers = answers.sort_by("shard")
+def _score(block: pa.Table, answers: pa.Table, order: int, sharding: Sharding, smoothing: Smoothing) -> pa.Table:
+    ngrams = _ngrams_of(block, order)
     counts = np.zeros_like(ngrams.counts)
-    for (_, numbers, _), packed in zip(sharding.deal(ngrams), answers["counts"], strict=True):
-        counts[numbers] = codec.unpack(packed.as_py())
-    n_tokens, n_distinct = (answers[name].to_numpy()[: sharding.n_word_shards].sum() for name in ("n_tokens", "n_distinct"))
+    counts[np.concatenate(_by_hash(ngrams))] = answered_counts(answers)
+    of_words = answers.filter(answers["shard"].to_numpy() < sharding.n_word_shards)
+    n_tokens, n_distinct = (of_words[name].to_numpy().sum() for name in ("n_tokens", "n_distinct"))
 
     automaton = BackoffAutomaton(ngrams, counts, n_tokens, n_distinct, smoothing)
     return pa.table(
@@ -139,20 +67,22 @@ def score_documents(
     order: int = 3,
     smoothing: Smoothing = Smoothing(),
     block_bytes: int = 6 * 2**20,
+    max_fan_in: int = 2**13,
 ) -> DataFrame:
     """Learn from every ``text`` that is not ``held_out``, and score them all. Nothing is pruned.
 
     A text's tokens are its words, with A-Z in lower case, and one end token. Each row gives ``doc_id``, ``held_out``,
     ``n_tokens``, ``n_known`` (those seen in training), ``train_tokens`` (all training tokens), ``base_score`` (its
     log10 probability word by word, without context), ``score`` (that under the model) and ``perplexity``. To score one
-    corpus with a model of another, stack them and hold the first out.
+    corpus with a model of another, stack them and hold the first out. ``block_bytes`` of text go to one task, and at
+    most ``max_fan_in`` blocks report to one; neither changes the scores.
 
     A null or blank text is just its end token, and a text of any length is read whole. A null condition does not hold
     a row out. A repeated row is counted and scored each time, and the id may be null. With nothing to learn from,
     every token has probability 1. Other columns are ignored, and no rows give no rows.
     """
-    if order < 1:
-        raise ValueError("The order of a model is at least 1")
+    if order < 1 or max_fan_in < 2:
+        raise ValueError("The order of a model is at least 1, and the fan-in at least 2")
     ship_library(docs.sparkSession)
     rows = docs.select(
         F.col("doc_id").cast("bigint"),
@@ -160,20 +90,13 @@ def score_documents(
         F.coalesce("text", F.lit("")).alias("text"),
     )
     n_blocks = ceil((rows.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1) / block_bytes)
-    sharding = _Sharding(
-        ceil(n_blocks / _BLOCKS_PER_WORD_SHARD), ceil(n_blocks * max(order - 1, 1) / _BLOCKS_PER_NGRAM_SHARD)
-    )
+    sharding = Sharding.plan(n_blocks, order, max_fan_in)
 
     # Asking and scoring read the same shuffle. The input partition is hashed too, to spread the copies of one row.
     block = F.pmod(F.xxhash64("doc_id", "text", F.spark_partition_id()), F.lit(n_blocks))
     blocks = rows.withColumn("block", block).repartition("block").groupBy("block")
-    requests = blocks.applyInArrow(
-        lambda texts: _ask(texts, order, sharding), "shard bigint, block bigint, gaps binary, counts binary"
-    )
-    answers = requests.groupBy("shard").applyInArrow(
-        _answer, "shard bigint, block bigint, counts binary, n_tokens bigint, n_distinct bigint"
-    )
-    scores = blocks.cogroup(answers.groupBy("block")).applyInArrow(
+    answers = answer_requests(blocks.applyInArrow(lambda texts: _ask(texts, order, sharding), REQUEST), sharding)
+    scores = blocks.cogroup(answers.groupBy("asker")).applyInArrow(
         lambda texts, counts: _score(texts, counts, order, sharding, smoothing),
         "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, "
         "score double",

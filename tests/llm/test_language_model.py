@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lakeweir.llm import queries
 from lakeweir.llm.automaton import BackoffAutomaton, Ngrams, Smoothing
 from lakeweir.llm.language_model import score_documents
+from lakeweir.llm.shared_counts import Sharding
 from tests.brute_force.values import by
 from tests.llm.corpus import documents, odd_rows, plan_of, prose, with_clashing_columns, words_of
 from tests.support import assert_rows, dicts
@@ -49,11 +50,13 @@ def assert_scores(found, expected):
         assert row[:5] == wanted[:5] and row[5:] == pytest.approx(wanted[5:], rel=1e-9)
 
 
-@pytest.mark.parametrize(("order", "block_bytes"), [(1, 10**6), (2, 10**6), (3, 5000), (5, 40_000)])
-def test_scores_match_the_formula_however_the_corpus_is_cut(partitioned, order, block_bytes):
+@pytest.mark.parametrize(
+    ("order", "block_bytes", "fan_in"), [(1, 10**6, 99), (2, 10**6, 99), (3, 5000, 99), (3, 5000, 4), (5, 40_000, 3)]
+)
+def test_scores_match_the_formula_however_the_corpus_is_cut_and_relayed(partitioned, order, block_bytes, fan_in):
     rows = [*((number, prose(number % 70, number * 3 % 200)) for number in range(100)), *odd_rows()]
     docs = with_clashing_columns(documents(partitioned, rows))
-    scores = score_documents(docs, F.col("doc_id") % 4 == 1, order, block_bytes=block_bytes)
+    scores = score_documents(docs, F.col("doc_id") % 4 == 1, order, block_bytes=block_bytes, max_fan_in=fan_in)
     marked = [(doc_id, text, doc_id is not None and doc_id > 0 and doc_id % 4 == 1) for doc_id, text in rows]
     assert_scores(dicts(scores), plain_scores(marked, order))
 
@@ -68,6 +71,12 @@ def test_the_arcs_and_failure_arcs_of_a_state_sum_to_one(context):
     assert (10 ** weights[after_context]).sum() == pytest.approx(1)
 
 
+def test_a_block_asks_a_bounded_number_of_shards_at_any_size():
+    for n_blocks in (1, 5000, 2 * 10**7):
+        sharding = Sharding.plan(n_blocks, 3, 2**13)
+        assert sharding.ngram_shards.stop < 2**13 and sharding.fan_in ** (sharding.n_relays + 1) >= n_blocks
+
+
 def test_without_training_texts_every_token_is_certain(spark):
     scores = score_documents(documents(spark, [(1, "a b"), (2, None)]), F.lit(True))
     assert_rows(scores, [(1, True, 3, 0, 0, 0.0, 0.0, 1.0), (2, True, 1, 0, 0, 0.0, 0.0, 1.0)])
