@@ -20,7 +20,8 @@ from lakeweir.session import work_folder
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the co-trained classifier rejects, and those whose text is null or blank."""
-    return drop_low_quality(docs, fit_quality(docs, queries.read_labels(spark, sf_dir, "quality"), queries.PAGE_METADATA))
+    labels = queries.read_labels(spark, sf_dir, "quality")
+    return drop_low_quality(docs, fit_quality(docs, labels, queries.PAGE_METADATA))
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -93,7 +93,7 @@ class Ngrams:
 
 
 class BackoffAutomaton:
-    """The automaton of some n-grams, given their ``counts`` in a corpus of ``n_tokens``, ``n_distinct`` of them unlike."""
+    """The automaton of some n-grams, given their ``counts`` in a corpus of ``n_tokens`` of ``n_distinct`` kinds."""
 
     def __init__(self, ngrams: Ngrams, counts: np.ndarray, n_tokens: int, n_distinct: int, smoothing: Smoothing):
         self._ngrams = ngrams

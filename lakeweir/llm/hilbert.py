@@ -7,6 +7,11 @@ import numpy as np
 _KEY_BITS = 63
 
 
+def into_cube(points: np.ndarray) -> np.ndarray:
+    """Squash coordinates that are about standard normal so that they lie evenly between 0 and 1."""
+    return (1 + np.tanh(0.8 * points)) / 2
+
+
 def hilbert_keys(points: np.ndarray, bits: int | None = None) -> np.ndarray:
     """Return the position on the curve of each row of ``points``, whose coordinates lie between 0 and 1.
 

@@ -77,7 +77,9 @@ def _examples(
 
 
 def train_license_model(
-    templates: Mapping[str, Sequence[str]], lookalikes: Iterable[str], background: Iterable[Iterable[str]], seed: int = 0
+    templates: Mapping[
+        str, Sequence[str]
+    ], lookalikes: Iterable[str], background: Iterable[Iterable[str]], seed: int = 0
 ) -> LicenseModel:
     """Train on the templates against the ``lookalikes`` and the n-grams of some ``background`` paragraphs.
 

@@ -82,13 +82,15 @@ def _probabilities(ngrams: Column, model: LicenseModel) -> Column:
         constant(model.bias, "array<double>"),
         lambda total, ngram: F.zip_with(total, weights[ngram], lambda so_far, weight: so_far + weight),
     )
-    odds = bind(logits, lambda values: bind(F.array_max(values), lambda top: F.transform(values, lambda value: F.exp(value - top))))
+
+    def odds(values: Column) -> Column:
+        return bind(F.array_max(values), lambda top: F.transform(values, lambda value: F.exp(value - top)))
 
     def normalized(values: Column) -> Column:
         total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
         return bind(total, lambda whole: F.transform(values, lambda value: value / whole))
 
-    return bind(odds, normalized)
+    return bind(bind(logits, odds), normalized)
 
 
 def classify_paragraphs(

@@ -35,7 +35,9 @@ class Logistic:
         return cls(np.zeros(n_features), 0.0)
 
     @classmethod
-    def fit(cls, features: np.ndarray, targets: np.ndarray, ridge: float, row_weights: np.ndarray | float = 1.0) -> Logistic:
+    def fit(
+        cls, features: np.ndarray, targets: np.ndarray, ridge: float, row_weights: np.ndarray | float = 1.0
+    ) -> Logistic:
         """Fit targets between 0 and 1 by Newton's method, with a ``ridge`` penalty that keeps the weights finite."""
         design = np.column_stack([features, np.ones(len(features))])
         penalty = np.append(np.full(features.shape[1], ridge), _BIAS_RIDGE)

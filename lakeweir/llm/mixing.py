@@ -47,7 +47,10 @@ def _target(sources: DataFrame, share: float, max_epochs: float) -> Column:
     while True:
         is_full = F.col("weight") * per_weight > ceiling
         count, total, filled, open_weight = sources.agg(
-            F.count_if(is_full), F.sum("source_size"), F.sum(F.when(is_full, ceiling)), F.sum(F.when(~is_full, F.col("weight")))
+            F.count_if(is_full),
+            F.sum("source_size"),
+            F.sum(F.when(is_full, ceiling)),
+            F.sum(F.when(~is_full, F.col("weight"))),
         ).first()
         if count == n_full or not open_weight:
             return F.least(F.col("weight") * per_weight, ceiling)

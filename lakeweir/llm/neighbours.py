@@ -13,10 +13,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from lakeweir.llm.hilbert import hilbert_keys
+from lakeweir.llm.hilbert import hilbert_keys, into_cube
 from lakeweir.llm.ordering import running_total
 from lakeweir.llm.vectors import as_matrix, has_direction, unit_rows
 from lakeweir.operators.skew import broadcast_if_small
@@ -24,7 +25,8 @@ from lakeweir.session import materialize
 from lakeweir.sources.local import local_frame
 from lakeweir.workers import ship_library
 
-_MATCHES = "query_id bigint, vec_id bigint, score double"
+_MATCH = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_MATCHES = from_arrow_schema(_MATCH)
 
 # Queries are scored against their rows this many at a time.
 _QUERIES_AT_ONCE = 64
@@ -78,8 +80,8 @@ class Curves:
     def keys(self, vectors: np.ndarray, is_query: np.ndarray) -> np.ndarray:
         """Return a row of keys for each vector, one per curve."""
         centred = self._on_sphere(vectors, is_query) - self._centre
-        cubes = ((1 + np.tanh(0.8 * (centred @ axes + shift))) / 2 for axes, shift in zip(self._axes, self._shifts, strict=True))
-        return np.column_stack([hilbert_keys(points) for points in cubes])
+        shifted = centred @ self._axes + self._shifts[:, None]
+        return np.column_stack([hilbert_keys(into_cube(points)) for points in shifted])
 
 
 @dataclass(frozen=True)
@@ -111,7 +113,7 @@ def _best_matches(queries: _Points, rows: _Points, is_allowed: np.ndarray | bool
         scores += query_components[query_no] * row_components[row_no]
     order = np.lexsort((rows.ids[row_no], -scores, query_no))
     best = order[np.arange(len(order)) - np.searchsorted(query_no, query_no) < depth]
-    return pa.record_batch({"query_id": queries.ids[query_no[best]], "vec_id": rows.ids[row_no[best]], "score": scores[best]})
+    return pa.record_batch([queries.ids[query_no[best]], rows.ids[row_no[best]], scores[best]], _MATCH)
 
 
 def _ranked(matches: DataFrame, k: int) -> DataFrame:
@@ -132,7 +134,8 @@ def _brute_force(rows: DataFrame, queries: _Points, k: int) -> DataFrame:
 def _measure_window(places: DataFrame, truth: DataFrame, recall: float) -> tuple[int, float]:
     """Return the narrowest window in which the ``recall`` of the true neighbours lies on some curve, and its recall."""
     homes = places.where("is_query").selectExpr("vec_id AS query_id", "curve", "place AS home")
-    wanted = homes.join(F.broadcast(truth), "query_id").groupBy("query_id", "vec_id", "curve").agg(F.min("home").alias("home"))
+    of_probes = homes.join(F.broadcast(truth), "query_id")
+    wanted = of_probes.groupBy("query_id", "vec_id", "curve").agg(F.min("home").alias("home"))
     reach = F.expr("IF(place >= home, place - home + 1, home - place)")
     pairs = places.where("NOT is_query").join(F.broadcast(wanted), ["vec_id", "curve"])
     reaches = np.array([row[-1] for row in pairs.groupBy("query_id", "vec_id").agg(F.min(reach)).collect()] or [1])
@@ -153,7 +156,7 @@ def _search_segment(members: pa.Table, window: int, k: int) -> pa.Table:
             if near.start < near.stop:
                 in_window = (places[near] >= homes[some] - window) & (places[near] < homes[some] + window)
                 found.append(_best_matches(queries[some], rows[near], in_window, k))
-    return pa.Table.from_batches(found, pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}))
+    return pa.Table.from_batches(found, _MATCH)
 
 
 def _search_windows(points: DataFrame, places: DataFrame, window: int, k: int, segment_rows: int) -> DataFrame:
@@ -161,20 +164,57 @@ def _search_windows(points: DataFrame, places: DataFrame, window: int, k: int, s
     first = F.expr(f"greatest(place - IF(is_query, {window}, 0), 0) div {segment_rows}")
     last = F.expr(f"(place + IF(is_query, {window} - 1, 0)) div {segment_rows}")
     visits = places.withColumn("segment", F.explode(F.sequence(first, last)))
-    crowds = visits.where("is_query").groupBy("curve", "segment").agg(F.ceil(F.count("*") / segment_rows).alias("n_lanes"))
+    n_lanes = F.ceil(F.count("*") / segment_rows).alias("n_lanes")
+    crowds = visits.where("is_query").groupBy("curve", "segment").agg(n_lanes)
     lanes = F.expr("IF(is_query, array(pmod(xxhash64(point), n_lanes)), sequence(0L, n_lanes - 1))")
     members = (
         visits.join(broadcast_if_small(crowds), ["curve", "segment"])
         .join(points.select("point", "embedding"), "point")
         .select("curve", "segment", F.explode(lanes).alias("lane"), "vec_id", "is_query", "place", "embedding")
     )
-    return members.groupBy("curve", "segment", "lane").applyInArrow(lambda rows: _search_segment(rows, window, k), _MATCHES)
+    tasks = members.groupBy("curve", "segment", "lane")
+    return tasks.applyInArrow(lambda rows: _search_segment(rows, window, k), _MATCHES)
 
 
 def _sample(points: DataFrame, n_rows: int, seed: int) -> pa.Table:
     return points.orderBy(F.xxhash64(F.lit(seed), "vec_id", "embedding")).limit(n_rows).toArrow()
 
 
+def _usable_points(vectors: DataFrame, queries: DataFrame) -> DataFrame:
+    """Stack the distinct rows and queries that can take part, and give each a number as its ``point``."""
+
+    def usable(rows: DataFrame, is_query: bool) -> DataFrame:
+        kept = rows.where(F.col("vec_id").isNotNull() & has_direction(F.col("embedding")))
+        return kept.select(F.col("vec_id").cast("bigint"), "embedding", F.lit(is_query).alias("is_query"))
+
+    points = usable(vectors, False).union(usable(queries, True)).distinct()
+    return materialize(points.withColumn("point", F.monotonically_increasing_id()))
+
+
+def _usual_shape(rows: DataFrame) -> Row | None:
+    """Return the most common ``length`` of the vectors, and the largest norm among those as ``radius``."""
+    norm = F.aggregate("embedding", F.lit(0.0), F.hypot)
+    by_length = rows.groupBy(F.size("embedding").alias("length"))
+    shapes = by_length.agg(F.count("*").alias("n_rows"), F.max(norm).alias("radius"))
+    return shapes.orderBy(F.desc("n_rows"), "length").first()
+
+
+def _places_on_curves(points: DataFrame, curves: Curves) -> DataFrame:
+    """Range-sort all points by their key on each ``curve``, and count the rows before each as its ``place``.
+
+    A query takes up no room on a curve, and stands before the rows of its own cell, whose smallest ids come first.
+    """
+
+    def keys_of(embeddings: pa.Array, is_query: pa.Array) -> pa.Array:
+        matrix = curves.keys(as_matrix(embeddings), is_query.to_numpy(zero_copy_only=False))
+        return pa.FixedSizeListArray.from_arrays(matrix.ravel(), matrix.shape[1]).cast(pa.list_(pa.int64()))
+
+    keys = F.arrow_udf(keys_of, "array<bigint>")("embedding", "is_query")
+    keyed = points.select("point", "vec_id", "is_query", F.posexplode(keys).alias("curve", "key"))
+    order = ["curve", "key", F.desc("is_query"), "vec_id", "point"]
+    return materialize(running_total(keyed, order, F.expr("IF(is_query, 0, 1)"), "place").drop("key"))
+
+
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int, recall: float = 0.96, settings: CurveSettings = CurveSettings()
 ) -> Search:
@@ -195,31 +235,18 @@ def nearest_neighbours(
     ship_library(spark)
     nothing = Search(_ranked(local_frame(spark, [], _MATCHES), k), 0, 1.0)
 
-    def usable(rows: DataFrame, is_query: bool) -> DataFrame:
-        kept = rows.where(F.col("vec_id").isNotNull() & has_direction(F.col("embedding")))
-        return kept.select(F.col("vec_id").cast("bigint"), "embedding", F.lit(is_query).alias("is_query"))
-
-    points = materialize(usable(vectors, False).union(usable(queries, True)).distinct().withColumn("point", F.monotonically_increasing_id()))
-    norm = F.aggregate("embedding", F.lit(0.0), F.hypot)
-    lengths = points.where("NOT is_query").groupBy(F.size("embedding").alias("length")).agg(F.count("*").alias("n_rows"), F.max(norm).alias("radius"))
-    usual = lengths.orderBy(F.desc("n_rows"), "length").first()
+    points = _usable_points(vectors, queries)
+    usual = _usual_shape(points.where("NOT is_query"))
     if usual is None:
         return nothing
     points = points.where(F.size("embedding") == usual.length)
-    rows, probes = points.where("NOT is_query"), _sample(points.where("is_query"), settings.probe_queries, settings.seed)
+    probes = _sample(points.where("is_query"), settings.probe_queries, settings.seed)
     if not len(probes):
         return nothing
-    curves = Curves(_Points.of(_sample(rows, settings.fit_rows, settings.seed)).vectors, usual.radius, settings)
-
-    def keys(embeddings: pa.Array, is_query: pa.Array) -> pa.Array:
-        matrix = curves.keys(as_matrix(embeddings), is_query.to_numpy(zero_copy_only=False))
-        return pa.FixedSizeListArray.from_arrays(matrix.ravel(), settings.n_curves).cast(pa.list_(pa.int64()))
-
-    keyed = points.select("point", "vec_id", "is_query", F.posexplode(F.arrow_udf(keys, "array<bigint>")("embedding", "is_query")).alias("curve", "key"))
-    # A query takes up no room on a curve, and stands before the rows of its own cell, whose smallest ids come first.
-    order = ["curve", "key", F.desc("is_query"), "vec_id", "point"]
-    places = materialize(running_total(keyed, order, F.expr("IF(is_query, 0, 1)"), "place").drop("key"))
 
+    rows = points.where("NOT is_query")
+    curves = Curves(_Points.of(_sample(rows, settings.fit_rows, settings.seed)).vectors, usual.radius, settings)
+    places = _places_on_curves(points, curves)
     window, measured = _measure_window(places, _brute_force(rows, _Points.of(probes), k), recall)
     window = max(window, k + 1)
     return Search(_ranked(_search_windows(points, places, window, k, settings.segment_rows), k), window, measured)

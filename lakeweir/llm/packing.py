@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeweir.llm.hilbert import hilbert_keys
+from lakeweir.llm.hilbert import hilbert_keys, into_cube
 from lakeweir.llm.ordering import running_total
 from lakeweir.llm.tokens import TOKEN_TYPE, encoder
 from lakeweir.llm.words import histograms, pack, scramble, text_function, unpack
@@ -34,8 +34,7 @@ def curve_keys(ids: np.ndarray, lengths: np.ndarray, dimensions: int, seed: int)
     """Place documents, given as consecutive stretches of token ids, on the curve."""
     buckets = (scramble(np.arange(int(ids.max()) + 1)) % _HASH_BUCKETS).astype(np.int16)
     unit_vectors = np.sqrt(histograms(buckets[ids], lengths, _HASH_BUCKETS) / lengths[:, None])
-    # Each coordinate is standard normal over the choice of projection, so this squashing spreads it evenly.
-    return hilbert_keys((1 + np.tanh(0.8 * unit_vectors @ _projection(dimensions, seed))) / 2)
+    return hilbert_keys(into_cube(unit_vectors @ _projection(dimensions, seed)))
 
 
 def _encode(texts: pa.Array, tokenizer_path: str, end_id: int, dimensions: int, seed: int) -> pa.Array:
@@ -94,7 +93,7 @@ def pack_documents(
     placed = running_total(keys, ["lap", *point, "row_no"], F.col("doc_tokens"), "first_token")
 
     first, end = F.col("first_token"), F.expr("first_token + doc_tokens")
-    sequences = F.expr(f"sequence(first_token div {sequence_length}, (first_token + doc_tokens - 1) div {sequence_length})")
+    sequences = F.sequence(*(F.call_function("div", token, F.lit(sequence_length)) for token in (first, end - 1)))
     sequence_start = F.col("sequence_id") * sequence_length
     piece_start = F.greatest(first, sequence_start)
     start, length = piece_start - first, F.least(end, sequence_start + sequence_length) - piece_start

@@ -40,7 +40,7 @@ class CoTraining:
     """How much a model learns from.
 
     At most ``max_rows`` labelled documents, of ``max_bytes`` in all, are fetched. In each of the ``rounds``, each view
-    adds at most ``per_round`` pseudo-labels of each class, and only those to which it gives at least the ``confidence``.
+    adds at most ``per_round`` pseudo-labels of each class, and only those of which it has the ``confidence``.
     """
 
     max_rows: int = 8000
@@ -76,7 +76,8 @@ class QualityModel:
         features = _features(texts, attributes)
         by_view = [self.classifiers[view].log_odds(features[view]) for view in VIEWS]
         names = ["score", *(f"{view}_score" for view in VIEWS)]
-        return dict(zip(names, map(sigmoid, [self.combination.logits(np.column_stack(by_view)), *by_view]), strict=True))
+        together = self.combination.logits(np.column_stack(by_view))
+        return dict(zip(names, map(sigmoid, [together, *by_view]), strict=True))
 
 
 def _features(texts: pa.Array, attributes: pa.Array) -> dict[str, np.ndarray]:
@@ -132,7 +133,8 @@ def fit_quality(
     Without at least two labels of each class nothing can be learned, and every text with a word gets the score 0.5.
     """
     ship_library(docs.sparkSession)
-    pages = docs.select("doc_id", readable(F.col("text")).alias("text"), attribute_hashes(docs, metadata).alias("attributes"))
+    attributes = attribute_hashes(docs, metadata).alias("attributes")
+    pages = docs.select("doc_id", readable(F.col("text")).alias("text"), attributes)
     sample = labelled_sample(pages, labels, plan.max_rows, plan.max_bytes, plan.seed)
     features = _features(sample.rows["text"].combine_chunks(), sample.rows["attributes"].combine_chunks())
     if np.bincount(sample.labels, minlength=2).min() < 2:

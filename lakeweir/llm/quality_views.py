@@ -16,7 +16,8 @@ from lakeweir.functions.columns import column
 from lakeweir.llm.words import Words, hash_strings, histograms, offsets_of, unpack
 
 # The kinds of byte whose succession is counted. All other bytes, those of non-ASCII letters above all, are one more.
-_BYTE_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, " \t", "\r\n", ".,", "!?", "#$%&*+<=>@\\^_`{|}~")
+_SYMBOLS = "#$%&*+<=>@\\^_`{|}~"
+_BYTE_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, " \t", "\r\n", ".,", "!?", _SYMBOLS)
 _N_KINDS = len(_BYTE_KINDS) + 1
 _KIND_OF_BYTE = np.array(
     [next((kind for kind, members in enumerate(_BYTE_KINDS, 1) if chr(byte) in members), 0) for byte in range(256)],
@@ -50,7 +51,8 @@ def content_view(texts: pa.Array) -> np.ndarray:
         np.bincount(keys[1:][np.diff(keys) == 0] // per_text, minlength=n_texts) / n_words
         for keys, per_text in ((np.sort(in_text), n_distinct), (np.sort(word_pairs), n_distinct**2))
     ]
-    return np.column_stack([np.sqrt(pair_shares), np.sqrt(word_shares), word_shares.max(axis=1), *repeats, *np.square(repeats)])
+    shares = [np.sqrt(pair_shares), np.sqrt(word_shares), word_shares.max(axis=1)]
+    return np.column_stack([*shares, *repeats, *np.square(repeats)])
 
 
 def attribute_hashes(docs: DataFrame, names: Sequence[str]) -> Column:
@@ -73,5 +75,6 @@ def page_view(texts: pa.Array, attributes: pa.Array) -> np.ndarray:
     lines = pc.split_pattern(texts, "\n")
     n_lines, widths = lines.value_lengths().to_numpy(), pc.binary_length(lines.flatten()).to_numpy()
     n_bytes, n_blanks = pc.binary_length(texts).to_numpy(), pc.count_substring(texts, " ").to_numpy()
-    outline = (n_lines, n_bytes / n_lines, np.maximum.reduceat(widths, offsets_of(n_lines)[:-1]), n_bytes / (n_blanks + n_lines))
+    widest = np.maximum.reduceat(widths, offsets_of(n_lines)[:-1])
+    outline = (n_lines, n_bytes / n_lines, widest, n_bytes / (n_blanks + n_lines))
     return np.column_stack([marks, *(measure[:, None] > _SIZE_STEPS for measure in outline)]).astype(np.float64)

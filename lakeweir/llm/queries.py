@@ -54,7 +54,7 @@ def _in_fold(fold: int, n_folds: int) -> Column:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell how many words of each document go into a mix as large as the corpus, with sources weighted 1, 2, 3 in turn."""
+    """Tell how many words of each document go into a mix as large as the corpus, its sources weighted 1, 2, 3."""
     docs = read_corpus_table(spark, data_dir, "documents")
     mix = mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS), max_epochs=MAX_EPOCHS)
     return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
@@ -76,7 +76,8 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as seekable token files, and read back each one's place, length and checksum."""
     folder = work_folder(spark, "tokens")
     write_token_files(read_corpus_table(spark, data_dir, "documents"), folder, tokenizer_path(), END_ID)
-    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+    stored = read_token_files(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +100,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the quality of every document. The labels of a ``held_out`` quarter are not used, so they can test it."""
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(2, 4)
     model = fit_quality(docs, read_labels(spark, data_dir, "quality").where(~held_out), PAGE_METADATA)
-    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "keep", "content_score", "page_score")
+    scored = score_quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "keep", "content_score", "page_score")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

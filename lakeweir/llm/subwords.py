@@ -52,7 +52,7 @@ def _sum_stretches(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def _subwords(vocabulary: pa.Array, settings: SubwordSettings) -> tuple[np.ndarray, np.ndarray]:
-    """Return the buckets of each word's character n-grams and of the word itself, word after word, and their numbers."""
+    """Return the buckets of each word and of its character n-grams, word after word, and how many each word has."""
     letters = np.frombuffer("".join(vocabulary.to_numpy(zero_copy_only=False)).encode("utf-32-le"), "<u4")
     lengths = pc.utf8_length(vocabulary).to_numpy() + 2
     offsets = offsets_of(lengths)
@@ -123,7 +123,9 @@ class SubwordClassifier:
         return softmax(averaged @ self.output + self.bias)[:, 1]
 
     @classmethod
-    def fit(cls, texts: pa.Array, labels: np.ndarray, weights: np.ndarray, settings: SubwordSettings) -> SubwordClassifier:
+    def fit(
+        cls, texts: pa.Array, labels: np.ndarray, weights: np.ndarray, settings: SubwordSettings
+    ) -> SubwordClassifier:
         """Learn from texts with labels 0 and 1. Without both classes, every text gets the smoothed share of class 1."""
         output = np.random.default_rng(settings.seed).standard_normal((settings.dimensions, 2), np.float32)
         bias = np.log(np.bincount(labels, weights, 2) + [0.9, 0.1]).astype(np.float32)
@@ -140,7 +142,7 @@ class SubwordClassifier:
                 bags.spread(per_text[run].astype(np.float32), sums)
             return sums
 
-        # In these units one subword of a typical text counts 1. Chance makes a gradient grow with the root of the count.
+        # In these units one subword of a typical text counts 1. By chance, a gradient grows as the root of the count.
         unit = np.float32(max(np.median(np.concatenate([bags.sizes for _, bags in batches])), 1))
         penalties = settings.sparsity * np.sqrt(unit * per_bucket(weights) + 10)
         errors = weights * (np.average(labels, weights=weights) - labels)

@@ -63,12 +63,17 @@ def insulting(seed, n_words, insults=("grotwizzle", "snarglefop", "blitherquonk"
 def odd_rows(first_id=1000):
     """Make ids and texts with every odd case: odd texts, a very long one, a repeated row and id, and null ids."""
     rows = list(enumerate([*ODD_TEXTS, prose("long", 30_000), prose("twice", 40)], first_id))
-    return [*rows, rows[-1], (first_id, prose("same id", 9)), (None, prose("no id", 25)), (None, None), (-7, "negative id")]
+    return [
+        *rows, rows[-1], (first_id, prose("same id", 9)), (None, prose("no id", 25)), (None, None), (-7, "negative id")
+    ]
 
 
 def documents(spark, rows):
     """Make a table of documents from ids and texts, and sources if given, in several partitions."""
-    full = [(doc_id, text, None, source[0] if source else None, text and len(text) or None) for doc_id, text, *source in rows]
+    full = [
+        (doc_id, text, None, source[0] if source else None, text and len(text) or None)
+        for doc_id, text, *source in rows
+    ]
     return local_frame(spark, full, DOCUMENTS)
 
 

@@ -25,12 +25,23 @@ def clustered_rows():
     rows = [(number * 7 % 1009, vector, int(number % 5 == 0)) for number, vector in enumerate(vectors)]
     odd = [(2000 + number, vector, 0) for number, vector in enumerate(ODD_VECTORS * 2)]
     copies = [(3000 + number, vectors[1], 0) for number in range(200)]
-    return [*rows, *odd, *copies, rows[2], (None, vectors[3], 0), (None, None, 0), (4000, vectors[1], None), (4001, vectors[1], None)]
+    return [
+        *rows,
+        *odd,
+        *copies,
+        rows[2],
+        (None, vectors[3], 0),
+        (None, None, 0),
+        (4000, vectors[1], None),
+        (4001, vectors[1], None),
+    ]
 
 
 def plain_groups(rows):
     linked = np.zeros((len(rows), len(rows)), bool)
-    scopes = [(label, len(vector)) if label is not None and has_direction(vector) else None for _, vector, label in rows]
+    scopes = [
+        (label, len(vector)) if label is not None and has_direction(vector) else None for _, vector, label in rows
+    ]
     for scope in set(scopes) - {None}:
         members = [number for number, own in enumerate(scopes) if own == scope]
         vectors = np.array([rows[member][1] for member in members])
@@ -38,7 +49,10 @@ def plain_groups(rows):
         linked[np.ix_(members, members)] = vectors @ vectors.T / np.outer(norms, norms) >= 0.98
     np.fill_diagonal(linked, False)
     ids = [row[0] for row in rows]
-    return [(vec_id, n_links, name, vec_id == name) for vec_id, n_links, name in zip(ids, linked.sum(axis=1), plain_components(linked, ids))]
+    return [
+        (vec_id, n_links, name, vec_id == name)
+        for vec_id, n_links, name in zip(ids, linked.sum(axis=1), plain_components(linked, ids))
+    ]
 
 
 def test_list_decoding_finds_exactly_the_filters_above_the_cap():
@@ -57,7 +71,9 @@ def test_list_decoding_finds_exactly_the_filters_above_the_cap():
 def test_pairs_right_at_the_threshold_share_a_filter_and_strangers_do_not(dimensions):
     rng = np.random.default_rng(2)
     units, noise = unit_rows(rng.standard_normal((2000, dimensions))), rng.standard_normal((2000, dimensions))
-    partners = 0.98 * units + (1 - 0.98**2) ** 0.5 * unit_rows(noise - (noise * units).sum(axis=1, keepdims=True) * units)
+    partners = 0.98 * units + (1 - 0.98**2) ** 0.5 * unit_rows(
+        noise - (noise * units).sum(axis=1, keepdims=True) * units
+    )
     ours, theirs = (passed_filters(pa.array(side.tolist()), 0.98, 4, 0).to_pylist() for side in (units, partners))
     assert all(set(own) & set(other) for own, other in zip(ours, theirs))
     assert not any(set(own) & set(other) for own, other in zip(ours, theirs[1:]))

@@ -43,7 +43,14 @@ def test_runs_cover_every_text_once_and_end_soon_after_the_limit():
 def test_the_encoder_gives_the_ids_of_the_whole_text(texts, name):
     texts = [*texts, *ODD_TEXTS[1:-1]]
     ids, lengths = tokens.encoder(vocabulary_path(name)).encode(pa.array(texts), END_ID)
-    assert [part.tolist() for part in np.split(ids, np.cumsum(lengths)[:-1])] == [plain_ids(text, name) for text in texts]
+    assert [
+        part.tolist() for part in np.split(ids, np.cumsum(lengths)[:-1])
+    ] == [plain_ids(text, name) for text in texts]
+
+
+def test_words_that_hold_the_encoders_own_separator_keep_their_ids():
+    text = "left ¦ right a¦b ¦¦ " + prose("separator", 400)
+    assert tokens.Encoder(vocabulary_path()).encode(pa.array([text]), END_ID)[0].tolist() == plain_ids(text)
 
 
 def test_a_full_word_cache_changes_no_id(monkeypatch):
@@ -64,7 +71,9 @@ def test_the_hilbert_curve_visits_every_cell_by_steps_of_one(n_axes, bits):
 def test_a_running_total_carries_across_ranges(partitioned):
     amounts = [random.Random(number).randrange(5) for number in range(500)]
     rows = local_frame(partitioned, enumerate(amounts), "place int, amount int")
-    assert_rows(running_total(rows, ["place"], F.col("amount"), "before"), zip(range(500), amounts, accumulate([0, *amounts])))
+    assert_rows(
+        running_total(rows, ["place"], F.col("amount"), "before"), zip(range(500), amounts, accumulate([0, *amounts]))
+    )
 
 
 def test_a_long_chain_and_a_large_star_are_one_group_each(partitioned):

@@ -26,7 +26,9 @@ def plain_scores(rows, order, smoothing=Smoothing()):
         tokens = (START, *words_of(text), END)
         return [tokens[max(end - order, 0) : end] for end in range(2, len(tokens) + 1)]
 
-    seen = [ngram[cut:] for _, text, held_out in rows if not held_out for ngram in events(text) for cut in range(len(ngram))]
+    seen = [
+        ngram[cut:] for _, text, held_out in rows if not held_out for ngram in events(text) for cut in range(len(ngram))
+    ]
     counts, contexts = Counter(seen), Counter(ngram[:-1] for ngram in seen)
     n_distinct = sum(len(ngram) == 1 for ngram in counts)
 

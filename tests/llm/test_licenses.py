@@ -66,7 +66,9 @@ def test_notices_are_found_anywhere_and_odd_rows_are_unknown(spark, model, capsy
     both = "All rights reserved.\r\n\r\nParts are licensed under CC BY 4.0."
     docs = with_clashing_columns(documents(spark, [(1, buried), (2, both), (2, both), *odd_rows()]))
     scanned = scan_licenses(docs, model)
-    expected = [(1, ["MIT"], 1), (2, ["CC-BY", "all-rights-reserved"], 4), *((doc_id, [], 0) for doc_id in dict(odd_rows()))]
+    expected = [
+        (1, ["MIT"], 1), (2, ["CC-BY", "all-rights-reserved"], 4), *((doc_id, [], 0) for doc_id in dict(odd_rows()))
+    ]
     assert_rows(scanned.select("doc_id", "licenses", "n_notices"), expected)
     assert_native(scanned, capsys)
 

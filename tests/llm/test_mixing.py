@@ -44,8 +44,12 @@ def assert_meets_targets(mix, rows, share=1.0):
     assert Counter(map(by("doc_id", "size"), mix)) == Counter((doc_id, len(words_of(text))) for doc_id, text, _ in rows)
     for (source,), members in grouped(mix, by("source")).items():
         assert {row["source_size"] for row in members} == {sum(row["size"] for row in members)}
-        assert all(row["target"] == pytest.approx(targets[source]) and row["taken"] <= 3 * row["size"] for row in members)
-        assert abs(sum(row["taken"] for row in members) - targets[source]) <= max(row["size"] for row in members) / 2 + 1
+        assert all(
+            row["target"] == pytest.approx(targets[source]) and row["taken"] <= 3 * row["size"] for row in members
+        )
+        assert abs(
+            sum(row["taken"] for row in members) - targets[source]
+        ) <= max(row["size"] for row in members) / 2 + 1
 
 
 @pytest.fixture(scope="module")
@@ -76,7 +80,9 @@ def test_a_larger_mix_holds_the_smaller_and_extra_columns_are_kept(nested):
 def test_the_mix_repeats_rows_unchanged_whatever_the_partitioning(spark, nested, capsys):
     docs = with_clashing_columns(documents(spark, ROWS[::-1]))
     mixed = mixing.mixed_documents(docs, mixing.cyclic_weights(docs, [1, 2, 3]))
-    expected = [(row["doc_id"], row["text"], "copies") for row in nested if row["share"] == 1 for _ in range(row["copies"])]
+    expected = [
+        (row["doc_id"], row["text"], "copies") for row in nested if row["share"] == 1 for _ in range(row["copies"])
+    ]
     assert mixed.columns == docs.columns
     assert_rows(mixed.select("doc_id", "text", "copies"), expected)
     assert_native(mixed, capsys)
@@ -94,4 +100,6 @@ def test_no_documents_give_no_mix(spark):
 
 
 def test_the_whole_corpus_is_mixed(spark, sample):
-    assert_meets_targets(dicts(queries.source_mix(spark, sample.path)), list(map(by("doc_id", "text", "source"), sample["documents"])))
+    assert_meets_targets(
+        dicts(queries.source_mix(spark, sample.path)), list(map(by("doc_id", "text", "source"), sample["documents"]))
+    )

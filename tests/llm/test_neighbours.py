@@ -12,7 +12,7 @@ from tests.support import assert_rows, dicts
 
 
 def recall_of(found, vectors, k):
-    """Check the order and the scores of every twentieth row's neighbours, and return the share that are the true ones."""
+    """Check the order and the scores of every twentieth row's neighbours, and return the share of true ones."""
     lists = grouped(sorted(found, key=by("rank")), by("query_id"))
     assert sorted(lists) == [(number,) for number in range(0, len(vectors), 20)]
     n_true = 0
@@ -52,7 +52,15 @@ def test_ties_among_many_copies_go_to_the_smaller_id(partitioned):
 
 
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
-    rows = [(0, [1.0] * 8), (0, [1.0] * 8), (1, [-2.0] * 8), (2, [0.5] * 8), (2, [0.25] * 8), (None, [9.0] * 8), (-20, [1.0])]
+    rows = [
+        (0, [1.0] * 8),
+        (0, [1.0] * 8),
+        (1, [-2.0] * 8),
+        (2, [0.5] * 8),
+        (2, [0.25] * 8),
+        (None, [9.0] * 8),
+        (-20, [1.0]),
+    ]
     rows += [(20 * number, vector) for number, vector in enumerate(ODD_VECTORS, 1)]
     assert_rows(search(spark, rows, 20).neighbours, [(0, 1, 2, 4.0), (0, 2, 1, -16.0)])
 

@@ -11,7 +11,16 @@ from lakeweir.llm import queries
 from lakeweir.llm.packing import assemble_sequences, pack_documents
 from lakeweir.llm.queries import END_ID
 from tests.brute_force.values import by, grouped
-from tests.llm.corpus import WORDS, documents, ids_in, odd_rows, plain_ids, prose, vocabulary_path, with_clashing_columns
+from tests.llm.corpus import (
+    WORDS,
+    documents,
+    ids_in,
+    odd_rows,
+    plain_ids,
+    prose,
+    vocabulary_path,
+    with_clashing_columns,
+)
 from tests.support import assert_rows, dicts
 
 ROWS = [*((number, prose(number, number % 90)) for number in range(150)), *odd_rows()]
@@ -45,9 +54,15 @@ def test_every_token_lies_in_exactly_one_piece_along_the_curve(pieces):
 
 
 def test_assembled_sequences_are_the_pieces_and_then_padding(pieces):
-    stream = [token for piece in sorted(dicts(pieces), key=by("sequence_id", "offset")) for token in ids_in(piece["token_ids"])]
+    stream = [
+        token
+        for piece in sorted(dicts(pieces), key=by("sequence_id", "offset"))
+        for token in ids_in(piece["token_ids"])
+    ]
     sequences = sorted(dicts(assemble_sequences(pieces, 70_000, 128)), key=by("sequence_id"))
-    assert [token for row in sequences for token in ids_in(row["token_ids"])] == stream + [70_000] * (-len(stream) % 128)
+    assert [
+        token for row in sequences for token in ids_in(row["token_ids"])
+    ] == stream + [70_000] * (-len(stream) % 128)
     assert sum(row["n_tokens"] for row in sequences) == len(stream)
     assert all(row["boundaries"][0] == 0 and len(row["boundaries"]) == len(row["doc_ids"]) for row in sequences)
 

@@ -12,7 +12,9 @@ CLEAN, JUNK, TOXIC, COPIES = range(200), range(200, 260), range(300, 360), range
 
 def write_tables(spark, folder, rows):
     with_clashing_columns(documents(spark, rows)).write.parquet(f"{folder}/documents.parquet")
-    labels = [(number, int(number not in JUNK), int(number in TOXIC)) for number in [*CLEAN, *JUNK, *TOXIC] if number % 4]
+    labels = [
+        (number, int(number not in JUNK), int(number in TOXIC)) for number in [*CLEAN, *JUNK, *TOXIC] if number % 4
+    ]
     local_frame(spark, labels, "doc_id bigint, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
 
 

@@ -63,7 +63,9 @@ def test_without_both_classes_everything_is_kept(spark, rows):
 def test_held_out_documents_of_the_corpus_are_judged_right(spark, sample):
     scored = {row["doc_id"]: row for row in dicts(queries.quality_scores(spark, sample.path))}
     assert scored.keys() == {doc["doc_id"] for doc in sample["documents"]}
-    held_out = [(label["quality"], scored[label["doc_id"]]) for label in sample["labels"] if scored[label["doc_id"]]["held_out"]]
+    held_out = [
+        (label["quality"], scored[label["doc_id"]]) for label in sample["labels"] if scored[label["doc_id"]]["held_out"]
+    ]
     for truth, least_recall in ((0, 0.85), (1, 0.97)):
         assert np.mean([row["keep"] == truth for quality, row in held_out if quality == truth]) >= least_recall
     assert np.mean([(row["score"] - quality) ** 2 for quality, row in held_out]) < 0.02

@@ -54,8 +54,14 @@ def clustered_values(seed):
 def test_the_trie_walk_finds_each_close_pair_once(max_distance, monkeypatch):
     monkeypatch.setattr(simhash, "_FRONTIER", 100)
     values = np.array(clustered_values(1), np.uint64)
-    found = [pair for ends in simhash.close_pairs(values, values, 0, max_distance) for pair in zip(*(end.view(np.uint64) for end in ends))]
-    assert sorted(found) == [(values[first], values[second]) for first, second in np.argwhere(np.triu(within(values, max_distance), 1))]
+    found = [
+        pair
+        for ends in simhash.close_pairs(values, values, 0, max_distance)
+        for pair in zip(*(end.view(np.uint64) for end in ends))
+    ]
+    assert sorted(found) == [
+        (values[first], values[second]) for first, second in np.argwhere(np.triu(within(values, max_distance), 1))
+    ]
 
 
 def test_splitting_crowded_subtrees_loses_no_link(spark):
@@ -89,4 +95,7 @@ def test_no_documents_give_no_groups(spark):
 
 
 def test_the_whole_corpus_is_grouped(spark, sample):
-    assert_rows(queries.simhash_duplicates(spark, sample.path), plain_groups(list(map(by("doc_id", "text"), sample["documents"]))))
+    assert_rows(
+        queries.simhash_duplicates(spark, sample.path),
+        plain_groups(list(map(by("doc_id", "text"), sample["documents"]))),
+    )

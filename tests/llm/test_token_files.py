@@ -46,7 +46,9 @@ def contents_of(content):
 
 def test_all_documents_come_back_in_order_of_their_ids(spark, corpus):
     read = sorted(dicts(read_token_files(spark, corpus)), key=by("start"))
-    found, expected = [(row["doc_id"], ids_in(row["token_ids"])) for row in read], [(doc_id, plain_ids(text)) for doc_id, text in ROWS]
+    found, expected = [
+        (row["doc_id"], ids_in(row["token_ids"])) for row in read
+    ], [(doc_id, plain_ids(text)) for doc_id, text in ROWS]
     assert sorted(found, key=repr) == sorted(expected, key=repr)
     assert [row["doc_id"] for row in read] == [None, None, *sorted(doc_id for doc_id, _ in ROWS if doc_id is not None)]
     assert [row["start"] for row in read] == list(accumulate((row["n_tokens"] for row in read[:-1]), initial=0))
@@ -101,5 +103,7 @@ def test_an_empty_corpus_reads_back_empty_and_is_not_overwritten(spark, root):
 def test_the_whole_corpus_is_stored(spark, sample):
     docs = sorted(sample["documents"], key=by("doc_id"))
     ids = [np.array(plain_ids(doc["text"]), "<u4") for doc in docs]
-    expected = zip((doc["doc_id"] for doc in docs), accumulate(map(len, ids), initial=0), map(len, ids), map(zlib.crc32, ids))
+    expected = zip(
+        (doc["doc_id"] for doc in docs), accumulate(map(len, ids), initial=0), map(len, ids), map(zlib.crc32, ids)
+    )
     assert_rows(queries.stored_token_ids(spark, sample.path), expected)

@@ -14,7 +14,9 @@ from tests.support import assert_rows, dicts
 def model(spark):
     rows = [(number, prose(number, 60) if number % 5 else insulting(number, 60)) for number in range(400)]
     labels = [(number, int(number % 5 == 0)) for number in range(400)] + [(doc_id, 0) for doc_id, _ in odd_rows()]
-    return fit_toxicity(with_clashing_columns(documents(spark, [*rows, *odd_rows()])), local_frame(spark, labels, LABELS))
+    return fit_toxicity(
+        with_clashing_columns(documents(spark, [*rows, *odd_rows()])), local_frame(spark, labels, LABELS)
+    )
 
 
 def test_unseen_texts_and_unseen_misspellings_are_judged_right(spark, model):
@@ -58,4 +60,6 @@ def test_held_out_documents_of_the_corpus_are_mostly_judged_right(spark, sample)
     assert scored.keys() == {doc["doc_id"] for doc in sample["documents"]}
     held_out = [label for label in sample["labels"] if scored[label["doc_id"]]["held_out"]]
     for truth, least_recall in ((0, 0.95), (1, 0.8)):
-        assert np.mean([scored[row["doc_id"]]["predicted"] == truth for row in held_out if row["toxic"] == truth]) >= least_recall
+        assert np.mean(
+            [scored[row["doc_id"]]["predicted"] == truth for row in held_out if row["toxic"] == truth]
+        ) >= least_recall
