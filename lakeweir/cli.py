@@ -55,7 +55,8 @@ def _chain(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _purge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Remove the deleted phones from the three consent tables, and print the folders that are left to expire."""
-    lines, prepared = KeyedTable(spark, args.lines_table, ["line_id"]), KeyedTable(spark, args.events_table, ["record_id"])
+    lines = KeyedTable(spark, args.lines_table, ["line_id"])
+    prepared = KeyedTable(spark, args.events_table, ["record_id"])
     history = history_job.writable_history(spark, args.table)
     purge.purge_deleted(purge.ConsentStores(lines, prepared, history), args.root, args.run_id)
     print(*(folder for table in (lines, prepared, history) for folder in table.unused_folders()), sep="\n")

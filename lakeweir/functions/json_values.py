@@ -40,16 +40,19 @@ def within_parser_limits(text: Column) -> Column:
     """
     many_digits = rf"(\d{{{_LONGEST_DIGITS}}})\d++"
 
+    def is_long(part: Column) -> Column:
+        return F.octet_length(part) > _LONGEST_KEY
+
     def shortened(piece: Column) -> Column:
         key = F.get(F.from_json(F.concat(F.lit("["), F.btrim(piece, F.lit(":")), F.lit("]")), "array<string>"), 0)
-        is_long_key = piece.endswith(":") & (F.octet_length(piece) > _LONGEST_KEY) & (F.octet_length(key) > _LONGEST_KEY)
+        is_long_key = piece.endswith(":") & is_long(piece) & is_long(key)
         return (
             F.when(~piece.startswith('"'), F.regexp_replace(piece, many_digits, "$1"))
             .when(is_long_key, F.concat(F.lit('"'), F.sha2(key, 256), F.lit('":')))
             .otherwise(piece)
         )
 
-    may_exceed = (F.octet_length(text) > _LONGEST_KEY) | text.rlike(many_digits)
+    may_exceed = is_long(text) | text.rlike(many_digits)
     pieces = F.regexp_extract_all(text, F.lit(_PIECE), 0)
     return F.when(may_exceed, F.array_join(F.transform(pieces, shortened), "")).otherwise(text)
 

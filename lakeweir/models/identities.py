@@ -110,6 +110,7 @@ def match_identities(
 
     matches = materialize_as_table(_matching_claims(claims, max_doubt))
     same_claim = lookup(stated, claims, _CLAIM, [VERSION_ID], "inner").select(VERSION_ID, "node")
-    groups = connected_components(matches.where(f"{CUSTOMER_ID} <=> other_id").select("source", "target").union(same_claim))
+    same_id = matches.where(f"{CUSTOMER_ID} <=> other_id").select("source", "target")
+    groups = connected_components(same_id.union(same_claim))
     alone = rows.select(VERSION_ID, PHONE, "customer_name", F.col(VERSION_ID).alias("group"))
     return _described(_replaced(_replaced(alone, "group", groups), "group", _adoptions(matches, groups)))

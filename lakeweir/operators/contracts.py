@@ -141,7 +141,8 @@ def check_types(layouts: DataFrame, contents: FileContents, placeholders: Sequen
     narrowed = with_declared(only_columns(layouts.where(F.isnotnull("contract")), typed))
     records = file_records(narrowed.drop("contract", "declared_nullable"), contents)
     value, is_bad = F.col("value"), F.col("is_bad")
-    checked = cells(records, "file_id", "line_no", expected_type="declared_types").where(is_present(value, placeholders))
+    typed_cells = cells(records, "file_id", "line_no", expected_type="declared_types")
+    checked = typed_cells.where(is_present(value, placeholders))
     judged = evaluate_once(checked, is_bad=~fits_declared(value, F.col("expected_type")))
     column = ["file_id", "column_name", "expected_type"]
 

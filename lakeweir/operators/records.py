@@ -84,9 +84,9 @@ def describe_files(contents: FileContents) -> DataFrame:
 
     # Headers compress so well that Spark, which sizes tasks by bytes, would leave all work on layouts to one.
     spread = headed.repartition(files.sparkSession.sparkContext.defaultParallelism, F.hash("file_id"))
-    header = F.col("line_text")
-    named = evaluate_once(spread, raw_names=F.when(is_csv & header.isNotNull(), F.coalesce(split_csv(header), F.array())))
-    return named.withColumn("columns", F.array_distinct(_header_names())).drop("line_text")
+    raw_names = F.when(is_csv & F.isnotnull("line_text"), F.coalesce(split_csv(F.col("line_text")), F.array()))
+    named = evaluate_once(spread, raw_names=raw_names).drop("line_text")
+    return named.withColumn("columns", F.array_distinct(_header_names()))
 
 
 def _header_names() -> Column:

@@ -110,7 +110,7 @@ def _publish_feed(judgement: Judgement, root: str, unit: str, feed: str, version
 
 
 def publish(judgement: Judgement, schemas: DataFrame, root: str, unit: str = "batch_id") -> None:
-    """Replace the judged batches' clean, typed records. ``unit`` is the listing's column that names a feed's folders."""
+    """Replace the judged batches' clean, typed records. The listing's column ``unit`` names a feed's folders."""
     feeds = judgement.contents.files.select("feed").distinct()
     registered = contracts.feed_contracts(schemas).join(feeds, "feed", "left_semi").collect()
     by_feed = groupby(sorted(registered), lambda version: version.feed)

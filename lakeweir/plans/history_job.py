@@ -197,7 +197,8 @@ def build_history(
         lambda: save_rejects(routed, root, batch_id),
         lambda: save_counts(routed, root, tags),
     )
-    filesystem.write_text(spark, _manifest_path(root, batch_id, "lineage.json"), json.dumps(lineage_entries(), indent=2))
+    lineage = json.dumps(lineage_entries(), indent=2)
+    filesystem.write_text(spark, _manifest_path(root, batch_id, "lineage.json"), lineage)
     filesystem.write_text(spark, state_path, history_state)
     return read_change_set(spark, root, batch_id)
 

@@ -73,5 +73,6 @@ def take_stock_of_folder(spark: SparkSession, folder: str, root: str) -> DataFra
     listing.where(F.isnotnull("read_error")).write.mode("overwrite").json(f"{root}/unreadable_objects")
 
     readable, folders = listing.where(F.isnull("read_error")), folders_under(spark, folder)
-    files = readable.select(path_as_file_id(), F.get(folders, 0).alias("feed"), F.get(folders, 1).alias("batch_id"), "*")
+    place = {"feed": F.get(folders, 0), "batch_id": F.get(folders, 1)}
+    files = readable.select(path_as_file_id(), "*").withColumns(place)
     return take_stock(files, scan_lines(readable, verbatim=True).select(path_as_file_id(), "*"), root)

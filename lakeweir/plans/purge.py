@@ -101,5 +101,6 @@ def purge_deleted(stores: ConsentStores, root: str, run_id: str) -> DataFrame:
     doomed = dict(zip(stages, found, strict=True))
     if not receipts.has_label(run_id):
         receipts.upsert(_receipt(deletions, doomed).withColumn("run_id", F.lit(run_id)), label=run_id)
-    run_together(spark, *(partial(_remove, table, doomed[name], f"purge {run_id}") for name, (table, _) in stages.items()))
+    removals = [partial(_remove, table, doomed[name], f"purge {run_id}") for name, (table, _) in stages.items()]
+    run_together(spark, *removals)
     return stored_receipt()

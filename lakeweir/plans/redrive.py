@@ -34,7 +34,8 @@ def _can_be_realigned() -> Column:
 def _judge_realigned(first: gate.Judgement, schemas: DataFrame) -> gate.Judgement:
     """Judge the files that can be realigned by just their contracts' columns, in their contracts' order."""
     files = contracts.with_contracts(first.verdicts, schemas).where(_can_be_realigned())
-    realigned = files.selectExpr(*first.contents.files.columns, "raw_names", "contract", "contract.field_name AS columns")
+    listed = first.contents.files.columns
+    realigned = files.selectExpr(*listed, "raw_names", "contract", "contract.field_name AS columns")
     layouts = materialize(contracts.with_declared(realigned))
     faulty = materialize(find_faulty_records(layouts, first.contents, first.policy, ["csv"]))
     verdicts = materialize(file_verdicts(layouts, faulty, first.policy, waived=LAYOUT_CHECKS))

@@ -78,7 +78,9 @@ def scan_table_files(spark: SparkSession, folder: str) -> DataFrame:
     return owned_by(scan_whole_texts(spark, folder), _table_in_path(spark, folder))
 
 
-def scan_scripts(spark: SparkSession, folder: str, table: tuple[str, str] | None = None, by_path: bool = True) -> DataFrame:
+def scan_scripts(
+    spark: SparkSession, folder: str, table: tuple[str, str] | None = None, by_path: bool = True
+) -> DataFrame:
     """Read every DDL script under a folder with the table that owns it, if any does.
 
     That is the given ``table``; else, ``by_path``, that of a layout ``schema/table/…``; else the one that it creates.
@@ -95,21 +97,21 @@ def tag_folder(folder: str, columns: DataFrame, root: str, table: tuple[str, str
 
 def _mask_changes(scripts: DataFrame) -> DataFrame:
     """Compare each column's last classified line in its table's newest script with its last in all earlier ones."""
-    age, sensitivity, previous = F.struct("modified_at", "file_path"), F.col("sensitivity"), F.col("previous_sensitivity")
+    age = F.struct("modified_at", "file_path")
     newest = scripts.dropna(subset=TABLE_KEY).groupBy(*TABLE_KEY).agg(F.max(age).alias("newest"))
     classified = materialize(masking_policies(scripts, "modified_at").dropna(subset=["column_token", "sensitivity"]))
 
     def last_line(is_wanted: Column) -> Column:
         return F.max(F.when(is_wanted, F.struct(age, "line_no", "sensitivity")))
 
-    kinds = [("added", previous.isNull()), ("dropped", sensitivity.isNull()), ("kept", sensitivity == previous)]
+    now, before = F.col("now.sensitivity"), F.col("before.sensitivity")
+    kind = first_label([("added", before.isNull()), ("dropped", now.isNull()), ("kept", now == before)], "changed")
+    change = [now.alias("sensitivity"), before.alias("previous_sensitivity"), kind.alias("change_kind")]
     return (
         lookup(classified, newest, TABLE_KEY, ["file_path", "line_no"], "inner")
-        .groupBy(*TABLE_KEY, F.upper("column_token").alias("column_name"), F.col("newest.file_path").alias("newest_path"))
+        .groupBy(*TABLE_KEY, F.upper("column_token").alias("column_name"), "newest")
         .agg(last_line(age == F.col("newest")).alias("now"), last_line(age < F.col("newest")).alias("before"))
-        .selectExpr(*COLUMN_KEY, "now.sensitivity", "before.sensitivity AS previous_sensitivity", "now.line_no", "newest_path")
-        .withColumns({"change_kind": first_label(kinds, "changed"), "file_path": F.col("newest_path")})
-        .drop("newest_path")
+        .select(*COLUMN_KEY, *change, "newest.file_path", "now.line_no")
     )
 
 
@@ -180,7 +182,7 @@ def answer_webhooks(events: DataFrame, tickets: DataFrame, root: str, run_id: st
     answers = materialize(resolve_webhooks(events, tickets))
     accepted = answers.where("status_code = 200").drop("message_value", "error")
     refused = answers.where("status_code != 200").select(*events.columns, "status_code", "error")
-    run_together(events.sparkSession, partial(write, accepted, "tag_requests"), partial(write, refused, "refused_events"))
+    run_together(events.sparkSession, lambda: write(accepted, "tag_requests"), lambda: write(refused, "refused_events"))
     return answers
 
 

@@ -55,7 +55,7 @@ def tag_columns_from_ddl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flat_ddl_tag_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Update the tags from scripts that are known only by the table they create, and show what each newest one changes."""
+    """Update the tags from scripts known only by the table they create, and show what each newest one changes."""
     scripts = tagging.owned_by(ddl_scripts(spark, data_dir), created_table(F.col("file_text")))
     return tagging.track_tag_changes(scripts, _columns(spark, data_dir), work_folder(spark, "tagging"))
 

@@ -19,7 +19,12 @@ from pyarrow import fs
 from lakeweir.workers import open_store
 
 ENTRY = pa.schema(
-    {"file_path": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us", "UTC"), "is_folder": pa.bool_()}
+    {
+        "file_path": pa.string(),
+        "size_bytes": pa.int64(),
+        "modified_at": pa.timestamp("us", "UTC"),
+        "is_folder": pa.bool_(),
+    }
 )
 
 # The endings of files that are decompressed on reading, and so cannot be split.

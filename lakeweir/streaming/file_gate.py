@@ -39,9 +39,9 @@ def _scores(verdicts: DataFrame) -> DataFrame:
 
 def _verdicts_of_days(folder: str, files: DataFrame) -> DataFrame:
     """Read the stored verdicts of the days on which some files landed, without listing the other days."""
-    spark = files.sparkSession
-    days = (filesystem.partition_folder(folder, row.asDict()) for row in files.select("landing_day").distinct().collect())
-    if stored := [day for day in days if filesystem.exists(spark, day)]:
+    spark, days = files.sparkSession, files.select("landing_day").distinct().collect()
+    folders = (filesystem.partition_folder(folder, day.asDict()) for day in days)
+    if stored := [of_day for of_day in folders if filesystem.exists(spark, of_day)]:
         return spark.read.schema(_VERDICT_SCHEMA).option("basePath", folder).parquet(*stored)
     return local_frame(spark, [], _VERDICT_SCHEMA)
 
@@ -66,12 +66,13 @@ def gate_arrivals(
             return
         judgement = gate.judge(files, narrow_if_cheap(read_lines(), files.select("file_id")), schemas)
         verdicts = conform(judgement.verdicts, judged_before.schema)
+        folders = verdicts.select("landing_day", "micro_batch")
         run_together(
             spark,
             partial(gate.publish, judgement, schemas, root, "micro_batch"),
             partial(gate.save_findings, judgement, root, str(number)),
             partial(gate.save_rejects, judgement, root, str(number)),
-            partial(write_batches, verdicts, verdict_folder, verdicts.select("landing_day", "micro_batch"), sparse=True),
+            partial(write_batches, verdicts, verdict_folder, folders, sparse=True),
         )
         scorecard.upsert(_scores(judged_before.union(verdicts)))
 

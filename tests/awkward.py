@@ -289,7 +289,9 @@ def governance_files(rng):
         "a with masking policy P_SPII_X",
         "",
     ]
-    openings = ["CREATE TABLE db.raw.A (", "create or\treplace\r\nTable raw.B.", "Create Table mart.a(", "create table A"]
+    openings = [
+        "CREATE TABLE db.raw.A (", "create or\treplace\r\nTable raw.B.", "Create Table mart.a(", "create table A"
+    ]
     openings += ['create table "raw".A create table raw.C', "create tables raw.D create table raw.A", ""]
     for number in range(60):
         entries = [

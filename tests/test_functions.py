@@ -102,7 +102,9 @@ def test_objects_are_walked_at_any_depth(spark, depth):
         return '[{"k":' * depth + core + '},"]"]' * depth
 
     lines = [f'{{"a":{nested(core)}}}' for core in ("[[],1]", '{"b":1,"b":2}', "[1,]", "[1}")]
-    walked = evaluate(spark, object_nodes, [*lines, lines[0][:-1], lines[0] + "{}", '{"a":' * depth + "1" + "}" * depth])
+    walked = evaluate(
+        spark, object_nodes, [*lines, lines[0][:-1], lines[0] + "{}", '{"a":' * depth + "1" + "}" * depth]
+    )
     assert [nodes and nodes["texts"] for nodes in walked] == [[nested("[[],1]")], *[None] * 5, ["1"]]
 
 

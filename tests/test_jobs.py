@@ -22,7 +22,7 @@ from lakeweir.sources.files import scan_batches
 from lakeweir.sources.keyed_table import KeyedTable
 from lakeweir.sources.local import local_frame
 from tests.awkward import LOAN_FIELDS
-from tests.support import assert_rows, data_files, dicts, event, failing, land, subfolders, table_frame, write_rows
+from tests.support import assert_rows, data_files, event, failing, land, subfolders, table_frame, write_rows
 
 HEADER = ",".join(LOAN_FIELDS) + "\n"
 LOAN = '007,2025-01-31,"LATE, 30",-12.5,3,false\n'
@@ -97,7 +97,9 @@ def test_valid_events_are_kept_whole_whatever_else_they_hold(spark, root, tmp_pa
     assert ingest.ingest_files(spark, "01", paths, root).n_files == 2
     prepared = scan_batches(spark, ingest.prepared_folder(root), INGESTED_SCHEMA)
     assert_rows(prepared.select("id", "phonenumber", "source"), [("e", str(phone), "WEB") for phone in range(4)])
-    assert_rows(ingest.read_quarantine(spark, root).select("reject_reason", "line_text"), [("malformed_json", lines[4])])
+    assert_rows(
+        ingest.read_quarantine(spark, root).select("reject_reason", "line_text"), [("malformed_json", lines[4])]
+    )
 
 
 def test_a_rerun_of_ingest_completes_only_the_unfinished_batches(spark, root):
@@ -131,7 +133,9 @@ def test_a_batch_that_stops_the_chain_can_be_sent_again(spark, root, tmp_path):
 
 
 def prepared_event(record_id, phone, day, **more):
-    return {"record_id": record_id, "batch_id": "01", "phonenumber": phone, "createdat": f"2025-01-0{day}T00:00:00Z", **more}
+    return {
+        "record_id": record_id, "batch_id": "01", "phonenumber": phone, "createdat": f"2025-01-0{day}T00:00:00Z", **more
+    }
 
 
 def stored_version(version_id, phone, **more):
@@ -140,13 +144,17 @@ def stored_version(version_id, phone, **more):
 
 
 def test_a_stale_change_set_is_refused_until_it_is_built_again(spark, root, tmp_path, capsys):
-    table = history_job.import_history(table_frame(spark, "consent_history", [stored_version(1, "1")]), f"{root}/history")
+    table = history_job.import_history(
+        table_frame(spark, "consent_history", [stored_version(1, "1")]), f"{root}/history"
+    )
 
     def step(job, day, more=""):
         return run(f"{job} --batch-id 0{day} --root {root} --table {table.root} {more}")
 
     for day in (1, 2):
-        write_rows(f"{tmp_path}/{day}/events.parquet", "consent_prepared", [prepared_event(day, "1", day, source=str(day))])
+        write_rows(
+            f"{tmp_path}/{day}/events.parquet", "consent_prepared", [prepared_event(day, "1", day, source=str(day))]
+        )
         assert step("history", day, f"--prepared {tmp_path}/{day} {AT_NOON}") == 0
     assert [step("merge", 1), step("merge", 2)] == [0, 1] and "Build it again" in capsys.readouterr().err
     assert step("history", 2, f"--prepared {tmp_path}/2 {AT_NOON}") == 0 and step("merge", 2) == 0
@@ -154,12 +162,18 @@ def test_a_stale_change_set_is_refused_until_it_is_built_again(spark, root, tmp_
 
 
 def test_a_history_that_other_tools_wrote_is_read_but_never_taken_for_an_empty_one(spark, awkward, root, tmp_path):
-    table_frame(spark, "consent_history", [stored_version(1, "1")]).drop("version_id").write.parquet(f"{tmp_path}/history")
+    table_frame(
+        spark, "consent_history", [stored_version(1, "1")]
+    ).drop("version_id").write.parquet(f"{tmp_path}/history")
     events = table_frame(spark, "consent_prepared", [prepared_event(0, "1", 1, source=source) for source in "BAB"])
-    events.drop("record_id", "batch_id").withColumnRenamed("phonenumber", "phoneNumber").write.parquet(f"{tmp_path}/events")
+    events.drop("record_id", "batch_id").withColumnRenamed(
+        "phonenumber", "phoneNumber"
+    ).write.parquet(f"{tmp_path}/events")
     batch = f"--batch-id 01 --root {root} --table {tmp_path}/history"
     assert run(f"history {batch} --prepared {tmp_path}/events {AT_NOON}") == 0
-    assert_rows(history_job.read_change_set(spark, root, "01").select("source", "current_yn"), [(None, "N"), ("B", "Y")])
+    assert_rows(
+        history_job.read_change_set(spark, root, "01").select("source", "current_yn"), [(None, "N"), ("B", "Y")]
+    )
     assert_rows(history_job.runs_table(spark, root).read().select("n_records", "n_new", "n_update"), [(3, 0, 1)])
 
     with pytest.raises(ValueError, match="Import it"):
@@ -172,8 +186,12 @@ def test_a_history_that_other_tools_wrote_is_read_but_never_taken_for_an_empty_o
 
 def test_a_purge_that_was_stopped_is_completed_with_the_same_receipt(spark, root, capsys):
     deleted = datetime(2025, 1, 2, tzinfo=UTC)
-    versions = [stored_version(1, "1", delete_ts=deleted), stored_version(2, "1", effective_ts=None), stored_version(3, "2")]
-    events = [prepared_event(1, "1", 2), prepared_event(2, "1", 3), prepared_event(3, "1", "x"), prepared_event(4, "2", 1)]
+    versions = [
+        stored_version(1, "1", delete_ts=deleted), stored_version(2, "1", effective_ts=None), stored_version(3, "2")
+    ]
+    events = [
+        prepared_event(1, "1", 2), prepared_event(2, "1", 3), prepared_event(3, "1", "x"), prepared_event(4, "2", 1)
+    ]
     stores = purge.ConsentStores(
         KeyedTable(spark, f"{root}/lines", ["line_id"]),
         KeyedTable(spark, f"{root}/events", ["record_id"]),
@@ -251,12 +269,16 @@ def test_the_gate_names_every_failed_file_whatever_it_is_called(spark, awkward,
     land(tmp_path / "01", {"_SUCCESS": ""})
     assert run(gate_command(awkward, tmp_path / "01", root)) == 1
     assert capsys.readouterr().err.count("(column_set)") == 105
-    assert_rows(gate.read_verdicts(spark, root).select("file_path", "verdict"), [(path, "column_set") for path in paths])
+    assert_rows(
+        gate.read_verdicts(spark, root).select("file_path", "verdict"), [(path, "column_set") for path in paths]
+    )
     assert_rows(spark.read.json(f"{root}/batch_verdicts").select("passed", "failed_files"), [(False, sorted(paths))])
 
 
 def test_a_redrive_recovers_files_once_and_keeps_what_the_gate_published(spark, awkward, root, tmp_path, capsys):
-    shuffled = ",".join(["MORE", *reversed(LOAN_FIELDS)]).lower() + "\n" + ",true,0,1,ACTIVE,2025-01-31,008\n" * 4 + "cut"
+    shuffled = ",".join(
+        ["MORE", *reversed(LOAN_FIELDS)]
+    ).lower() + "\n" + ",true,0,1,ACTIVE,2025-01-31,008\n" * 4 + "cut"
     land(tmp_path / "01", {"good.csv": HEADER + LOAN, "shuffled.csv": shuffled, "short.csv": "LOAN_NUM\n009"})
     command = gate_command(awkward, tmp_path / "01", root)
     assert run(command) == 1 and "shuffled.csv" in capsys.readouterr().err
@@ -339,7 +361,9 @@ def tagging_arguments(root, tmp_path):
     assets = [(1, "Table", "LOANS"), (2, "Column", "ssn")]
     rows = [{"asset_id": n, "asset_type": kind, "asset_name": name, "schema_name": "raw"} for n, kind, name in assets]
     write_rows(f"{tmp_path}/assets", "catalog_assets", rows)
-    write_rows(f"{tmp_path}/links", "catalog_relations", [{"source_id": 2, "target_id": 1, "relation_type": "column_of"}])
+    write_rows(
+        f"{tmp_path}/links", "catalog_relations", [{"source_id": 2, "target_id": 1, "relation_type": "column_of"}]
+    )
     return f"{tmp_path}/ddl --assets {tmp_path}/assets --relations {tmp_path}/links --root {root}"
 
 
@@ -356,7 +380,9 @@ def test_a_dropped_mask_is_reported_and_keeps_its_tag(spark, root, tmp_path, tag
     assert run(f"tag-changes {tagging_arguments}") == 0
     land(tmp_path / "ddl", {"2.sql": "create table raw.LOANS (\nSSN)"})
     assert run(f"tag-changes {tagging_arguments}") == 0
-    assert_rows(tagging.column_tag_table(spark, root).read().select("column_name", "sensitivity"), [("SSN", "SENSITIVE")])
+    assert_rows(
+        tagging.column_tag_table(spark, root).read().select("column_name", "sensitivity"), [("SSN", "SENSITIVE")]
+    )
     assert_rows(spark.read.json(f"{root}/dropped_masks").select("column_name"), [("SSN",)])
     assert spark.read.json(f"{root}/ownerless_scripts").first().file_path.endswith("_notes")
 
@@ -394,7 +420,9 @@ def test_every_webhook_call_ends_as_a_request_or_a_refusal(spark, awkward, root,
     tickets = table_path(awkward.path, "tickets")
     for run_id in "abb":
         assert run(f"webhook {tmp_path}/calls --tickets {tickets} --root {root} --run-id {run_id}") == 0
-    assert_rows(spark.read.json(f"{root}/tag_requests").select("ticket_number", "run_id"), [("REQ1", "a"), ("REQ1", "b")])
+    assert_rows(
+        spark.read.json(f"{root}/tag_requests").select("ticket_number", "run_id"), [("REQ1", "a"), ("REQ1", "b")]
+    )
     refused = spark.read.json(f"{root}/refused_events").select("status_code", "error")
     assert_rows(refused, [(400, "no_ticket_id"), (500, "unknown_ticket"), (500, "unreadable_event")] * 2)
 

@@ -47,7 +47,9 @@ def test_planted_customers_are_matched_with_high_precision_and_recall(spark):
             customer = len(rows)
             for _ in range(5):
                 name, slip = f"{first_name} {surname}", rng.randrange(1, 4)
-                written = rng.choice([name, name, name.upper(), f"{surname}, {first_name}", name[:-slip] + name[-slip:][1:]])
+                written = rng.choice(
+                    [name, name, name.upper(), f"{surname}, {first_name}", name[:-slip] + name[-slip:][1:]]
+                )
                 phone = rng.choice([f"home {household}"] * 4 + ["0005550100"])
                 stated = {"customer_name": written, "phone_no": phone, "uai_id": rng.choice([customer] * 4 + [None])}
                 rows.append({"version_id": len(rows), **stated})

@@ -54,7 +54,9 @@ BOUNDS = defined_in(estimates)
 
 
 def for_each(names):
-    cases = [(name, tables) for name in names for tables in ("sample", "awkward", "odd") if tables != "odd" or name in SHAPES]
+    cases = [
+        (name, tables) for name in names for tables in ("sample", "awkward", "odd") if tables != "odd" or name in SHAPES
+    ]
     return pytest.mark.parametrize(("name", "tables"), cases)
 
 

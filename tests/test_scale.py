@@ -144,7 +144,9 @@ def test_the_gate_walks_each_json_line_once(spark, sample, plan_of):
 
 
 def test_ingest_shuffles_no_raw_text_even_without_broadcasts(hostile, awkward, plan_of):
-    labelled = ingest.label_lines(read_table(hostile, awkward.path, "consent_lines"), ingest.CONSENT_EVENTS, ["line_text"])
+    labelled = ingest.label_lines(
+        read_table(hostile, awkward.path, "consent_lines"), ingest.CONSENT_EVENTS, ["line_text"]
+    )
     for output in (labelled.kept().drop("line_text"), labelled.rejected(), labelled.summary()):
         shuffled = re.findall(r"Exchange\nInput.*", plan_of(output))
         assert shuffled and "line_text" not in "".join(shuffled)

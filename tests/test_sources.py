@@ -30,7 +30,9 @@ def test_no_file_is_passed_over_for_its_name(spark, tmp_path):
     names = ["_a.csv", ".b.csv", "_in/.deep/c.csv", "z.csv"]
     paths = land(tmp_path, dict.fromkeys(names, "N\n1\n"))
     markers = land(tmp_path, {"_SUCCESS": "", ".z.csv.crc": "x"})
-    assert_rows(files.list_files(spark, str(tmp_path)).select("file_path"), [(f"file:{path}",) for path in paths + markers])
+    assert_rows(
+        files.list_files(spark, str(tmp_path)).select("file_path"), [(f"file:{path}",) for path in paths + markers]
+    )
     for named in (paths, [str(tmp_path), paths[0]]):
         assert_rows(files.scan_csv(spark, named), [("1", f"file:{path}") for path in paths])
     with pytest.raises(FileNotFoundError, match="absent.csv"):
@@ -146,7 +148,9 @@ def test_a_stop_in_mid_write_leaves_the_earlier_state(spark, root):
 def test_a_label_is_remembered_over_later_commits(spark, root):
     table, states = KeyedTable(spark, root, ["key"]), set()
     for number in range(6):
-        table.overwrite(local_frame(spark, [("a", number, 1)], KEYED), label=f"batch {number}/x" if number % 2 else None)
+        table.overwrite(
+            local_frame(spark, [("a", number, 1)], KEYED), label=f"batch {number}/x" if number % 2 else None
+        )
         states.add(table.state())
     assert [table.has_label(f"batch {number}/x") for number in range(6)] == [False, True] * 3 and len(states) == 6
     assert_rows(table.read(), [("a", 5, 1)])
