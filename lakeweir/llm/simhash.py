@@ -21,6 +21,7 @@ from lakeweir.llm.words import hash_strings, histograms, offsets_of, split_words
 from lakeweir.operators.shape import union_all
 from lakeweir.operators.skew import lookup
 from lakeweir.session import materialize, materialize_as_table
+from lakeweir.sources.local import local_frame
 from lakeweir.workers import ship_library
 
 BITS = 64
@@ -128,7 +129,7 @@ def trie_links(values: DataFrame, max_distance: int, subtree_size: int) -> DataF
     A node of the trie with more than ``subtree_size`` leaves is split further, however the values cluster.
     """
     ship_library(values.sparkSession)
-    pairs = values.sparkSession.sql("SELECT 0L AS left, 0L AS right")
+    pairs = local_frame(values.sparkSession, [(0, 0)], "left bigint, right bigint")
     links = []
     for depth in range(_STRIDE, BITS + 1, _STRIDE):
         members = values.select("node", F.shiftrightunsigned("node", BITS - depth).alias("prefix"))
