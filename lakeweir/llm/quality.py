@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lakeweir.llm.linear import Logistic, sigmoid
 from lakeweir.llm.quality_views import attribute_hashes, content_view, page_view
-from lakeweir.llm.sampling import known_labels, labelled_sample
+from lakeweir.llm.sampling import Sample, known_labels, labelled_sample
 from lakeweir.llm.words import WORD_PATTERN, pack, readable, runs, unpack
 from lakeweir.operators.shape import union_all
 from lakeweir.session import materialize
@@ -34,6 +34,9 @@ _STORED_TYPE = np.dtype("<f2")
 # One in this many labelled documents of each class is kept back for calibration.
 _CALIBRATION_STRIDE = 4
 
+# A view forgets a round's pseudo-labels if its mean squared error on those documents has grown by more than this.
+_TOLERATED_LOSS = 0.002
+
 
 @dataclass(frozen=True)
 class CoTraining:
@@ -98,14 +101,59 @@ def _restored(packed: pa.Array) -> np.ndarray:
     return unpack(packed, _STORED_TYPE)[0].reshape(len(packed), -1).astype(np.float64)
 
 
+def _log_odds(probability: float) -> float:
+    return log(probability / (1 - probability))
+
+
 def _platt_targets(labels: np.ndarray) -> np.ndarray:
     """Soften labels as Platt (1999) does, so that a few well-separated examples do not make a model certain."""
     n_good = labels.sum()
     return np.where(labels == 1, (n_good + 1) / (n_good + 2), 1 / (len(labels) - n_good + 2))
 
 
-def _surest(pool: DataFrame, labelled: DataFrame, classifiers: dict[str, ViewClassifier], plan: CoTraining) -> pa.Table:
-    """Search the whole pool for the documents that each view, as ``teacher``, can best give each ``label``."""
+class _Learner:
+    """Trains the ``classifier`` of one view on most of a labelled sample, and on the lessons that it is ``taught``."""
+
+    def __init__(self, view: str, features: np.ndarray, sample: Sample):
+        place_in_class = np.where(sample.labels == 1, np.cumsum(sample.labels), np.cumsum(1 - sample.labels))
+        kept_back = place_in_class % _CALIBRATION_STRIDE == 1
+        self._ridge, self._examples = _RIDGE[view], (features[~kept_back], sample.labels[~kept_back])
+        self._test_features, self._test_labels = features[kept_back], sample.labels[kept_back]
+        self._test_weights = sample.weights[kept_back] / sample.weights[kept_back].mean()
+        self.classifier, self.taught = self._trained(*self._examples), 0
+        self._most_loss = self._loss(self.classifier) + _TOLERATED_LOSS
+
+    def calibrated(self, log_odds: np.ndarray) -> Logistic:
+        """Fit the labels that were kept back, given columns of log-odds for those documents."""
+        return Logistic.fit(log_odds, _platt_targets(self._test_labels), 0.1, self._test_weights)
+
+    def kept_back_log_odds(self) -> np.ndarray:
+        return self.classifier.log_odds(self._test_features)
+
+    def _trained(self, features: np.ndarray, labels: np.ndarray) -> ViewClassifier:
+        regression = Logistic.fit(features, labels, self._ridge)
+        return ViewClassifier(regression, self.calibrated(regression.logits(self._test_features)[:, None]))
+
+    def _loss(self, classifier: ViewClassifier) -> float:
+        errors = sigmoid(classifier.log_odds(self._test_features)) - self._test_labels
+        return np.average(errors**2, weights=self._test_weights)
+
+    def learn(self, features: np.ndarray, labels: np.ndarray) -> None:
+        """Train again with some pseudo-labelled documents, unless that does harm."""
+        examples = np.concatenate([self._examples[0], features]), np.concatenate([self._examples[1], labels])
+        if self._loss(retrained := self._trained(*examples)) <= self._most_loss:
+            self._examples, self.classifier = examples, retrained
+            self.taught += len(labels)
+
+
+def _surest(
+    pool: DataFrame, labelled: DataFrame, classifiers: dict[str, ViewClassifier], prior: float, plan: CoTraining
+) -> pa.Table:
+    """Search the whole pool for the documents that each view, as ``teacher``, can best give each ``label``.
+
+    A view can be sure and yet blind to a fault that the other sees. So the label must also be the likelier one by
+    both views together, whose evidence adds up beyond the ``prior`` log-odds.
+    """
 
     def judged(view: str) -> Column:
         def log_odds(packed: pa.Array) -> pa.Array:
@@ -116,9 +164,9 @@ def _surest(pool: DataFrame, labelled: DataFrame, classifiers: dict[str, ViewCla
     verdicts = materialize(pool.select("key", "doc_id", *map(judged, VIEWS)).join(labelled, "doc_id", "left_anti"))
     picks = []
     for view, label in product(VIEWS, (0, 1)):
-        sureness = F.col(view) * (2 * label - 1)
-        sure = verdicts.where(sureness >= log(plan.confidence / (1 - plan.confidence)))
-        best = sure.orderBy(sureness.desc(), "key").limit(plan.per_round)
+        alone, together = ((2 * label - 1) * odds for odds in (F.col(view), sum(map(F.col, VIEWS)) - prior))
+        sure = verdicts.where((alone >= _log_odds(plan.confidence)) & (together > 0))
+        best = sure.orderBy(alone.desc(), "key").limit(plan.per_round)
         picks.append(best.select("key", F.lit(view).alias("teacher"), F.lit(label).alias("label")))
     return pool.join(F.broadcast(union_all(picks)), "key").toArrow().sort_by("key")
 
@@ -141,38 +189,30 @@ def fit_quality(
         silent = {view: ViewClassifier(Logistic.flat(features[view].shape[1]), Logistic.flat(1)) for view in VIEWS}
         return QualityModel(tuple(metadata), silent, Logistic.flat(len(VIEWS)), dict.fromkeys(VIEWS, 0))
 
-    place_in_class = np.where(sample.labels == 1, np.cumsum(sample.labels), np.cumsum(1 - sample.labels))
-    kept_back = place_in_class % _CALIBRATION_STRIDE == 1
-    examples = {view: [(features[view][~kept_back], sample.labels[~kept_back])] for view in VIEWS}
-
-    def calibrated(log_odds: np.ndarray) -> Logistic:
-        weights = sample.weights[kept_back] / sample.weights[kept_back].mean()
-        return Logistic.fit(log_odds, _platt_targets(sample.labels[kept_back]), 0.1, weights)
+    learners = {view: _Learner(view, features[view], sample) for view in VIEWS}
 
-    def trained(view: str) -> ViewClassifier:
-        regression = Logistic.fit(*map(np.concatenate, zip(*examples[view], strict=True)), _RIDGE[view])
-        return ViewClassifier(regression, calibrated(regression.logits(features[view][kept_back])[:, None]))
+    def classifiers() -> dict[str, ViewClassifier]:
+        return {view: learner.classifier for view, learner in learners.items()}
 
-    classifiers = {view: trained(view) for view in VIEWS}
     if plan.rounds:
         views = F.arrow_udf(_stored_features, "content binary, page binary")("text", "attributes")
         described = pages.select(F.xxhash64("text", "attributes").alias("key"), "doc_id", views.alias("views"))
         pool = materialize(described.groupBy("key", "views.content", "views.page").agg(F.min("doc_id").alias("doc_id")))
         labelled = materialize(known_labels(labels).select("doc_id"))
+    prior = _log_odds(np.average(sample.labels, weights=sample.weights))
     for _ in range(plan.rounds):
-        picks = _surest(pool, labelled, classifiers, plan)
+        picks = _surest(pool, labelled, classifiers(), prior, plan)
         if not len(picks):
             break
         for teacher, pupil in (VIEWS, VIEWS[::-1]):
             lessons = picks.filter(picks["teacher"].to_numpy() == teacher)
             if len(lessons):
-                examples[pupil].append((_restored(lessons[pupil].combine_chunks()), lessons["label"].to_numpy()))
+                learners[pupil].learn(_restored(lessons[pupil].combine_chunks()), lessons["label"].to_numpy())
         pool = pool.where(f"key NOT IN ({', '.join(f'{key}L' for key in picks['key'].to_pylist())})")
-        classifiers = {view: trained(view) for view in VIEWS}
 
-    combination = calibrated(np.column_stack([classifiers[view].log_odds(features[view][kept_back]) for view in VIEWS]))
-    taught = {view: sum(len(lessons) for _, lessons in examples[view][1:]) for view in VIEWS}
-    return QualityModel(tuple(metadata), classifiers, combination, taught)
+    by_view = np.column_stack([learner.kept_back_log_odds() for learner in learners.values()])
+    taught = {view: learner.taught for view, learner in learners.items()}
+    return QualityModel(tuple(metadata), classifiers(), learners["content"].calibrated(by_view), taught)
 
 
 def _scores(docs: DataFrame, model: QualityModel) -> dict[str, Column]:
