@@ -4,7 +4,7 @@ Files follow the published Zstandard Seekable Format, so ``zstd -d`` turns one i
 little-endian. From the top, a file holds:
 
 - one independent frame per document, with its ids;
-- a skippable frame, the catalog: the bytes per id, then each document's id and whether that is null;
+- a skippable frame, the catalog: a checksum, the bytes per id, then each document's id and whether that is null;
 - a skippable frame, the seek table: each earlier frame's compressed size, size and checksum, then a footer.
 """
 
@@ -30,7 +30,7 @@ _HAS_CHECKSUMS = 0x80
 _SKIPPABLE_HEADER = struct.Struct("<II")
 _FOOTER = struct.Struct("<IBI")
 _SEEK_ENTRY = np.dtype([("compressed_size", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
-_CATALOG_HEADER = struct.Struct("<BI")
+_CATALOG_CHECKSUM = struct.Struct("<I")
 _CATALOG_ENTRY = np.dtype([("doc_id", "<i8"), ("is_null", "?")])
 
 
@@ -69,8 +69,8 @@ class Writer:
 
     def finish(self) -> None:
         entries = np.array([(doc_id or 0, doc_id is None) for doc_id in self.doc_ids], _CATALOG_ENTRY).tobytes()
-        header = _CATALOG_HEADER.pack(self._id_type.itemsize, _checksum(entries))
-        self._append(_skippable(_CATALOG_MAGIC, header + entries), b"")
+        catalog = bytes([self._id_type.itemsize]) + entries
+        self._append(_skippable(_CATALOG_MAGIC, _CATALOG_CHECKSUM.pack(_checksum(catalog)) + catalog), b"")
         footer = _FOOTER.pack(len(self._frames), _HAS_CHECKSUMS, _FOOTER_MAGIC)
         self._sink.write(_skippable(_SEEK_TABLE_MAGIC, np.array(self._frames, _SEEK_ENTRY).tobytes() + footer))
 
@@ -84,11 +84,11 @@ class Reader:
         self._frames = self._read_seek_table()
         self._offsets = offsets_of(self._frames["compressed_size"])
 
-        catalog = self._read_frames(len(self._frames) - 1, len(self._frames))[_SKIPPABLE_HEADER.size :]
-        id_bytes, checksum = _CATALOG_HEADER.unpack_from(catalog)
-        if id_bytes not in (2, 4) or _checksum(catalog[_CATALOG_HEADER.size :]) != checksum:
+        checked = self._read_frames(len(self._frames) - 1, len(self._frames))[_SKIPPABLE_HEADER.size :]
+        catalog = checked[_CATALOG_CHECKSUM.size :]
+        if _CATALOG_CHECKSUM.unpack_from(checked) != (_checksum(catalog),):
             raise DamagedFileError("The catalog is damaged")
-        entries = np.frombuffer(catalog, _CATALOG_ENTRY, offset=_CATALOG_HEADER.size)
+        id_bytes, entries = catalog[0], np.frombuffer(catalog, _CATALOG_ENTRY, offset=1)
         self.id_type = np.dtype(f"<u{id_bytes}")
         self.doc_ids = pa.array(entries["doc_id"].copy(), mask=entries["is_null"].copy())
         self.lengths = self._frames["size"][:-1].astype(np.int64) // id_bytes
