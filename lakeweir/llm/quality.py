@@ -3,6 +3,8 @@
 One classifier reads a document's content, another only its metadata and outline. In each round both go through all
 unlabelled documents, and each hands those that it is surest of to the other as new examples. In the end the two are
 calibrated and weighed against each other on labelled documents that neither was trained on.
+
+Training reads the texts once and stores both views of each as a few hundred numbers. No text reaches the driver.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from lakeweir.llm.quality_views import attribute_hashes, content_view, page_view
 from lakeweir.llm.sampling import Sample, known_labels, labelled_sample
 from lakeweir.llm.words import WORD_PATTERN, pack, readable, runs, unpack
 from lakeweir.operators.shape import union_all
-from lakeweir.session import materialize
+from lakeweir.session import materialize, materialize_as_table
 from lakeweir.workers import ship_library
 
 VIEWS = ("content", "page")
@@ -42,12 +44,11 @@ _TOLERATED_LOSS = 0.002
 class CoTraining:
     """How much a model learns from.
 
-    At most ``max_rows`` labelled documents, of ``max_bytes`` in all, are fetched. In each of the ``rounds``, each view
-    adds at most ``per_round`` pseudo-labels of each class, and only those of which it has the ``confidence``.
+    The views of at most ``max_rows`` labelled documents are fetched. In each of the ``rounds``, each view adds at most
+    ``per_round`` pseudo-labels of each class, and only those of which it has the ``confidence``.
     """
 
     max_rows: int = 8000
-    max_bytes: int = 48 * 2**20
     rounds: int = 3
     per_round: int = 200
     confidence: float = 0.95
@@ -97,8 +98,16 @@ def _stored_features(texts: pa.Array, attributes: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(packed, VIEWS)
 
 
+def _stored_views(docs: DataFrame, metadata: Sequence[str]) -> DataFrame:
+    """Store both views of every document, with its ``doc_id`` and a ``key`` that its copies share."""
+    page = readable(F.col("text")), attribute_hashes(docs, metadata)
+    views = F.arrow_udf(_stored_features, "content binary, page binary")(*page)
+    described = docs.select("doc_id", F.xxhash64(*page).alias("key"), views.alias("views"))
+    return materialize_as_table(described.select("doc_id", "key", "views.*"))
+
+
 def _restored(packed: pa.Array) -> np.ndarray:
-    return unpack(packed, _STORED_TYPE)[0].reshape(len(packed), -1).astype(np.float64)
+    return unpack(packed, _STORED_TYPE)[0].reshape(len(packed), -1).astype(np.float32)
 
 
 def _log_odds(probability: float) -> float:
@@ -161,14 +170,21 @@ def _surest(
 
         return F.round(F.arrow_udf(log_odds, "double")(view), 6).alias(view)
 
-    verdicts = materialize(pool.select("key", "doc_id", *map(judged, VIEWS)).join(labelled, "doc_id", "left_anti"))
+    unlabelled = pool.select("key", "doc_id", *map(judged, VIEWS)).join(labelled, "doc_id", "left_anti")
+    verdicts = materialize(unlabelled.groupBy("key").agg(*(F.min(view).alias(view) for view in VIEWS)))
     picks = []
     for view, label in product(VIEWS, (0, 1)):
         alone, together = ((2 * label - 1) * odds for odds in (F.col(view), sum(map(F.col, VIEWS)) - prior))
         sure = verdicts.where((alone >= _log_odds(plan.confidence)) & (together > 0))
         best = sure.orderBy(alone.desc(), "key").limit(plan.per_round)
         picks.append(best.select("key", F.lit(view).alias("teacher"), F.lit(label).alias("label")))
-    return pool.join(F.broadcast(union_all(picks)), "key").toArrow().sort_by("key")
+    return pool.drop("doc_id").join(F.broadcast(union_all(picks)), "key").distinct().toArrow().sort_by("key")
+
+
+def _untrained(metadata: Sequence[str]) -> QualityModel:
+    features = _features(pa.array([], pa.string()), pa.array([], pa.list_(pa.int64())))
+    silent = {view: ViewClassifier(Logistic.flat(features[view].shape[1]), Logistic.flat(1)) for view in VIEWS}
+    return QualityModel(tuple(metadata), silent, Logistic.flat(len(VIEWS)), dict.fromkeys(VIEWS, 0))
 
 
 def fit_quality(
@@ -181,24 +197,18 @@ def fit_quality(
     Without at least two labels of each class nothing can be learned, and every text with a word gets the score 0.5.
     """
     ship_library(docs.sparkSession)
-    attributes = attribute_hashes(docs, metadata).alias("attributes")
-    pages = docs.select("doc_id", readable(F.col("text")).alias("text"), attributes)
-    sample = labelled_sample(pages, labels, plan.max_rows, plan.max_bytes, plan.seed)
-    features = _features(sample.rows["text"].combine_chunks(), sample.rows["attributes"].combine_chunks())
+    pool = _stored_views(docs, metadata)
+    sample = labelled_sample(pool, labels, plan.max_rows, None, plan.seed)
     if np.bincount(sample.labels, minlength=2).min() < 2:
-        silent = {view: ViewClassifier(Logistic.flat(features[view].shape[1]), Logistic.flat(1)) for view in VIEWS}
-        return QualityModel(tuple(metadata), silent, Logistic.flat(len(VIEWS)), dict.fromkeys(VIEWS, 0))
+        return _untrained(metadata)
 
+    features = {view: _restored(sample.rows[view].combine_chunks()) for view in VIEWS}
     learners = {view: _Learner(view, features[view], sample) for view in VIEWS}
 
     def classifiers() -> dict[str, ViewClassifier]:
         return {view: learner.classifier for view, learner in learners.items()}
 
-    if plan.rounds:
-        views = F.arrow_udf(_stored_features, "content binary, page binary")("text", "attributes")
-        described = pages.select(F.xxhash64("text", "attributes").alias("key"), "doc_id", views.alias("views"))
-        pool = materialize(described.groupBy("key", "views.content", "views.page").agg(F.min("doc_id").alias("doc_id")))
-        labelled = materialize(known_labels(labels).select("doc_id"))
+    labelled = materialize(known_labels(labels).select("doc_id"))
     prior = _log_odds(np.average(sample.labels, weights=sample.weights))
     for _ in range(plan.rounds):
         picks = _surest(pool, labelled, classifiers(), prior, plan)

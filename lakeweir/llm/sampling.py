@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeweir.functions.columns import constant
@@ -30,10 +30,21 @@ def known_labels(labels: DataFrame) -> DataFrame:
     return agreed.where("label = highest").drop("highest")
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int, seed: int) -> Sample:
-    """Fetch whole labelled rows of ``docs``: of each class at most half of ``max_rows`` and of ``max_bytes`` of text.
+def _within_budget(rows: DataFrame, draw: list[Column], max_bytes: int) -> DataFrame:
+    """Go through a bounded number of rows as they were drawn, and keep those whose text still fits their class."""
+    spent, affordable = [0, 0], []
+    for _, doc_id, label, n_bytes in sorted(rows.select(*draw, "label", F.octet_length("row.text")).collect()):
+        if spent[label] + (n_bytes or 0) <= max_bytes // 2:
+            spent[label] += n_bytes or 0
+            affordable.append(doc_id)
+    return rows.where(F.array_contains(constant(affordable, "array<bigint>"), F.col("doc_id")))
+
 
-    Pass only the columns that are needed. Of several rows with one id, the first in the order of their values counts.
+def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int | None, seed: int) -> Sample:
+    """Fetch whole labelled rows of ``docs``: of each class at most half of ``max_rows``, and of ``max_bytes`` of text.
+
+    Pass only the columns that are needed, and no ``max_bytes`` if ``text`` is not among them. Of several rows with one
+    id, the first in the order of their values counts.
     """
     draw = [F.xxhash64(F.lit(seed), "doc_id"), F.col("doc_id")]
     present = materialize(known_labels(labels).join(docs.select("doc_id").distinct(), "doc_id"))
@@ -43,13 +54,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
     found = docs.select("doc_id", F.struct("*").alias("row")).join(F.broadcast(chosen), "doc_id")
     rows = materialize(found.groupBy("doc_id", "label").agg(F.min("row").alias("row")))
 
-    spent, affordable = [0, 0], []
-    for _, doc_id, label, n_bytes in sorted(rows.select(*draw, "label", F.octet_length("row.text")).collect()):
-        if spent[label] + (n_bytes or 0) <= max_bytes // 2:
-            spent[label] += n_bytes or 0
-            affordable.append(doc_id)
-    place = F.array_position(constant(affordable, "array<bigint>"), F.col("doc_id"))
-    fetched = rows.withColumn("place", place).where("place > 0").toArrow().sort_by("place")
+    affordable = rows if max_bytes is None else _within_budget(rows, draw, max_bytes)
+    fetched = affordable.withColumn("draw", draw[0]).toArrow().sort_by([("draw", "ascending"), ("doc_id", "ascending")])
     classes = fetched["label"].to_numpy().astype(np.int64)
     stands_for = [class_sizes.get(label, 0) for label in (0, 1)] / np.maximum(np.bincount(classes, minlength=2), 1)
     return Sample(pa.Table.from_struct_array(fetched["row"].combine_chunks()), classes, stands_for[classes])
