@@ -3,20 +3,27 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from tokenizers import Tokenizer
 
-from lakeweir.llm.words import Words, unpack
+from lakeweir.llm.words import Words, pack, unpack
 
 # How token ids lie in the binary columns that operators return.
 TOKEN_TYPE = np.dtype("<u4")
 
-# The ids of this many words, none longer than this, stay in a worker's memory: about 130 MB at most.
-_CACHED_WORDS = 1_000_000
-_CACHED_WORD_BYTES = 32
+# A worker remembers the ids of this many words, in 64 MB. A word's 128-bit hash gives both its slot and its tag.
+_CACHED_WORDS = 2**21
+_CACHED_BYTES = 23
+_SLOT = np.dtype([("tag", "<u8"), ("size", "u1"), ("ids", "u1", _CACHED_BYTES)])
+
+# New words are encoded this many at a time, with a rare sign between them by whose ids they are told apart again.
+_WORDS_AT_ONCE = 128
+_SEPARATOR = " ¦ ".encode()
 
 # Words between every kind of white space, to see whether a tokenizer takes notice of it.
 _PROBE = " The cat's  hat,\tcosts 12 50\n\n(so   they say) .\r\nÉté\x0b\x0cfin -- é́ ́x "
@@ -34,9 +41,9 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._known: dict[bytes, bytes] = {}
+        self._slots = np.zeros(_CACHED_WORDS, _SLOT)
         self.id_type = np.dtype("<u2") if self._tokenizer.get_vocab_size() <= 2**16 else TOKEN_TYPE
-        whole, *words = self._encode([_PROBE.encode(), *_PROBE.encode().split()])
+        self._separator_ids, whole, *words = self._encode([_SEPARATOR, _PROBE.encode(), *_PROBE.encode().split()])
         added = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._drops_white_space = whole == b"".join(words) and all(token.split() == [token] for token in added)
 
@@ -44,25 +51,39 @@ class Encoder:
         encodings = self._tokenizer.encode_batch_fast(list(map(bytes.decode, texts)), add_special_tokens=False)
         return [np.array(encoding.ids, self.id_type).tobytes() for encoding in encodings]
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        known = self._known
-        if len(known) > _CACHED_WORDS:
-            # Frequent words are met early, so the newest make room.
-            while len(known) > _CACHED_WORDS * 3 // 4:
-                known.popitem()
-        encoded = list(map(known.get, words))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(missing, self._encode([words[place] for place in missing]), strict=True):
-            encoded[place] = ids
-            if len(words[place]) <= _CACHED_WORD_BYTES:
-                known[words[place]] = ids
-        return encoded
+    def _encode_new(self, words: list[bytes]) -> Iterator[bytes]:
+        """Yield each word's ids. A group in which the separator's ids turn up elsewhere is encoded word by word."""
+        groups = [words[first : first + _WORDS_AT_ONCE] for first in range(0, len(words), _WORDS_AT_ONCE)]
+        for group in groups:
+            parts = self._separator_ids and self._encode([_SEPARATOR.join(group)])[0].split(self._separator_ids)
+            is_sound = len(parts) == len(group) and not any(len(part) % self.id_type.itemsize for part in parts)
+            yield from parts if is_sound else self._encode(group)
+
+    def _remember(self, places: np.ndarray, tags: np.ndarray, encoded: list[bytes]) -> None:
+        """Put the ids of some words in their slots, if they fit, in place of whatever was there."""
+        sizes, slots = np.fromiter(map(len, encoded), np.int64), np.empty(len(encoded), _SLOT)
+        slots["tag"], slots["size"] = tags, sizes
+        slots["ids"] = np.array(encoded, f"S{_CACHED_BYTES}").view(np.uint8).reshape(-1, _CACHED_BYTES)
+        self._slots[places[sizes <= _CACHED_BYTES]] = slots[sizes <= _CACHED_BYTES]
+
+    def _encode_words(self, words: list[bytes]) -> pa.Array:
+        draws, tags = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, words)), "<u8").reshape(-1, 2).T
+        places = (draws % len(self._slots)).astype(np.int64)
+        slots = self._slots.take(places)
+        known, missing = np.flatnonzero(slots["tag"] == tags), np.flatnonzero(slots["tag"] != tags)
+        new = list(self._encode_new([words[number] for number in missing.tolist()]))
+        self._remember(places[missing], tags[missing], new)
+
+        sizes = slots["size"][known]
+        recalled = pack(slots["ids"][known][np.arange(_CACHED_BYTES) < sizes[:, None]], sizes)
+        both = pa.concat_arrays([recalled, pa.array(new, pa.binary())]).cast(pa.large_binary())
+        return both.take(np.argsort(np.concatenate([known, missing]), kind="stable"))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts in order, each followed by ``end_id``, and how many each text has with it."""
         if self._drops_white_space:
             words = Words.of(texts)
-            parts = pa.array(self._encode_words(_as_bytes(words.vocabulary)), pa.large_binary()).take(words.ids)
+            parts = self._encode_words(_as_bytes(words.vocabulary)).take(words.ids)
             last_parts = np.cumsum(words.lengths)
         else:
             parts = pa.array(self._encode(_as_bytes(texts)), pa.large_binary())
