@@ -1,8 +1,10 @@
 """Near-duplicate embeddings, found by joining on spherical-cap filters and verified exactly.
 
-Equal vectors are merged first. Each distinct one is list-decoded to the filters that it passes, and only those that
-share a filter with another travel on with their components. The members of a filter are compared in tiles of bounded
-size, so a huge cluster spreads over many tasks. A tile returns counts and a star per group, never its pairs.
+Equal vectors are merged first, and each distinct one is list-decoded to the filters that it passes. Near copies share
+dozens of filters but need to meet only once, so filters are ranked, the most crowded first, and a pair is verified in
+the first that both pass. A vector's components travel only to the filters where it can meet someone new. The members
+of a filter are compared in tiles of bounded size, so a huge cluster spreads over many tasks. A tile returns counts and
+a star per group, never its pairs.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from lakeweir.llm.components import first_of_groups, stars
 from lakeweir.llm.product_code import FILTERS_PER_CODE, product_codes
 from lakeweir.llm.vectors import as_matrix, has_direction, unit_rows
 from lakeweir.llm.words import offsets_of
-from lakeweir.operators.skew import lookup
+from lakeweir.operators.skew import broadcast_if_small, lookup
 from lakeweir.session import materialize, materialize_as_table
 from lakeweir.workers import ship_library
 
@@ -30,6 +32,9 @@ _MARGIN = 0.6
 
 _DECODED_AT_ONCE = 1024
 
+# Vectors are compared only within a scope, so each scope has its own set of all filters.
+_FILTER = ["scope", "filter"]
+
 
 def passed_filters(vectors: pa.Array, threshold: float, n_codes: int, seed: int) -> pa.Array:
     """List for each vector, in ascending order, the numbers of the filters of all codes that it passes."""
@@ -84,28 +89,63 @@ def _verify_tile(members: pa.StructArray, is_diagonal: bool, threshold: float) -
 def _verify_tiles(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         tiles = zip(batch["members"], batch["is_diagonal"].to_pylist(), strict=True)
-        found = list(filter(None, (_verify_tile(members.values, is_diagonal, threshold) for members, is_diagonal in tiles)))
-        if found:
-            yield pa.record_batch(list(map(np.concatenate, zip(*found, strict=True))), names=["node", "n_links", "other"])
+        verified = (_verify_tile(members.values, is_diagonal, threshold) for members, is_diagonal in tiles)
+        if columns := list(zip(*filter(None, verified), strict=True)):
+            yield pa.record_batch(list(map(np.concatenate, columns)), names=["node", "n_links", "other"])
 
 
-def _tiles(distinct: DataFrame, tile_size: int) -> DataFrame:
-    """Gather the vectors of each filter that several pass. A crowded one is cut into parts, and each two make a tile."""
+def _memberships(distinct: DataFrame) -> DataFrame:
+    """List each vector's shared filters, with those ranked ``earlier`` and with the first of all as its ``home``."""
     entries = distinct.select("node", "scope", F.explode("filters").alias("filter"))
-    crowds = materialize(entries.groupBy("scope", "filter").count().where("count > 1"))
-    shared = entries.join(crowds, ["scope", "filter"]).select("node", "filter", F.ceil(F.col("count") / tile_size).alias("n_parts"))
-    part = F.pmod(F.xxhash64("node"), F.col("n_parts"))
-    placed = shared.join(distinct, "node").withColumn("other_part", F.explode(F.expr("sequence(0L, n_parts - 1)")))
-    member = F.struct(
-        "node",
-        "copies",
-        (part <= F.col("other_part")).alias("is_left"),
-        F.expr("slice(filters, 1, int(array_position(filters, filter)) - 1) AS earlier"),
-        "embedding",
+    crowds = broadcast_if_small(entries.groupBy(*_FILTER).count().where("count > 1"))
+    ranked = F.sort_array(F.collect_list(F.struct((-F.col("count")).alias("rank"), "filter"))).alias("ranked")
+    shared = entries.join(crowds, _FILTER).groupBy("node", "scope").agg(ranked)
+    return shared.select("*", F.posexplode("ranked.filter").alias("place", "filter")).selectExpr(
+        "node", *_FILTER, "ranked[0] AS home", "slice(ranked.filter, 1, place) AS earlier"
     )
-    low, high = F.least(part, "other_part").alias("low"), F.greatest(part, "other_part").alias("high")
-    tiles = placed.groupBy("scope", "filter", low, high).agg(F.sort_array(F.collect_list(member)).alias("members"))
-    return tiles.selectExpr("members", "low = high AS is_diagonal")
+
+
+def _parts(members: DataFrame, tile_size: int) -> DataFrame:
+    """Cut each filter into parts, and list for each member its own ``part`` and the ``other_parts`` that it must meet.
+
+    The *settled* members, who come from the best-ranked home, have met each other there. They meet only the rest.
+    """
+    by_home = members.groupBy(*_FILTER, "home").count()
+    sizes = by_home.groupBy(*_FILTER).agg(F.sum("count").alias("size"), F.min(F.struct("home", "count")).alias("best"))
+    n_settled = F.expr("IF(best.home.filter != filter, best.count, 0)")
+    plans = sizes.select(
+        *_FILTER,
+        F.when(n_settled > 0, F.col("best.home")).alias("settled_home"),
+        F.ceil((F.col("size") - n_settled) / tile_size).alias("n_open"),
+        F.ceil(n_settled / tile_size).alias("n_settled"),
+    )
+    return members.join(broadcast_if_small(plans.where("n_open > 0")), _FILTER).selectExpr(
+        *("node", "filter", "earlier"),
+        "IF(home = settled_home, n_open + pmod(xxhash64(node), n_settled), pmod(xxhash64(node), n_open)) AS part",
+        "sequence(0L, n_open + IF(home = settled_home, 0, n_settled) - 1) AS other_parts",
+    )
+
+
+def _tiles(distinct: DataFrame, tile_size: int) -> DataFrame:
+    """Gather the vectors of every two parts of a filter that must meet."""
+    parts = _parts(materialize_as_table(_memberships(distinct)), tile_size)
+    placed = parts.join(distinct, "node").withColumn("other_part", F.explode("other_parts"))
+    member = F.struct("node", "copies", F.expr("part <= other_part AS is_left"), "earlier", "embedding")
+    low, high = F.least("part", "other_part").alias("low"), F.greatest("part", "other_part").alias("high")
+    tiles = placed.groupBy(*_FILTER, low, high).agg(F.sort_array(F.collect_list(member)).alias("members"))
+    return tiles.where("size(members) > 1").selectExpr("members", "low = high AS is_diagonal")
+
+
+def _distinct_vectors(usable: DataFrame, threshold: float, n_codes: int, seed: int) -> DataFrame:
+    """Merge equal vectors into one ``node`` with its ``first`` id, its number of ``copies`` and its ``filters``."""
+
+    def decode(embeddings: pa.Array) -> pa.Array:
+        return passed_filters(embeddings, threshold, n_codes, seed)
+
+    equal = usable.groupBy("digest", "scope", "embedding")
+    merged = equal.agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
+    decoded = merged.withColumn("filters", F.arrow_udf(decode, "array<bigint>")("embedding"))
+    return materialize_as_table(decoded.withColumn("node", F.monotonically_increasing_id()))
 
 
 def embedding_groups(
@@ -118,9 +158,9 @@ def embedding_groups(
 ) -> DataFrame:
     """Link the rows whose ``embedding`` have a cosine of at least ``threshold``, if ``within`` is equal and not null.
 
-    Each row gives its ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the smallest id that links
-    reach) and ``kept`` (it has that id). Cosines are checked in double precision, so no link is false. Each of the
-    ``n_codes`` cuts the chance of missing a pair at the threshold about 25-fold; four leave a few in a million.
+    Each row gives its ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the smallest id that
+    links reach) and ``kept`` (it has that id). Cosines are checked in double precision, so no link is false. Each of
+    the ``n_codes`` cuts the chance of missing a pair at the threshold about 25-fold; four leave a few in a million.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and vectors of
     different lengths are not compared. Repeated rows are returned each time and link with each other. A null id
@@ -130,26 +170,21 @@ def embedding_groups(
         raise ValueError("The threshold is a cosine above 0 and at most 1")
     ship_library(vectors.sparkSession)
     within = F.lit(0) if within is None else within
-    scope = F.when(within.isNotNull() & has_direction(F.col("embedding")), F.struct(within.alias("within"), F.size("embedding").alias("length")))
+    is_usable = within.isNotNull() & has_direction(F.col("embedding"))
+    scope = F.when(is_usable, F.struct(within.alias("within"), F.size("embedding").alias("length")))
     rows = vectors.select("vec_id", scope.alias("scope"), "embedding")
-    usable = rows.where("scope IS NOT NULL")
-
-    def decode(embeddings: pa.Array) -> pa.Array:
-        return passed_filters(embeddings, threshold, n_codes, seed)
-
-    merged = usable.groupBy("scope", "embedding").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
-    numbered = merged.withColumns({"filters": F.arrow_udf(decode, "array<bigint>")("embedding"), "node": F.monotonically_increasing_id()})
-    distinct = materialize_as_table(numbered)
+    digest = F.array(*(F.xxhash64(F.lit(half), "scope", "embedding") for half in range(2)))
+    usable = rows.where("scope IS NOT NULL").withColumn("digest", digest)
+    distinct = _distinct_vectors(usable, threshold, n_codes, seed)
 
     verify = partial(_verify_tiles, threshold=threshold)
     found = materialize(_tiles(distinct, tile_size).mapInArrow(verify, "node bigint, n_links bigint, other bigint"))
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    groups = first_of_groups(distinct.select("node", "first"), found.where("node != other"))
-    verdicts = distinct.join(groups.join(degrees, "node", "left"), "node").selectExpr(
-        "scope", "embedding", "coalesce(n_links, 0) + copies - 1 AS n_links", "group_first AS component_id"
+    groups = first_of_groups(distinct.select("node", "first", "digest", "copies"), found.where("node != other"))
+    verdicts = groups.join(degrees, "node", "left").selectExpr(
+        "digest", "coalesce(n_links, 0) + copies - 1 AS n_links", "group_first AS component_id"
     )
 
-    key = ["scope", "embedding"]
-    linked = lookup(usable, verdicts, key, ["vec_id"], "inner").drop(*key)
+    linked = lookup(usable.select("vec_id", "digest"), verdicts, ["digest"], ["vec_id"], "inner").drop("digest")
     alone = rows.where("scope IS NULL").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
     return linked.unionByName(alone).withColumn("kept", F.expr("vec_id <=> component_id"))
