@@ -19,7 +19,6 @@ from lakeweir.plans.consent_chain import run_chain
 from lakeweir.plans.consent_reports import current_consent
 from lakeweir.session import build_session
 from lakeweir.sources.files import scan_json_lines
-from lakeweir.sources.keyed_table import KeyedTable
 from lakeweir.streaming import consent, topics
 
 _KAFKA_PREFIX = "kafka://"
@@ -54,12 +53,11 @@ def _chain(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _purge(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Remove the deleted phones from the three consent tables, and print the folders that are left to expire."""
-    lines = KeyedTable(spark, args.lines_table, ["line_id"])
-    prepared = KeyedTable(spark, args.events_table, ["record_id"])
+    """Remove the deleted phones from all three stages, and print the history's folders that are left to expire."""
+    prepared = args.prepared or ingest.prepared_folder(args.root)
     history = history_job.writable_history(spark, args.table)
-    purge.purge_deleted(purge.ConsentStores(lines, prepared, history), args.root, args.run_id)
-    print(*(folder for table in (lines, prepared, history) for folder in table.unused_folders()), sep="\n")
+    purge.purge_deleted(purge.ConsentStores(args.lines, prepared, history), args.root, args.run_id)
+    print(*history.unused_folders(), sep="\n")
 
 
 def _import_history(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -147,13 +145,12 @@ _ARGUMENTS = {
     "--assets": {"required": True, "help": "Parquet export of the catalog's assets"},
     "--audit": {"required": True, "help": "Parquet table of loads"},
     "--batch-id": {"required": True, "help": "name of the batch's dated folders"},
-    "--events-table": {"required": True, "help": "folder of the keyed table of prepared events"},
     "--every": {"help": "keep polling at this interval, such as '1 minute'"},
     "--feed": {"required": True, "help": "name of the feed in the schema table"},
     "--first-load": {"action": "store_true", "help": "start from an empty history if there is none yet"},
     "--hand-over": {"action": "store_true", "help": "print the export's location for the next job"},
     "--kafka": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a Kafka client property"},
-    "--lines-table": {"required": True, "help": "folder of the keyed table of raw lines"},
+    "--lines": {"required": True, "help": "folder of dated Parquet batches of raw lines"},
     "--messages": {"required": True, "help": "kafka://HOST:PORT, or a folder of messages"},
     "--owner": {"nargs": 2, "metavar": ("SCHEMA", "TABLE"), "help": "the table to which all scripts belong"},
     "--prepared": {"help": "folder of prepared batches, or of one batch's files; ROOT/prepared by default"},
@@ -176,7 +173,7 @@ _JOBS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], str]]
     "history": (_history, "--batch-id --root --table --run-id --run-time --prepared --tags --strict --first-load"),
     "merge": (_merge, "--batch-id --root --table --first-load"),
     "chain": (_chain, "files --batch-id --root --table --run-id --run-time --first-load"),
-    "purge": (_purge, "--lines-table --events-table --table --root --run-id"),
+    "purge": (_purge, "--lines --prepared --table --root --run-id"),
     "import-history": (_import_history, "folder --table"),
     "contract": (_contract, "catalog_table --assets --relations --feed --schema-version --schemas"),
     "gate": (_gate, "folder --feed --schema-version --schemas --root --report-only"),

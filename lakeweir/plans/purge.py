@@ -1,41 +1,59 @@
 """Removing the personal data of deleted phones from the raw, prepared and history stages.
 
 A phone is deleted if its current version has a ``delete_ts``. All its history goes, and all its events but those that
-happened after the deletion. The receipt is stored first and says what a run must remove, so a run that was stopped
-can be completed even after the history has forgotten the phones.
+happened after the deletion. The receipt is stored first and the history is purged last, so a run that was stopped can
+be completed.
 
-Each table is written anew without the rows, rather than marking them as deleted. They are gone from storage once the
-tables' ``unused_folders`` have been expired.
+The batches that hold such events are overwritten in place. The history is written anew in one commit, and its old
+rows are gone from storage once the table's ``unused_folders`` have been expired.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeweir.functions.json_values import member, string_value
 from lakeweir.operators.history import scan_current
 from lakeweir.operators.shape import union_all
-from lakeweir.operators.skew import HotKeys, lookup
+from lakeweir.operators.skew import HotKeys, broadcast_if_small, lookup
 from lakeweir.plans import ingest
-from lakeweir.plans.consent_model import PHONE
+from lakeweir.plans.consent_model import INGESTED_SCHEMA, PHONE
 from lakeweir.session import materialize, materialize_as_table, run_together
+from lakeweir.sources import filesystem
+from lakeweir.sources.files import scan_batches, stored_schema
 from lakeweir.sources.keyed_table import KeyedTable
+from lakeweir.sources.sinks import write_batches
+
+_LINE_SCHEMA = "line_id bigint, batch_id string, line_text string"
 
 
 @dataclass(frozen=True)
 class ConsentStores:
-    """The tables of raw lines, of prepared events and of the history."""
+    """The folders that hold the dated Parquet batches of raw lines and of prepared events, and the history table."""
 
-    lines: KeyedTable
-    prepared: KeyedTable
+    lines: str
+    prepared: str
     history: KeyedTable
 
 
+@dataclass(frozen=True)
+class _Stage:
+    """The ``rows`` of one stage, and the ``keys`` and the phone of those that are ``doomed``."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+    doomed: DataFrame
+
+    def survivors(self, rows: DataFrame) -> DataFrame:
+        return lookup(rows, self.doomed, self.keys, [], "left_anti", HotKeys(tuple(self.keys)))
+
+
 def receipts_table(spark: SparkSession, root: str) -> KeyedTable:
     """Open the table of what each run removed for each phone."""
     return KeyedTable(spark, f"{root}/purge_receipts", ["run_id", PHONE])
@@ -51,56 +69,68 @@ def _of_prepared(rows: DataFrame) -> DataFrame:
 
 def _of_lines(rows: DataFrame) -> DataFrame:
     """A line counts if it is any JSON object that names the phone, valid or not."""
-    fields = {name: string_value(member(F.col("document"), name)) for name in ("phoneNumber", "updatedAt", "createdAt")}
-    return _of_prepared(ingest.parse_lines(rows).withColumns(fields))
+    texts = {name: string_value(member(F.col("document"), name)) for name in ("phoneNumber", "updatedAt", "createdAt")}
+    return _of_prepared(ingest.parse_lines(rows).withColumns(texts))
 
 
-def _doomed(table: KeyedTable, describe: Callable[[DataFrame], DataFrame], deletions: DataFrame) -> DataFrame:
-    """Return the key and the phone of each row that has to go."""
-    identity = dict.fromkeys([*table.keys, PHONE])
-    rows = materialize(describe(table.read()).select(*identity, "event_ts"))
-    of_deleted = lookup(rows.dropna(subset=PHONE), deletions.select(PHONE, "delete_ts"), [PHONE], table.keys, "inner")
-    return materialize_as_table(of_deleted.where("(event_ts > delete_ts) IS NOT TRUE").select(*identity))
+def _examine(
+    rows: DataFrame, keys: Sequence[str], describe: Callable[[DataFrame], DataFrame], deletions: DataFrame
+) -> _Stage:
+    identity = dict.fromkeys([*keys, PHONE])
+    described = materialize(describe(rows).select(*identity, "event_ts")).dropna(subset=PHONE)
+    of_deleted = lookup(described, deletions.select(PHONE, "delete_ts"), [PHONE], keys, "inner")
+    doomed = of_deleted.where("(event_ts > delete_ts) IS NOT TRUE").select(*identity)
+    return _Stage(rows, keys, materialize_as_table(doomed))
 
 
-def _receipt(deletions: DataFrame, doomed: dict[str, DataFrame]) -> DataFrame:
-    removals = union_all(rows.select(PHONE, F.lit(True).alias(name)) for name, rows in doomed.items())
-    counts = removals.groupBy(PHONE).agg(*[F.count(name).alias(name) for name in doomed])
-    return deletions.join(counts, PHONE)
+def _events_in(spark: SparkSession, folder: str, if_empty: StructType | str) -> tuple[DataFrame, list[str]]:
+    """Read a folder of batches with all the columns that it has, and name those that identify a row."""
+    has_others = any(not name.startswith("batch_id=") for name in filesystem.child_names(spark, folder))
+    if has_others or not filesystem.exists(spark, folder):
+        raise FileNotFoundError(f"{folder} is no folder of dated batches")
+    rows = scan_batches(spark, folder, stored_schema(spark, folder) or if_empty)
+    return rows, ["batch_id", "record_id" if "record_id" in rows.columns else "line_id"]
 
 
-def _remove(table: KeyedTable, doomed: DataFrame, label: str) -> None:
-    if not table.has_label(label):
-        table.overwrite(lookup(table.read(), doomed, table.keys, [], "left_anti", HotKeys(tuple(table.keys))), label)
+def _receipt(deletions: DataFrame, **stages: _Stage) -> DataFrame:
+    removals = union_all(stage.doomed.select(PHONE, F.lit(True).alias(name)) for name, stage in stages.items())
+    return deletions.join(removals.groupBy(PHONE).agg(*[F.count(name).alias(name) for name in stages]), PHONE)
+
+
+def _rewrite_batches(stage: _Stage, folder: str) -> None:
+    touched = broadcast_if_small(stage.doomed.select("batch_id").distinct())
+    write_batches(materialize(stage.survivors(stage.rows.join(touched, "batch_id", "left_semi"))), folder, touched)
+
+
+def _deletions(history: DataFrame) -> DataFrame:
+    current = scan_current(history.select(PHONE, "version_id", "delete_ts", "effective_ts", "current_yn"), [PHONE])
+    return materialize_as_table(current.where(F.isnotnull("delete_ts")).select(PHONE, "version_id", "delete_ts"))
 
 
 def purge_deleted(stores: ConsentStores, root: str, run_id: str) -> DataFrame:
     """Purge the deleted phones and return the receipt: each one's deleting version, and its rows removed per stage.
 
-    A rerun with the same ``run_id`` completes the tables that are left, and returns the same receipt.
+    A rerun with the same ``run_id`` removes what is left, and returns the same receipt.
     """
-    spark = stores.history.spark
+    table, spark, label = stores.history, stores.history.spark, f"purge {run_id}"
     receipts = receipts_table(spark, root)
-    stages = {
-        "n_history": (stores.history, _of_history),
-        "n_prepared": (stores.prepared, _of_prepared),
-        "n_lines": (stores.lines, _of_lines),
-    }
 
     def stored_receipt() -> DataFrame:
         return receipts.read().where(F.col("run_id") == run_id).drop("run_id")
 
-    if receipts.has_label(run_id):
-        deletions = stored_receipt()
-    else:
-        versions = stores.history.read().select(PHONE, "version_id", "delete_ts", "effective_ts", "current_yn")
-        current = scan_current(versions, [PHONE]).where(F.isnotnull("delete_ts"))
-        deletions = materialize_as_table(current.select(PHONE, "version_id", "delete_ts"))
-
-    found = run_together(spark, *(partial(_doomed, *stage, deletions) for stage in stages.values()))
-    doomed = dict(zip(stages, found, strict=True))
-    if not receipts.has_label(run_id):
-        receipts.upsert(_receipt(deletions, doomed).withColumn("run_id", F.lit(run_id)), label=run_id)
-    removals = [partial(_remove, table, doomed[name], f"purge {run_id}") for name, (table, _) in stages.items()]
-    run_together(spark, *removals)
+    if not table.has_label(label):
+        deletions = stored_receipt() if receipts.has_label(run_id) else _deletions(table.read())
+        history, prepared, lines = run_together(
+            spark,
+            partial(_examine, table.read(), table.keys, _of_history, deletions),
+            partial(_examine, *_events_in(spark, stores.prepared, INGESTED_SCHEMA), _of_prepared, deletions),
+            partial(_examine, *_events_in(spark, stores.lines, _LINE_SCHEMA), _of_lines, deletions),
+        )
+        if not receipts.has_label(run_id):
+            receipt = _receipt(deletions, n_history=history, n_prepared=prepared, n_lines=lines)
+            receipts.upsert(receipt.withColumn("run_id", F.lit(run_id)), label=run_id)
+        run_together(
+            spark, partial(_rewrite_batches, prepared, stores.prepared), partial(_rewrite_batches, lines, stores.lines)
+        )
+        table.overwrite(history.survivors(history.rows), label)
     return stored_receipt()

@@ -19,7 +19,7 @@ from lakeweir.queries.ingest import prepared_events, raw_lines
 from lakeweir.queries.tables import RUN, read_for_parsing, read_table
 from lakeweir.session import materialize, run_together, work_folder
 from lakeweir.sources.keyed_table import KeyedTable
-from lakeweir.sources.sinks import write_table
+from lakeweir.sources.sinks import write_batches, write_table
 from lakeweir.streaming.attempts import reported_attempts
 
 YEAR_END = datetime(2024, 12, 31, 23, 59, 59, tzinfo=UTC)
@@ -157,15 +157,15 @@ def purge_deleted_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the deleted phones from copies of the raw, prepared and history tables, and return the receipt."""
     root = work_folder(spark, "purge")
 
-    def copy(name: str, key: str) -> KeyedTable:
-        table = KeyedTable(spark, f"{root}/{name}", [key], ["batch_id"])
-        table.overwrite(read_table(spark, data_dir, name))
-        return table
+    def copy(name: str) -> str:
+        rows = read_table(spark, data_dir, name)
+        write_batches(rows, f"{root}/{name}", rows.select("batch_id"))
+        return f"{root}/{name}"
 
     copies = run_together(
         spark,
-        lambda: copy("consent_lines", "line_id"),
-        lambda: copy("consent_prepared", RECORD_ID),
+        lambda: copy("consent_lines"),
+        lambda: copy("consent_prepared"),
         lambda: history_copy(spark, data_dir, root),
     )
     return purge.purge_deleted(purge.ConsentStores(*copies), root, RUN.run_id)

@@ -230,6 +230,14 @@ def stored_batch_ids(spark: SparkSession, root: str) -> list[str]:
     return sorted(filesystem.partition_values(spark, root, "batch_id"))
 
 
+def stored_schema(spark: SparkSession, root: str) -> StructType | None:
+    """Return all columns of the Parquet batches under ``root``, with ``batch_id`` as text; None if there is no file."""
+    folders = (filesystem.partition_folder(root, {"batch_id": batch_id}) for batch_id in stored_batch_ids(spark, root))
+    if not any(filesystem.child_names(spark, folder) for folder in folders):
+        return None
+    return spark.read.parquet(root, mergeSchema=True).withColumn("batch_id", F.lit("")).schema.toNullable()
+
+
 def scan_batch(spark: SparkSession, root: str, batch_id: str, schema: StructType | str | None = None) -> DataFrame:
     """Read one dated Parquet folder, without listing or reading the others."""
     reader = spark.read if schema is None else spark.read.schema(schema)

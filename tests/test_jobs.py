@@ -19,7 +19,6 @@ from lakeweir.plans import gate, history_job, ingest, inventory, lineage, purge,
 from lakeweir.plans.consent_model import INGESTED_SCHEMA
 from lakeweir.queries.tables import RUN, read_table, table_path
 from lakeweir.sources.files import scan_batches
-from lakeweir.sources.keyed_table import KeyedTable
 from lakeweir.sources.local import local_frame
 from tests.awkward import LOAN_FIELDS
 from tests.support import assert_rows, data_files, event, failing, land, subfolders, table_frame, write_rows
@@ -192,23 +191,23 @@ def test_a_purge_that_was_stopped_is_completed_with_the_same_receipt(spark, root
     events = [
         prepared_event(1, "1", 2), prepared_event(2, "1", 3), prepared_event(3, "1", "x"), prepared_event(4, "2", 1)
     ]
-    stores = purge.ConsentStores(
-        KeyedTable(spark, f"{root}/lines", ["line_id"]),
-        KeyedTable(spark, f"{root}/events", ["record_id"]),
-        history_job.import_history(table_frame(spark, "consent_history", versions), f"{root}/history"),
-    )
-    stores.lines.overwrite(raw_lines(spark, {"01": [event("1", 1, True), '{"phoneNumber": "1"', '{"phoneNumber": 1}']}))
-    stores.prepared.overwrite(table_frame(spark, "consent_prepared", events))
-
-    with failing(purge, "_remove", after=1):
+    lines = raw_lines(spark, {"01": [event("1", 1, True)], "02": ['{"phoneNumber": "1"', '{"phoneNumber": 1}']})
+    history = history_job.import_history(table_frame(spark, "consent_history", versions), f"{root}/history")
+    stores = purge.ConsentStores(f"{root}/lines", ingest.prepared_folder(root), history)
+    lines.write.partitionBy("batch_id").parquet(stores.lines)
+    table_frame(spark, "consent_prepared", events).write.partitionBy("batch_id").parquet(stores.prepared)
+    untouched = data_files(f"{stores.lines}/batch_id=02")
+
+    with failing(purge, "_rewrite_batches", after=1):
         purge.purge_deleted(stores, root, "first")
-    tables = f"--lines-table {root}/lines --events-table {root}/events --table {root}/history"
-    assert run(f"purge {tables} --root {root} --run-id first") == 0 and len(capsys.readouterr().out.split()) == 3
+    command = f"purge --table {history.root} --root {root} --run-id first --lines"
+    assert run(f"{command} {root}/typo") == 1 and run(f"{command} {stores.lines}") == 0
+    assert capsys.readouterr().out.split() == history.unused_folders() != []
     assert purge.purge_deleted(stores, root, "second").isEmpty()
     assert_rows(purge.receipts_table(spark, root).read(), [("1", 1, deleted, 2, 2, 1, "first")])
-    assert_rows(stores.lines.read().select("line_id"), [(1,), (2,)])
-    assert_rows(stores.prepared.read().select("record_id"), [(2,), (4,)])
-    assert_rows(stores.history.read().select("version_id"), [(3,)])
+    assert subfolders(stores.lines) == ["batch_id=02"] and data_files(f"{stores.lines}/batch_id=02") == untouched
+    assert_rows(spark.read.parquet(stores.prepared).select("record_id"), [(2,), (4,)])
+    assert_rows(history.read().select("version_id"), [(3,)])
 
 
 def test_a_replay_resumes_with_the_first_batch_that_was_not_applied(spark, root):

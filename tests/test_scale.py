@@ -24,7 +24,7 @@ from lakeweir.queries import history
 from lakeweir.queries.landing import Landing
 from lakeweir.queries.tables import read_table
 from lakeweir.sources.local import local_frame
-from lakeweir.sources.sinks import sized_writer
+from lakeweir.sources.sinks import sized_writer, write_batches
 from tests.support import assert_rows, data_files, dicts
 
 N_ROWS = 30_000
@@ -107,6 +107,18 @@ def test_a_hot_folder_is_written_by_several_tasks(skewed, root):
     assert len(data_files(f"{root}/is_large=true")) >= min(2, skewed.sparkSession.sparkContext.defaultParallelism)
 
 
+def test_a_rerun_starts_as_many_jobs_for_many_batches_as_for_few(spark, root):
+    def jobs_of_rerun(n_batches):
+        rows, group = spark.range(n_batches).selectExpr("id", "string(id) AS batch_id"), f"{root}/{n_batches}"
+        write_batches(rows, group, rows.select("batch_id"))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+        write_batches(rows, group, rows.select("batch_id"))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert 0 < jobs_of_rerun(100) <= jobs_of_rerun(2) + 2
+
+
 def test_a_side_is_broadcast_only_if_it_measures_small(spark, hostile, plan_of):
     plans = [
         plan_of(session.range(99).join(broadcast_if_small(session.range(9)), "id")) for session in (spark, hostile)
