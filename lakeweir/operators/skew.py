@@ -47,21 +47,22 @@ class HotKeys:
     n_rows: int = 0
 
     @classmethod
-    def find(cls, df: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Count rows per key, reading only the key columns.
+    def find(cls, df: DataFrame, keys: Sequence[str], counted_in: str | None = None) -> HotKeys:
+        """Count rows per key, reading only the key columns, or add up a column that they are already ``counted_in``.
 
         A key is hot if it is over the threshold and has more rows than an even shuffle partition. There can
         thus be no more hot keys than partitions, and no more hashes are fetched.
         """
         n_partitions = _shuffle_partitions(df.sparkSession)
+        size = F.sum(counted_in) if counted_in else F.count("*")
         large = (
             df.groupBy(cls(tuple(keys)).key_hash)
-            .count()
+            .agg(size.alias("count"))
             .where(f"count > {hot_row_threshold(df.sparkSession)}")
             .orderBy(F.desc("count"))
             .take(n_partitions)
         )
-        even_share = df.count() / n_partitions if large else 0
+        even_share = df.agg(size).first()[0] / n_partitions if large else 0
         hot = {key_hash: n_rows for key_hash, n_rows in large if n_rows > even_share}
         return cls(tuple(keys), tuple(hot), sum(hot.values()))
 
