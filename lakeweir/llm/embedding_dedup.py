@@ -22,7 +22,7 @@ from lakeweir.llm.components import first_of_groups, stars
 from lakeweir.llm.product_code import FILTERS_PER_CODE, product_codes
 from lakeweir.llm.vectors import as_matrix, has_direction, unit_rows
 from lakeweir.llm.words import offsets_of
-from lakeweir.operators.skew import broadcast_if_small, lookup
+from lakeweir.operators.skew import HotKeys, broadcast_if_small, lookup
 from lakeweir.session import materialize, materialize_as_table
 from lakeweir.workers import ship_library
 
@@ -94,18 +94,16 @@ def _verify_tiles(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterat
             yield pa.record_batch(list(map(np.concatenate, columns)), names=["node", "n_links", "other"])
 
 
-def _memberships(distinct: DataFrame) -> DataFrame:
+def _memberships(entries: DataFrame, crowds: DataFrame, hot: HotKeys) -> DataFrame:
     """List each vector's shared filters, with those ranked ``earlier`` and with the first of all as its ``home``."""
-    entries = distinct.select("node", "scope", F.explode("filters").alias("filter"))
-    crowds = broadcast_if_small(entries.groupBy(*_FILTER).count().where("count > 1"))
     ranked = F.sort_array(F.collect_list(F.struct((-F.col("count")).alias("rank"), "filter"))).alias("ranked")
-    shared = entries.join(crowds, _FILTER).groupBy("node", "scope").agg(ranked)
+    shared = lookup(entries, crowds, _FILTER, ["node"], "inner", hot).groupBy("node", "scope").agg(ranked)
     return shared.select("*", F.posexplode("ranked.filter").alias("place", "filter")).selectExpr(
         "node", *_FILTER, "ranked[0] AS home", "slice(ranked.filter, 1, place) AS earlier"
     )
 
 
-def _parts(members: DataFrame, tile_size: int) -> DataFrame:
+def _parts(members: DataFrame, tile_size: int, hot: HotKeys) -> DataFrame:
     """Cut each filter into parts, and list for each member its own ``part`` and the ``other_parts`` that it must meet.
 
     The *settled* members, who come from the best-ranked home, have met each other there. They meet only the rest.
@@ -119,7 +117,7 @@ def _parts(members: DataFrame, tile_size: int) -> DataFrame:
         F.ceil((F.col("size") - n_settled) / tile_size).alias("n_open"),
         F.ceil(n_settled / tile_size).alias("n_settled"),
     )
-    return members.join(broadcast_if_small(plans.where("n_open > 0")), _FILTER).selectExpr(
+    return lookup(members, broadcast_if_small(plans.where("n_open > 0")), _FILTER, ["node"], "inner", hot).selectExpr(
         *("node", "filter", "earlier"),
         "IF(home = settled_home, n_open + pmod(xxhash64(node), n_settled), pmod(xxhash64(node), n_open)) AS part",
         "sequence(0L, n_open + IF(home = settled_home, 0, n_settled) - 1) AS other_parts",
@@ -128,7 +126,10 @@ def _parts(members: DataFrame, tile_size: int) -> DataFrame:
 
 def _tiles(distinct: DataFrame, tile_size: int) -> DataFrame:
     """Gather the vectors of every two parts of a filter that must meet."""
-    parts = _parts(materialize_as_table(_memberships(distinct)), tile_size)
+    entries = distinct.select("node", "scope", F.explode("filters").alias("filter"))
+    crowds = broadcast_if_small(entries.groupBy(*_FILTER).count().where("count > 1"))
+    hot = HotKeys.find(crowds, _FILTER, counted_in="count")
+    parts = _parts(materialize_as_table(_memberships(entries, crowds, hot)), tile_size, hot)
     placed = parts.join(distinct, "node").withColumn("other_part", F.explode("other_parts"))
     member = F.struct("node", "copies", F.expr("part <= other_part AS is_left"), "earlier", "embedding")
     low, high = F.least("part", "other_part").alias("low"), F.greatest("part", "other_part").alias("high")
