@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lakeweir.llm.components import first_of_groups, stars
 from lakeweir.llm.words import hash_strings, histograms, offsets_of, split_words, text_function
 from lakeweir.operators.shape import union_all
-from lakeweir.operators.skew import lookup
+from lakeweir.operators.skew import broadcast_if_small, lookup
 from lakeweir.session import materialize, materialize_as_table
 from lakeweir.sources.local import local_frame
 from lakeweir.workers import ship_library
@@ -136,7 +136,7 @@ def trie_links(values: DataFrame, max_distance: int, subtree_size: int) -> DataF
         children = materialize(members.groupBy("prefix").agg((F.count("*") > subtree_size).alias("is_large")))
         stepped = materialize_as_table(_child_pairs(pairs, children, max_distance))
 
-        small = members.join(children.where("NOT is_large"), "prefix", "left_semi")
+        small = members.join(broadcast_if_small(children.where("NOT is_large")), "prefix", "left_semi")
         subtrees = small.groupBy("prefix").agg(F.collect_list("node"))
         tasks = (
             stepped.where("NOT is_large")
@@ -149,7 +149,7 @@ def trie_links(values: DataFrame, max_distance: int, subtree_size: int) -> DataF
         pairs = stepped.where("is_large").drop("is_large")
         if pairs.count() == 0:
             break
-        open_nodes = pairs.select(F.explode(F.array("left", "right")).alias("prefix"))
+        open_nodes = broadcast_if_small(pairs.select(F.explode(F.array("left", "right")).alias("prefix")).distinct())
         values = materialize(members.join(open_nodes, "prefix", "left_semi").select("node"))
     return union_all(links)
 
