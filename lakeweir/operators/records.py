@@ -12,7 +12,7 @@ they are null, as for JSON files that were not looked into, each record has the
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from lakeweir.functions.text import normal_name
 from lakeweir.operators.shape import evaluate_once, union_all
 from lakeweir.operators.skew import broadcast_if_small, hot_row_threshold
 from lakeweir.operators.validate import csv_problem
-from lakeweir.session import materialize, materialize_as_table
+from lakeweir.session import materialize, materialize_as_table, run_together
 
 FORMATS = ("csv", "json")
 
@@ -180,7 +180,8 @@ def file_records(layouts: DataFrame, contents: FileContents, formats: Sequence[s
     ``n_expected``, and JSON records ``json_types``. Where a line has a name twice, the first counts.
     """
     readers = {"csv": _csv_records, "json": _json_records}
-    return union_all(readers[name](layouts.where(F.col("file_format") == name), contents) for name in formats)
+    branches = [partial(readers[name], layouts.where(F.col("file_format") == name), contents) for name in formats]
+    return union_all(run_together(layouts.sparkSession, *branches))
 
 
 def well_formed(records: DataFrame) -> DataFrame:

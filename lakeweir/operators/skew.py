@@ -83,18 +83,23 @@ class HotKeys:
         return max(1, hot_row_threshold(spark) // 8, self.n_rows // most_pieces)
 
 
-def _fits_broadcast(df: DataFrame) -> bool:
+def fits_broadcast(df: DataFrame) -> bool:
+    """Measure some rows, and tell whether they are within the limit for a broadcast."""
     limit = int(df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     return df.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").collect()[0][0] <= limit
 
 
-def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Checkpoint one side of a join and measure it; mark it for broadcast only if it is within the limit.
+def hint_by_size(stored: DataFrame) -> DataFrame:
+    """Measure a side of a join that is already stored; mark it for broadcast only if it is within the limit.
 
     Adaptive execution would find out too, but only after it had begun to shuffle the other side.
     """
-    stored = materialize(df)
-    return F.broadcast(stored) if _fits_broadcast(stored) else stored.hint("merge")
+    return F.broadcast(stored) if fits_broadcast(stored) else stored.hint("merge")
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Checkpoint one side of a join, and ``hint_by_size``."""
+    return hint_by_size(materialize(df))
 
 
 def narrow_if_cheap(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -102,7 +107,7 @@ def narrow_if_cheap(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
     Otherwise all rows stay, so this is only for sparing work to a later step that would drop them anyway.
     """
-    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi") if _fits_broadcast(wanted) else rows
+    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi") if fits_broadcast(wanted) else rows
 
 
 def lookup(

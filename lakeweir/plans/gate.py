@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import groupby
 
@@ -40,6 +40,7 @@ from lakeweir.sources.sinks import write_batches, write_findings, write_soft_rej
 
 _FILE_COLUMNS = "file_id bigint, file_path string, feed string, batch_id string"
 _VERDICT_COLUMNS = "verdict string, n_records bigint, n_rejected bigint, n_published bigint"
+_RECORDS_PER_FILE = 500_000
 
 
 @dataclass(frozen=True)
@@ -100,13 +101,16 @@ def published_folder(root: str, feed: str) -> str:
 
 def _publish_feed(judgement: Judgement, root: str, unit: str, feed: str, versions: Sequence[Row]) -> None:
     origin = ["file_id AS _file_id", "line_no AS _line_no"]
-    typed = judgement.published(feed).selectExpr(*origin, *_typed_columns(versions), unit)
+    piece = f"pmod(hash(file_id, line_no), ceil(n_in_folder / {_RECORDS_PER_FILE})) AS _piece"
+    sizes = judgement.verdicts.groupBy("feed", unit).agg(F.sum("n_published").alias("n_in_folder"))
+    sized = replace(judgement, verdicts=judgement.verdicts.join(sizes, ["feed", unit]))
+    typed = sized.published(feed).selectExpr(*origin, *_typed_columns(versions), unit, piece)
     if judgement.policy.cleaning:
         typed = clean_strings(typed, judgement.policy.cleaning, keep=[unit])
     if judgement.policy.drops_copies:
-        typed = keep_last(typed, typed.drop("_line_no").columns, ["_line_no"])
+        typed = keep_last(typed, typed.drop("_line_no", "_piece").columns, ["_line_no"])
     batches = judgement.contents.files.where(F.col("feed") == feed).select(unit)
-    write_batches(typed, published_folder(root, feed), batches)
+    write_batches(typed, published_folder(root, feed), batches, piece="_piece")
 
 
 def publish(judgement: Judgement, schemas: DataFrame, root: str, unit: str = "batch_id") -> None:

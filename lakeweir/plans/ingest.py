@@ -31,7 +31,7 @@ from lakeweir.operators import validate
 from lakeweir.operators.dedupe import dedupe_latest
 from lakeweir.operators.metrics import validation_summary
 from lakeweir.operators.shape import evaluate_once, flatten_structs, normalize_names, union_all
-from lakeweir.operators.skew import broadcast_if_small
+from lakeweir.operators.skew import broadcast_if_small, fits_broadcast
 from lakeweir.plans import consent_model
 from lakeweir.session import materialize, materialize_as_table, run_together
 from lakeweir.sources.files import scan_batches, scan_json_lines
@@ -154,8 +154,12 @@ class LabelledLines:
     duplicates: DataFrame
 
     @cached_property
+    def _are_few(self) -> bool:
+        return fits_broadcast(self.duplicates.select(*_LINE_KEY, "kept_line_id"))
+
+    @property
     def _duplicate_ids(self) -> DataFrame:
-        return broadcast_if_small(self.duplicates.select(*_LINE_KEY, "kept_line_id"))
+        return self.duplicates.select(*_LINE_KEY, "kept_line_id").hint("broadcast" if self._are_few else "merge")
 
     def kept(self) -> DataFrame:
         """Return the valid events that are no duplicates."""
@@ -164,7 +168,10 @@ class LabelledLines:
     def rejected(self) -> DataFrame:
         """Return all other lines with their text, their ``reject_reason`` and, for duplicates, the ``kept_line_id``."""
         invalid = self.staged.where(F.isnotnull("reject_reason"))
-        repeated = fetch_column(self.duplicates, self.staged.schema["line_text"])
+        if self._are_few:
+            repeated = self.staged.join(self._duplicate_ids, _LINE_KEY)
+        else:
+            repeated = fetch_column(self.duplicates, self.staged.schema["line_text"])
         rejects = union_all([invalid, repeated.withColumn("reject_reason", F.lit("duplicate"))])
         return rejects.select(*[field.split()[0] for field in REJECT_SCHEMA.split(",")])
 

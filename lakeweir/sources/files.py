@@ -23,7 +23,7 @@ from lakeweir.functions.instants import instant
 from lakeweir.functions.json_values import is_object, parse_strict
 from lakeweir.functions.text import utf8_text
 from lakeweir.operators.shape import conform, evaluate_once, number_rows, split_lines, union_all
-from lakeweir.operators.skew import broadcast_if_small
+from lakeweir.operators.skew import broadcast_if_small, hint_by_size
 from lakeweir.session import materialize
 from lakeweir.sources import filesystem, objects
 from lakeweir.sources.local import as_struct, local_frame
@@ -198,7 +198,7 @@ def scan_json_lines(spark: SparkSession, paths: Sequence[str], batch_id: str) ->
     ``line_id`` is unique within the batch and follows file name, then line number.
     """
     files = materialize(number_rows(named_files(spark, paths), ["file_path"], "file_no"))
-    return scan_lines(files).join(broadcast_if_small(files.select("file_path", "file_no")), "file_path").select(
+    return scan_lines(files).join(hint_by_size(files.select("file_path", "file_no")), "file_path").select(
         (F.shiftleft(F.col("file_no") - 1, 32) + F.col("line_no")).alias("line_id"),
         F.lit(batch_id).alias("batch_id"),
         F.col("file_path").alias("source_file"),

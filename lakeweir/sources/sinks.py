@@ -23,14 +23,18 @@ _FORMAT_OPTIONS = {
 
 
 def sized_writer(
-    df: DataFrame, *partition_by: str, data_format: str = "parquet", sparse: bool = False
+    df: DataFrame, *partition_by: str, data_format: str = "parquet", sparse: bool = False, piece: str | None = None
 ) -> DataFrameWriter:
     """Return a writer that gives a small folder one file and splits a huge one over many tasks.
 
     Tasks are sized by bytes. A ``sparse`` output has few rows for very many folders, so that its cost lies
-    in creating files; it is spread over all cores however small it is.
+    in creating files; it is spread over all cores however small it is. So is one whose caller knows the
+    folders' sizes, and says in a column to which ``piece`` of its folder each row belongs.
     """
-    if sparse:
+    if piece:
+        n_tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        balanced = df.repartition(n_tasks, *partition_by, piece).drop(piece)
+    elif sparse:
         n_tasks = df.sparkSession.sparkContext.defaultParallelism
         balanced = df.repartitionByRange(n_tasks, *partition_by, F.xxhash64(packed(df.columns)))
     else:
@@ -86,6 +90,7 @@ def write_batches(
     data_format: str = "parquet",
     overwrite: bool = True,
     sparse: bool = False,
+    piece: str | None = None,
 ) -> None:
     """Write any number of batches in one pass, each to its own folder. No folder is made for no rows.
 
@@ -95,6 +100,7 @@ def write_batches(
         split_by: A column that divides each batch into subfolders.
         overwrite: Whether to replace what an earlier run wrote for these batches, or to refuse.
         sparse: Whether most folders get only a few rows; see ``sized_writer``.
+        piece: A column, itself not written, that divides each folder into files; see ``sized_writer``.
     """
     spark, emptied = df.sparkSession, []
     if _any_stored(root, batches):
@@ -107,7 +113,7 @@ def write_batches(
     # A dynamic overwrite replaces only the folders that get rows.
     run_together(spark, *emptied)
     levels = [*batches.columns, *([split_by] if split_by else [])]
-    writer = sized_writer(df, *levels, data_format=data_format, sparse=sparse)
+    writer = sized_writer(df, *levels, data_format=data_format, sparse=sparse, piece=piece)
     writer.mode("overwrite").save(root, partitionOverwriteMode="dynamic")
 
 
