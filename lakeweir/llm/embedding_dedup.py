@@ -181,10 +181,11 @@ def embedding_groups(
     verify = partial(_verify_tiles, threshold=threshold)
     found = materialize(_tiles(distinct, tile_size).mapInArrow(verify, "node bigint, n_links bigint, other bigint"))
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    groups = first_of_groups(distinct.select("node", "first", "digest", "copies"), found.where("node != other"))
-    verdicts = groups.join(degrees, "node", "left").selectExpr(
-        "digest", "coalesce(n_links, 0) + copies - 1 AS n_links", "group_first AS component_id"
+    counted = distinct.join(degrees, "node", "left").selectExpr(
+        "node", "first", "digest", "coalesce(n_links, 0) + copies - 1 AS n_links"
     )
+    groups = first_of_groups(counted, found.where("node != other"))
+    verdicts = groups.selectExpr("digest", "n_links", "group_first AS component_id")
 
     linked = lookup(usable.select("vec_id", "digest"), verdicts, ["digest"], ["vec_id"], "inner").drop("digest")
     alone = rows.where("scope IS NULL").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
