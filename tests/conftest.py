@@ -20,6 +20,17 @@ SMALL_DATA = {
 
 HOSTILE = {HOT_ROWS_SETTING: "24", BROADCAST_BYTES_SETTING: "0", "spark.sql.session.timeZone": "America/St_Johns"}
 
+# These modules patch the library, so nothing may run beside them.
+PATCHING = ("test_jobs.py", "test_scale.py", "test_streams.py")
+
+
+@pytest.hookimpl(trylast=True)
+def pytest_collection_modifyitems(items):
+    """The first query test starts all queries in the background. Let other tests run while those are under way."""
+    of_queries = [item for item in items if "runs" in item.fixturenames]
+    turns = dict.fromkeys(of_queries, 2) | dict.fromkeys(of_queries[:1], 0)
+    items.sort(key=lambda item: 3 if item.path.name in PATCHING else turns.get(item, 1))
+
 
 @pytest.fixture(scope="session")
 def spark():
