@@ -10,7 +10,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain, count
+from itertools import accumulate, chain, count
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from lakeweir.functions.columns import constant
 from lakeweir.llm import seekable
-from lakeweir.llm.ordering import running_total
 from lakeweir.llm.tokens import TOKEN_TYPE, encoder
 from lakeweir.llm.words import offsets_of, pack, readable, runs
 from lakeweir.session import materialize
@@ -34,12 +35,23 @@ _SHARD = pa.schema(
         "file_name": pa.string(),
         "n_tokens": pa.int64(),
         "doc_ids": pa.list_(pa.int64()),
+        "start": pa.int64(),
     }
 )
 
 # A reader hands on about this many tokens at a time.
 _TOKENS_PER_BATCH = 2**20
 
+# Small pieces of work share a task, because each task leaves a file when its rows are stored. Files are dear: on a
+# mounted disk, Hadoop without its native library forks the executor's JVM several times for each, to set permissions.
+_RANGES_PER_TASK = 64
+_TOKENS_PER_TASK = 2**24
+
+
+def _n_tasks(spark: SparkSession, n_pieces: int, full_tasks: float) -> int:
+    """Return as many tasks as some pieces of work fill, or more to use all cores, but no more than there are pieces."""
+    return min(max(ceil(full_tasks), spark.sparkContext.defaultParallelism), max(n_pieces, 1))
+
 
 def _encoded(batches: Iterator[pa.RecordBatch], tokenizer_path: str, end_id: int) -> Iterator[tuple[int, np.ndarray]]:
     for batch in batches:
@@ -48,6 +60,18 @@ def _encoded(batches: Iterator[pa.RecordBatch], tokenizer_path: str, end_id: int
             yield from zip(batch["doc_id"][run].to_pylist(), np.split(ids, np.cumsum(lengths)[:-1]), strict=True)
 
 
+def _write_manifest(listed: DataFrame, path: str) -> None:
+    """Store the shards' rows, adding the tokens of all earlier ranges to each ``start`` within a range."""
+    n_ranges = int(listed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_files = _n_tasks(listed.sparkSession, n_ranges, n_ranges / _RANGES_PER_TASK)
+    # The rows of a range stay together, so they all come from the same attempt of its task.
+    shards = materialize(listed.repartitionById(n_files, "range_no"))
+    totals = dict(shards.groupBy("range_no").agg(F.sum("n_tokens")).collect())
+    starts = list(accumulate((totals.get(number, 0) for number in range(max(totals, default=0))), initial=0))
+    earlier = constant(starts, "array<bigint>")[F.col("range_no")]
+    shards.withColumn("start", earlier + F.col("start")).write.parquet(path)
+
+
 def write_token_files(
     docs: DataFrame,
     folder: str,
@@ -72,6 +96,7 @@ def write_token_files(
     def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, place = open_store(shard_folder)
         range_no, documents = TaskContext.get().partitionId(), _encoded(batches, tokenizer_path, end_id)
+        start = 0
         for shard_no, first in zip(count(), documents):
             name = f"{range_no:06}-{shard_no:03}-{uuid.uuid4().hex}.zst"
             store.create_dir(place)
@@ -82,7 +107,8 @@ def write_token_files(
                     if shard.n_tokens >= shard_tokens or len(shard.doc_ids) >= shard_docs:
                         break
                 shard.finish()
-            yield pa.record_batch([[range_no], [shard_no], [name], [shard.n_tokens], [shard.doc_ids]], _SHARD)
+            yield pa.record_batch([[range_no], [shard_no], [name], [shard.n_tokens], [shard.doc_ids], [start]], _SHARD)
+            start += shard.n_tokens
 
     # The input partition is the last sort key, so that the copies of one row can fill more than one range.
     order = ["doc_id", "digest", "origin"]
@@ -93,8 +119,7 @@ def write_token_files(
         F.spark_partition_id().alias("origin"),
     )
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
-    shards = materialize(in_order.mapInArrow(write_range, from_arrow_schema(_SHARD)))
-    running_total(shards, ["range_no", "shard_no"], F.col("n_tokens"), "start").write.parquet(f"{folder}/manifest")
+    _write_manifest(in_order.mapInArrow(write_range, from_arrow_schema(_SHARD)), f"{folder}/manifest")
 
 
 def _read_shard(path: str, start: int, places: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -135,7 +160,8 @@ def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None
         found = listed.join(wanted.select("doc_id"), "doc_id", "left_semi")
         requests = found.groupBy("file_name", "start").agg(F.array_sort(F.collect_list("place")).alias("places"))
 
-    # A request is tiny but stands for a whole shard, so the number of tasks is fixed rather than left to its size.
-    spread = requests.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file_name")
+    # A request is tiny but stands for a whole shard, so the number of tasks follows the tokens rather than its size.
+    n_shards, n_tokens = manifest.agg(F.count("*"), F.sum("n_tokens")).first()
+    spread = requests.repartition(_n_tasks(spark, n_shards, (n_tokens or 0) / _TOKENS_PER_TASK))
     read = partial(_read_shards, shard_folder=f"{filesystem.qualified(spark, folder)}/shards")
     return spread.mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, token_ids binary")

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 import zstandard
 
-from lakeweir.llm import queries, seekable
+from lakeweir.llm import queries, seekable, token_files
 from lakeweir.llm.queries import END_ID
 from lakeweir.llm.token_files import read_token_files, write_token_files
 from lakeweir.sources.local import local_frame
@@ -30,6 +30,18 @@ def corpus(partitioned, tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module")
+def scattered(spark, tmp_path_factory):
+    """A session with many more partitions than cores, the folder of a small corpus written in it, and its rows."""
+    session, n_ranges = spark.newSession(), 5 * spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.shuffle.partitions", str(n_ranges))
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    folder = str(tmp_path_factory.mktemp("scattered"))
+    rows = [(number, prose(number, number % 9)) for number in range(3 * n_ranges)]
+    write_token_files(documents(session, rows[::-1]), folder, vocabulary_path(), END_ID, shard_docs=2)
+    return session, folder, rows
+
+
 def small_file(id_type):
     sink = io.BytesIO()
     writer = seekable.Writer(sink, np.dtype(id_type), level=3)
@@ -75,6 +87,24 @@ def test_only_wanted_frames_are_read_and_stray_files_never(spark, corpus, tmp_pa
         read_token_files(spark, copy).count()
 
 
+def test_many_small_ranges_share_their_manifest_files_and_reading_tasks(scattered):
+    session, folder, rows = scattered
+    n_cores, read = session.sparkContext.defaultParallelism, read_token_files(session, folder)
+    assert len(list(Path(folder, "manifest").glob("part-*"))) == n_cores
+    assert read.rdd.getNumPartitions() == n_cores
+
+    ids = [plain_ids(text) for _, text in rows]
+    found = sorted((row["doc_id"], row["start"], ids_in(row["token_ids"])) for row in dicts(read))
+    assert found == list(zip(range(len(rows)), accumulate(map(len, ids), initial=0), ids))
+
+
+def test_reading_tasks_grow_with_the_tokens(scattered, monkeypatch):
+    session, folder, rows = scattered
+    n_tasks, n_tokens = 2 * session.sparkContext.defaultParallelism, sum(len(plain_ids(text)) for _, text in rows)
+    monkeypatch.setattr(token_files, "_TOKENS_PER_TASK", n_tokens / (n_tasks - 0.5))
+    assert read_token_files(session, folder).rdd.getNumPartitions() == n_tasks
+
+
 @pytest.mark.parametrize("id_type", ["<u2", "<u4"])
 def test_no_changed_byte_goes_unnoticed_unless_it_is_harmless(id_type):
     content = small_file(id_type)
