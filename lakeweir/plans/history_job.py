@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import replace
 from datetime import datetime
 
@@ -24,6 +24,7 @@ from lakeweir.operators.history import RECORD_ID, VERSION_ID, HistorySpec
 from lakeweir.operators.intervals import plan_repairs
 from lakeweir.operators.metrics import change_counts
 from lakeweir.operators.shape import MONTH_COLUMN, YEAR_COLUMN, Run, add_calendar_columns, conform, stamp_audit
+from lakeweir.operators.skew import HotKeys
 from lakeweir.operators.versions import CURRENT, EFFECTIVE, EXPIRATION, build_versions
 from lakeweir.plans import consent_model as model
 from lakeweir.plans.prepared import standardize, with_record_ids
@@ -98,9 +99,11 @@ def _as_table_rows(rows: DataFrame, run: Run) -> DataFrame:
     return conform(add_calendar_columns(stamp_audit(rows, run), EFFECTIVE), model.TABLE_SCHEMA)
 
 
-def route(prepared: DataFrame, history: DataFrame, spec: HistorySpec = NIGHTLY) -> DataFrame:
-    """Label every prepared record, reading only the current rows of the history."""
-    return scd.route_changes(standardize(with_record_ids(prepared)), history, spec)
+def route(
+    prepared: DataFrame, history: DataFrame, spec: HistorySpec = NIGHTLY, hot: HotKeys | None = None
+) -> DataFrame:
+    """Label every prepared record, reading only the current rows of the history; see ``route_changes``."""
+    return scd.route_changes(standardize(with_record_ids(prepared)), history, spec, hot)
 
 
 def change_set(routed: DataFrame, run: Run) -> DataFrame:
@@ -238,10 +241,21 @@ def merge_change_set(table: KeyedTable, root: str, batch_id: str) -> None:
 
 
 def apply_batch(
-    table: KeyedTable, prepared: DataFrame, root: str, batch_id: str, run_time: datetime, spec: HistorySpec = NIGHTLY
+    table: KeyedTable,
+    prepared: DataFrame,
+    root: str,
+    batch_id: str,
+    run_time: datetime,
+    spec: HistorySpec = NIGHTLY,
+    marks: DataFrame | None = None,
 ) -> None:
-    """Merge one batch in a single commit that is labelled ``batch_id`` and waits until the rejects are saved."""
-    routed = materialize(route(prepared, table.read(), spec))
+    """Merge one batch in a single commit that is labelled ``batch_id`` and waits until the rejects are saved.
+
+    Pass the table's ``current_marks`` as ``marks`` if they are at hand, and it is not read to find the hot keys.
+    """
+    touched = standardize(prepared).select(*spec.keys)
+    hot = scd.find_hot_keys(touched, table.read() if marks is None else marks, spec.keys)
+    routed = materialize(route(prepared, table.read(scd.is_marked_current(), touched), spec, hot))
     changes = change_set(routed, Run(batch_id, run_time))
     table.upsert(changes, label=batch_id, alongside=[lambda: save_rejects(routed, root, batch_id)])
 
@@ -251,12 +265,33 @@ def unapplied(table: KeyedTable, batch_ids: Iterable[str]) -> list[str]:
     return sorted(batch_id for batch_id in set(batch_ids) if not table.has_label(batch_id))
 
 
+def apply_batches(
+    table: KeyedTable,
+    batch_ids: Iterable[str],
+    read_batch: Callable[[str], DataFrame],
+    root: str,
+    clock: Callable[[], datetime],
+    spec: HistorySpec = NIGHTLY,
+) -> None:
+    """Apply, in order, those of the batches that the table lacks.
+
+    A batch never adds a current row to a key that has one, so the marks from before the first batch serve them all.
+    """
+    pending = unapplied(table, batch_ids)
+    marks = materialize(scd.current_marks(table.read(), spec.keys)) if len(pending) > 1 else None
+    for batch_id in pending:
+        apply_batch(table, read_batch(batch_id), root, batch_id, clock(), spec, marks)
+
+
 def replay_batches(
     table: KeyedTable, prepared: DataFrame, root: str, run_time: datetime, spec: HistorySpec = NIGHTLY
 ) -> None:
     """Apply a backlog batch by batch. After a stop, a rerun goes on with the first batch not applied."""
-    for batch_id in unapplied(table, batch_ids_of(prepared)):
-        apply_batch(table, prepared.where(F.col("batch_id") == batch_id), root, batch_id, run_time, spec)
+
+    def read_batch(batch_id: str) -> DataFrame:
+        return prepared.where(F.col("batch_id") == batch_id)
+
+    apply_batches(table, batch_ids_of(prepared), read_batch, root, lambda: run_time, spec)
 
 
 def initial_load(table: KeyedTable, prepared: DataFrame, run: Run) -> DataFrame:

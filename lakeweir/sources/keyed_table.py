@@ -10,13 +10,14 @@ from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeweir.functions.columns import packed, quoted
 from lakeweir.operators.dedupe import keep_last
 from lakeweir.operators.shape import conform, union_all
+from lakeweir.operators.skew import narrow_if_cheap
 from lakeweir.session import materialize, run_together
 from lakeweir.sources import filesystem
 from lakeweir.sources.local import local_frame
@@ -67,9 +68,19 @@ class KeyedTable:
         """Tell whether a write with this label has been committed."""
         return filesystem.exists(self.spark, self._label_path(label)) or self._latest().label == label
 
-    def read(self) -> DataFrame:
-        """Return the committed rows. Later commits do not change the DataFrame."""
+    def read(self, where: Column | None = None, needed: DataFrame | None = None) -> DataFrame:
+        """Return the committed rows. Later commits do not change the DataFrame.
+
+        If only a part is asked for, every folder is scanned once and thinned out before anything is shuffled.
+
+        Args:
+            where: A condition that the rows must meet.
+            needed: The values of some columns that the caller needs. If those are key columns, rows with other
+                values are left out where that is cheap; see ``narrow_if_cheap``.
+        """
         commit = self._latest()
+        if where is not None or needed is not None:
+            return self._read_part(F.lit(True) if where is None else where, needed, commit)
         if not commit.number:
             if self.schema is None:
                 raise FileNotFoundError(f"Nothing has been committed under {self.root}")
@@ -162,6 +173,28 @@ class KeyedTable:
         reader = self.spark.read.schema(schema).option("basePath", self._path(""))
         return reader.parquet(*map(self._path, folders)).selectExpr(*map(quoted, schema.names))
 
+    def _read_part(self, wanted: Column, needed: DataFrame | None, commit: _Commit) -> DataFrame:
+        def narrow(rows: DataFrame) -> DataFrame:
+            if needed is None or not set(needed.columns) <= set(self.keys):
+                return rows
+            return narrow_if_cheap(rows, needed).select(*map(quoted, rows.columns))
+
+        if not commit.changes:
+            return narrow(self.read().where(wanted))
+        names = StructType.fromJson(commit.schema).names
+        keys, others = [*map(quoted, self.keys)], [name for name in names if name not in self.keys]
+        rows = narrow(self._scan([commit.base], commit).where(wanted).union(self._scan(commit.changes, commit)))
+
+        # A change that is not wanted may still replace a row that is, so it takes part with its key alone.
+        values = F.when(wanted & F.expr("_deleted IS NOT TRUE"), packed(others))
+        return (
+            rows.select(*keys, "_commit", values.alias("_values"))
+            .withColumn("_last_commit", F.max("_commit").over(Window.partitionBy(*keys)))
+            .where("_commit <=> _last_commit AND _values IS NOT NULL")
+            .select(*keys, "_values.*")
+            .select(*map(quoted, names))
+        )
+
     def _write(self, rows: DataFrame, commit: _Commit) -> str:
         folder = f"write_id=w{uuid.uuid4().hex}"
         writer = sized_writer(rows, *commit.partition_by) if commit.partition_by else rows.write.format("parquet")

@@ -43,11 +43,12 @@ def keep_history(
     """
     spark, folder = lines.sparkSession, ingest.prepared_folder(root)
 
+    def read_batch(batch_id: str) -> DataFrame:
+        return scan_batch(spark, folder, batch_id, INGESTED_SCHEMA)
+
     def catch_up(arrived: DataFrame, _: int) -> None:
         ingest.ingest(arrived, root)
-        for batch_id in history_job.unapplied(table, stored_batch_ids(spark, folder)):
-            prepared = scan_batch(spark, folder, batch_id, INGESTED_SCHEMA)
-            history_job.apply_batch(table, prepared, root, batch_id, clock())
+        history_job.apply_batches(table, stored_batch_ids(spark, folder), read_batch, root, clock)
 
     run_batches(lines, root, catch_up, every)
 

@@ -22,10 +22,11 @@ from lakeweir.operators.timeline import Timeline
 from lakeweir.plans import history_job, ingest
 from lakeweir.queries import history
 from lakeweir.queries.landing import Landing
-from lakeweir.queries.tables import read_table
+from lakeweir.queries.tables import RUN, read_table
+from lakeweir.sources.keyed_table import KeyedTable
 from lakeweir.sources.local import local_frame
 from lakeweir.sources.sinks import sized_writer, write_batches
-from tests.support import assert_rows, data_files, dicts
+from tests.support import assert_rows, data_files, dicts, table_frame
 
 N_ROWS = 30_000
 
@@ -61,6 +62,16 @@ def plan_of(capsys):
     return explain
 
 
+def counting(rows, n_read):
+    """Add one to an accumulator for every row, each time that it is read."""
+
+    def count_row():
+        n_read.add(1)
+        return True
+
+    return rows.where(F.udf(count_row, "boolean").asNondeterministic()())
+
+
 def assert_even_and_equal(found, expected):
     rows = found.withColumn("task", F.spark_partition_id()).toArrow()
     assert max(rows["task"].value_counts().field("counts").to_pylist()) < N_ROWS / 10
@@ -141,6 +152,39 @@ def test_routing_shuffles_once_and_reads_only_current_rows(spark, sample, plan_o
     assert "EqualTo(current_yn,Y)" in plan and "Python" not in plan
 
 
+def current_rows(phones):
+    start = datetime(2024, 1, 1, tzinfo=UTC)
+    return [
+        {"version_id": number, "phone_no": phone, "effective_ts": start, "current_yn": "Y"}
+        for number, phone in enumerate(phones)
+    ]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**25], ids=["large batches", "small batches"])
+def test_a_backlog_reads_the_stored_history_once_per_batch(spark, root, broadcast_bytes):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES_SETTING, broadcast_bytes)
+    stored = current_rows([*map(str, range(1000)), "0", None])
+    table = history_job.import_history(table_frame(session, "consent_history", stored), f"{root}/history", False)
+    events = [
+        {"record_id": 1, "batch_id": day, "phonenumber": phone, "source": day, "createdat": f"2025-01-{day}T00:00:00Z"}
+        for day in ("01", "02")
+        for phone in ("0", "", None)
+    ]
+    n_read, scan = spark.sparkContext.accumulator(0), KeyedTable._scan
+    with mock.patch.object(KeyedTable, "_scan", lambda *args: counting(scan(*args), n_read)):
+        history_job.replay_batches(table, table_frame(session, "consent_prepared", events), root, RUN.run_time)
+
+    versions = table.read().where("phone_no IN ('0', '') OR phone_no IS NULL")
+    inserted = [(phone, None, *state) for phone in ("0", "") for state in [("01", "N"), ("02", "Y")]]
+    assert_rows(
+        versions.select("phone_no", "version_id", "source", "current_yn"),
+        [("0", 0, None, "Y"), ("0", 1000, None, "N"), (None, 1001, None, "Y"), *inserted],
+    )
+    # Once for each of the two batches, and once for the hot keys of both.
+    assert n_read.value // len(stored) == 3
+
+
 def test_only_json_lines_enter_python_and_no_line_is_sorted(spark, sample, plan_of):
     landing = Landing(spark, sample.path)
     assert not re.search("SortAggregate|Python", plan_of(landing.described()))

@@ -132,6 +132,23 @@ def test_upserts_and_deletes_survive_compaction(spark, root, n_stored):
     assert len(table.unused_folders()) == (4 if n_stored == 3 else 3)
 
 
+@pytest.mark.parametrize("max_changes", [1, 8], ids=["compacted", "not compacted"])
+def test_a_partial_read_shows_no_replaced_or_deleted_row(spark, root, max_changes):
+    table, wanted = KeyedTable(spark, root, ["key"], ["part"], max_changes=max_changes), F.col("value") > 0
+    repeated, unwanted = [("twice", 1, 1)] * 2, [(str(number), 0, 1) for number in range(5000)]
+    table.upsert(local_frame(spark, [*((key, 1, 1) for key in [*"abcd", None]), *repeated, *unwanted], KEYED))
+    steps = [([("a", 0, 1), ("b", None, 2), (None, 2, None)], ["c"]), ([("0", 3, 1)], []), ([("a", 4, 1)], ["d"])]
+    for rows, deleted in [*steps, ([], [])]:
+        assert_rows(table.read(wanted), table.read().where(wanted).collect())
+        table.upsert(local_frame(spark, rows, KEYED), local_frame(spark, [(key,) for key in deleted], "key string"))
+
+    expected = [("a", 4, 1), *repeated, ("0", 3, 1), (None, 2, None)]
+    some_keys = local_frame(spark, [(key,) for key in [*"aabc", "twice"]], "key string")
+    assert_rows(table.read(wanted), expected)
+    assert_rows(table.read(wanted, some_keys), expected[:3])
+    assert_rows(table.read(wanted, local_frame(spark, [(1,)], "part int")), expected)
+
+
 def test_a_stop_in_mid_write_leaves_the_earlier_state(spark, root):
     table, changed = KeyedTable(spark, root, ["key"]), local_frame(spark, [("a", 2, 1)], KEYED)
     table.upsert(local_frame(spark, [("a", 1, 1)], KEYED), label="first")
