Count the phones once in history_on_existing_lake

Symptom: Events without record ids were scanned five times: numbering and routing each counted the phones, and narrowing the history read them twice more. A hot phone added five further scans.
Evidence: With 400,000 events and 147,251 stored versions the query read 3,143,216 rows in 10 Parquet scans and 20 stages, shuffled 221 MB and broadcast 50 MB; the largest task held 208 MB.
Fix: One checkpoint of counts per phone serves numbering, routing and narrowing. The rows of hot phones are set aside once, so slicing them no longer goes back to the input.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1156 -> 1226 s, shuffle 3.09 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 5.29 -> 2.22 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 830 -> 830 MB; at 6 GB of input CPU 4231 -> 3813 s, shuffle 19.11 -> 18.97 GB, spill 0.00 -> 0.00 GB, read 31.97 -> 13.33 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 763 -> 763 MB; with hot keys, at 1 GB of input CPU 1222 -> 1093 s, shuffle 3.15 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 5.32 -> 2.26 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 797 -> 797 MB.

@@ -109,7 +109,9 @@ def union_versions(batch: DataFrame, stored: DataFrame) -> DataFrame:
     return union_all([batch.withColumn("is_record", F.lit(True)), stored.withColumn("is_record", F.lit(False))])
 
 
-def _hot_keys(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> HotKeys:
+def _hot_keys(batch: DataFrame, stored: DataFrame, keys: Sequence[str], counted_in: str | None = None) -> HotKeys:
+    if counted_in:
+        return HotKeys.find(batch.select(*keys, counted_in).union(stored.select(*keys, F.lit(1))), keys, counted_in)
     return HotKeys.find(batch.select(*keys).union(stored.select(*keys)), keys)
 
 
@@ -118,9 +120,12 @@ def current_marks(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _marked_current(history).select(*keys, EFFECTIVE, CURRENT)
 
 
-def find_hot_keys(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Find the keys that are hot among the records of a batch and the rows that are marked current."""
-    return _hot_keys(batch, _marked_current(history), keys)
+def find_hot_keys(batch: DataFrame, history: DataFrame, keys: Sequence[str], counted_in: str | None = None) -> HotKeys:
+    """Find the keys that are hot among the records of a batch and the rows that are marked current.
+
+    The batch may be given as one row per key, with the column that its records are ``counted_in``.
+    """
+    return _hot_keys(batch, _marked_current(history), keys, counted_in)
 
 
 def seed_with_current(

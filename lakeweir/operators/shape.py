@@ -16,6 +16,7 @@ from lakeweir.functions.columns import column, quoted
 from lakeweir.functions.instants import cut_to, instant, utc_date
 from lakeweir.functions.text import WHITE_SPACE, cleaned
 from lakeweir.functions.values import read_as
+from lakeweir.operators.skew import HotKeys
 from lakeweir.operators.timeline import Timeline
 
 YEAR_COLUMN = "year_effective_timestamp"
@@ -163,7 +164,12 @@ def add_calendar_columns(df: DataFrame, ts: str) -> DataFrame:
     return df.withColumns({YEAR_COLUMN: F.year(day), MONTH_COLUMN: F.month(day)})
 
 
-def number_rows(df: DataFrame, order_by: Sequence[str], output: str, within: Sequence[str] = ()) -> DataFrame:
-    """Number rows from 1 without gaps, ``within`` groups or overall, however large a group is."""
+def number_rows(
+    df: DataFrame, order_by: Sequence[str], output: str, within: Sequence[str] = (), hot: HotKeys | None = None
+) -> DataFrame:
+    """Number rows from 1 without gaps, ``within`` groups or overall, however large a group is.
+
+    The groups are counted first, unless the ``hot`` ones are given.
+    """
     rows = df.withColumn("_all", F.lit(0))
-    return Timeline.plan(rows, within or ["_all"], order_by).annotate(rows, position=output).drop("_all")
+    return Timeline.plan(rows, within or ["_all"], order_by, hot).annotate(rows, position=output).drop("_all")

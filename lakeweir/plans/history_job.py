@@ -24,10 +24,10 @@ from lakeweir.operators.history import RECORD_ID, VERSION_ID, HistorySpec
 from lakeweir.operators.intervals import plan_repairs
 from lakeweir.operators.metrics import change_counts
 from lakeweir.operators.shape import MONTH_COLUMN, YEAR_COLUMN, Run, add_calendar_columns, conform, stamp_audit
-from lakeweir.operators.skew import HotKeys
+from lakeweir.operators.skew import HotKeys, narrow_if_cheap
 from lakeweir.operators.versions import CURRENT, EFFECTIVE, EXPIRATION, build_versions
 from lakeweir.plans import consent_model as model
-from lakeweir.plans.prepared import standardize, with_record_ids
+from lakeweir.plans.prepared import has_record_ids, on_raw_phone, standardize, with_record_ids
 from lakeweir.session import materialize, run_together
 from lakeweir.sources import filesystem
 from lakeweir.sources.files import scan_batch, scan_batches, stored_batch_ids
@@ -99,10 +99,39 @@ def _as_table_rows(rows: DataFrame, run: Run) -> DataFrame:
     return conform(add_calendar_columns(stamp_audit(rows, run), EFFECTIVE), model.TABLE_SCHEMA)
 
 
+def _goes_by_phone(prepared: DataFrame, history: DataFrame, spec: HistorySpec) -> bool:
+    """Tell whether the phone is the key, and is of one type on both sides so that it has one hash."""
+    if spec.keys != (model.PHONE,):
+        return False
+    return prepared.select("phonenumber").schema[0].dataType == history.select(model.PHONE).schema[0].dataType
+
+
+def _number_and_route(prepared: DataFrame, history: DataFrame, spec: HistorySpec) -> DataFrame:
+    """Numbering and routing both go phone by phone, so one count of the phones serves both.
+
+    Slicing a hot phone takes several passes over its rows. They are set aside first, so that none reads the input.
+    """
+
+    def route_part(events: DataFrame, stored: DataFrame, hot: HotKeys) -> DataFrame:
+        return scd.route_changes(standardize(with_record_ids(events, on_raw_phone(hot))), stored, spec, hot)
+
+    phones = materialize(standardize(prepared).groupBy(model.PHONE).count())
+    hot = scd.find_hot_keys(phones, history, spec.keys, counted_in="count")
+    current = narrow_if_cheap(history.where(scd.is_marked_current()), phones.select(model.PHONE))
+    if not hot:
+        return route_part(prepared, current, hot)
+    is_hot_event = on_raw_phone(hot).is_hot
+    ordinary = route_part(prepared.where(~is_hot_event), current.where(~hot.is_hot), HotKeys(spec.keys))
+    sliced = route_part(materialize(prepared.where(is_hot_event)), materialize(current.where(hot.is_hot)), hot)
+    return ordinary.unionByName(sliced)
+
+
 def route(
     prepared: DataFrame, history: DataFrame, spec: HistorySpec = NIGHTLY, hot: HotKeys | None = None
 ) -> DataFrame:
     """Label every prepared record, reading only the current rows of the history; see ``route_changes``."""
+    if hot is None and not has_record_ids(prepared) and _goes_by_phone(prepared, history, spec):
+        return _number_and_route(prepared, history, spec)
     return scd.route_changes(standardize(with_record_ids(prepared)), history, spec, hot)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from lakeweir.functions.instants import batch_time
 from lakeweir.functions.values import fits
 from lakeweir.operators import shape
 from lakeweir.operators.dedupe import keep_last
+from lakeweir.operators.skew import HotKeys
 from lakeweir.operators.versions import EFFECTIVE
 from lakeweir.plans import consent_model as model
 from lakeweir.plans.ingest import CONSENT_EVENTS
@@ -22,12 +25,23 @@ from lakeweir.sources.sinks import one_batch, write_batches
 STATEMENT = (model.PHONE, EFFECTIVE, *model.FLAGS, *model.CONSENT_TIMES)
 
 
-def with_record_ids(prepared: DataFrame) -> DataFrame:
+def has_record_ids(prepared: DataFrame) -> bool:
+    """Tell whether events come with an id that breaks ties."""
+    return bool({"record_id", "line_id"} & {name.lower() for name in prepared.columns})
+
+
+def on_raw_phone(hot: HotKeys) -> HotKeys:
+    """Return hot phones in the form that applies to events before ``standardize``."""
+    return replace(hot, keys=("phonenumber",))
+
+
+def with_record_ids(prepared: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Give events that have no id to break ties one: their place among their phone's events, by their raw values."""
-    if {"record_id", "line_id"} & {name.lower() for name in prepared.columns}:
+    if has_record_ids(prepared):
         return prepared
     told_apart = prepared.withColumn("_copy", F.monotonically_increasing_id())
-    return shape.number_rows(told_apart, [*model.EVENT_COLUMNS, "_copy"], "record_id", ["phonenumber"]).drop("_copy")
+    order = [*model.EVENT_COLUMNS, "_copy"]
+    return shape.number_rows(told_apart, order, "record_id", ["phonenumber"], hot).drop("_copy")
 
 
 def standardize(prepared: DataFrame) -> DataFrame:

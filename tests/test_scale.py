@@ -20,6 +20,7 @@ from lakeweir.operators.skew import (
 )
 from lakeweir.operators.timeline import Timeline
 from lakeweir.plans import history_job, ingest
+from lakeweir.plans.prepared import with_record_ids
 from lakeweir.queries import history
 from lakeweir.queries.landing import Landing
 from lakeweir.queries.tables import RUN, read_table
@@ -185,6 +186,28 @@ def test_a_backlog_reads_the_stored_history_once_per_batch(spark, root, broadcas
     assert n_read.value // len(stored) == 3
 
 
+@pytest.mark.parametrize(("hot_rows", "n_passes"), [(1000, 2), (24, 3)], ids=["even phones", "hot phones"])
+def test_events_without_ids_are_counted_once_and_routed_like_numbered_ones(spark, hot_rows, n_passes):
+    session = spark.newSession()
+    session.conf.set(HOT_ROWS_SETTING, hot_rows)
+    times = ["2025-01-01T00:00:00Z", "2025-01-02T00:00:00Z", "2023-01-01T00:00:00Z", "", None]
+    rows = [
+        {"phonenumber": phone, "createdat": time, "source": source}
+        for phone in ["0", "0", "0", None, None, "1", "new", ""]
+        for time in times
+        for source in ["B", "A", "B", None]
+    ]
+    events = table_frame(session, "consent_prepared", rows).drop("record_id")
+    stored = table_frame(session, "consent_history", current_rows(["0", "0", "1", "untouched", None]))
+
+    n_read = spark.sparkContext.accumulator(0)
+    routed = history_job.route(counting(events, n_read), stored).toArrow()
+    assert n_read.value == n_passes * len(rows)
+    session.conf.unset(HOT_ROWS_SETTING)
+    assert_rows(routed, dicts(history_job.route(with_record_ids(events), stored)))
+    assert history_job.route(events.limit(0), stored).isEmpty()
+
+
 def test_only_json_lines_enter_python_and_no_line_is_sorted(spark, sample, plan_of):
     landing = Landing(spark, sample.path)
     assert not re.search("SortAggregate|Python", plan_of(landing.described()))
