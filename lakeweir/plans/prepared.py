Shuffle each record once in repeated_event_ids

Symptom: For its two distinct counts Spark made three rows of every record and shuffled them twice, even for ids that occur only once.
Evidence: 400,000 records in 34 MB of input became 2,244,673 shuffled rows, 108 MB written and read; the largest task held 42 MB.
Fix: Records are shuffled once by id, single ones are dropped, and the rest are counted in the same task. Hot ids, found by a count of the id column, keep the spread-out distinct counts. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 195 -> 186 s, shuffle 1.11 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.42 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 336 -> 75 MB; at 6 GB of input CPU 688 -> 494 s, shuffle 6.87 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 2.51 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 470 -> 168 MB; with hot keys, at 1 GB of input CPU 201 -> 186 s, shuffle 1.12 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.42 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 336 -> 75 MB.

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeweir.functions.columns import first_label
 from lakeweir.functions.instants import batch_time
 from lakeweir.functions.values import fits
 from lakeweir.operators import shape
-from lakeweir.operators.dedupe import keep_last
+from lakeweir.operators.dedupe import find_duplicate_keys, keep_last
 from lakeweir.operators.skew import HotKeys
 from lakeweir.operators.versions import EFFECTIVE
 from lakeweir.plans import consent_model as model
@@ -73,16 +74,13 @@ def latest_statements(prepared: DataFrame) -> DataFrame:
     return latest.select("record_id", "batch_id", model.PHONE, EFFECTIVE, "n_copies")
 
 
-def repeated_ids(prepared: DataFrame) -> DataFrame:
-    """Report the event ids that several records share, as a ``redelivery`` or, if contents differ, a ``conflict``."""
-    content = F.unhex(F.sha2(F.to_json(F.struct(*model.EVENT_COLUMNS)), 256))
+def _repeats_per_id(records: DataFrame, n_distinct: Callable[[str], Column]) -> DataFrame:
     return (
-        prepared.where(F.col("id").isNotNull())
-        .groupBy("id")
+        records.groupBy("id")
         .agg(
             F.count("*").alias("n_records"),
-            F.count_distinct("batch_id").alias("n_batches"),
-            F.count_distinct(content).alias("n_variants"),
+            n_distinct("batch_id").alias("n_batches"),
+            n_distinct("content").alias("n_variants"),
             F.min("record_id").alias("first_record_id"),
         )
         .where(F.col("n_records") > 1)
@@ -90,6 +88,20 @@ def repeated_ids(prepared: DataFrame) -> DataFrame:
     )
 
 
+def repeated_ids(prepared: DataFrame) -> DataFrame:
+    """Report the event ids that several records share, as a ``redelivery`` or, if contents differ, a ``conflict``.
+
+    For two distinct counts Spark triples every record and shuffles twice. That pays only for a hot id, which it
+    spreads over tasks. All other records are shuffled once, and counted in the task where their id meets.
+    """
+    content = F.unhex(F.sha2(F.to_json(F.struct(*model.EVENT_COLUMNS)), 256))
+    records = prepared.where(F.col("id").isNotNull()).select("id", "batch_id", "record_id", content.alias("content"))
+    hot = HotKeys.find(records, ["id"])
+    ordinary = find_duplicate_keys(records.where(~hot.is_hot), ["id"], "record_id", HotKeys(hot.keys))
+    repeats = _repeats_per_id(ordinary, lambda name: F.size(F.collect_set(name)).cast("bigint"))
+    return repeats.union(_repeats_per_id(records.where(hot.is_hot), F.count_distinct)) if hot else repeats
+
+
 def cast_losses(prepared: DataFrame) -> DataFrame:
     """Count, per sender and column, the id and time values that casting turns into null."""
     types = dict.fromkeys(model.prepared_names(model.ID_COLUMNS), "bigint")

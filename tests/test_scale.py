@@ -20,7 +20,7 @@ from lakeweir.operators.skew import (
 )
 from lakeweir.operators.timeline import Timeline
 from lakeweir.plans import history_job, ingest
-from lakeweir.plans.prepared import with_record_ids
+from lakeweir.plans.prepared import repeated_ids, with_record_ids
 from lakeweir.queries import history
 from lakeweir.queries.landing import Landing
 from lakeweir.queries.tables import RUN, read_table
@@ -208,6 +208,37 @@ def test_events_without_ids_are_counted_once_and_routed_like_numbered_ones(spark
     assert history_job.route(events.limit(0), stored).isEmpty()
 
 
+def test_repeated_ids_take_one_shuffle_of_one_row_per_record(spark, sample, plan_of):
+    operators = operators_of(plan_of(repeated_ids(read_table(spark, sample.path, "consent_prepared"))))
+    assert operators.count("Exchange") == 1 and not {"Expand", "BroadcastExchange"} & set(operators)
+
+
+@pytest.mark.parametrize(("session_name", "has_hot_id"), [("spark", False), ("hostile", True)])
+def test_repeated_ids_are_the_same_whether_or_not_one_is_hot(request, plan_of, session_name, has_hot_id):
+    records = [
+        *(("flood", f"0{number % 3}", number, str(number % 7)) for number in range(40)),
+        *[("copied", "01", 40, None)] * 2,
+        *[(None, "01", 41, None)] * 2,
+        ("", "01", 43, None),
+        ("", None, 42, ""),
+        *[("unplaced", None, None, "A")] * 2,
+        ("single", "01", 44, "A"),
+        ("SINGLE", "01", 45, "A"),
+    ]
+    rows = [dict(zip(("id", "batch_id", "record_id", "source"), record)) for record in records]
+    events = table_frame(request.getfixturevalue(session_name), "consent_prepared", rows)
+    expected = [
+        ("flood", 40, 3, 7, 0, "conflict"),
+        ("copied", 2, 1, 1, 40, "redelivery"),
+        ("", 2, 1, 2, 42, "conflict"),
+        ("unplaced", 2, 0, 1, None, "redelivery"),
+    ]
+    repeats = repeated_ids(events)
+    assert ("Expand" in plan_of(repeats)) == has_hot_id
+    assert_rows(repeats, expected)
+    assert repeated_ids(events.limit(0)).isEmpty()
+
+
 def test_only_json_lines_enter_python_and_no_line_is_sorted(spark, sample, plan_of):
     landing = Landing(spark, sample.path)
     assert not re.search("SortAggregate|Python", plan_of(landing.described()))
